@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 # From here on, neighbouring doubles lie more than a cent apart and rounding changes nothing.
 _COARSER_THAN_CENTS = 2.0**46
 # Amounts below this limit fit the decimal type in which sums are exact.
-_EXACT_LIMIT = 1e22
+_EXACT_LIMIT = 1e25
 _EXACT_TYPE = "decimal(28,2)"
 
 

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import join_lookup
+from orderloom.operators.skew import Lookup
 from orderloom.sources.scratch import materialize
 
 # A task holds at most about this many edges in memory at a time.
@@ -37,8 +37,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     labels = contractions.pop()
     for contraction in reversed(contractions):
-        later = labels.toDF("component", "final")
-        labels = join_lookup(contraction, later, "component", "left").select(
+        later = Lookup(labels.toDF("component", "final"), "component")
+        labels = later.join_to(contraction, "left").select(
             "node", F.coalesce("final", "component").alias("component")
         )
     return labels

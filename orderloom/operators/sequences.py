@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import SLICE, hot_key_test, join_lookup, range_slices
+from orderloom.operators.skew import SLICE, Lookup, hot_key_test, range_slices
 from orderloom.sources.scratch import materialize
 
 
@@ -110,7 +110,8 @@ def first_follower(
     too_early = F.col("_first") < F.col("start")
     unsettled = firsts.where(too_early & F.col("_followed")).select(key, "start")
     second_look = (
-        join_lookup(events, unsettled, key)
+        Lookup(unsettled, key)
+        .join_to(events.where(follower.isNotNull()))
         .where(follower >= F.col("start"))
         .groupBy(key)
         .agg(F.min(follower).alias("follower"))

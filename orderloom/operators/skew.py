@@ -34,7 +34,7 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
         .take(_MAX_HOT_KEYS)
     )
     if not heaviest:
-        return rows, None
+        return None
     return F.col(key).isNotNull() & F.col(key).isin([row[key] for row in heaviest])
 
 
@@ -44,22 +44,28 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(stored) if size <= settings.broadcast_bytes(rows.sparkSession) else stored
 
 
-def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join rows to a lookup that has at most one row per key, without gathering hot keys.
-
-    A lookup of small measured size is broadcast. Otherwise only its entries for the hot keys are,
-    whose number is bounded, and the other rows take a shuffle join. `how` is `inner`, `left`,
-    `semi` or `anti`.
-    """
-    lookup, size = materialize_sized(lookup)
-    if size <= settings.broadcast_bytes(rows.sparkSession):
-        return rows.join(F.broadcast(lookup), key, how)
-    is_hot = hot_key_test(rows, key)
-    if is_hot is None:
-        return rows.join(lookup, key, how)
-    ordinary = rows.where(~is_hot).join(lookup, key, how)
-    hot = rows.where(is_hot).join(F.broadcast(lookup.where(is_hot)), key, how)
-    return ordinary.unionByName(hot)
+class Lookup:
+    """A table with at most one row per `key`, computed and stored once, to be joined to others."""
+
+    def __init__(self, rows: DataFrame, key: str):
+        self.key = key
+        self.rows, size = materialize_sized(rows)
+        self._is_small = size <= settings.broadcast_bytes(rows.sparkSession)
+
+    def join_to(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """Join `rows` to the lookup (`inner`, `left`, `semi` or `anti`) without gathering hot keys.
+
+        A lookup of small measured size is broadcast. Otherwise only its entries for the hot keys
+        are, whose number is bounded, and the other rows take a shuffle join.
+        """
+        if self._is_small:
+            return rows.join(F.broadcast(self.rows), self.key, how)
+        is_hot = hot_key_test(rows, self.key)
+        if is_hot is None:
+            return rows.join(self.rows, self.key, how)
+        ordinary = rows.where(~is_hot).join(self.rows, self.key, how)
+        hot = rows.where(is_hot).join(F.broadcast(self.rows.where(is_hot)), self.key, how)
+        return ordinary.unionByName(hot)
 
 
 def range_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:

@@ -2,13 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.orders import is_valid
 from orderloom.operators.clean import filter_positive
 from orderloom.operators.dedup import dedup_latest
 from orderloom.operators.enrich import enrich
-from orderloom.operators.parse import drop_malformed, parse_lines, parse_rejects, stamp_ingestion
+from orderloom.operators.parse import (
+    drop_malformed,
+    is_well_formed,
+    parse_lines,
+    parse_rejects,
+    stamp_ingestion,
+)
 from orderloom.schemas import ORDER_FIELDS, STAGING
 from orderloom.sources import tables
 
@@ -36,6 +43,15 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     return rejects.select(*position_columns(lines), "reason", "line_prefix", "line")
 
 
+def line_counts() -> list[Column]:
+    """The aggregates `data_lines`, `rejected` (malformed) and `filtered` over parsed lines."""
+    return [
+        F.count("*").alias("data_lines"),
+        F.count_if(~is_well_formed()).alias("rejected"),
+        F.count_if(is_well_formed() & ~is_valid()).alias("filtered"),
+    ]
+
+
 def winning_lines(lines: DataFrame, moment: datetime | None = None) -> DataFrame:
     """Each order's last valid line: the staging columns, followed by the line's position.
 

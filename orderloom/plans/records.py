@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import layout_name
 from orderloom.functions.numbers import is_finite
-from orderloom.functions.text import tidy
+from orderloom.functions.orders import USUAL_STATUSES, is_valid
+from orderloom.functions.text import tidy, title
 from orderloom.operators import clean, dedup, summary
 from orderloom.operators.enrich import add_order_period, enrich
 from orderloom.operators.parse import strip_text
@@ -15,6 +16,8 @@ from orderloom.sources import tables
 # The order of the versions of one order.
 RECORD_ORDER = ("ingestion_ts", "record_id")
 
+_TEXT_BESIDE_ID = [name for name in TEXT_FIELDS if name != "order_id"]
+
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Drop redeliveries. Rows that share a `record_id` are copies, so any of them will do."""
@@ -35,12 +38,44 @@ def latest_valid(records: DataFrame) -> DataFrame:
         records.transform(clean.filter_positive)
         .transform(strip_text, ["order_id"])
         .transform(dedup.dedup_latest, ["order_id"], RECORD_ORDER)
-        .transform(strip_text, [name for name in TEXT_FIELDS if name != "order_id"])
+        .transform(strip_text, _TEXT_BESIDE_ID)
         .transform(enrich)
         .select(*STAGING.names, "record_id")
     )
 
 
+def with_last_record(records: DataFrame) -> DataFrame:
+    """The rows of `latest_valid`, each with its order's last record, valid or not.
+
+    That record is given as `last_status`, `last_ts` and `last_record_id`. Cancellations and returns
+    often have no positive quantity, so only the last record tells how an order really ended.
+    """
+    position = F.struct(*RECORD_ORDER)
+    fields = [name for name in records.columns if name != "order_id"]
+    ends = (
+        strip_text(records, ["order_id"])
+        .groupBy(F.xxhash64("order_id"), "order_id")
+        .agg(
+            *(F.max_by(name, F.when(is_valid(), position)).alias(name) for name in fields),
+            F.max(F.struct(*RECORD_ORDER, "status")).alias("last"),
+        )
+        .where(F.col("record_id").isNotNull())
+    )
+    return enrich(strip_text(ends, _TEXT_BESIDE_ID)).select(
+        *STAGING.names,
+        "record_id",
+        title(tidy(F.col("last.status")), USUAL_STATUSES).alias("last_status"),
+        F.col("last.ingestion_ts").alias("last_ts"),
+        F.col("last.record_id").alias("last_record_id"),
+    )
+
+
+def snapshot_staging(snapshot: DataFrame) -> DataFrame:
+    """The staging rows of an extract that has one row per order. Its ids stay as stored."""
+    valid = clean.filter_positive(snapshot)
+    return enrich(strip_text(valid, _TEXT_BESIDE_ID)).select(*STAGING.names)
+
+
 def order_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole log, tidied and enriched, for analyses that redeliveries cannot disturb."""
     return enriched_records(tables.order_records(spark, data_dir))

@@ -36,11 +36,9 @@ def read_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     return number_lines(_locate(spark.read.options(**_TEXT_OPTIONS).text(paths)))
 
 
-def stream_raw_lines(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+def stream_raw_lines(spark: SparkSession, source: str, **options: str) -> DataFrame:
     """Stream the lines of newly landed files; `number_lines` completes each micro-batch."""
-    reader = spark.readStream.schema("value string").options(**_TEXT_OPTIONS)
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema("value string").options(**_TEXT_OPTIONS, **options)
     return _locate(reader.text(source))
 
 
@@ -78,9 +76,10 @@ def number_lines(raw_lines: DataFrame) -> DataFrame:
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:
-    """List the `file_path` of every non-empty file under `source`, without reading any."""
+    """List `file_id` and `file_path` of the non-empty files under `source` without reading them."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(source)
-    return listing.select(F.col("_metadata.file_path").alias("file_path"))
+    file_path = F.col("_metadata.file_path")
+    return listing.select(file_id_of(file_path).alias("file_id"), file_path.alias("file_path"))
 
 
 def literal_path(file_path: str) -> str:

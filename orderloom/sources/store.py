@@ -43,7 +43,11 @@ class Store:
 
     def read(self, table: Table) -> DataFrame:
         """The committed rows of a table; a table that was never written is empty."""
-        return self._latest()[1].read(table)
+        return self.snapshot().read(table)
+
+    def snapshot(self) -> "Transaction":
+        """The committed state, for reading several tables as of the same commit."""
+        return self._latest()[1]
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
@@ -55,7 +59,7 @@ class Store:
 
     def unused_folders(self) -> list[str]:
         """Segments that were merged away or never committed, for the owner to expire."""
-        segments = self._latest()[1].segments
+        segments = self.snapshot().segments
         return [
             f"{self.path}/{table}/{name}"
             for table, live in segments.items()
@@ -97,9 +101,13 @@ class Transaction:
         rows = self._newest(table, self.segments.get(table.name, []), among)
         return rows.where(~F.col(_DELETED)).drop(_DELETED)
 
+    def clear(self, table: Table) -> None:
+        """Leave a table without rows."""
+        self.segments[table.name] = []
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows of a table."""
-        self.segments[table.name] = []
+        self.clear(table)
         self.upsert(table, rows)
 
     def upsert(self, table: Table, rows: DataFrame, delete: Column | None = None) -> None:
