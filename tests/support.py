@@ -13,12 +13,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from orderloom import settings
 from orderloom.schemas import ORDER_FEED, ORDER_FIELDS, ORDER_RECORDS
 
 HEADER = ",".join(ORDER_FIELDS)
 START = datetime(2024, 1, 1)
 TABLES = ("order_records", "order_feed", "order_snapshot", "feed_files")
 
+# Makes small inputs take the routes of large ones: no broadcasts, hot keys and many partitions.
+AS_IF_LARGE = {
+    settings.BROADCAST_BYTES: 0,
+    settings.HOT_KEY_ROWS: 8,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": False,
+}
+
 
 def record(record_id: int, order_id: str | None, hour: float = 0, **fields) -> dict:
     """A plain valid record, ingested `hour` hours after `START`, with some fields changed."""
