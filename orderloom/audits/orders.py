@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.orders import CANCELLED
+from orderloom.operators.barrier import compute_once
 from orderloom.operators.clean import filter_positive
 from orderloom.operators.enrich import title_case
 from orderloom.operators.parse import strip_text
@@ -52,9 +53,10 @@ def find_conflicts(records: DataFrame) -> DataFrame:
 
 def find_missed_cancellations(records: DataFrame) -> DataFrame:
     """The orders staged as live although their last record, dropped by cleaning, cancels them."""
+    missed = (F.col("last_status") == CANCELLED) & (F.col("status") != CANCELLED)
     return (
-        with_last_record(records)
-        .where((F.col("last_status") == CANCELLED) & (F.col("status") != CANCELLED))
+        compute_once(with_last_record(records), {"missed": missed})
+        .where("missed")
         .select(
             "order_id",
             F.col("status").alias("staged_status"),

@@ -5,6 +5,8 @@ from datetime import date, datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.functions.reuse import reusable
+
 # The accepted layouts of an order date: 03-09-24, 2024-03-09 and 09/03/2024 are one day.
 _DAY = "([0-9]{1,2}| [0-9])"
 _MONTH = "([0-9]{1,2})"
@@ -16,6 +18,7 @@ _DMY = rf"\A{_DAY}/{_MONTH}/{_YEAR}\z"
 _CENTURY_PIVOT = "69"
 
 
+@reusable
 def parse_day(text: Column) -> Column:
     """Read stripped text as a date in one of the three accepted layouts, or give null."""
     century = F.when(F.substring(text, -2, 2) >= _CENTURY_PIVOT, "19").otherwise("20")

@@ -10,11 +10,15 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.functions.reuse import reusable
+
 # Possessive repeats keep matching linear, and off the stack, on lines of any length.
 _INSIDE_QUOTES = '[^"]*+(?:""[^"]*+)*+'
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"?(.*)'
+# The opening quote, a doubled quote, or the closing quote and the plain text after it.
+_QUOTING = r'(?s)\A"|"("|.*)'
 
 
+@reusable
 def split_raw(line: Column, separator: str = ",") -> Column:
     """Split a line at the separators outside quotes, leaving each field as it was written."""
     mark = re.escape(separator)
@@ -23,11 +27,11 @@ def split_raw(line: Column, separator: str = ",") -> Column:
     return F.when(line.contains('"'), with_quotes).otherwise(F.split(line, mark))
 
 
+@reusable
 def unquote(raw_field: Column) -> Column:
     """Give the text of one element of `split_raw`."""
-    inside = F.replace(F.regexp_extract(raw_field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after = F.regexp_extract(raw_field, _QUOTED_FIELD, 2)
-    return F.when(raw_field.startswith('"'), F.concat(inside, after)).otherwise(raw_field)
+    unquoted = F.regexp_replace(raw_field, _QUOTING, "$1")
+    return F.when(raw_field.startswith('"'), unquoted).otherwise(raw_field)
 
 
 def split_fields(line: Column, separator: str = ",") -> Column:

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+from orderloom.functions.reuse import reusable
+
 # From here on, neighbouring doubles lie more than a cent apart and rounding changes nothing.
 _COARSER_THAN_CENTS = 2.0**46
 # Amounts below this limit fit the decimal type in which sums are exact.
@@ -26,6 +28,12 @@ def round_to_cents(amount: Column) -> Column:
     return F.when(F.abs(amount) < _COARSER_THAN_CENTS, cents / 100).otherwise(amount)
 
 
+@reusable
+def line_total(quantity: Column, unit_price: str) -> Column:
+    """The quantity times the column `unit_price`, rounded to the cent."""
+    return round_to_cents(quantity * F.col(unit_price))
+
+
 def exact_part(amount: Column) -> Column:
     """The amount as a decimal, or null if it is NaN, infinite or too large for one."""
     return F.when(F.abs(amount) < _EXACT_LIMIT, amount).cast(_EXACT_TYPE)

@@ -9,17 +9,21 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.functions.reuse import reusable
+
 _DIGITS = "[0-9]++(?:_[0-9]++)*+"
 _MANTISSA = rf"(?:{_DIGITS}(?:\.(?:{_DIGITS})?)?|\.{_DIGITS})"
 _INTEGER = rf"\A[+-]?{_DIGITS}\z"
 _FLOAT = rf"\A(?i)[+-]?(?:{_MANTISSA}(?:e[+-]?{_DIGITS})?|inf|infinity|nan)\z"
 
 
+@reusable
 def parse_integer(text: Column) -> Column:
     """Read stripped text as a 64-bit integer, or give null. `2.0` is not an integer."""
     return F.when(text.rlike(_INTEGER), F.replace(text, F.lit("_")).try_cast("long"))
 
 
+@reusable
 def parse_float(text: Column) -> Column:
     """Read stripped text as a decimal number, infinity or NaN, or give null."""
     number = F.replace(text, F.lit("_")).try_cast("double")

@@ -1,10 +1,10 @@
 """Stripping and title-casing of free text."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from orderloom.functions.reuse import reusable
+
 # Unicode's White_Space characters, plus the separators U+001C to U+001F.
 WHITESPACE = (
     "\t\n\v\f\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
@@ -19,15 +19,20 @@ _WORD_START = rf"{_CASED}|\u02bcN"
 
 def strip(text: Column) -> Column:
     """Remove surrounding white space of every kind; Spark's `trim` removes only U+0020."""
-    return F.btrim(text, F.lit(WHITESPACE))
+    # Nearly all values start and end with visible ASCII, which is far cheaper to see than to trim.
+    last_byte = F.substring(text.cast("binary"), -1, 1)
+    is_bare = text.between("!", "~") & last_byte.between(b"!", b"~")
+    return F.when(is_bare, text).otherwise(F.btrim(text, F.lit(WHITESPACE)))
 
 
+@reusable
 def tidy(text: Column) -> Column:
     """Strip the text and turn null into the empty string."""
     return F.coalesce(strip(text), F.lit(""))
 
 
-def title(text: Column, common: Sequence[str] = ()) -> Column:
+@reusable
+def title(text: Column, common: tuple[str, ...] = ()) -> Column:
     """Capitalise every run of letters: `t-shirt` gives `T-Shirt` and `3d` gives `3D`.
 
     `initcap` starts words only after spaces, so each run gets a space of its own for the time of
@@ -38,6 +43,7 @@ def title(text: Column, common: Sequence[str] = ()) -> Column:
     return F.when(text.isin(*common), text).otherwise(titled) if common else titled
 
 
+@reusable
 def is_word(text: Column, word: str) -> Column:
     """Tell whether the text is the lower-case `word` in any case; null is not."""
     return F.lower(text).eqNullSafe(word)

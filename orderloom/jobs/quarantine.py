@@ -31,9 +31,9 @@ def parse_repaired(lines: DataFrame) -> DataFrame:
     These are semicolons for commas, a quantity written as `2.0`, and an amount with a currency
     sign or a decimal comma.
     """
-    by_comma = split_raw(F.col("line"))
+    by_comma = split_raw("line")
     enough = F.size(by_comma) >= len(REQUIRED_FIELDS)
-    fields = name_fields(lines, F.when(enough, by_comma).otherwise(split_raw(F.col("line"), ";")))
+    fields = name_fields(lines, F.when(enough, by_comma).otherwise(split_raw("line", ";")))
     bare_amount = F.regexp_replace("amount", r"\A[$€]", "")
     repairs = {
         "qty": F.regexp_replace("qty", r"\.0\z", ""),

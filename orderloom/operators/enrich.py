@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import parse_day
-from orderloom.functions.money import round_to_cents
+from orderloom.functions.money import line_total
 from orderloom.functions.orders import USUAL_STATUSES
 from orderloom.functions.text import is_word, title
 
@@ -16,14 +16,12 @@ _COMMON_LABELS = {"status": USUAL_STATUSES}
 
 def title_case(rows: DataFrame, columns: Sequence[str] = LABELS) -> DataFrame:
     """Title-case labels, so that spellings that differ only in case group together."""
-    return rows.withColumns(
-        {name: title(F.col(name), _COMMON_LABELS.get(name, ())) for name in columns}
-    )
+    return rows.withColumns({name: title(name, _COMMON_LABELS.get(name, ())) for name in columns})
 
 
 def add_revenue(rows: DataFrame) -> DataFrame:
     """Add `revenue`: the quantity times the unit price `amount`, rounded to the cent."""
-    return rows.withColumn("revenue", round_to_cents(F.col("qty") * F.col("amount")))
+    return rows.withColumn("revenue", line_total("qty", "amount"))
 
 
 def flag_promotion(rows: DataFrame) -> DataFrame:
@@ -33,17 +31,17 @@ def flag_promotion(rows: DataFrame) -> DataFrame:
 
 def flag_b2b(rows: DataFrame) -> DataFrame:
     """Turn `is_b2b` into a boolean: only the word `true` counts, not `1` or `yes`."""
-    return rows.withColumn("is_b2b", is_word(F.col("is_b2b"), "true"))
+    return rows.withColumn("is_b2b", is_word("is_b2b", "true"))
 
 
 def flag_express(rows: DataFrame) -> DataFrame:
     """Add `is_express`: only the service level `Expedited` counts, not `Express`."""
-    return rows.withColumn("is_express", is_word(F.col("ship_service_level"), "expedited"))
+    return rows.withColumn("is_express", is_word("ship_service_level", "expedited"))
 
 
 def add_order_day(rows: DataFrame) -> DataFrame:
     """Add `order_day`: `order_date` as a date, or null if it cannot be read."""
-    return rows.withColumn("order_day", parse_day(F.col("order_date")))
+    return rows.withColumn("order_day", parse_day("order_date"))
 
 
 def add_order_period(rows: DataFrame) -> DataFrame:

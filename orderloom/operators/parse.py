@@ -10,6 +10,7 @@ from orderloom.functions.dates import timestamp
 from orderloom.functions.delimited import split_raw, unquote
 from orderloom.functions.numbers import parse_float, parse_integer
 from orderloom.functions.text import tidy
+from orderloom.operators.barrier import compute_once
 from orderloom.schemas import MEASURES, OPTIONAL_DEFAULTS, ORDER_FIELDS, TEXT_FIELDS
 
 REPORTED_PREFIX_LENGTH = 80
@@ -17,7 +18,7 @@ REPORTED_PREFIX_LENGTH = 80
 
 def split_csv_fields(lines: DataFrame, names: Sequence[str] = ORDER_FIELDS) -> DataFrame:
     """Add the comma-separated fields of `line` as text columns, and their number as `n_fields`."""
-    return name_fields(lines, split_raw(F.col("line")), names)
+    return name_fields(lines, split_raw("line"), names)
 
 
 def name_fields(
@@ -28,7 +29,7 @@ def name_fields(
     return (
         lines.withColumn("_fields", raw_fields)
         .withColumns({**columns, "n_fields": F.size("_fields")})
-        .withColumns({name: unquote(F.col(name)) for name in names})
+        .withColumns({name: unquote(name) for name in names})
         .drop("_fields")
     )
 
@@ -42,22 +43,13 @@ def default_optional_fields(
 
 def strip_text(rows: DataFrame, columns: Sequence[str] = TEXT_FIELDS) -> DataFrame:
     """Strip surrounding white space from text columns; null becomes the empty string."""
-    return rows.withColumns({name: tidy(F.col(name)) for name in columns})
+    return rows.withColumns({name: tidy(name) for name in columns})
 
 
 def cast_measures(rows: DataFrame) -> DataFrame:
     """Type the texts `qty` and `amount` as bigint and double, with null for a bad number."""
-    numbers = F.struct(
-        parse_integer(F.col("qty")).alias("_qty"), parse_float(F.col("amount")).alias("_amount")
-    )
-    # Filters cannot be pushed through a generator. Without it, each later test of a number would
-    # get its own copy of the splitting and parsing of the line.
-    return (
-        strip_text(rows, MEASURES)
-        .select("*", F.inline(F.array(numbers)))
-        .withColumns({"qty": F.col("_qty"), "amount": F.col("_amount")})
-        .drop("_qty", "_amount")
-    )
+    numbers = {"qty": parse_integer("qty"), "amount": parse_float("amount")}
+    return compute_once(strip_text(rows, MEASURES), numbers)
 
 
 def type_fields(rows: DataFrame) -> DataFrame:

@@ -120,7 +120,7 @@ def drop_cancelled_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_log(records: DataFrame) -> DataFrame:
     """The latest record of each `order_key`, valid or not and as stored, and its `versions`."""
-    keyed = records.select(tidy(F.col("order_id")).alias("order_key"), "*")
+    keyed = records.select(tidy("order_id").alias("order_key"), "*")
     versions = keyed.groupBy("order_key").agg(F.count_distinct("record_id").alias("versions"))
     return dedup.dedup_latest(keyed, ["order_key"], RECORD_ORDER).join(versions, "order_key")
 

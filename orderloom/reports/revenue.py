@@ -12,6 +12,7 @@ from orderloom.operators.summary import combined_totals, monthly_summary, order_
 from orderloom.plans.records import priced_orders, with_last_record
 from orderloom.schemas import FLAGS, PERIOD, SUMMARY, SUMMARY_KEY
 from orderloom.sources import tables
+from orderloom.sources.scratch import materialize
 
 # An order belongs to the first class whose percentage of all revenue is not reached before it.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -49,7 +50,7 @@ def flag_cube(orders: DataFrame) -> DataFrame:
 
 def rank_categories(summary: DataFrame, top: int = 5) -> DataFrame:
     """The `top` categories of each dated month of a summary, with their share of its revenue."""
-    revenue = summary.select(*SUMMARY_KEY, "total_revenue")
+    revenue = materialize(summary.select(*SUMMARY_KEY, "total_revenue"))
     months = revenue.groupBy(*PERIOD).agg(sum_money("total_revenue").alias("month_revenue"))
     leaders = top_per_key(
         revenue, PERIOD, [F.desc("total_revenue"), "category"], top, "revenue_rank"

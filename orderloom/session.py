@@ -2,8 +2,14 @@
 
 from pyspark.sql import SparkSession
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(app_name: str = "orderloom", **settings: str) -> SparkSession:
     """Start or reuse a session. The master and resources are left to `spark-submit`."""
-    defaults = {"spark.sql.session.timeZone": "UTC", "spark.ui.enabled": "false"}
-    return SparkSession.builder.appName(app_name).config(map=defaults | settings).getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=_DEFAULTS | settings).getOrCreate()

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from orderloom import settings
 from orderloom.schemas import ORDER_FEED, ORDER_FIELDS, ORDER_RECORDS
+from orderloom.sources.files import Folder
 
 HEADER = ",".join(ORDER_FIELDS)
 START = datetime(2024, 1, 1)
@@ -25,6 +27,7 @@ AS_IF_LARGE = {
     settings.BROADCAST_BYTES: 0,
     settings.HOT_KEY_ROWS: 8,
     "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.shuffle.partitions": 5,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
 }
 
@@ -92,6 +95,22 @@ def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[Non
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopping_at_commit(after: int = 0, committed: bool = False) -> Iterator[None]:
+    """Let `after` commits pass, then stop the job just before the next or, if `committed`, after."""
+    publish, calls = Folder.publish_text, []
+
+    def publish_or_stop(folder: Folder, name: str, text: str) -> None:
+        calls.append(name)
+        if len(calls) <= after or committed:
+            publish(folder, name, text)
+        if len(calls) > after:
+            raise InterruptedError
+
+    with mock.patch.object(Folder, "publish_text", publish_or_stop):
+        yield
+
+
 def _sort_key(row: tuple) -> tuple:
     others = [repr(value) for value in row if not isinstance(value, float)]
     return others, [f"{value + 0.0:.8e}" for value in row if isinstance(value, float)]
