@@ -1,16 +1,21 @@
 """Demand per category: its forecast for the coming months, and its response to price."""
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.plans.records import current_orders, priced_orders
 from orderloom.sources.scratch import materialize
 
+# A month's step is its distance from the last known one; two years of history are used.
+_HISTORY = range(-23, 1)
+_RADIANS_PER_MONTH = math.tau / 12
 # Growth compares this many recent months with the same months a year before, within these limits.
 _GROWTH_MONTHS = 9
 _GROWTH_LIMITS = (0.5, 2.0)
-# At this many expected orders, a category's own season and the common one weigh the same.
-_SEASON_PRIOR = 25
+# How far a category's share is expected to swing in a year, before its orders say otherwise.
+_USUAL_SWING = 0.25
 
 
 def forecast_demand(
@@ -18,50 +23,62 @@ def forecast_demand(
 ) -> DataFrame:
     """Forecast the order counts of the `horizon` months after the (year, month) `last_known`.
 
-    The forecast is the same month of the year before, times the growth of all orders since. For a
-    small category that month's count is mostly noise, so it is shrunk towards the category's
-    share of all orders in that month. Later orders appear only in `actual_orders`.
+    All orders together are expected to repeat the same month of the year before, times their
+    growth since. A category gets its share of those, which rises and falls in a yearly wave of its
+    own. Later orders appear only in `actual_orders`.
     """
     if not 1 <= horizon <= 12:
         raise ValueError("the horizon must be one to twelve months")
     origin = last_known[0] * 12 + last_known[1]
-    # A month's step is its distance from the last known one; two years of history are used.
     step, count = F.col("step"), F.col("count")
     counts = materialize(
         orders.groupBy(
             "category", (F.col("order_year") * 12 + F.col("order_month") - origin).alias("step")
         ).count()
-    ).where(step.between(-23, horizon))
-    overall = dict.fromkeys(range(-23, 1), 0)
-    overall.update(counts.where(step <= 0).groupBy(step).agg(F.sum(count)).collect())
-    last_year = sum(overall[month] for month in range(-11, 1)) or 1
-
-    categories = (
-        counts.groupBy("category")
-        .agg(
-            F.sum(F.when(step.between(-11, 0), count)).alias("last_year"),
-            F.map_from_entries(F.collect_list(F.struct(step, count))).alias("by_step"),
-        )
-        .dropna(subset="last_year")
     )
-    baseline = F.col("last_year") / 12
+    known = step.between(_HISTORY[0], _HISTORY[-1])
+    overall = dict.fromkeys(_HISTORY, 0)
+    overall.update(counts.where(known).groupBy(step).agg(F.sum(count)).collect())
+
+    baseline = F.sum(F.when(step.between(-11, 0), count)) / 12
     months = []
     for ahead in range(1, horizon + 1):
-        expected = F.col("last_year") * (overall[ahead - 12] / last_year)
-        observed = F.zeroifnull(F.col("by_step")[ahead - 12])
-        seasonal = expected * (observed + _SEASON_PRIOR) / (expected + _SEASON_PRIOR)
-        forecast = seasonal * _growth(overall) if overall[ahead - 12] else baseline
+        volume = overall[ahead - 12] * _growth(overall)
+        forecast = _share(F.when(known, count), overall, ahead) * volume if volume else baseline
         year, month = divmod(origin + ahead - 1, 12)
         months.append(
             F.struct(
                 F.lit(year).alias("order_year"),
                 F.lit(month + 1).alias("order_month"),
-                F.zeroifnull(F.col("by_step")[ahead]).alias("actual_orders"),
+                F.zeroifnull(F.sum(F.when(step == ahead, count))).alias("actual_orders"),
                 baseline.alias("baseline_orders"),
                 forecast.alias("forecast_orders"),
             )
         )
-    return categories.select("category", F.inline(F.array(*months)))
+    return (
+        counts.groupBy("category")
+        .agg(F.array(*months).alias("months"))
+        .select("category", F.inline("months"))
+        .dropna(subset="baseline_orders")
+    )
+
+
+def _share(known_count: Column, overall: dict[int, int], ahead: int) -> Column:
+    """Aggregate a category's months to its expected share of all orders at the step `ahead`.
+
+    The wave is a ridge regression on a cosine and a sine, so that of a small category, whose
+    counts are mostly noise, stays nearly flat.
+    """
+    share = F.sum(known_count) / sum(overall.values())
+    swing = F.lit(0.0)
+    for of_column, of_number in ((F.cos, math.cos), (F.sin, math.sin)):
+        wave = {step: of_number(step * _RADIANS_PER_MONTH) for step in (*overall, ahead)}
+        observed = F.sum(known_count * of_column(F.col("step") * _RADIANS_PER_MONTH))
+        expected = share * sum(overall[step] * wave[step] for step in overall)
+        weight = share * sum(overall[step] * wave[step] ** 2 for step in overall)
+        swing += (observed - expected) / (weight + _USUAL_SWING**-2) * wave[ahead]
+    # Rounding hides the last digits, which depend on the order of summation.
+    return share * F.greatest(F.round(1 + swing, 6), F.lit(0.0))
 
 
 def _growth(overall: dict[int, int]) -> float:

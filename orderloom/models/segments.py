@@ -32,7 +32,10 @@ def segment_orders(orders: DataFrame, segments: int = 6, starts: int = 2) -> Dat
 
     point = array_to_vector(F.array(*_SCORES))
     on_grid = [(F.rint(F.col(name) * _GRID_STEPS) / _GRID_STEPS).alias(name) for name in _SCORES]
-    k_means = KMeans(k=segments, weightCol=WEIGHT, predictionCol="segment", maxIter=100, tol=0.005)
+    # The block solver, which Spark would choose, fails if there are fewer points than segments.
+    k_means = KMeans(
+        k=segments, weightCol=WEIGHT, predictionCol="segment", maxIter=100, tol=0.005, solver="row"
+    )
     with weighted_cells(scores.select(*on_grid)) as cells:
         points = cells.withColumn("features", point)
         fits = [k_means.setSeed(seed).fit(points) for seed in range(starts)]

@@ -69,7 +69,8 @@ def estimate_hot_ids(events: DataFrame, share: float = 0.002) -> DataFrame:
             F.expr(f"approx_top_k_accumulate(order_id, {counters})").alias("sketch"),
         )
     )
-    merged = partial.agg(
+    # A constant key gives an empty log no row; Spark cannot combine zero sketches.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"),
         F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
     )
