@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.dates import layout_name
-from orderloom.operators.clean import filter_positive
+from orderloom.functions.orders import is_valid
 from orderloom.operators.enrich import add_order_day
 from orderloom.operators.parse import drop_malformed, parse_lines
 from orderloom.plans.feed import drop_headers, feed_lines, line_counts
@@ -13,22 +13,24 @@ from orderloom.sources import tables
 
 def reconcile(feed: DataFrame) -> DataFrame:
     """Account for every line of each file: header, rejected, filtered, superseded or staged."""
-    parsed = parse_lines(drop_headers(feed))
-    outcomes = parsed.groupBy("file_id").agg(*line_counts())
-    # An order's winning line is in the last file that has a valid line of it.
-    staged = (
-        filter_positive(parsed)
-        .groupBy("order_id")
-        .agg(F.max("file_id").alias("file_id"))
-        .groupBy("file_id")
-        .agg(F.count("*").alias("staged"))
+    # Valid lines are folded per order, into the last file that has one, and all others per file.
+    valid, file_id = is_valid(), F.col("file_id")
+    outcomes = (
+        parse_lines(drop_headers(feed))
+        .groupBy(F.when(valid, F.col("order_id")).alias("order_id"), F.when(~valid, file_id))
+        .agg(F.max(file_id).alias("file_id"), *line_counts())
+        .groupBy(file_id)
+        .agg(
+            F.sum("rejected").alias("rejected"),
+            F.sum("filtered").alias("filtered"),
+            F.count("order_id").alias("staged"),
+        )
     )
-    superseded = F.col("data_lines") - F.col("rejected") - F.col("filtered") - F.col("staged")
+    superseded = F.col("total_lines") - 1 - F.col("rejected") - F.col("filtered") - F.col("staged")
     return (
-        feed.groupBy("file_id")
+        feed.groupBy(file_id)
         .agg(F.count("*").alias("total_lines"))
         .join(outcomes, "file_id", "left")
-        .join(staged, "file_id", "left")
         .fillna(0)
         .withColumn("superseded", superseded)
         .select("file_id", "total_lines", "rejected", "filtered", "superseded", "staged")

@@ -114,20 +114,22 @@ def _snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Turn CSV files into the staging table and the monthly summary, replacing both."""
-    if args.gate is None:
-        etl.run_etl(spark, args.source, _sink(spark, args))
+    sink = _sink(spark, args)
+    if args.resume and etl.finish_stopped_run(sink):
+        log.info("the last load is complete")
+    elif args.gate is None:
+        etl.run_etl(spark, args.source, sink)
     else:
-        gated_load.run_gated(spark, args.source, _sink(spark, args), args.gate)
+        gated_load.run_gated(spark, args.source, sink, args.gate)
 
 
 def _verify(spark: SparkSession, args: Arguments) -> int:
     """Check that the last load finished and that its two outputs agree."""
     sink = _sink(spark, args)
     if not sink.is_finished():
-        log.error("the last load did not finish; run it again")
+        log.error("the last load did not finish; run it again with --resume")
         return 1
-    agrees = F.col("total_orders").eqNullSafe(F.col("staged_orders"))
-    if groups := etl.compare_outputs(sink).where(~agrees).count():
+    if groups := etl.compare_outputs(sink).where(~F.col("agrees")).count():
         log.error("summary and staging disagree in %d groups", groups)
         return 1
     return 0
@@ -187,7 +189,8 @@ def _watch_senders(spark: SparkSession, args: Arguments) -> None:
     """Run or resume the stream that counts rejected lines per sender."""
     listed = spark.read.schema(schemas.FEED_FILES).parquet(args.delivery_list)
     pace = Pace(args.every, args.max_files)
-    feed_streams.start_sender_rejects(spark, args.inbox, listed, args.store, pace).awaitTermination()
+    stream = feed_streams.start_sender_rejects(spark, args.inbox, listed, args.store, pace)
+    stream.awaitTermination()
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
@@ -234,6 +237,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = add("load", _load, "source", options=[sink])
     load.add_argument("--gate", type=Fraction, help="hold files with a greater share of bad lines")
+    load.add_argument("--resume", action="store_true", help="only complete a load that stopped")
     add("verify", _verify, options=[sink])
     add("replay", _replay, "output", options=[sink])
     add("ingest", _ingest, "inbox", "store")

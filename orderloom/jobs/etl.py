@@ -7,11 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.operators.summary import monthly_summary
-from orderloom.plans.feed import orders_staging, rejected_lines
-from orderloom.schemas import REJECTS, STAGING, SUMMARY, SUMMARY_KEY
-from orderloom.sources.csv_files import read_lines
-from orderloom.sources.scratch import scratch_scope
-from orderloom.sources.sinks import DEFAULT_DATABASE, CatalogSink, JsonlSink, Sink, require_setting
+from orderloom.plans.feed import settle_lines
+from orderloom.schemas import STAGING, SUMMARY, SUMMARY_KEY
+from orderloom.sources.csv_files import open_lines
+from orderloom.sources.sinks import (
+    DEFAULT_DATABASE,
+    CatalogSink,
+    JsonlSink,
+    RunState,
+    Sink,
+    require_setting,
+)
 
 STAGING_OUTPUT = "orders_staging"
 SUMMARY_OUTPUT = "orders_summary"
@@ -24,14 +30,22 @@ def run_etl(spark: SparkSession, source: str, sink: Sink, moment: datetime | Non
     """Replace the sink's outputs by what the CSV files under `source` give.
 
     Malformed lines go to `orders_rejects` with their position and reason, and the run goes on.
-    Every run rewrites all outputs, so one that stopped is recovered by running it again.
+    All input is read before any output is touched, so a run that fails on its input leaves the
+    former outputs whole.
     """
     require_setting(source, "the input location")
-    with scratch_scope():
-        lines = read_lines(spark, source)
-        publish(sink, orders_staging(lines, moment), {REJECTS_OUTPUT: rejected_lines(lines)})
-    if rejected := sink.read(REJECTS_OUTPUT, REJECTS).count():
-        log.warning("%d malformed lines were set aside in %s", rejected, REJECTS_OUTPUT)
+    with open_lines(spark, source) as lines:
+        winners, rejects = settle_lines(lines, moment)
+        if reasons := dict(rejects.groupBy("reason").count().collect()):
+            total = sum(reasons.values())
+            log.warning("%d malformed lines go to %s: %s", total, REJECTS_OUTPUT, reasons)
+        publish(sink, winners, {REJECTS_OUTPUT: rejects})
+
+
+def restart_etl(spark: SparkSession, source: str, sink: Sink) -> None:
+    """Bring a stopped run to its end, reading `source` again only if staging was not complete."""
+    if not finish_stopped_run(sink):
+        run_etl(spark, source, sink)
 
 
 def run_to_jsonl(spark: SparkSession, source: str, folder: str) -> Sink:
@@ -48,18 +62,29 @@ def run_to_tables(spark: SparkSession, source: str, database: str = DEFAULT_DATA
     return sink
 
 
-def publish(sink: Sink, staging: DataFrame, side_outputs: dict[str, DataFrame]) -> None:
-    """Write the side outputs, the staging rows and their summary, between the sink's two marks.
+def publish(sink: Sink, orders: DataFrame, side_outputs: dict[str, DataFrame]) -> None:
+    """Write the side outputs, staging and its summary, marking the progress in the sink.
 
-    The summary is taken from the staging rows as stored, so the two cannot disagree and the input
-    is neither cached nor deduplicated twice.
+    `orders` is read twice, so it should be a stored table.
     """
-    sink.mark(finished=False)
+    sink.mark(RunState.STARTED)
     for name, rows in side_outputs.items():
         sink.write(name, rows)
-    sink.write(STAGING_OUTPUT, staging)
-    sink.write(SUMMARY_OUTPUT, monthly_summary(read_staging(sink)))
-    sink.mark(finished=True)
+    sink.write(STAGING_OUTPUT, orders.select(*STAGING.names))
+    sink.mark(RunState.STAGED)
+    _finish(sink, orders)
+
+
+def finish_stopped_run(sink: Sink) -> bool:
+    """Write the summary if nothing else is missing; tell whether the outputs are now complete."""
+    if sink.is_marked(RunState.STAGED):
+        _finish(sink, read_staging(sink))
+    return sink.is_finished()
+
+
+def _finish(sink: Sink, orders: DataFrame) -> None:
+    sink.write(SUMMARY_OUTPUT, monthly_summary(orders))
+    sink.mark(RunState.FINISHED)
 
 
 def read_staging(sink: Sink) -> DataFrame:
@@ -73,18 +98,18 @@ def read_summary(sink: Sink) -> DataFrame:
 
 
 def compare_outputs(sink: Sink) -> DataFrame:
-    """Set the stored summary beside `staged_orders`, each group's number of stored staging rows.
+    """Check each group of the stored summary against the stored staging rows.
 
-    The outputs agree if it equals `total_orders` in every row. A group that is missing from the
-    summary has null totals.
+    `staged_orders` counts those rows, and `agrees` tells whether they give all three totals. A
+    group that is missing from the summary has null totals.
     """
-    summary = read_summary(sink)
-    staged = read_staging(sink).groupBy(*SUMMARY_KEY).count()
-    same_group = [summary[name].eqNullSafe(staged[name]) for name in SUMMARY_KEY]
-    return summary.join(staged, same_group, "full").select(
-        *(F.coalesce(summary[name], staged[name]).alias(name) for name in SUMMARY_KEY),
-        "total_orders",
-        "total_units",
-        "total_revenue",
-        F.zeroifnull("count").alias("staged_orders"),
+    totals = [name for name in SUMMARY.names if name not in SUMMARY_KEY]
+    stored, fresh = read_summary(sink), monthly_summary(read_staging(sink))
+    same_group = [stored[name].eqNullSafe(fresh[name]) for name in SUMMARY_KEY]
+    stored_totals, fresh_totals = ([side[name] for name in totals] for side in (stored, fresh))
+    return stored.join(fresh, same_group, "full").select(
+        *(F.coalesce(stored[name], fresh[name]).alias(name) for name in SUMMARY_KEY),
+        *stored_totals,
+        F.zeroifnull(fresh["total_orders"]).alias("staged_orders"),
+        (F.struct(*stored_totals) == F.struct(*fresh_totals)).alias("agrees"),
     )

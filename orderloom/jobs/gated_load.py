@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from orderloom.jobs.etl import REJECTS_OUTPUT, publish
 from orderloom.operators.skew import Lookup
 from orderloom.plans.feed import drop_headers, rejected_lines, winning_lines
-from orderloom.schemas import BOOLEAN, LONG, STAGING, struct_of
+from orderloom.schemas import BOOLEAN, LONG, struct_of
 from orderloom.sources import tables
-from orderloom.sources.csv_files import list_files, read_lines
+from orderloom.sources.csv_files import list_files, open_lines
 from orderloom.sources.scratch import materialize, scratch_path, scratch_scope
 from orderloom.sources.sinks import JsonlSink, Sink, require_setting
 
@@ -30,8 +30,8 @@ def run_gated(
 ) -> None:
     """Load the CSV files under `source` that pass the gate."""
     require_setting(source, "the input location")
-    with scratch_scope():
-        load_gated(list_files(spark, source), read_lines(spark, source), sink, tolerance)
+    with open_lines(spark, source) as lines:
+        load_gated(list_files(spark, source), lines, sink, tolerance)
 
 
 def load_gated(
@@ -65,7 +65,7 @@ def load_gated(
             REJECTS_OUTPUT: rejects,
             REPORT_OUTPUT: report,
         }
-        publish(sink, winners.select(*STAGING.names), side_outputs)
+        publish(sink, winners, side_outputs)
 
 
 def quality_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.jobs.upsert import compare_with_stored
-from orderloom.plans.feed import position_columns, rejected_lines, winning_lines
+from orderloom.plans.feed import position_columns, settle_lines
 from orderloom.schemas import INT, LONG, REJECTS, STAGING, TEXT, struct_of
-from orderloom.sources.csv_files import list_files, literal_path, read_lines
-from orderloom.sources.scratch import cached, materialize, scratch_scope
+from orderloom.sources.csv_files import list_files, literal_path, open_lines
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Store, Table, Transaction
 
 STAGED_LINES = Table(
@@ -30,14 +30,13 @@ def load_lines(transaction: Transaction, lines: DataFrame, run: int) -> None:
     overwrites nothing newer, and loading the same lines again changes nothing. `first_run` keeps
     the `run` that first brought the order.
     """
-    transaction.upsert(QUARANTINE, rejected_lines(lines))
-    with cached(winning_lines(lines)) as incoming:
-        compared = compare_with_stored(
-            transaction, STAGED_LINES, incoming, position_columns(lines), keep=["first_run"]
-        )
-        first_run = F.coalesce("former.first_run", F.lit(run))
-        changes = compared.where("is_newer").withColumn("first_run", first_run)
-        transaction.upsert(STAGED_LINES, changes)
+    winners, rejects = settle_lines(lines)
+    compared = compare_with_stored(
+        transaction, STAGED_LINES, winners, position_columns(lines), keep=["first_run"]
+    )
+    first_run = F.coalesce("former.first_run", F.lit(run))
+    transaction.upsert(STAGED_LINES, compared.where("is_newer").withColumn("first_run", first_run))
+    transaction.upsert(QUARANTINE, rejects)
 
 
 def ingest_new_files(
@@ -60,10 +59,10 @@ def ingest_new_files(
         for done in range(0, total, files_per_commit):
             ahead = new_files.where(F.col("file_path") > last_path)
             files = ahead.orderBy("file_path").limit(files_per_commit)
-            paths = [row.file_path for row in files.collect()]
-            last_path = paths[-1]
-            with store.transaction() as transaction:
-                load_lines(transaction, read_lines(store.spark, [*map(literal_path, paths)]), run)
+            uris = [row.file_path for row in files.collect()]
+            paths, last_path = [literal_path(uri) for uri in uris], uris[-1]
+            with store.transaction() as transaction, open_lines(store.spark, paths) as lines:
+                load_lines(transaction, lines, run)
                 transaction.upsert(LOADED_FILES, files)
                 if done + files_per_commit >= total:
                     transaction.notes[_FINISHED_RUN] = run

@@ -7,7 +7,7 @@ so the work depends on the size of the batch and the summary is never computed a
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -17,7 +17,7 @@ from orderloom.jobs.upsert import compare_with_stored
 from orderloom.plans.records import latest_valid, snapshot_staging
 from orderloom.schemas import DOUBLE, INT, LONG, STAGING, SUMMARY_KEY, TEXT, struct_of
 from orderloom.sources import tables
-from orderloom.sources.scratch import cached, scratch_path
+from orderloom.sources.scratch import materialize, scratch_path
 from orderloom.sources.store import Store, Table, Transaction
 
 STAGED_RECORDS = Table("orders_staging", struct_of(STAGING, record_id=LONG), ("order_id",))
@@ -52,15 +52,18 @@ def merge_batch(
     that is applied twice counts once. Groups left without orders are removed.
     """
     keep = [*SUMMARY_KEY, "qty", "revenue"]
-    with cached(latest_valid(records)) as incoming:
-        compared = compare_with_stored(transaction, STAGED_RECORDS, incoming, version, keep)
-        with cached(compared.where("is_newer")) as newer:
-            replaced = newer.where(F.col("former").isNotNull()).select("former.*")
-            change = _add_up(_contributions(newer, 1).unionByName(_contributions(replaced, -1)))
-            touched = transaction.read(RUNNING_SUMMARY, among=change.select(*_GROUP))
-            totals = _add_up(change.unionByName(touched))
-            transaction.upsert(STAGED_RECORDS, newer)
-            transaction.upsert(RUNNING_SUMMARY, totals, delete=F.col("total_orders") == 0)
+    incoming = materialize(latest_valid(records))
+    compared = compare_with_stored(transaction, STAGED_RECORDS, incoming, version, keep)
+    newer = materialize(compared.where("is_newer"))
+    transaction.upsert(STAGED_RECORDS, newer)
+
+    replaced = newer.where(F.isnotnull("former")).select("former.*")
+    changes = _contributions(newer, 1).unionByName(_contributions(replaced, -1))
+    entries = changes.withColumn("touched", F.lit(True)).unionByName(
+        transaction.read(RUNNING_SUMMARY), allowMissingColumns=True
+    )
+    totals = _add_up(entries, F.bool_or("touched").alias("touched")).where("touched")
+    transaction.upsert(RUNNING_SUMMARY, totals, delete=F.col("total_orders") == 0)
 
 
 def stored_summary(store: Store) -> DataFrame:
@@ -88,8 +91,9 @@ def _contributions(orders: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _add_up(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(*_GROUP).agg(*(F.sum(name).alias(name) for name in _TOTALS))
+def _add_up(contributions: DataFrame, *others: Column) -> DataFrame:
+    totals = (F.sum(name).alias(name) for name in _TOTALS)
+    return contributions.groupBy(*_GROUP).agg(*totals, *others)
 
 
 def summary_incremental_refresh(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.plans.records import current_orders, snapshot_staging
 from orderloom.schemas import STAGING, TEXT, struct_of
 from orderloom.sources import tables
-from orderloom.sources.scratch import cached, scratch_path
+from orderloom.sources.scratch import materialize, scratch_path
 from orderloom.sources.store import Store, Table, Transaction
 
 STAGED_ORDERS = Table("orders_staging", STAGING, ("order_id",))
@@ -25,7 +25,8 @@ def compare_with_stored(
     """Set incoming orders, one row each, against their stored rows.
 
     `former` holds the stored row's `version` and `keep` columns, and is null for an unknown order.
-    `is_newer` tells whether the order is unknown or has a strictly greater `version`.
+    `is_newer` tells whether the order is unknown or has a strictly greater `version`. `orders` is
+    read twice, so it should be a stored table.
     """
     stored = transaction.read(table, among=orders.select("order_id"))
     former = stored.select("order_id", F.struct(*version, *keep).alias("former"))
@@ -52,7 +53,8 @@ def merge_orders(store: Store, orders: DataFrame) -> None:
         .when(F.col("is_newer"), "updated")
         .otherwise("stale")
     )
-    with store.transaction() as transaction, cached(orders) as incoming:
+    with store.transaction() as transaction:
+        incoming = materialize(orders)
         compared = compare_with_stored(transaction, STAGED_ORDERS, incoming, ["ingestion_ts"])
         transaction.upsert(STAGED_ORDERS, compared.where("is_newer"))
         transaction.replace(MERGE_ACTIONS, compared.withColumn("action", action))

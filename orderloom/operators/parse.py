@@ -80,17 +80,22 @@ def drop_malformed(parsed: DataFrame) -> DataFrame:
     return parsed.where(is_well_formed())
 
 
-def parse_rejects(parsed: DataFrame) -> DataFrame:
-    """Keep the rows that `drop_malformed` drops, adding `reason` and `line_prefix`.
-
-    The reason is the first fault met when reading the line from left to right.
-    """
-    reason = (
+def reject_reason() -> Column:
+    """The first fault met when reading a line of `parse_lines` from left to right, or null."""
+    return (
         F.when(F.col("n_fields") <= ORDER_FIELDS.index("qty"), "too_few_fields")
         .when(F.col("qty").isNull(), "bad_qty")
         .when(F.col("n_fields") <= ORDER_FIELDS.index("amount"), "too_few_fields")
-        .otherwise("bad_amount")
-    )
-    return parsed.where(~is_well_formed()).withColumns(
-        {"reason": reason, "line_prefix": F.substring("line", 1, REPORTED_PREFIX_LENGTH)}
+        .when(F.col("amount").isNull(), "bad_amount")
     )
+
+
+def line_prefix() -> Column:
+    """The start of `line`, by which a report shows it."""
+    return F.substring("line", 1, REPORTED_PREFIX_LENGTH).alias("line_prefix")
+
+
+def parse_rejects(parsed: DataFrame) -> DataFrame:
+    """Keep the rows that `drop_malformed` drops, adding `reason` and `line_prefix`."""
+    malformed = parsed.where(~is_well_formed())
+    return malformed.select("*", reject_reason().alias("reason"), line_prefix())

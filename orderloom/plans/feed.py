@@ -1,6 +1,7 @@
 """From the lines of order CSV files to one staged row per order."""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,12 +13,22 @@ from orderloom.operators.enrich import enrich
 from orderloom.operators.parse import (
     drop_malformed,
     is_well_formed,
+    line_prefix,
     parse_lines,
     parse_rejects,
+    reject_reason,
     stamp_ingestion,
 )
 from orderloom.schemas import ORDER_FIELDS, STAGING
 from orderloom.sources import tables
+from orderloom.sources.scratch import materialize
+
+
+class SettledLines(NamedTuple):
+    """What a load keeps of its lines: the rows of `winning_lines` and of `rejected_lines`."""
+
+    winners: DataFrame
+    rejects: DataFrame
 
 
 def position_columns(lines: DataFrame) -> list[str]:
@@ -70,6 +81,28 @@ def winning_lines(lines: DataFrame, moment: datetime | None = None) -> DataFrame
     )
 
 
+def settle_lines(lines: DataFrame, moment: datetime | None = None) -> SettledLines:
+    """Find and store the winning and the malformed lines together, parsing each line only once.
+
+    A malformed line passes through deduplication under a key of its own, its `fault`.
+    """
+    position = position_columns(lines)
+    malformed = ~is_well_formed()
+    fault = F.when(malformed, F.struct(*position, reject_reason().alias("reason"), "line"))
+    kept = materialize(
+        parse_lines(lines)
+        .where(is_valid() | malformed)
+        .withColumn("fault", fault)
+        .transform(dedup_latest, ["order_id", "fault"], position)
+        .transform(stamp_ingestion, moment)
+        .transform(enrich)
+        .select(*STAGING.names, *position, "fault")
+    )
+    winners = kept.where(F.isnull("fault")).drop("fault")
+    faults = kept.where(F.isnotnull("fault")).select("fault.*")
+    return SettledLines(winners, faults.select(*position, "reason", line_prefix(), "line"))
+
+
 def orders_staging(lines: DataFrame, moment: datetime | None = None) -> DataFrame:
     """Parse, clean, deduplicate and enrich lines into the staging table, stamped with `moment`."""
     return winning_lines(lines, moment).select(*STAGING.names)

@@ -1,5 +1,8 @@
 """Tuning settings, read from the Spark session so that `--conf` can change them."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.orderloom.broadcastBytes"
@@ -7,10 +10,23 @@ HOT_KEY_ROWS = "spark.orderloom.hotKeyRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
-    """The greatest size as Parquet, in bytes, of a lookup that may be broadcast."""
+    """The greatest uncompressed size, in bytes, of a lookup that may be broadcast."""
     return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
 
 
 def hot_key_rows(spark: SparkSession) -> int:
     """The number of rows from which a key is spread over several tasks."""
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
+    """Apply, for the time of the block, those Spark settings that the user has left unset."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, str(defaults[name]))
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

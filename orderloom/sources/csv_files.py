@@ -6,19 +6,21 @@ as in `orders_20240109_17.csv`; a name without one has the id 0.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import broadcast_if_small
+from orderloom.settings import session_defaults
+from orderloom.sources.scratch import materialize, scratch_scope
 
 _FILE_ID = r"[/_](-?[0-9]+)(?:\.[A-Za-z][A-Za-z0-9]*)*\z"
 # Lines end at line feeds only. The CSV reader is of no use here, as it hides blank lines.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SPLIT = ["file_path", "_split_start"]
-_MIN_PARTITIONS = "spark.sql.files.minPartitionNum"
 
 
 def file_id_of(file_path: Column) -> Column:
@@ -26,12 +28,37 @@ def file_id_of(file_path: Column) -> Column:
     return F.zeroifnull(F.regexp_extract(file_path, _FILE_ID, 1).try_cast("long"))
 
 
-def read_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
-    """Read files, folders or globs as (`file_id`, `file_path`, `line_no`, `line`), less headers."""
-    if spark.conf.get(_MIN_PARTITIONS, None) is None:
+def scan_settings(spark: SparkSession) -> dict[str, int]:
+    """The Spark settings that suit an inbox with files of very different sizes."""
+    tasks = 2 * spark.sparkContext.defaultParallelism
+    return {
         # By default the splits follow the number of live cores. Numbering scans them twice, so
         # they must not move when executors come and go.
-        spark.conf.set(_MIN_PARTITIONS, str(spark.sparkContext.defaultParallelism))
+        "spark.sql.files.minPartitionNum": tasks,
+        # Parsing outweighs opening, so tasks are balanced by bytes rather than by files.
+        "spark.sql.files.openCostInBytes": 32 * 2**10,
+        # By default each named file is looked up by a task of its own.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": max(tasks, 16),
+    }
+
+
+@contextmanager
+def open_lines(spark: SparkSession, source: str | Sequence[str]) -> Iterator[DataFrame]:
+    """Scan files, folders or globs as (`file_id`, `file_path`, `line_no`, `line`), less headers.
+
+    The lines come straight from the files, and can be used until the block ends.
+    """
+    with scratch_scope(), session_defaults(spark, scan_settings(spark)):
+        yield _scan(spark, source)
+
+
+def read_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+    """A stored copy of the lines of `open_lines`, for use outside a block."""
+    with session_defaults(spark, scan_settings(spark)):
+        return materialize(_scan(spark, source))
+
+
+def _scan(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
     paths = [source] if isinstance(source, str) else list(source)
     return number_lines(_locate(spark.read.options(**_TEXT_OPTIONS).text(paths)))
 
@@ -44,7 +71,8 @@ def stream_raw_lines(spark: SparkSession, source: str, **options: str) -> DataFr
 
 def _locate(text: DataFrame) -> DataFrame:
     value = F.col("value")
-    without_return = F.left(value, F.length(value) - 1)
+    # Cutting bytes spares two walks over the line's characters.
+    without_return = F.left(value.cast("binary"), F.octet_length(value) - 1).cast("string")
     return text.select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_split_start"),

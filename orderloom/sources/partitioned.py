@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.schemas import PERIOD
-from orderloom.sources.scratch import cached
+from orderloom.sources.scratch import materialize, scratch_scope
 
 
 def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
@@ -31,7 +31,8 @@ def replace_months(rows: DataFrame, path: str, months: Collection[tuple[int, int
 
     Other partitions are not touched. A month without rows ends up empty.
     """
-    with cached(rows.where(in_months(months))) as replacement:
+    with scratch_scope():
+        replacement = materialize(rows.where(in_months(months)))
         _write(replacement, path, "dynamic")
         filled = {tuple(row) for row in replacement.select(*PERIOD).distinct().collect()}
     nothing = rows.drop(*PERIOD).limit(0)

@@ -13,6 +13,8 @@ from orderloom.sources.files import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Repetitive values compress a hundredfold, so only plain files tell what rows take in memory.
+_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -63,29 +65,21 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
     """Replace the Parquet table at `path` by `rows`, and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and cut their lineage, for results that several branches read."""
+    """Compute rows once and cut their lineage, for results that several branches read.
+
+    Spark also plans later joins by the size that the rows turn out to have.
+    """
     return write_parquet(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
-    """Like `materialize`, also returning the stored size in bytes."""
+    """Like `materialize`, also returning the size of the values in bytes."""
     folder = scratch_folder(rows.sparkSession)
-    return write_parquet(rows, f"{folder.path}/rows"), folder.size()
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows for the block. Filling the cache first lets Spark plan joins by its true size."""
-    rows.persist()
-    try:
-        rows.count()
-        yield rows
-    finally:
-        rows.unpersist()
+    return write_parquet(rows, f"{folder.path}/rows", **_UNCOMPRESSED), folder.size()

@@ -1,6 +1,7 @@
 """The two places to which a run can publish: a folder of JSON Lines or a catalog database."""
 
-from typing import Protocol
+from abc import ABC, abstractmethod
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -11,20 +12,36 @@ from orderloom.sources.jsonl import read_jsonl, write_jsonl
 DEFAULT_DATABASE = "etl_dataset"
 
 
-class Sink(Protocol):
-    """A set of named outputs, with a mark that says whether the last run wrote all of them."""
+class RunState(StrEnum):
+    """How far the last run has come."""
 
+    STARTED = "started"
+    STAGED = "staged"
+    FINISHED = "finished"
+
+
+class Sink(ABC):
+    """A set of named outputs, with a mark that says how many of them the last run wrote."""
+
+    @abstractmethod
     def write(self, name: str, rows: DataFrame) -> None:
         """Replace all rows of an output."""
 
+    @abstractmethod
     def read(self, name: str, schema: StructType) -> DataFrame:
         """Read an output back."""
 
-    def mark(self, finished: bool) -> None:
-        """Record that a run has begun to write, or that it has finished."""
+    @abstractmethod
+    def mark(self, state: RunState) -> None:
+        """Record how far the current run has come."""
+
+    @abstractmethod
+    def is_marked(self, state: RunState) -> bool:
+        """Tell whether the last run has come exactly this far."""
 
     def is_finished(self) -> bool:
         """Tell whether the outputs come from one run that finished."""
+        return self.is_marked(RunState.FINISHED)
 
 
 def require_setting(value: str | None, name: str) -> str:
@@ -39,7 +56,7 @@ def overwrite_table(rows: DataFrame, name: str) -> None:
     rows.write.mode("overwrite").saveAsTable(name)
 
 
-class JsonlSink:
+class JsonlSink(Sink):
     """Each output is a subfolder of JSON Lines shards; the file `_RUN_STATE` holds the mark."""
 
     _MARK = "_RUN_STATE"
@@ -54,14 +71,14 @@ class JsonlSink:
     def read(self, name: str, schema: StructType) -> DataFrame:
         return read_jsonl(self._spark, f"{self._folder.path}/{name}", schema)
 
-    def mark(self, finished: bool) -> None:
-        self._folder.write_text(self._MARK, _state(finished))
+    def mark(self, state: RunState) -> None:
+        self._folder.write_text(self._MARK, state)
 
-    def is_finished(self) -> bool:
-        return self._folder.has(self._MARK) and self._folder.read_text(self._MARK) == _state(True)
+    def is_marked(self, state: RunState) -> bool:
+        return self._folder.has(self._MARK) and self._folder.read_text(self._MARK) == state
 
 
-class CatalogSink:
+class CatalogSink(Sink):
     """Each output is a table; the database property `orderloom.run_state` holds the mark."""
 
     _MARK = "orderloom.run_state"
@@ -78,17 +95,13 @@ class CatalogSink:
     def read(self, name: str, schema: StructType) -> DataFrame:
         return self._spark.table(f"{self._database}.{name}").select(*schema.names)
 
-    def mark(self, finished: bool) -> None:
+    def mark(self, state: RunState) -> None:
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
-        state = f"'{self._MARK}' = '{_state(finished)}'"
-        self._spark.sql(f"ALTER DATABASE {self._database} SET DBPROPERTIES ({state})")
+        setting = f"'{self._MARK}' = '{state}'"
+        self._spark.sql(f"ALTER DATABASE {self._database} SET DBPROPERTIES ({setting})")
 
-    def is_finished(self) -> bool:
+    def is_marked(self, state: RunState) -> bool:
         if not self._spark.catalog.databaseExists(self._database):
             return False
         details = dict(self._spark.sql(f"DESCRIBE DATABASE EXTENDED {self._database}").collect())
-        return f"({self._MARK},{_state(True)})" in details["Properties"]
-
-
-def _state(finished: bool) -> str:
-    return "finished" if finished else "started"
+        return f"({self._MARK},{state})" in details["Properties"]

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.schemas import BOOLEAN, struct_of
 from orderloom.sources.files import Folder
+from orderloom.sources.scratch import scratch_scope
 
 _DELETED = "_deleted"
 
@@ -51,9 +52,13 @@ class Store:
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:
-        """Change tables in the block; the changes appear together if it ends without an error."""
+        """Change tables in the block; the changes appear together if it ends without an error.
+
+        Scratch tables made in the block end with it.
+        """
         version, transaction = self._latest()
-        yield transaction
+        with scratch_scope():
+            yield transaction
         manifest = {"segments": transaction.segments, "notes": transaction.notes}
         self._manifests.publish_text(f"{version + 1}.json", json.dumps(manifest))
 

@@ -18,4 +18,5 @@ def definition(name: str) -> str:
 def expand(sql: str) -> str:
     """Replace every `$name` in a statement by that definition, in parentheses."""
     template = Template(sql)
-    return template.substitute({name: f"({definition(name)})" for name in template.get_identifiers()})
+    names = template.get_identifiers()
+    return template.substitute({name: f"({definition(name)})" for name in names})

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderloom.functions.orders import CANCELLED, DELIVERED, PAID, SHIPPED
 from orderloom.plans.records import enriched_records
 from orderloom.schemas import TEXT, TIMESTAMP, struct_of
-from orderloom.sources.scratch import cached
+from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Table, Transaction
 from orderloom.streaming.runner import CATCH_UP, Pace, start_storing, stream_records
 
@@ -40,26 +40,26 @@ def order_milestones(records: DataFrame) -> DataFrame:
 
 def update_alerts(transaction: Transaction, milestones: DataFrame, allowed: timedelta) -> None:
     """Take in changed `milestones`: raise the alerts that are due and withdraw disproved ones."""
-    with cached(milestones) as batch:
-        latest = batch.agg(F.max("seen_ts").cast("string")).first()[0]
-        if latest is None:
-            return
-        clock = transaction.notes["clock"] = max(latest, transaction.notes.get("clock", latest))
-        deadline = F.col("paid_ts") + F.lit(allowed)
-        unresolved = F.col("paid_ts").isNotNull() & (
-            F.col("resolved_ts").isNull() | (F.col("resolved_ts") > deadline)
-        )
-        overdue = unresolved & (deadline < F.lit(clock).cast(TIMESTAMP))
+    batch = materialize(milestones)
+    latest = batch.agg(F.max("seen_ts").cast("string")).first()[0]
+    if latest is None:
+        return
+    clock = transaction.notes["clock"] = max(latest, transaction.notes.get("clock", latest))
+    deadline = F.col("paid_ts") + F.lit(allowed)
+    unresolved = F.isnotnull("paid_ts") & (
+        F.isnull("resolved_ts") | (F.col("resolved_ts") > deadline)
+    )
+    overdue = unresolved & (deadline < F.lit(clock).cast(TIMESTAMP))
 
-        changed = batch.select(*_MILESTONES.names)
-        unchanged = transaction.read(WATCH_LIST).join(changed, "order_id", "anti")
-        watched = changed.unionByName(unchanged)
-        alerted = transaction.read(UNSHIPPED_ALERTS, among=changed.select("order_id"))
-        disproved = changed.where(~overdue).join(alerted, "order_id", "semi")
-        transaction.upsert(
-            UNSHIPPED_ALERTS, watched.where(overdue).unionByName(disproved), delete=~overdue
-        )
-        transaction.replace(WATCH_LIST, watched.where(unresolved & ~overdue))
+    changed = batch.select(*_MILESTONES.names)
+    unchanged = transaction.read(WATCH_LIST).join(changed, "order_id", "anti")
+    watched = changed.unionByName(unchanged)
+    alerted = transaction.read(UNSHIPPED_ALERTS, among=changed.select("order_id"))
+    disproved = changed.where(~overdue).join(alerted, "order_id", "semi")
+    transaction.upsert(
+        UNSHIPPED_ALERTS, watched.where(overdue).unionByName(disproved), delete=~overdue
+    )
+    transaction.replace(WATCH_LIST, watched.where(unresolved & ~overdue))
 
 
 def start_unshipped_alerts(

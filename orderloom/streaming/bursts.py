@@ -1,9 +1,9 @@
 """Bursts of updates to one order id, as caused by retries or by shared placeholder ids.
 
 Spark's session windows would gather all records of a hot id in one task and, without a watermark,
-emit every session again in each batch. Instead the stream counts records per id and time slot. A
-slot is as long as the greatest gap within a burst, so its records always belong together, and
-bursts are chains of slots, of which an id has no more than the calendar allows.
+emit every session again in each batch. Instead a batch counts its records per id and time slot. A
+slot is as long as the greatest gap within a burst, so its records always belong together, and an
+id has no more slots than the calendar allows. The slots are then chained to the stored spans.
 """
 
 from datetime import timedelta
@@ -13,49 +13,54 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.parse import strip_text
-from orderloom.plans.records import distinct_records
 from orderloom.schemas import LONG, TEXT, TIMESTAMP, struct_of
-from orderloom.sources.scratch import cached
-from orderloom.sources.store import Table, Transaction
-from orderloom.streaming.runner import CATCH_UP, Pace, start_storing, stream_records
+from orderloom.sources.scratch import materialize
+from orderloom.sources.store import Store, Table, Transaction
+from orderloom.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_deliveries,
+    start_storing,
+    stream_records,
+)
 
-_SPAN = struct_of(order_id=TEXT, first_ts=TIMESTAMP, last_ts=TIMESTAMP, record_count=LONG)
+# Spans too short to be a burst are kept, as late records can lengthen or join them. For the same
+# reason the key is the order alone: all its spans are replaced together.
+ACTIVITY_SPANS = Table(
+    "activity_spans",
+    struct_of(order_id=TEXT, first_ts=TIMESTAMP, last_ts=TIMESTAMP, record_count=LONG),
+    ("order_id",),
+)
 
-ACTIVITY_SLOTS = Table("activity_slots", struct_of(_SPAN, slot=TIMESTAMP), ("order_id", "slot"))
-# Keyed by the order alone: a late record can join two bursts, so all of them are replaced together.
-ORDER_BURSTS = Table("order_bursts", _SPAN, ("order_id",))
 
-
-def activity_slots(records: DataFrame, gap: timedelta) -> DataFrame:
-    """The number and time span of each order's distinct records in slots of length `gap`."""
-    narrow = distinct_records(records.select("record_id", "order_id", "ingestion_ts"))
+def slot_spans(records: DataFrame, gap: timedelta) -> DataFrame:
+    """The time span and number of each order's records in slots of length `gap`."""
     return (
-        strip_text(narrow, ["order_id"])
+        strip_text(records, ["order_id"])
         .groupBy("order_id", F.window("ingestion_ts", f"{gap.total_seconds():f} seconds"))
         .agg(
             F.min("ingestion_ts").alias("first_ts"),
             F.max("ingestion_ts").alias("last_ts"),
             F.count("*").alias("record_count"),
         )
-        .select(*_SPAN.names, F.col("window.start").alias("slot"))
+        .drop("window")
     )
 
 
-def chain_slots(slots: DataFrame, gap: timedelta, min_records: int) -> DataFrame:
-    """Join the slots of an order that lie within `gap` of each other, and keep the long chains."""
+def chain_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
+    """Join the spans of an order that overlap or lie within `gap` of each other."""
     in_time = Window.partitionBy("order_id").orderBy("first_ts")
-    pause = F.col("first_ts") - F.lag("last_ts").over(in_time)
+    reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        slots.withColumn("opens_burst", pause > F.lit(gap))
-        .withColumn("burst", F.count_if("opens_burst").over(in_time))
-        .groupBy("order_id", "burst")
+        spans.withColumn("opens_chain", F.col("first_ts") - reached > F.lit(gap))
+        .withColumn("chain", F.count_if("opens_chain").over(in_time))
+        .groupBy("order_id", "chain")
         .agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             F.sum("record_count").alias("record_count"),
         )
-        .where(F.col("record_count") >= min_records)
-        .drop("burst")
+        .drop("chain")
     )
 
 
@@ -65,15 +70,18 @@ def start_order_bursts(
     target: str,
     pace: Pace = CATCH_UP,
     gap: timedelta = timedelta(minutes=60),
-    min_records: int = 3,
 ) -> StreamingQuery:
-    """Keep the bursts of at least `min_records` records in the store at `target`."""
+    """Keep each order's spans of activity in the store at `target`; `stored_bursts` reads them."""
+
+    def apply(transaction: Transaction, new_records: DataFrame) -> None:
+        new = materialize(slot_spans(new_records, gap))
+        known = transaction.read(ACTIVITY_SPANS, among=new.select("order_id"))
+        transaction.upsert(ACTIVITY_SPANS, chain_spans(new.unionByName(known), gap))
+
+    records = stream_records(spark, source, pace).select("record_id", "order_id", "ingestion_ts")
+    return start_storing(first_deliveries(records), apply, target, pace)
 
-    def apply(transaction: Transaction, changed_slots: DataFrame) -> None:
-        with cached(changed_slots) as changed:
-            transaction.upsert(ACTIVITY_SLOTS, changed)
-            slots = transaction.read(ACTIVITY_SLOTS, among=changed.select("order_id"))
-            transaction.upsert(ORDER_BURSTS, chain_slots(slots, gap, min_records))
 
-    slots = activity_slots(stream_records(spark, source, pace), gap)
-    return start_storing(slots, apply, target, pace)
+def stored_bursts(store: Store, min_records: int = 3) -> DataFrame:
+    """The bursts of at least `min_records` records as of the last commit, open ones included."""
+    return store.read(ACTIVITY_SPANS).where(F.col("record_count") >= min_records)

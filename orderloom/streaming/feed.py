@@ -9,16 +9,19 @@ from orderloom.operators.parse import parse_lines
 from orderloom.plans.feed import line_counts
 from orderloom.schemas import DATE, DOUBLE, LONG, TEXT, struct_of
 from orderloom.sources.csv_files import number_lines, stream_raw_lines
-from orderloom.sources.scratch import cached
+from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Table, Transaction
-from orderloom.streaming.runner import CATCH_UP, Pace, file_source_options, start_storing
+from orderloom.streaming.runner import (
+    BATCH_NOTE,
+    CATCH_UP,
+    Pace,
+    file_source_options,
+    start_storing,
+)
 
 _SENDER_DAY = {"sender": TEXT, "landed_day": DATE}
 _COUNTS = {"data_lines": LONG, "rejected": LONG, "filtered": LONG}
 
-FILE_COUNTS = Table(
-    "file_counts", struct_of(**_SENDER_DAY, file_path=TEXT, **_COUNTS), (*_SENDER_DAY, "file_path")
-)
 SENDER_REJECTS = Table(
     "sender_rejects", struct_of(**_SENDER_DAY, **_COUNTS, reject_rate=DOUBLE), (*_SENDER_DAY,)
 )
@@ -33,8 +36,7 @@ def start_feed_to_staging(
     """
 
     def apply(transaction: Transaction, raw_lines: DataFrame) -> None:
-        run = transaction.notes["batches"] = transaction.notes.get("batches", 0) + 1
-        load_lines(transaction, number_lines(raw_lines), run)
+        load_lines(transaction, number_lines(raw_lines), run=transaction.notes[BATCH_NOTE] + 1)
 
     raw_lines = stream_raw_lines(spark, inbox, **file_source_options(pace))
     return start_storing(raw_lines, apply, target, pace)
@@ -56,15 +58,18 @@ def start_sender_rejects(
 
 
 def count_rejects(transaction: Transaction, lines: DataFrame, feed_files: DataFrame) -> None:
-    """Add whole files to the counts. They are stored per file first, so none can count twice."""
+    """Add new lines to the stored counts.
+
+    Lines are counted per file before they meet the delivery list, so a large file skews no join.
+    """
     deliveries = feed_files.select("file_id", "sender", F.to_date("landed_ts").alias("landed_day"))
-    per_file = parse_lines(lines).groupBy("file_id", "file_path").agg(*line_counts())
-    with cached(per_file.join(deliveries, "file_id", "left")) as files:
-        transaction.upsert(FILE_COUNTS, files)
-        totals = (
-            transaction.read(FILE_COUNTS, among=files.select(*_SENDER_DAY).distinct())
-            .groupBy(*_SENDER_DAY)
-            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
-            .withColumn("reject_rate", F.col("rejected") / F.col("data_lines"))
-        )
-        transaction.upsert(SENDER_REJECTS, totals)
+    per_file = parse_lines(lines).groupBy("file_id").agg(*line_counts())
+    new = materialize(per_file.join(deliveries, "file_id", "left").drop("file_id"))
+    known = transaction.read(SENDER_REJECTS, among=new.select(*_SENDER_DAY).distinct())
+    totals = (
+        new.unionByName(known.drop("reject_rate"))
+        .groupBy(*_SENDER_DAY)
+        .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+        .withColumn("reject_rate", F.col("rejected") / F.col("data_lines"))
+    )
+    transaction.upsert(SENDER_REJECTS, totals)

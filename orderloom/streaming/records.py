@@ -11,10 +11,17 @@ from orderloom.functions.numbers import is_finite
 from orderloom.functions.orders import CANCELLED, is_valid
 from orderloom.jobs.summary_refresh import merge_batch
 from orderloom.operators.clean import filter_positive
-from orderloom.plans.records import RECORD_ORDER, distinct_records, enriched_records
+from orderloom.plans.records import RECORD_ORDER, enriched_records
 from orderloom.schemas import DOUBLE, LONG, STAGING, TIMESTAMP, struct_of
 from orderloom.sources.store import Table, Transaction
-from orderloom.streaming.runner import CATCH_UP, Pace, start, start_storing, stream_records
+from orderloom.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    first_deliveries,
+    start,
+    start_storing,
+    stream_records,
+)
 
 CLEAN_RECORDS = struct_of(struct_of(record_id=LONG), STAGING)
 INTAKE_WINDOWS = Table(
@@ -36,7 +43,7 @@ def start_clean_records(
 ) -> StreamingQuery:
     """Append every valid record, enriched, exactly once however late it is delivered again."""
     valid = filter_positive(stream_records(spark, source, pace))
-    clean = enriched_records(distinct_records(valid)).select(*CLEAN_RECORDS.names)
+    clean = enriched_records(first_deliveries(valid)).select(*CLEAN_RECORDS.names)
     writer = clean.writeStream.format("parquet").option("path", f"{target}/clean_records")
     return start(spark, writer, target, pace)
 
@@ -59,15 +66,21 @@ def start_monthly_summary(
 
 def intake_windows(records: DataFrame, length: str, slide: str) -> DataFrame:
     """Count and value each record once in every sliding window that holds its `ingestion_ts`."""
-    revenue = F.when(is_valid() & is_finite("revenue"), F.col("revenue"))
+    facts = enriched_records(records).select(
+        "record_id",
+        "ingestion_ts",
+        is_valid().alias("valid"),
+        (F.col("status") == CANCELLED).alias("cancelled"),
+        F.when(is_valid() & is_finite("revenue"), F.col("revenue")).alias("revenue"),
+    )
     return (
-        enriched_records(distinct_records(records))
+        first_deliveries(facts)
         .groupBy(F.window("ingestion_ts", length, slide))
         .agg(
             F.count("*").alias("record_count"),
-            F.count_if(is_valid()).alias("valid_records"),
-            F.count_if(F.col("status") == CANCELLED).alias("cancelled_records"),
-            sum_money(revenue).alias("valid_revenue"),
+            F.count_if("valid").alias("valid_records"),
+            F.count_if("cancelled").alias("cancelled_records"),
+            sum_money("revenue").alias("valid_revenue"),
         )
         .withColumns({"window_start": F.col("window.start"), "window_end": F.col("window.end")})
         .select(*INTAKE_WINDOWS.schema.names)

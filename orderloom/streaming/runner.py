@@ -1,7 +1,7 @@
 """What the streaming jobs share: their input, their pace and how they store results.
 
 No job sets a watermark, because corrections arrive months late and none may be dropped. Spark
-repeats the last micro-batch after a failure, so every job's update is made idempotent.
+repeats the last micro-batch after a failure, so its number is committed along with its results.
 """
 
 from collections.abc import Callable
@@ -11,11 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.schemas import ORDER_RECORDS
-from orderloom.sources.scratch import scratch_scope
+from orderloom.settings import session_defaults
 from orderloom.sources.store import Store, Transaction
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# The note in a store that holds the number of its last micro-batch, counted from 0.
+BATCH_NOTE = "micro_batch"
+
+# State grows with the data. RocksDB keeps it off the heap and need not count it for every write.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -39,6 +47,23 @@ def stream_records(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     return reader.options(**file_source_options(pace)).parquet(source)
 
 
+def first_deliveries(records: DataFrame) -> DataFrame:
+    """Let each `record_id` of a stream pass once, however late and often it is delivered again.
+
+    Streaming deduplication has no map-side step, so a record caught in a retry loop would send all
+    its copies to one task. They are first thinned to one for each Arrow batch.
+    """
+
+    def thin(batches):
+        import pyarrow.compute as pc
+
+        for batch in batches:
+            ids = batch["record_id"]
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return records.mapInArrow(thin, records.schema).dropDuplicates(["record_id"])
+
+
 def file_source_options(pace: Pace) -> dict[str, str]:
     """Options of a file stream. By default Spark would skip files with an old modification time."""
     options = {"maxFileAge": "36500d"}
@@ -48,20 +73,11 @@ def file_source_options(pace: Pace) -> dict[str, str]:
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, target: str, pace: Pace) -> StreamingQuery:
-    """Start a stream, or resume it from its checkpoint under `target`.
-
-    State grows with the data, so it is kept in RocksDB, off the heap, unless the session says
-    otherwise.
-    """
+    """Start a stream, or resume it from its checkpoint under `target`."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{target}/_checkpoint").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
+    with session_defaults(spark, _STATE_SETTINGS):
         return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
 
 
 def start_storing(
@@ -70,11 +86,16 @@ def start_storing(
     target: str,
     pace: Pace,
 ) -> StreamingQuery:
-    """Let `apply` bring each micro-batch into the store at `target`, in one transaction."""
-
-    def commit(batch: DataFrame, _batch_id: int) -> None:
-        with scratch_scope(), Store(batch.sparkSession, target).transaction() as transaction:
-            apply(transaction, batch)
+    """Let `apply` bring each micro-batch into the store at `target`, exactly once."""
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        with Store(batch.sparkSession, target).transaction() as transaction:
+            if transaction.notes.get(BATCH_NOTE) == batch_id:
+                # The results are stored, but Spark must still bring its own state up to date.
+                batch.write.format("noop").mode("append").save()
+            else:
+                transaction.notes[BATCH_NOTE] = batch_id
+                apply(transaction, batch)
 
     writer = updates.writeStream.outputMode("update").foreachBatch(commit)
     return start(updates.sparkSession, writer, target, pace)

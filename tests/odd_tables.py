@@ -24,7 +24,8 @@ VALUES = {
     ],
     "status": [
         *["Pending", "Paid", "Shipped", "Delivered"] * 2,
-        *"PAID| shipped\xa0|delivered|on hold|CANCELLED |Cancelled|Returned|shipped - lost|".split("|"),
+        *"PAID| shipped\xa0|delivered|on hold".split("|"),
+        *"CANCELLED |Cancelled|Returned|shipped - lost|".split("|"),
         None,
     ],
     "category": [
@@ -37,7 +38,10 @@ VALUES = {
         *[10.0, 19.99, 2.675] * 5,
         *[0.125, 0.004, 0.3, 1999.0, 0.0, 0.0, -0.0, -5.0, math.nan, math.inf, -math.inf, None],
     ],
-    "promotion_ids": [*"||| |,|0|None|A|a|A,B| B ,A,,A|A,B,C,D,E|A,B,C,D|é,z|z,y|y,x".split("|"), None],
+    "promotion_ids": [
+        *"||| |,|0|None|A|a|A,B| B ,A,,A|A,B,C,D,E|A,B,C,D|é,z|z,y|y,x".split("|"),
+        None,
+    ],
     "is_b2b": ["False", "false", "True", " TRUE ", "1", "yes", "", None],
     "ship_service_level": ["Regular", "Expedited", "EXPEDITED\t", "Express", "", None],
 }
@@ -93,6 +97,10 @@ def records(random: Random) -> list[dict]:
     return rows
 
 
+def _quoted(field: str) -> str:
+    return '"' + field.replace('"', '""') + '"'
+
+
 def _line(random: Random, fault_rate: float) -> str:
     if random.random() < fault_rate:
         return random.choice(BROKEN_LINES)
@@ -101,7 +109,7 @@ def _line(random: Random, fault_rate: float) -> str:
         fields[random.choice([4, 5])] = random.choice(NUMBER_TEXTS.split("|"))
     separator = ";" if random.random() < fault_rate else ","
     written = [
-        '"' + field.replace('"', '""') + '"' if separator in field or random.random() < 0.1 else field
+        _quoted(field) if separator in field or random.random() < 0.1 else field
         for field in [*fields, "extra"][: random.choice([6, 7, 8, 9, 9, 9, 10])]
     ]
     return separator.join(written)

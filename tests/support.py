@@ -97,7 +97,7 @@ def configured(spark: SparkSession, settings: dict[str, object]) -> Iterator[Non
 
 @contextmanager
 def stopping_at_commit(after: int = 0, committed: bool = False) -> Iterator[None]:
-    """Let `after` commits pass, then stop the job just before the next or, if `committed`, after."""
+    """Let `after` commits pass, then stop just before the next or, if `committed`, just after."""
     publish, calls = Folder.publish_text, []
 
     def publish_or_stop(folder: Folder, name: str, text: str) -> None:

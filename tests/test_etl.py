@@ -10,8 +10,8 @@ from orderloom.jobs import etl, gated_load
 from orderloom.schemas import REJECTS, STAGING, SUMMARY
 from orderloom.sources.files import Folder
 from orderloom.sources.scratch import shared_root
-from orderloom.sources.sinks import CatalogSink, JsonlSink
-from tests.support import HEADER, assert_rows, write_csv
+from orderloom.sources.sinks import CatalogSink, JsonlSink, Sink
+from tests.support import HEADER, assert_rows, frame, write_csv
 
 TWO_ORDERS = (
     "1,2024-01-01,Completed,Electronics,2,100,,False,Standard",
@@ -128,11 +128,12 @@ def test_missing_settings_are_refused_before_anything_is_written(spark, tmp_path
     assert not spark.catalog.databaseExists("never_made")
 
 
-@pytest.mark.parametrize("sink_class", [JsonlSink, CatalogSink])
-def test_restart_after_a_stop_between_the_writes(spark, tmp_path, sink_class):
+def stopped_run(spark, tmp_path, sink_class, at_output: str) -> tuple[Sink, str]:
+    """Finish a run on two orders, then stop a run on the quirky lines before one of its writes."""
+
     class StoppingSink(sink_class):
         def write(self, name, rows):
-            if name == etl.SUMMARY_OUTPUT:
+            if name == at_output:
                 raise InterruptedError
             super().write(name, rows)
 
@@ -143,11 +144,50 @@ def test_restart_after_a_stop_between_the_writes(spark, tmp_path, sink_class):
     with pytest.raises(InterruptedError):
         etl.run_etl(spark, source, StoppingSink(spark, place))
     assert not sink.is_finished()
-    assert all(row.total_orders != row.staged_orders for row in etl.compare_outputs(sink).collect())
+    return sink, source
 
-    etl.run_etl(spark, source, sink)
+
+def assert_finished_on_quirky_lines(sink: Sink) -> None:
     assert sink.is_finished()
-    assert_rows(etl.compare_outputs(sink), [(*row, row[3]) for row in QUIRKY_SUMMARY])
+    assert_rows(etl.compare_outputs(sink), [(*row, row[3], True) for row in QUIRKY_SUMMARY])
+
+
+@pytest.mark.parametrize("sink_class", [JsonlSink, CatalogSink])
+def test_a_restart_between_the_writes_needs_no_input(spark, tmp_path, sink_class):
+    sink, source = stopped_run(spark, tmp_path, sink_class, etl.SUMMARY_OUTPUT)
+    for row in etl.compare_outputs(sink).collect():
+        assert row.total_orders != row.staged_orders and not row.agrees
+
+    etl.restart_etl(spark, str(tmp_path / "no such input"), sink)
+    assert_finished_on_quirky_lines(sink)
+    etl.run_etl(spark, source, sink)
+    assert_finished_on_quirky_lines(sink)
+
+
+def test_a_restart_before_staging_loads_again(spark, tmp_path):
+    sink, source = stopped_run(spark, tmp_path, JsonlSink, etl.STAGING_OUTPUT)
+    etl.restart_etl(spark, source, sink)
+    assert_finished_on_quirky_lines(sink)
+
+
+def test_unreadable_input_leaves_the_outputs_and_settings_alone(spark, tmp_path):
+    settings = spark.conf.getAll
+    source = write_csv(tmp_path / "in" / "orders.csv", *QUIRKY_LINES)
+    sink = etl.run_to_jsonl(spark, source, str(tmp_path / "out"))
+    (tmp_path / "in" / "orders_2.csv.gz").write_text("made up for the test: not an archive")
+    with pytest.raises(Exception, match="orders_2.csv.gz"):
+        etl.run_etl(spark, str(tmp_path / "in"), sink)
+    assert_finished_on_quirky_lines(sink)
+    assert spark.conf.getAll == settings
+
+
+def test_a_summary_that_is_one_cent_off_does_not_agree(spark, tmp_path):
+    source = write_csv(tmp_path / "orders.csv", *TWO_ORDERS)
+    sink = etl.run_to_jsonl(spark, source, str(tmp_path / "out"))
+    altered = [TWO_ORDER_SUMMARY[0], ("Books", 2024, 1, 1, 1, 50.01)]
+    sink.write(etl.SUMMARY_OUTPUT, frame(spark, altered, SUMMARY))
+    verdicts = etl.compare_outputs(sink).select("category", "agrees")
+    assert_rows(verdicts, [("Electronics", True), ("Books", False)])
 
 
 def test_a_held_file_supersedes_nothing(spark, tmp_path):

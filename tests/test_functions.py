@@ -69,7 +69,8 @@ def test_floats(spark):
 
 def test_rounding(spark):
     random = Random(0)
-    values = [random.randint(1, 50) * (random.randint(-(10**6), 10**6) / 1000) for _ in range(20000)]
+    prices = [random.randint(-(10**6), 10**6) / 1000 for _ in range(20000)]
+    values = [random.randint(1, 50) * price for price in prices]
     values += [(random.getrandbits(bits) + 0.5) / 100 for bits in range(1, 62) for _ in range(100)]
     values += [2.675, 0.125, 0.005, 1.005, 5e-324, 1e308, math.inf, -math.inf, math.nan]
     assert_agrees(spark, values, "double", money.round_to_cents, lambda value: round(value, 2))
@@ -85,7 +86,7 @@ def test_sums_are_exact_and_carry_special_values(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
     totals = frame(spark, rows, "name string, value double").groupBy("name")
-    expected = {"cents": 100.0, "nan": math.nan, "infinite": math.inf, "huge": 1e300, "nothing": 0.0}
+    expected = dict(cents=100.0, nan=math.nan, infinite=math.inf, huge=1e300, nothing=0.0)
     assert_rows(totals.agg(money.sum_money("value")), expected.items())
 
 

@@ -70,7 +70,8 @@ def test_a_moved_order_takes_its_revenue_out_of_the_former_group(spark, tmp_path
         summary_refresh.stored_summary(store),
         [("Books", 2024, 1, 3, 3, math.nan), ("Toys", 2024, 1, 1, 1, math.inf)],
     )
-    moved = [record(n, name, 1, order_date="") for n, name in enumerate(["nan", "huge", "alone"], 5)]
+    movers = ["nan", "huge", "alone"]
+    moved = [record(n, name, 1, order_date="") for n, name in enumerate(movers, 5)]
     for _ in range(2):
         merge(*moved)
         assert_rows(

@@ -110,7 +110,8 @@ def test_categories_for_unseen_prices_and_without_examples(spark):
     def orders(*rows):
         return latest_valid(records_frame(spark, rows))
 
-    examples = orders(record(1, "a"), record(2, "b"), record(3, "c", category="Sofas", amount=900.0))
+    sofa = record(3, "c", category="Sofas", amount=900.0)
+    examples = orders(record(1, "a"), record(2, "b"), sofa)
     unknown = orders(record(4, "dear", amount=880.0, qty=2**62), record(5, "odd", amount=5e-324))
     proposals = categories.predict(unknown, categories.fit(examples))
     assert_rows(

@@ -7,7 +7,7 @@ import pytest
 from orderloom.audits import lines, orders
 from orderloom.plans import feed, records
 from orderloom.reports import restatements, revenue, trends
-from orderloom.sources.csv_files import read_lines
+from orderloom.sources.csv_files import open_lines
 from tests.support import configured, write_csv
 
 # The JVM does not compile methods of more bytes than this, and interprets them instead.
@@ -35,7 +35,8 @@ def test_the_summary_prunes_pushes_down_and_reduces_before_shuffling(spark, odd_
 
 
 def test_files_are_staged_with_one_parse_and_one_shuffle(spark, tmp_path, plan_of):
-    plan = plan_of(feed.orders_staging(read_lines(spark, write_csv(tmp_path / "orders.csv"))))
+    with open_lines(spark, write_csv(tmp_path / "orders.csv")) as csv_lines:
+        plan = plan_of(feed.orders_staging(csv_lines))
     assert plan.count("regexp_extract_all") == 1
     assert plan.count("Exchange hashpartitioning") == 1
     assert "Python" not in plan

@@ -55,7 +55,8 @@ def test_runs_are_mended_across_slices(spark, change_rate):
         for run_no, (run, following) in enumerate(zip(runs, [*runs[1:], None]), 1):
             expected.append((key, *run, run_no, following))
 
-    rows = frame(spark, events + random.choices(events, k=50), "key string, time long, state string")
+    copies = random.choices(events, k=50)
+    rows = frame(spark, events + copies, "key string, time long, state string")
     with configured(spark, {"spark.sql.shuffle.partitions": 16}):
         assert_rows(collapse_runs(rows, "key", ["time"], ["state"]), expected)
 
@@ -64,7 +65,8 @@ def test_quantiles_are_exact(spark):
     random = Random(0)
     groups = {size: sorted(random.choices(range(60), k=size)) for size in (1, 2, 10, 11, 700)}
     pairs = [(size, value) for size, values in groups.items() for value in values]
-    distribution = value_distribution(frame(spark, pairs, "size long, value long"), ["size"], "value")
+    rows = frame(spark, pairs, "size long, value long")
+    distribution = value_distribution(rows, ["size"], "value")
     tenths = [quantile("value", Fraction(tenth, 10)) for tenth in (1, 5, 9)]
     assert_rows(
         distribution.groupBy("size").agg(*tenths),

@@ -96,7 +96,8 @@ def test_intake_windows(spark, odd_dir, tmp_path):
         valid = [row for row in rows if not ((row.qty or 0) <= 0 or (row.amount or 0) <= 0)]
         cents = sum(round(row.revenue * 100) for row in valid if isfinite(row.revenue))
         cancelled = sum(row.status == "Cancelled" for row in rows)
-        expected.append((opens, opens + timedelta(1), len(rows), len(valid), cancelled, cents / 100))
+        closes = opens + timedelta(hours=24)
+        expected.append((opens, closes, len(rows), len(valid), cancelled, cents / 100))
 
     store = stream_log(spark, odd_dir, tmp_path, records.start_intake_windows)
     assert_rows(store.read(records.INTAKE_WINDOWS), expected)
@@ -113,15 +114,15 @@ def test_bursts(spark, odd_dir, tmp_path):
             chains.append([order_id, moment, moment, 1])
 
     store = stream_log(spark, odd_dir, tmp_path, bursts.start_order_bursts)
-    assert_rows(store.read(bursts.ORDER_BURSTS), [chain for chain in chains if chain[3] >= 3])
+    assert_rows(bursts.stored_bursts(store), [chain for chain in chains if chain[3] >= 3])
 
 
 def test_a_late_record_joins_two_bursts(spark, tmp_path):
     rows = [record(n, "a", hour) for n, hour in enumerate([0, 0, 1, 3, 3.5, 4.5])]
     store = deliver(spark, tmp_path, bursts.start_order_bursts, *rows)
-    assert_rows(store.read(bursts.ORDER_BURSTS), [("a", at(0), at(1), 3), ("a", at(3), at(4.5), 3)])
+    assert_rows(bursts.stored_bursts(store), [("a", at(0), at(1), 3), ("a", at(3), at(4.5), 3)])
     deliver(spark, tmp_path, bursts.start_order_bursts, record(9, " a", 2), rows[0])
-    assert_rows(store.read(bursts.ORDER_BURSTS), [("a", at(0), at(4.5), 7)])
+    assert_rows(bursts.stored_bursts(store), [("a", at(0), at(4.5), 7)])
 
 
 def test_alerts(spark, odd_dir, tmp_path):
