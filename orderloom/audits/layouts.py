@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.delimited import split_fields
+from orderloom.functions.delimited import split_raw, unquote
 from orderloom.functions.numbers import parse_float
 from orderloom.functions.text import strip
 from orderloom.operators.dedup import top_per_key
@@ -17,17 +17,18 @@ SEPARATORS = (",", ";", "\t", "|")
 _COLUMN = ["file_id", "position"]
 
 
-def _without_byte_order_mark(line: Column) -> Column:
+def without_byte_order_mark(line: Column) -> Column:
+    """Remove the U+FEFF with which some programs begin a file."""
     return F.regexp_replace(line, r"\A\x{FEFF}", "")
 
 
-def _normalised(fields: Column) -> Column:
-    return F.transform(fields, lambda field: F.lower(strip(field)))
+def _normalised(raw_field: Column) -> Column:
+    return F.lower(strip(unquote(raw_field)))
 
 
 def classify_headers(feed: DataFrame) -> DataFrame:
     """Name the `layout` of each file's header and the first position with an unexpected name."""
-    header = _without_byte_order_mark(F.min_by("line", "line_no"))
+    header = without_byte_order_mark(F.min_by("line", "line_no"))
     headers = feed.groupBy("file_id").agg(header.alias("header"))
     names = F.col("names")
     mismatch = F.coalesce(
@@ -42,7 +43,7 @@ def classify_headers(feed: DataFrame) -> DataFrame:
         .when(F.arrays_overlap(names, F.lit(list(ORDER_FIELDS))), "renamed")
         .otherwise("unknown")
     )
-    return headers.withColumn("names", _normalised(split_fields(F.col("header")))).select(
+    return headers.withColumn("names", F.transform(split_raw("header"), _normalised)).select(
         "file_id", layout.alias("layout"), mismatch.alias("first_mismatch")
     )
 
@@ -59,7 +60,7 @@ def infer_layouts(feed: DataFrame) -> DataFrame:
     positional load takes for something other than `proposed_field`.
     """
     files = Lookup(_detect_dialects(feed), "file_id")
-    shapes = materialize(_count_shapes(files.join_to(feed)))
+    shapes = materialize(_count_shapes(files.join_to(feed))).where(F.col("shape") != "")
     headings = files.rows.select("file_id", F.posexplode("names").alias("at", "header_name"))
     columns = materialize(
         shapes.groupBy(*_COLUMN)
@@ -93,10 +94,10 @@ def infer_layouts(feed: DataFrame) -> DataFrame:
     )
 
 
-def _split(line: Column) -> Column:
-    """The normalised fields of a line, split at its file's `separator`."""
-    options = (F.when(F.col("separator") == mark, split_fields(line, mark)) for mark in SEPARATORS)
-    return _normalised(F.coalesce(*options))
+def split_at_separator(line: Column) -> Column:
+    """The fields of a line as they were written, split at the mark in the column `separator`."""
+    options = (F.when(F.col("separator") == mark, split_raw(line, mark)) for mark in SEPARATORS)
+    return F.coalesce(*options)
 
 
 def _detect_dialects(feed: DataFrame) -> DataFrame:
@@ -112,11 +113,11 @@ def _detect_dialects(feed: DataFrame) -> DataFrame:
     files = feed.groupBy("file_id").agg(
         F.greatest(*candidates)["mark"].alias("separator"),
         F.min("line_no").alias("first_line_no"),
-        _without_byte_order_mark(F.min_by(line, "line_no")).alias("first_line"),
+        without_byte_order_mark(F.min_by(line, "line_no")).alias("first_line"),
     )
     names = F.col("names")
     return (
-        files.withColumn("names", _split(F.col("first_line")))
+        files.withColumn("names", F.transform(split_at_separator(F.col("first_line")), _normalised))
         .withColumn("has_header", F.forall(names, lambda name: parse_float(name).isNull()))
         .withColumn("names", F.when(F.col("has_header"), names))
         .drop("first_line")
@@ -124,23 +125,23 @@ def _detect_dialects(feed: DataFrame) -> DataFrame:
 
 
 def _count_shapes(lines: DataFrame) -> DataFrame:
-    """Count the non-empty values of each column by shape.
+    """Count the values of each column by shape.
 
     A word is its own shape. In a value with digits, letters and digits are masked, so that
     `wb-0300001` and `ap-0600417` look alike.
     """
     value = F.col("value")
-    masked = F.regexp_replace(F.regexp_replace(value, r"\p{L}+", "a"), "[0-9]", "9")
+    shape = F.when(value.contains("9"), F.regexp_replace(value, r"\p{L}+", "a")).otherwise(value)
+    # With its digits masked a column has few different values, and only those are normalised.
     return (
         lines.where(~F.col("has_header") | (F.col("line_no") > F.col("first_line_no")))
-        .select("file_id", F.posexplode(_split(F.col("line"))).alias("at", "value"))
-        .where(value != "")
-        .groupBy(
-            "file_id",
-            (F.col("at") + 1).alias("position"),
-            F.when(value.rlike("[0-9]"), masked).otherwise(value).alias("shape"),
-        )
+        .withColumn("line", F.translate("line", "012345678", "999999999"))
+        .select("file_id", F.posexplode(split_at_separator(F.col("line"))).alias("at", "value"))
+        .groupBy("file_id", (F.col("at") + 1).alias("position"), value)
         .count()
+        .withColumn("value", _normalised(value))
+        .groupBy(*_COLUMN, shape.alias("shape"))
+        .agg(F.sum("count").alias("count"))
     )
 
 

@@ -12,7 +12,13 @@ from orderloom.operators.enrich import title_case
 from orderloom.operators.parse import strip_text
 from orderloom.operators.ranking import quantile, value_distribution
 from orderloom.operators.skew import Lookup
-from orderloom.plans.records import latest_valid, priced_orders, with_last_record
+from orderloom.plans.records import (
+    RECORD_ORDER,
+    current_orders,
+    latest_valid,
+    priced_orders,
+    with_last_record,
+)
 from orderloom.sources import tables
 from orderloom.sources.scratch import materialize
 
@@ -86,6 +92,28 @@ def find_price_outliers(orders: DataFrame, factor: float = 10) -> DataFrame:
     )
 
 
+def find_id_variants(orders: DataFrame) -> DataFrame:
+    """The staged orders whose id equals another's but for its case or leading zeros.
+
+    The load takes such ids for different orders and counts the revenue of each. `latest_order_id`
+    is the spelling with the latest record, and the rows of all other spellings are `is_surplus`.
+    """
+    plain_id = F.regexp_replace(F.lower("order_id"), "(?<![0-9])0+(?=[0-9])", "")
+    staged = materialize(
+        orders.select(plain_id.alias("plain_id"), "order_id", "status", "revenue", *RECORD_ORDER)
+    )
+    groups = staged.groupBy("plain_id").agg(
+        F.count("*").alias("spellings"),
+        F.max_by("order_id", F.struct(*RECORD_ORDER)).alias("latest_order_id"),
+    )
+    return (
+        Lookup(groups.where(F.col("spellings") > 1), "plain_id")
+        .join_to(staged)
+        .withColumn("is_surplus", F.col("order_id") != F.col("latest_order_id"))
+        .select("order_id", "latest_order_id", "spellings", "status", "revenue", "is_surplus")
+    )
+
+
 def duplicate_order_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids for which keeping only the latest record discards information."""
     return find_conflicts(tables.order_records(spark, data_dir))
@@ -99,3 +127,8 @@ def missed_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged orders with an implausible price, such as cents entered as whole units."""
     return find_price_outliers(priced_orders(spark, data_dir))
+
+
+def order_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that are staged more than once because their id was written in several ways."""
+    return find_id_variants(current_orders(spark, data_dir))

@@ -9,7 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.audits import deliveries, fields, layouts, lines, orders, sampling, spelling
+from orderloom.audits import (
+    changes,
+    deliveries,
+    disorder,
+    fields,
+    layouts,
+    lines,
+    orders,
+    sampling,
+    spelling,
+)
 from orderloom.jobs import (
     backfill,
     etl,
@@ -18,6 +28,7 @@ from orderloom.jobs import (
     ingest,
     jsonl_load,
     quarantine,
+    recovery,
     summary_refresh,
     upsert,
 )
@@ -25,7 +36,7 @@ from orderloom.models import cancellation, categories, demand, outcomes, segment
 from orderloom.plans import records
 from orderloom.reports import lifecycle, promotions, restatements, revenue, sketches, trends
 from orderloom.session import build_session
-from orderloom.sources.jsonl import write_jsonl
+from orderloom.sources.jsonl import read_jsonl, write_jsonl
 from orderloom.sources.sinks import DEFAULT_DATABASE, CatalogSink, JsonlSink, Sink
 from orderloom.sources.store import Store
 from orderloom.streaming import alerts, bursts
@@ -44,6 +55,8 @@ REPORTS = {
         deliveries.resent_files,
         layouts.header_drift,
         layouts.infer_file_layouts,
+        recovery.recover_misread_files,
+        recovery.rejoin_broken_records,
         lines.run_reconciliation,
         lines.date_format_audit,
         fields.record_column_profile,
@@ -51,6 +64,9 @@ REPORTS = {
         orders.duplicate_order_conflicts,
         orders.missed_cancellations,
         orders.price_outliers,
+        orders.order_id_variants,
+        changes.staging_changes,
+        disorder.log_disorder_profile,
         spelling.category_spelling_clusters,
         sampling.stratified_audit_sample,
         revenue.summary_rollup,
@@ -94,6 +110,17 @@ STREAMS = {
     "alerts": alerts.start_unshipped_alerts,
 }
 
+STORED_RESULTS: dict[str, Callable[[Store], DataFrame]] = {
+    "staging": lambda store: store.read(upsert.STAGED_ORDERS),
+    "summary": summary_refresh.stored_summary,
+    "rejects": lambda store: store.read(ingest.QUARANTINE),
+    "files": lambda store: store.read(ingest.LOADED_FILES),
+    "senders": lambda store: store.read(feed_streams.SENDER_REJECTS),
+    "intake": lambda store: store.read(record_streams.INTAKE_WINDOWS),
+    "bursts": bursts.stored_bursts,
+    "alerts": lambda store: store.read(alerts.UNSHIPPED_ALERTS),
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -112,6 +139,13 @@ def _snapshot(spark: SparkSession, args: Arguments) -> DataFrame:
     return records.snapshot_staging(snapshot)
 
 
+def _present(result: DataFrame, args: Arguments) -> None:
+    if args.output:
+        write_jsonl(result, args.output)
+    else:
+        result.show(truncate=False)
+
+
 def _load(spark: SparkSession, args: Arguments) -> None:
     """Turn CSV files into the staging table and the monthly summary, replacing both."""
     sink = _sink(spark, args)
@@ -195,11 +229,24 @@ def _watch_senders(spark: SparkSession, args: Arguments) -> None:
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run an audit, report or model over the tables of a data folder."""
-    result = REPORTS[args.name](spark, args.data_dir)
-    if args.output:
-        write_jsonl(result, args.output)
-    else:
-        result.show(truncate=False)
+    _present(REPORTS[args.name](spark, args.data_dir), args)
+
+
+def _diff(spark: SparkSession, args: Arguments) -> None:
+    """List the orders that differ between two sets of staging JSON Lines."""
+    before, after = (read_jsonl(spark, path, schemas.STAGING) for path in (args.before, args.after))
+    _present(changes.diff_staging(before, after), args)
+
+
+def _show(spark: SparkSession, args: Arguments) -> None:
+    """Read a result that an incremental job or a stream keeps in a store."""
+    _present(STORED_RESULTS[args.name](Store(spark, args.store)), args)
+
+
+def _unused(spark: SparkSession, args: Arguments) -> None:
+    """Print the folders that a store no longer reads; delete them while no job is using it."""
+    for folder in Store(spark, args.store).unused_folders():
+        print(folder)
 
 
 def year_month(text: str) -> backfill.Month:
@@ -221,6 +268,8 @@ def build_parser() -> argparse.ArgumentParser:
     pace = argparse.ArgumentParser(add_help=False)
     pace.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     pace.add_argument("--max-files", type=int, help="the most files in one micro-batch")
+    output = argparse.ArgumentParser(add_help=False)
+    output.add_argument("--output", help="replace this folder by JSON Lines instead of printing")
 
     parser = argparse.ArgumentParser(prog="orderloom", description="Load and analyse order feeds.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -250,8 +299,10 @@ def build_parser() -> argparse.ArgumentParser:
     add("history", _history, "records", "table")
     add("stream", _stream, "source", "store", options=[pace], names=STREAMS)
     add("watch-senders", _watch_senders, "inbox", "delivery_list", "store", options=[pace])
-    report = add("report", _report, "data_dir", names=REPORTS)
-    report.add_argument("--output", help="write JSON Lines here instead of showing some rows")
+    add("show", _show, "store", options=[output], names=STORED_RESULTS)
+    add("unused", _unused, "store")
+    add("report", _report, "data_dir", options=[output], names=REPORTS)
+    add("diff", _diff, "before", "after", options=[output])
     return parser
 
 

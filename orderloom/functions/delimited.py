@@ -34,6 +34,12 @@ def unquote(raw_field: Column) -> Column:
     return F.when(raw_field.startswith('"'), unquoted).otherwise(raw_field)
 
 
-def split_fields(line: Column, separator: str = ",") -> Column:
-    """Give the text of all fields of a line; an empty line has one empty field."""
-    return F.transform(split_raw(line, separator), unquote)
+def ends_inside_quotes(line: Column) -> Column:
+    """Tell whether the last field of a comma-separated line lacks its closing quote."""
+    last_field = F.element_at(split_raw(line), -1)
+    return line.contains('"') & last_field.rlike(rf'\A"{_INSIDE_QUOTES}\z')
+
+
+def closes_quotes(line: Column) -> Column:
+    """Tell whether a line starts like the rest of a quoted field, up to its closing quote."""
+    return line.contains('"') & line.rlike(rf'\A{_INSIDE_QUOTES}"(?:,|\z)')

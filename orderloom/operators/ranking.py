@@ -52,6 +52,23 @@ def running_totals(
     )
 
 
+def running_max(rows: DataFrame, order_by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Add the column `name`: the greatest `value` from the first of all rows through this one."""
+    sliced = range_slices(rows, order_by)
+    earlier_slices = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    peaks = (
+        sliced.groupBy(SLICE)
+        .agg(F.max(value).alias(value))
+        .select(SLICE, F.max(value).over(earlier_slices).alias("_before"))
+    )
+    in_slice = F.max(value).over(Window.partitionBy(SLICE).orderBy(*order_by))
+    return (
+        sliced.join(peaks, SLICE)
+        .withColumn(name, F.greatest(in_slice, "_before"))
+        .drop(SLICE, "_before")
+    )
+
+
 def _record(fields: Mapping[str, Column]) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
 

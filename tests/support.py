@@ -1,5 +1,7 @@
 """Helpers shared by the tests: building small inputs and comparing tables."""
 
+import csv
+import io
 import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
@@ -73,6 +75,13 @@ def write_rows(path: Path, rows: Iterable[dict | tuple], schema: StructType) ->
     pq.write_table(_arrow(rows, schema), path)
 
 
+def as_lines(rows: Iterable[Iterable], separator: str = ",") -> list[str]:
+    """The lines that Python's CSV writer makes of the rows."""
+    text = io.StringIO()
+    csv.writer(text, delimiter=separator, lineterminator="\n").writerows(rows)
+    return text.getvalue().split("\n")
+
+
 def write_csv(path: Path, *lines: str, ending: str = "\n") -> str:
     """Write a CSV file with the usual header and no final line ending."""
     path.parent.mkdir(parents=True, exist_ok=True)

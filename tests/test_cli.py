@@ -9,7 +9,7 @@ from orderloom.sources.jsonl import read_jsonl
 from orderloom.sources.store import Store
 from orderloom.sql_definitions import definition
 from orderloom.streaming.feed import SENDER_REJECTS
-from tests.support import assert_matches_sql, assert_rows, write_csv
+from tests.support import assert_matches_sql, assert_rows, stopping_at_commit, write_csv
 
 
 def run(*arguments) -> int:
@@ -35,6 +35,38 @@ def test_load_verify_replay_and_load_shards(spark, inbox, tmp_path):
     assert (tmp_path / "table" / "order_year=2024" / "order_month=1").is_dir()
 
 
+def test_diff_of_two_loads(spark, tmp_path):
+    runs = {
+        "before": ["same,,Paid,Books,1,nan", "gone,,Paid,Books,1,5", "moved,,Paid,Books,1,5"],
+        "after": ["same,,PAID,Books,1,nan", "new,,Paid,Books,1,7", "moved,1-2-24,Paid,Books,2,5"],
+    }
+    for name, lines in runs.items():
+        source = write_csv(tmp_path / f"{name}.csv", *lines)
+        assert run("load", source, "--folder", tmp_path / name, "--resume") == 0
+    shards = (tmp_path / name / "orders_staging" for name in runs)
+    assert run("diff", *shards, "--output", tmp_path / "diff") == 0
+    columns = ["order_id", "change", "changed_columns", "revenue_before", "revenue_after"]
+    assert_rows(
+        spark.read.json(str(tmp_path / "diff")).select(columns),
+        [
+            ("gone", "removed", None, 5.0, None),
+            ("new", "added", None, None, 7.0),
+            ("moved", "changed", "order_date,qty,revenue,order_year,order_month", 5.0, 10.0),
+        ],
+    )
+
+
+def test_show_and_unused(spark, inbox, tmp_path, capsys):
+    with pytest.raises(InterruptedError), stopping_at_commit():
+        run("ingest", inbox, tmp_path / "store")
+    abandoned = sorted(map(str, tmp_path.glob("store/[a-z]*/*")))
+    assert run("ingest", inbox, tmp_path / "store") == 0
+    assert run("unused", tmp_path / "store") == 0
+    assert abandoned and sorted(capsys.readouterr().out.splitlines()) == abandoned
+    assert run("show", "staging", tmp_path / "store") == 0
+    assert "|2024-01-01|Paid  |Books   |" in capsys.readouterr().out
+
+
 def test_ingest_and_streams(spark, inbox, odd_dir, tmp_path):
     assert run("ingest", inbox, tmp_path / "batch") == 0
     assert run("stream", "staging", inbox, tmp_path / "stream", "--max-files", 1) == 0

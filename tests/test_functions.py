@@ -118,7 +118,7 @@ def test_fields(spark):
             spark,
             values,
             "string",
-            lambda line: delimited.split_fields(line, mark),
+            lambda line: F.transform(delimited.split_raw(line, mark), delimited.unquote),
             lambda line: next(csv.reader([line], delimiter=mark)) or [""],
         )
 

@@ -1,18 +1,9 @@
 """Layout inference finds the fields again after a file's columns have been rearranged."""
 
-import csv
-import io
-
 from orderloom.audits import layouts
 from orderloom.schemas import ORDER_FIELDS
 from orderloom.sources import tables
-from tests.support import HEADER, assert_rows, feed_frame
-
-
-def as_lines(rows, separator=","):
-    text = io.StringIO()
-    csv.writer(text, delimiter=separator, lineterminator="\n").writerows(rows)
-    return text.getvalue().split("\n")
+from tests.support import HEADER, as_lines, assert_rows, feed_frame
 
 
 def test_rearranged_files(spark, sample_dir):

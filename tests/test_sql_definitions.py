@@ -2,7 +2,7 @@
 
 import pytest
 
-from orderloom.audits import deliveries, fields, layouts, lines, orders, spelling
+from orderloom.audits import changes, deliveries, disorder, fields, layouts, lines, orders, spelling
 from orderloom.jobs import (
     backfill,
     gated_load,
@@ -61,6 +61,9 @@ DEFINITIONS = {
     orders.duplicate_order_conflicts: "order_conflicts",
     orders.missed_cancellations: "missed_cancellations",
     orders.price_outliers: "price_outliers",
+    orders.order_id_variants: "id_variants",
+    changes.staging_changes: "staging_changes",
+    disorder.log_disorder_profile: "late_records",
     spelling.category_spelling_clusters: "spelling_clusters",
     revenue.summary_rollup: "summary_rollup",
     revenue.order_flag_cube: "flag_cube",
