@@ -23,7 +23,9 @@ def segment_orders(orders: DataFrame, segments: int = 6, starts: int = 2) -> Dat
     logs = materialize(
         orders.select("order_id", *(F.log(column).alias(name) for name, column in _SCORES.items()))
     )
-    count, *spreads = logs.agg(F.count("*"), *map(F.stddev_pop, _SCORES)).first()
+    # Rounding errors can give equal values a deviation that is not quite zero.
+    deviations = (F.when(F.min(name) < F.max(name), F.stddev_pop(name)) for name in _SCORES)
+    count, *spreads = logs.agg(F.count("*"), *deviations).first()
     scores = logs.withColumns(
         {name: F.col(name) / (spread or 1.0) for name, spread in zip(_SCORES, spreads)}
     )

@@ -139,9 +139,11 @@ def test_segments_are_tight_settled_and_repeatable(spark, request, folder):
     assert_rows(again, zip(rows.order_id, rows.segment.tolist()))
 
 
-def test_equal_orders_form_one_segment(spark):
-    orders = latest_valid(records_frame(spark, [record(n, str(n)) for n in range(7)]))
-    assert_rows(segments.segment_orders(orders).drop("order_id"), [(0.0, math.log(10), 0)] * 7)
+@pytest.mark.parametrize("count", [7, 49])
+def test_equal_orders_form_one_segment(spark, count):
+    orders = latest_valid(records_frame(spark, [record(n, str(n)) for n in range(count)]))
+    segmented = segments.segment_orders(orders.repartition(7)).drop("order_id")
+    assert_rows(segmented, [(0.0, math.log(10), 0)] * count)
 
 
 def test_planted_oddities_score_highest(spark):
