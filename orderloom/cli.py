@@ -5,6 +5,7 @@ import logging
 from collections.abc import Callable, Sequence
 from fractions import Fraction
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -269,7 +270,7 @@ def build_parser() -> argparse.ArgumentParser:
     pace.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     pace.add_argument("--max-files", type=int, help="the most files in one micro-batch")
     output = argparse.ArgumentParser(add_help=False)
-    output.add_argument("--output", help="replace this folder by JSON Lines instead of printing")
+    output.add_argument("--output", help="write JSON Lines here instead of showing some rows")
 
     parser = argparse.ArgumentParser(prog="orderloom", description="Load and analyse order feeds.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -307,8 +308,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one subcommand and return its exit status."""
+    """Run one subcommand. The exit status is 1 for a failed check and 2 for unusable arguments."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("orderloom").setLevel(logging.INFO)
-    return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+    try:
+        return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+    except (ValueError, FileExistsError, AnalysisException) as refusal:
+        log.error("%s", refusal)
+        return 2

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from orderloom.jobs.etl import REJECTS_OUTPUT, publish
 from orderloom.operators.skew import Lookup
-from orderloom.plans.feed import drop_headers, rejected_lines, winning_lines
+from orderloom.plans.feed import drop_headers, position_columns, rejected_lines, winning_lines
 from orderloom.schemas import BOOLEAN, LONG, struct_of
 from orderloom.sources import tables
-from orderloom.sources.csv_files import list_files, open_lines
+from orderloom.sources.csv_files import open_lines
 from orderloom.sources.scratch import materialize, scratch_path, scratch_scope
 from orderloom.sources.sinks import JsonlSink, Sink, require_setting
 
@@ -30,20 +30,21 @@ def run_gated(
 ) -> None:
     """Load the CSV files under `source` that pass the gate."""
     require_setting(source, "the input location")
-    with open_lines(spark, source) as lines:
-        load_gated(list_files(spark, source), lines, sink, tolerance)
+    with open_lines(spark, source, headers=True) as feed:
+        load_gated(feed, feed.where(F.col("line_no") > 1), sink, tolerance)
 
 
 def load_gated(
-    files: DataFrame, lines: DataFrame, sink: Sink, tolerance: Fraction = TOLERANCE
+    feed: DataFrame, lines: DataFrame, sink: Sink, tolerance: Fraction = TOLERANCE
 ) -> None:
     """Publish the files whose share of malformed lines is within `tolerance`.
 
-    `files` names every file, also those without data lines, by its `file_id` and, if the lines
-    have one, its `file_path`. All files are judged before anything is published. The lines of held
-    files go to `held_lines`, and `load_report` tells what became of each file.
+    `feed` holds all lines, and `lines` those after the headers. All files are judged before
+    anything is published. Held files go whole to `held_lines`, and `load_report` tells what became
+    of each file.
     """
-    key = "file_path" if "file_path" in files.columns else "file_id"
+    file_columns = [name for name in position_columns(feed) if name != "line_no"]
+    key = "file_path" if "file_path" in file_columns else "file_id"
 
     def count_per_file(rows: DataFrame, name: str) -> DataFrame:
         return rows.groupBy(key).agg(F.count("*").alias(name))
@@ -52,7 +53,8 @@ def load_gated(
         rejects = materialize(rejected_lines(lines))
         allowed = F.col("data_lines") * tolerance.numerator
         verdicts = materialize(
-            files.join(count_per_file(lines, "data_lines"), key, "left")
+            feed.groupBy(*file_columns)
+            .agg((F.count("*") - 1).alias("data_lines"))
             .join(count_per_file(rejects, "rejected_lines"), key, "left")
             .fillna(0)
             .withColumn("held", F.col("rejected_lines") * tolerance.denominator > allowed)
@@ -61,7 +63,7 @@ def load_gated(
         winners = materialize(winning_lines(held.join_to(lines, "anti")))
         report = verdicts.join(count_per_file(winners, "staged_orders"), key, "left").fillna(0)
         side_outputs = {
-            HELD_OUTPUT: held.join_to(lines, "semi"),
+            HELD_OUTPUT: held.join_to(feed, "semi"),
             REJECTS_OUTPUT: rejects,
             REPORT_OUTPUT: report,
         }
@@ -72,5 +74,5 @@ def quality_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed through the gate and return the report, one row per file."""
     feed = tables.order_feed(spark, data_dir)
     sink = JsonlSink(spark, scratch_path(spark, "gated"))
-    load_gated(feed.select("file_id").distinct(), drop_headers(feed), sink)
+    load_gated(feed, drop_headers(feed), sink)
     return sink.read(REPORT_OUTPUT, REPORT)

@@ -10,7 +10,7 @@ from orderloom.operators.clean import filter_positive
 from orderloom.operators.sequences import collapse_runs
 from orderloom.plans.records import RECORD_ORDER, enriched_records
 from orderloom.sources import tables
-from orderloom.sources.scratch import scratch_path, write_parquet
+from orderloom.sources.scratch import scratch_path
 
 TRACKED = ("status", "category", "qty", "amount")
 
@@ -30,7 +30,7 @@ def order_versions(records: DataFrame) -> DataFrame:
 
 def write_history(records: DataFrame, path: str) -> DataFrame:
     """Replace the history table at `path`, and return it."""
-    return write_parquet(order_versions(records), path)
+    return tables.write_parquet(order_versions(records), path)
 
 
 def as_of(history: DataFrame, moment: datetime) -> DataFrame:

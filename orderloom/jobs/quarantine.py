@@ -10,19 +10,22 @@ from orderloom.plans.feed import feed_lines, position_columns, rejected_lines
 from orderloom.plans.records import distinct_records
 from orderloom.schemas import MEASURES, ORDER_FIELDS, REQUIRED_FIELDS
 from orderloom.sources import tables
-from orderloom.sources.scratch import scratch_path, write_parquet
+from orderloom.sources.scratch import scratch_path
 
 
 def quarantine_lines(lines: DataFrame, path: str) -> DataFrame:
     """Store the malformed lines, whole, with position and reason; return the stored table."""
-    return write_parquet(rejected_lines(lines), path)
+    return tables.write_parquet(rejected_lines(lines), path)
 
 
 def quarantine_records(records: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
     """Store each record once, under `passed` or, with a reason, under `dropped`; return both."""
     passed = distinct_records(filter_positive(records))
     dropped = distinct_records(explain_invalid(records))
-    return write_parquet(passed, f"{folder}/passed"), write_parquet(dropped, f"{folder}/dropped")
+    return (
+        tables.write_parquet(passed, f"{folder}/passed"),
+        tables.write_parquet(dropped, f"{folder}/dropped"),
+    )
 
 
 def parse_repaired(lines: DataFrame) -> DataFrame:
@@ -52,8 +55,8 @@ def replay_quarantine(quarantine: DataFrame, folder: str) -> tuple[DataFrame, Da
     recovered = parsed.where(is_well_formed()).select(*position_columns(quarantine), *ORDER_FIELDS)
     remaining = parsed.where(~is_well_formed()).select(*quarantine.columns)
     return (
-        write_parquet(recovered, f"{folder}/recovered"),
-        write_parquet(remaining, f"{folder}/quarantine"),
+        tables.write_parquet(recovered, f"{folder}/recovered"),
+        tables.write_parquet(remaining, f"{folder}/quarantine"),
     )
 
 

@@ -6,7 +6,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import SLICE, range_slices
+from orderloom.operators.skew import SLICE, broadcast_if_small, one_task_per_slice, range_slices
 
 
 def running_totals(
@@ -41,14 +41,14 @@ def running_totals(
         .orderBy(*order_by)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    running = {
-        name: F.sum(amount).over(in_slice) + F.zeroifnull(F.col("_before")[name])
-        for name, amount in amounts.items()
-    }
+    within = {name: F.sum(amount).over(in_slice) for name, amount in amounts.items()}
+    running = {name: F.col("_within")[name] + F.zeroifnull(f"_before.{name}") for name in amounts}
     return (
-        sliced.join(subtotals, [*keys, SLICE])
+        one_task_per_slice(sliced)
+        .withColumn("_within", _record(within))
+        .join(broadcast_if_small(subtotals), [*keys, SLICE])
         .withColumn("running", _record(running))
-        .drop(SLICE, "_before")
+        .drop(SLICE, "_within", "_before")
     )
 
 
@@ -63,8 +63,10 @@ def running_max(rows: DataFrame, order_by: Sequence[str], value: str, name: str)
     )
     in_slice = F.max(value).over(Window.partitionBy(SLICE).orderBy(*order_by))
     return (
-        sliced.join(peaks, SLICE)
-        .withColumn(name, F.greatest(in_slice, "_before"))
+        one_task_per_slice(sliced)
+        .withColumn(name, in_slice)
+        .join(broadcast_if_small(peaks), SLICE)
+        .withColumn(name, F.greatest(name, "_before"))
         .drop(SLICE, "_before")
     )
 

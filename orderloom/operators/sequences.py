@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.operators.skew import SLICE, Lookup, hot_key_test, range_slices
+from orderloom.operators.skew import (
+    SLICE,
+    Lookup,
+    broadcast_if_small,
+    hot_key_test,
+    one_task_per_slice,
+    range_slices,
+)
 from orderloom.sources.scratch import materialize
 
 
@@ -27,7 +34,7 @@ def collapse_runs(
         return _runs_within(events, [key], order_by, values)
     ordinary = _runs_within(events.where(~is_hot), [key], order_by, values)
     slices = range_slices(events.where(is_hot).distinct(), [key, *order_by])
-    hot = _runs_within(slices, [key, SLICE], order_by, values)
+    hot = materialize(_runs_within(one_task_per_slice(slices), [key, SLICE], order_by, values))
     return ordinary.unionByName(_mend_borders(hot, key, order_by, values))
 
 
@@ -76,7 +83,7 @@ def _mend_borders(
         F.last(first_new_run, ignorenulls=True).over(later).alias("_following"),
     )
     return (
-        runs.join(borders, [key, SLICE])
+        runs.join(broadcast_if_small(borders), [key, SLICE])
         .where(~(continues & (F.col("run_no") == 1)))
         .select(
             key,

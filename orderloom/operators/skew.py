@@ -74,3 +74,11 @@ def range_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame
     The borders come from a sample and would differ between evaluations, so the result is stored.
     """
     return materialize(rows.repartitionByRange(*order_by).withColumn(SLICE, F.spark_partition_id()))
+
+
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition a result of `range_slices` for windows within slices.
+
+    Hashing the slice numbers would give some tasks several slices and leave a third of them idle.
+    """
+    return sliced.repartitionById(max(len(sliced.inputFiles()), 1), SLICE)

@@ -94,13 +94,15 @@ def settle_lines(lines: DataFrame, moment: datetime | None = None) -> SettledLin
         .where(is_valid() | malformed)
         .withColumn("fault", fault)
         .transform(dedup_latest, ["order_id", "fault"], position)
-        .transform(stamp_ingestion, moment)
+        .select(*ORDER_FIELDS, *position, "fault")
         .transform(enrich)
-        .select(*STAGING.names, *position, "fault")
     )
-    winners = kept.where(F.isnull("fault")).drop("fault")
+    orders = stamp_ingestion(kept.where(F.isnull("fault")), moment)
     faults = kept.where(F.isnotnull("fault")).select("fault.*")
-    return SettledLines(winners, faults.select(*position, "reason", line_prefix(), "line"))
+    return SettledLines(
+        winners=orders.select(*STAGING.names, *position),
+        rejects=faults.select(*position, "reason", line_prefix(), "line"),
+    )
 
 
 def orders_staging(lines: DataFrame, moment: datetime | None = None) -> DataFrame:

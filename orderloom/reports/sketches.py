@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.dates import month_start
 from orderloom.plans.records import order_events, priced_orders
-from orderloom.sources.scratch import scratch_path, write_parquet
+from orderloom.sources import tables
+from orderloom.sources.scratch import scratch_path
 
 # 2**14 HyperLogLog registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
@@ -84,7 +85,8 @@ def estimate_hot_ids(events: DataFrame, share: float = 0.002) -> DataFrame:
 def approx_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch per day of the log, and estimate the orders touched from those sketches."""
     sketches = daily_order_sketches(order_events(spark, data_dir))
-    return estimate_distinct_orders(write_parquet(sketches, scratch_path(spark, "order_sketches")))
+    stored = tables.write_parquet(sketches, scratch_path(spark, "order_sketches"))
+    return estimate_distinct_orders(stored)
 
 
 def approx_revenue_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from orderloom.operators.skew import broadcast_if_small
 from orderloom.settings import session_defaults
 from orderloom.sources.scratch import materialize, scratch_scope
 
+Source = str | Sequence[str]
+
 _FILE_ID = r"[/_](-?[0-9]+)(?:\.[A-Za-z][A-Za-z0-9]*)*\z"
 # Lines end at line feeds only. The CSV reader is of no use here, as it hides blank lines.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
@@ -43,24 +45,24 @@ def scan_settings(spark: SparkSession) -> dict[str, int]:
 
 
 @contextmanager
-def open_lines(spark: SparkSession, source: str | Sequence[str]) -> Iterator[DataFrame]:
-    """Scan files, folders or globs as (`file_id`, `file_path`, `line_no`, `line`), less headers.
+def open_lines(spark: SparkSession, source: Source, headers: bool = False) -> Iterator[DataFrame]:
+    """Scan files, folders or globs as (`file_id`, `file_path`, `line_no`, `line`).
 
     The lines come straight from the files, and can be used until the block ends.
     """
     with scratch_scope(), session_defaults(spark, scan_settings(spark)):
-        yield _scan(spark, source)
+        yield number_lines(_scan(spark, source), headers)
 
 
-def read_lines(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, source: Source, headers: bool = False) -> DataFrame:
     """A stored copy of the lines of `open_lines`, for use outside a block."""
     with session_defaults(spark, scan_settings(spark)):
-        return materialize(_scan(spark, source))
+        return materialize(number_lines(_scan(spark, source), headers))
 
 
-def _scan(spark: SparkSession, source: str | Sequence[str]) -> DataFrame:
+def _scan(spark: SparkSession, source: Source) -> DataFrame:
     paths = [source] if isinstance(source, str) else list(source)
-    return number_lines(_locate(spark.read.options(**_TEXT_OPTIONS).text(paths)))
+    return _locate(spark.read.options(**_TEXT_OPTIONS).text(paths))
 
 
 def stream_raw_lines(spark: SparkSession, source: str, **options: str) -> DataFrame:
@@ -80,8 +82,8 @@ def _locate(text: DataFrame) -> DataFrame:
     )
 
 
-def number_lines(raw_lines: DataFrame) -> DataFrame:
-    """Number the lines of each file from 1 and drop line 1, the header, whatever it holds.
+def number_lines(raw_lines: DataFrame, headers: bool = False) -> DataFrame:
+    """Number the lines of each file from 1. Line 1, whatever it holds, stays only with `headers`.
 
     A large file is read by many tasks. A first scan counts the lines of each split, which tells
     every split where its numbers start, so the lines themselves are neither sorted nor gathered.
@@ -96,11 +98,10 @@ def number_lines(raw_lines: DataFrame) -> DataFrame:
     from_end = F.col("_last_row") - F.col("_row")
     line_no = F.when(from_end.between(0, F.col("_lines") - 1), F.col("_last_line") - from_end)
     changed = F.raise_error("the input files or their splits changed while they were being read")
-    return (
-        rows.join(broadcast_if_small(splits), _SPLIT, "left")
-        .select("file_id", "file_path", line_no.otherwise(changed).alias("line_no"), "line")
-        .where(F.col("line_no") > 1)
+    lines = rows.join(broadcast_if_small(splits), _SPLIT, "left").select(
+        "file_id", "file_path", line_no.otherwise(changed).alias("line_no"), "line"
     )
+    return lines if headers else lines.where(F.col("line_no") > 1)
 
 
 def list_files(spark: SparkSession, source: str) -> DataFrame:

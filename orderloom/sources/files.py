@@ -1,15 +1,19 @@
 """Small file operations on any file system that Spark can reach."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
 
+# What Spark puts beside the shards of an output: markers, work in progress and month partitions.
+_BESIDE_SHARDS = r"_.*|\..*\.crc|\.spark-staging-.*|order_year=.*"
+
 
 class Folder:
     """A folder named by a path or URI, for the markers and manifests that accompany tables."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
+        self.path = path.rstrip("/") or "/"
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._self = self._to_path(self.path)
         self._fs = self._self.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
@@ -67,3 +71,10 @@ class TemporaryFolder(Folder):
     def remove(self) -> None:
         self._fs.delete(self._self, True)
         self._fs.cancelDeleteOnExit(self._self)
+
+
+def require_replaceable(spark: SparkSession, path: str, file_format: str) -> None:
+    """Refuse a path that holds anything but an earlier output, as overwriting would delete it."""
+    for name in Folder(spark, path).names():
+        if not re.fullmatch(rf"part-.*\.{file_format}(\.\w+)?|{_BESIDE_SHARDS}", name):
+            raise FileExistsError(f"{path} holds {name}, so it is not a {file_format} output")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.schemas import TEXT, struct_of
+from orderloom.sources.files import require_replaceable
 
 _WRITE_OPTIONS = {
     "ignoreNullFields": "false",
@@ -20,7 +21,8 @@ def to_json_lines(rows: DataFrame) -> DataFrame:
 
 
 def write_jsonl(rows: DataFrame, path: str) -> None:
-    """Replace the folder `path` by JSON Lines shards of `rows`, one for each task."""
+    """Write `rows` as JSON Lines shards, one for each task, replacing the shards under `path`."""
+    require_replaceable(rows.sparkSession, path, "json")
     rows.write.mode("overwrite").options(**_WRITE_OPTIONS).json(path)
 
 

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.schemas import PERIOD
+from orderloom.sources.files import require_replaceable
 from orderloom.sources.scratch import materialize, scratch_scope
+from orderloom.sources.tables import write_parquet
 
 
 def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
@@ -23,6 +25,7 @@ def _write(rows: DataFrame, path: str, overwrite_mode: str) -> None:
 
 def write_by_month(rows: DataFrame, path: str) -> None:
     """Replace the whole table. Undated rows get a partition of their own."""
+    require_replaceable(rows.sparkSession, path, "parquet")
     _write(rows, path, "static")
 
 
@@ -37,7 +40,7 @@ def replace_months(rows: DataFrame, path: str, months: Collection[tuple[int, int
         filled = {tuple(row) for row in replacement.select(*PERIOD).distinct().collect()}
     nothing = rows.drop(*PERIOD).limit(0)
     for year, month in set(months) - filled:
-        nothing.write.mode("overwrite").parquet(f"{path}/order_year={year}/order_month={month}")
+        write_parquet(nothing, f"{path}/order_year={year}/order_month={month}")
 
 
 def in_months(months: Collection[tuple[int, int]]) -> Column:

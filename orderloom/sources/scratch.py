@@ -65,21 +65,20 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def write_parquet(rows: DataFrame, path: str, **options: str) -> DataFrame:
-    """Replace the Parquet table at `path` by `rows`, and return the stored table."""
-    rows.write.mode("overwrite").options(**options).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and cut their lineage, for results that several branches read.
 
     Spark also plans later joins by the size that the rows turn out to have.
     """
-    return write_parquet(rows, scratch_path(rows.sparkSession, "rows"))
+    return _store(rows, scratch_path(rows.sparkSession, "rows"))
 
 
 def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like `materialize`, also returning the size of the values in bytes."""
     folder = scratch_folder(rows.sparkSession)
-    return write_parquet(rows, f"{folder.path}/rows", **_UNCOMPRESSED), folder.size()
+    return _store(rows, f"{folder.path}/rows", **_UNCOMPRESSED), folder.size()
+
+
+def _store(rows: DataFrame, new_path: str, **options: str) -> DataFrame:
+    rows.write.options(**options).parquet(new_path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_path)

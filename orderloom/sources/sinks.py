@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from enum import StrEnum
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -51,9 +52,9 @@ def require_setting(value: str | None, name: str) -> str:
     return value
 
 
-def overwrite_table(rows: DataFrame, name: str) -> None:
+def overwrite_table(rows: DataFrame, name: str, **options: str) -> None:
     """Replace all rows of the catalog table `name`, creating it if necessary."""
-    rows.write.mode("overwrite").saveAsTable(name)
+    rows.write.mode("overwrite").options(**options).saveAsTable(name)
 
 
 class JsonlSink(Sink):
@@ -79,9 +80,9 @@ class JsonlSink(Sink):
 
 
 class CatalogSink(Sink):
-    """Each output is a table; the database property `orderloom.run_state` holds the mark."""
+    """Each output is a table; the one row of the table `orders_run_state` holds the mark."""
 
-    _MARK = "orderloom.run_state"
+    _MARK = "orders_run_state"
 
     def __init__(self, spark: SparkSession, database: str = DEFAULT_DATABASE):
         self._spark = spark
@@ -90,18 +91,21 @@ class CatalogSink(Sink):
 
     def write(self, name: str, rows: DataFrame) -> None:
         self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
-        overwrite_table(rows, f"{self._database}.{name}")
+        database, options = self._spark.catalog.getDatabase(self._database), {}
+        in_memory = self._spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+        if in_memory and database.catalog == "spark_catalog":
+            # This catalog forgets the tables of earlier sessions, and then refuses their folders.
+            options["path"] = f"{unquote(database.locationUri)}/{name}"
+        overwrite_table(rows, f"{self._database}.{name}", **options)
 
     def read(self, name: str, schema: StructType) -> DataFrame:
         return self._spark.table(f"{self._database}.{name}").select(*schema.names)
 
     def mark(self, state: RunState) -> None:
-        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._database}")
-        setting = f"'{self._MARK}' = '{state}'"
-        self._spark.sql(f"ALTER DATABASE {self._database} SET DBPROPERTIES ({setting})")
+        self.write(self._MARK, self._spark.sql("SELECT :state AS state", {"state": state.value}))
 
     def is_marked(self, state: RunState) -> bool:
-        if not self._spark.catalog.databaseExists(self._database):
+        table = f"{self._database}.{self._MARK}"
+        if not self._spark.catalog.tableExists(table):
             return False
-        details = dict(self._spark.sql(f"DESCRIBE DATABASE EXTENDED {self._database}").collect())
-        return f"({self._MARK},{state})" in details["Properties"]
+        return self._spark.table(table).first() == (state.value,)

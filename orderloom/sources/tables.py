@@ -1,9 +1,17 @@
-"""The four input tables, kept as `<name>.parquet` in one data folder."""
+"""Plain Parquet tables. The four inputs are kept as `<name>.parquet` in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from orderloom import schemas
+from orderloom.sources.files import require_replaceable
+
+
+def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+    """Replace the Parquet table at `path` by `rows`, and return the stored table."""
+    require_replaceable(rows.sparkSession, path, "parquet")
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def _read(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> DataFrame:

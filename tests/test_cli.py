@@ -103,3 +103,18 @@ def test_report(spark, odd_dir, tmp_path):
 def test_a_load_needs_a_destination():
     with pytest.raises(SystemExit):
         run("load", "orders.csv")
+
+
+def test_a_folder_of_other_files_is_never_overwritten(spark, odd_dir, tmp_path, caplog):
+    (tmp_path / "notes.txt").write_text("keep")
+    assert run("report", "monthly_summary", odd_dir, "--output", tmp_path) == 2
+    assert run("history", f"{odd_dir}/order_records.parquet", tmp_path) == 2
+    assert run("history", f"{odd_dir}/order_records.parquet", tmp_path / "notes.txt") == 2
+    assert [path.read_text() for path in tmp_path.iterdir()] == ["keep"]
+    assert "notes.txt" in caplog.text
+
+
+def test_a_missing_input_is_reported(spark, tmp_path, caplog):
+    assert run("load", tmp_path / "nowhere", "--folder", tmp_path / "out") == 2
+    assert "nowhere" in caplog.text
+    assert not (tmp_path / "out").exists()

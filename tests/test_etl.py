@@ -11,7 +11,7 @@ from orderloom.schemas import REJECTS, STAGING, SUMMARY
 from orderloom.sources.files import Folder
 from orderloom.sources.scratch import shared_root
 from orderloom.sources.sinks import CatalogSink, JsonlSink, Sink
-from tests.support import HEADER, assert_rows, frame, write_csv
+from tests.support import HEADER, assert_rows, frame, write_csv, write_rows
 
 TWO_ORDERS = (
     "1,2024-01-01,Completed,Electronics,2,100,,False,Standard",
@@ -117,6 +117,15 @@ def test_a_run_replaces_the_tables(spark, tmp_path):
     assert etl.read_summary(sink).isEmpty()
 
 
+def test_a_run_replaces_the_tables_that_the_catalog_has_forgotten(spark, tmp_path):
+    location = tmp_path / "sales 100%.db"
+    write_rows(location / "orders_summary" / "part-0.parquet", QUIRKY_SUMMARY, SUMMARY)
+    spark.sql(f"CREATE DATABASE forgetful LOCATION '{location}'")
+    etl.run_to_tables(spark, write_csv(tmp_path / "orders.csv", *TWO_ORDERS), "forgetful")
+    assert_rows(spark.table("forgetful.orders_summary"), TWO_ORDER_SUMMARY)
+    assert_rows(spark.read.parquet(str(location / "orders_summary")), TWO_ORDER_SUMMARY)
+
+
 def test_missing_settings_are_refused_before_anything_is_written(spark, tmp_path):
     source = write_csv(tmp_path / "orders.csv", *TWO_ORDERS)
     with pytest.raises(ValueError, match="input location"):
@@ -204,4 +213,4 @@ def test_a_held_file_supersedes_nothing(spark, tmp_path):
     )
     assert_rows(etl.read_summary(sink), [("Books", 2024, 1, 9, 9, 9.0)])
     held = objects_in(tmp_path / "out" / gated_load.HELD_OUTPUT)
-    assert sorted((row["file_id"], row["line_no"]) for row in held) == [(2, 2), (2, 3)]
+    assert sorted((row["file_id"], row["line_no"]) for row in held) == [(2, 1), (2, 2), (2, 3)]

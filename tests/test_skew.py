@@ -6,12 +6,14 @@ from itertools import groupby
 from random import Random
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
 from orderloom.operators.ranking import quantile, value_distribution
 from orderloom.operators.sequences import collapse_runs
-from orderloom.operators.skew import SLICE, Lookup, hot_key_test, range_slices
+from orderloom.operators.skew import SLICE, Lookup, hot_key_test, one_task_per_slice, range_slices
+from orderloom.sources.scratch import materialize_sized
 from tests.support import AS_IF_LARGE, assert_rows, configured, frame
 
 
@@ -34,6 +36,18 @@ def test_a_hot_key_is_cut_evenly_even_if_its_times_tie(spark):
     assert max(size for _, size in sizes) < 6_000
 
 
+def test_a_window_within_slices_gives_each_slice_its_own_task(spark):
+    slices = one_task_per_slice(range_slices(spark.range(1_000), ["id"]))
+    firsts = slices.withColumn("first", F.min("id").over(Window.partitionBy(SLICE)))
+    tasks = firsts.select("first", F.spark_partition_id()).distinct().collect()
+    assert sorted(task for _, task in tasks) == [0, 1, 2, 3, 4]
+
+
+def test_a_lookup_is_measured_before_compression(spark):
+    _, size = materialize_sized(spark.range(10_000).select(F.lit("x" * 1_000).alias("text")))
+    assert size >= 10_000 * 1_000
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_lookup_equals_a_plain_join(spark, how):
     keys = ["hot"] * 20 + ["hot, unknown"] * 20 + ["cold", "cold, unknown", None]
