@@ -1,0 +1,31 @@
+"""Shrinking a large table before it is shuffled for a join with a far smaller one."""
+
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# The filter has at most this many rows of two longs, or 32 MiB, however many keys go into it.
+_WORDS = 2**21
+# Where in a key's hash the numbers of its three bits lie. The low end chooses the word.
+_BIT_NUMBERS_AT = (32, 38, 44)
+
+
+def likely_matches(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Keep every row that equals a row of `keys` in those columns, and few others; no shuffle.
+
+    `keys` may be too large to broadcast, but its blocked Bloom filter (Putze et al., 2007) never
+    is. Of the rows without a match, about 1% pass with ten million keys and 20% with forty.
+    """
+    word, mask = _word_and_mask(keys.columns)
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return rows.join(F.broadcast(bloom), is_set, "semi")
+
+
+def _word_and_mask(columns: Sequence[str]) -> tuple[Column, Column]:
+    hashed, one = F.xxhash64(*columns), F.lit(1).cast("long")
+    numbers = (F.shiftright(hashed, at).bitwiseAND(63).cast("int") for at in _BIT_NUMBERS_AT)
+    bits = (F.call_function("shiftleft", one, number) for number in numbers)
+    return hashed.bitwiseAND(_WORDS - 1), reduce(Column.bitwiseOR, bits)

@@ -82,3 +82,8 @@ def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     Hashing the slice numbers would give some tasks several slices and leave a third of them idle.
     """
     return sliced.repartitionById(max(len(sliced.inputFiles()), 1), SLICE)
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Partition rows that are about to multiply; Spark would size the tasks by them as they are."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.dates import each_day
 from orderloom.functions.money import sum_money
 from orderloom.operators.enrich import add_order_day
+from orderloom.operators.skew import spread
 from orderloom.operators.summary import monthly_summary
 from orderloom.plans.records import current_orders, priced_orders
 from orderloom.schemas import SUMMARY_KEY
@@ -52,6 +53,7 @@ def revenue_series(orders: DataFrame, first: date = FIRST_DAY, last: date = LAST
         add_order_day(orders)
         .groupBy("category", day)
         .agg(F.count("*").alias("order_count"), sum_money("revenue").alias("revenue"))
+        .transform(spread, "category")
         .withColumn("sold_in_period", sold)
         .where(F.col("sold_in_period") & day.between(lead_in, last))
     )

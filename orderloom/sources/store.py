@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom import settings
+from orderloom.operators.prefilter import likely_matches
 from orderloom.schemas import BOOLEAN, struct_of
 from orderloom.sources.files import Folder
 from orderloom.sources.scratch import scratch_scope
@@ -100,8 +102,8 @@ class Transaction:
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The rows of a table, or only those that match a row of `among` in its key columns.
 
-        `among` applies before versions are compared, so a small batch costs a scan of the table
-        but no shuffle of it.
+        `among` applies before versions are compared, so a batch of up to some tens of millions of
+        keys costs a scan of the table but no shuffle of it.
         """
         rows = self._newest(table, self.segments.get(table.name, []), among)
         return rows.where(~F.col(_DELETED)).drop(_DELETED)
@@ -125,7 +127,7 @@ class Transaction:
 
     def _compact(self, table: Table, segments: list[str]) -> None:
         """Merge the newest segments, leaving alone each older one that outweighs all after it."""
-        sizes = [Folder(self.store.spark, self._path(table, name)).size() for name in segments]
+        sizes = self._sizes(table, segments)
         kept = 0
         while kept < len(segments) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
             kept += 1
@@ -137,6 +139,9 @@ class Transaction:
     def _path(self, table: Table, segment: str) -> str:
         return f"{self.store.path}/{table.name}/{segment}"
 
+    def _sizes(self, table: Table, segments: list[str]) -> list[int]:
+        return [Folder(self.store.spark, self._path(table, name)).size() for name in segments]
+
     def _write(self, table: Table, changes: DataFrame) -> str:
         segment = uuid.uuid4().hex
         changes.select(*_typed(table, F.col), _DELETED).write.parquet(self._path(table, segment))
@@ -156,6 +161,8 @@ class Transaction:
         )
         rows = reduce(DataFrame.unionByName, layers)
         if among is not None:
+            if sum(self._sizes(table, segments)) > settings.broadcast_bytes(spark):
+                rows = likely_matches(rows, among.to(rows.select(among.columns).schema))
             matches = [rows[name].eqNullSafe(among[name]) for name in among.columns]
             rows = rows.join(among, matches, "semi")
         if len(segments) > 1:

@@ -13,7 +13,8 @@ def spark(tmp_path_factory):
     session = build_session(
         "orderloom-tests",
         **{
-            "spark.master": "local[*]",
+            # A task gets a second attempt, as it would on a cluster.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any result that depends on the session's zone.

@@ -18,26 +18,11 @@ from orderloom.plans.records import (
     priced_orders,
 )
 from orderloom.sources import tables
-from orderloom.sql_definitions import expand
+from orderloom.sql_definitions import definition
 from tests.support import assert_matches_sql, assert_rows, record, records_frame
 
-LATER_OPENINGS = """
-SELECT order_id,
-       order_id IN (SELECT order_id FROM $enriched_records WHERE status = 'Cancelled') AS cancelled
-FROM $enriched_records
-WHERE qty > 0 AND amount > 0 AND isfinite(revenue)
-QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ingestion_ts, record_id) = 1
-    AND status <> 'Cancelled' AND ingestion_ts >= '2024-07-01'
-"""
-
-ACTUAL_AND_BASELINE = """
-SELECT category, 2024 AS order_year, target AS order_month,
-       count(*) FILTER (o.order_year = 2024 AND o.order_month = target) AS actual_orders,
-       count(*) FILTER (order_day BETWEEN '2023-10-01' AND '2024-09-30') / 12 AS baseline_orders
-FROM (SELECT *, unnest([10, 11, 12]) AS target FROM $dated_orders) o
-GROUP BY category, target
-HAVING baseline_orders > 0
-"""
+LATER_OPENINGS = definition("later_openings")
+ACTUAL_AND_BASELINE = definition("actual_and_mean_demand")
 
 
 @pytest.mark.parametrize(
@@ -57,7 +42,7 @@ def test_no_orders_give_no_rows(spark, empty_dir, model):
 
 def test_cancellation_risk_ranks_later_orders(spark, sample_dir):
     scored = cancellation.cancellation_risk_model(spark, sample_dir)
-    assert_matches_sql(scored.drop("risk"), expand(LATER_OPENINGS), sample_dir)
+    assert_matches_sql(scored.drop("risk"), LATER_OPENINGS, sample_dir)
     rows = scored.toPandas()
     ranks, cancelled = rows.risk.rank(), rows.cancelled
     area = (ranks[cancelled].mean() - (cancelled.sum() + 1) / 2) / (~cancelled).sum()
@@ -66,7 +51,7 @@ def test_cancellation_risk_ranks_later_orders(spark, sample_dir):
 
 def test_cancellation_risk_depends_on_neither_the_future_nor_row_order(spark, odd_dir, tmp_path):
     scored = cancellation.cancellation_risk_model(spark, odd_dir)
-    assert_matches_sql(scored.drop("risk"), expand(LATER_OPENINGS), odd_dir)
+    assert_matches_sql(scored.drop("risk"), LATER_OPENINGS, odd_dir)
     assert all(0 < row.risk < 1 for row in scored.collect())
 
     log = tables.order_records(spark, odd_dir)
@@ -79,7 +64,7 @@ def test_cancellation_risk_depends_on_neither_the_future_nor_row_order(spark, od
 
 def test_the_forecast_beats_the_yearly_mean_without_seeing_the_future(spark, sample_dir):
     forecast = demand.category_demand_forecast(spark, sample_dir)
-    assert_matches_sql(forecast.drop("forecast_orders"), expand(ACTUAL_AND_BASELINE), sample_dir)
+    assert_matches_sql(forecast.drop("forecast_orders"), ACTUAL_AND_BASELINE, sample_dir)
     rows = forecast.toPandas()
     error = (rows.forecast_orders - rows.actual_orders).abs().sum()
     assert error <= 0.75 * (rows.baseline_orders - rows.actual_orders).abs().sum()
@@ -91,7 +76,7 @@ def test_the_forecast_beats_the_yearly_mean_without_seeing_the_future(spark, sam
 
 def test_the_forecast_copes_with_a_history_full_of_holes(spark, odd_dir):
     forecast = demand.category_demand_forecast(spark, odd_dir)
-    assert_matches_sql(forecast.drop("forecast_orders"), expand(ACTUAL_AND_BASELINE), odd_dir)
+    assert_matches_sql(forecast.drop("forecast_orders"), ACTUAL_AND_BASELINE, odd_dir)
     assert all(0 <= row.forecast_orders < math.inf for row in forecast.collect())
 
 

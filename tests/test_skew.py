@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
+from orderloom.operators.prefilter import likely_matches
 from orderloom.operators.ranking import quantile, value_distribution
 from orderloom.operators.sequences import collapse_runs
 from orderloom.operators.skew import SLICE, Lookup, hot_key_test, one_task_per_slice, range_slices
@@ -56,6 +57,14 @@ def test_lookup_equals_a_plain_join(spark, how):
     assert_rows(Lookup(lookup, "key").join_to(rows, how), rows.join(lookup, "key", how).collect())
 
 
+def test_the_prefilter_keeps_every_match_and_little_else(spark):
+    key = F.nullif("id", F.lit(0)).cast("string").alias("key")
+    rows = spark.range(500_000).select("id", key)
+    passed = likely_matches(rows, spark.range(100_000).select(key))
+    assert passed.where("id < 100000").count() == 100_000
+    assert passed.where("id >= 100000").count() < 400
+
+
 @pytest.mark.parametrize("change_rate", [0.0, 0.01, 0.5])
 def test_runs_are_mended_across_slices(spark, change_rate):
     random, events, expected = Random(0), [], []

@@ -15,7 +15,7 @@ from orderloom.plans.records import enrich_orders
 from orderloom.schemas import FEED_FILES, ORDER_RECORDS, STAGING
 from orderloom.sources import tables
 from orderloom.sources.store import Store
-from orderloom.sql_definitions import definition, expand
+from orderloom.sql_definitions import definition
 from orderloom.streaming import alerts, bursts, feed, records
 from orderloom.streaming.runner import Pace
 from tests import odd_tables
@@ -76,7 +76,7 @@ def test_clean_records(spark, odd_dir, tmp_path):
         start().awaitTermination()
 
     store = stream_log(spark, odd_dir, tmp_path, records.start_clean_records, resume)
-    valid = expand("SELECT * FROM $enriched_records WHERE qty > 0 AND amount > 0")
+    valid = definition("valid_records")
     assert_matches_sql(records.read_clean_records(spark, store.path), valid, odd_dir)
 
 
