@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from orderloom.operators.dedup import top_per_key
 from orderloom.plans.records import priced_orders
 
+SAMPLE_SIZE = 25
 
-def sample_by_category(orders: DataFrame, size: int = 25, seed: int = 0) -> DataFrame:
+
+def sample_by_category(orders: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> DataFrame:
     """Draw up to `size` orders from each category; `weight` is how many each one stands for.
 
     The orders with the least seeded hash of their id are drawn, so the sample depends neither on
@@ -22,6 +24,8 @@ def sample_by_category(orders: DataFrame, size: int = 25, seed: int = 0) -> Data
     )
 
 
-def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of 25 current orders from every category."""
-    return sample_by_category(priced_orders(spark, data_dir))
+def stratified_audit_sample(
+    spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = 0
+) -> DataFrame:
+    """A repeatable sample of `size` current orders from every category."""
+    return sample_by_category(priced_orders(spark, data_dir), size, seed)

@@ -1,8 +1,10 @@
 """The command line: one subcommand for each job."""
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date, datetime
 from fractions import Fraction
 
 from pyspark.errors import AnalysisException
@@ -10,18 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom import schemas
-from orderloom.audits import (
-    changes,
-    deliveries,
-    disorder,
-    fields,
-    layouts,
-    lines,
-    orders,
-    sampling,
-    spelling,
-)
+from orderloom.audits import changes
+from orderloom.catalogue import REPORTS, STORED_RESULTS, STREAMS
+from orderloom.functions.dates import Month
 from orderloom.jobs import (
+    archive,
     backfill,
     etl,
     gated_load,
@@ -29,99 +24,20 @@ from orderloom.jobs import (
     ingest,
     jsonl_load,
     quarantine,
-    recovery,
     summary_refresh,
     upsert,
 )
-from orderloom.models import cancellation, categories, demand, outcomes, segments, unusual
+from orderloom.models import cancellation
 from orderloom.plans import records
-from orderloom.reports import lifecycle, promotions, restatements, revenue, sketches, trends
 from orderloom.session import build_session
 from orderloom.sources.jsonl import read_jsonl, write_jsonl
 from orderloom.sources.sinks import DEFAULT_DATABASE, CatalogSink, JsonlSink, Sink
 from orderloom.sources.store import Store
-from orderloom.streaming import alerts, bursts
-from orderloom.streaming import feed as feed_streams
-from orderloom.streaming import records as record_streams
+from orderloom.streaming.feed import start_sender_rejects
 from orderloom.streaming.runner import Pace
 
 Arguments = argparse.Namespace
 
-REPORTS = {
-    report.__name__: report
-    for report in (
-        records.current_orders,
-        records.monthly_summary,
-        deliveries.feed_delivery_check,
-        deliveries.resent_files,
-        layouts.header_drift,
-        layouts.infer_file_layouts,
-        recovery.recover_misread_files,
-        recovery.rejoin_broken_records,
-        lines.run_reconciliation,
-        lines.date_format_audit,
-        fields.record_column_profile,
-        fields.label_variants,
-        orders.duplicate_order_conflicts,
-        orders.missed_cancellations,
-        orders.price_outliers,
-        orders.order_id_variants,
-        changes.staging_changes,
-        disorder.log_disorder_profile,
-        spelling.category_spelling_clusters,
-        sampling.stratified_audit_sample,
-        revenue.summary_rollup,
-        revenue.order_flag_cube,
-        revenue.top_categories_per_month,
-        revenue.top_orders_per_category,
-        revenue.net_revenue_summary,
-        revenue.revenue_concentration,
-        restatements.summary_restatements,
-        trends.monthly_growth,
-        trends.daily_revenue_trend,
-        trends.daily_order_anomalies,
-        lifecycle.status_transitions,
-        lifecycle.order_status_funnel,
-        lifecycle.fulfilment_lead_times,
-        lifecycle.open_order_backlog,
-        lifecycle.late_arrival_profile,
-        promotions.promotion_code_performance,
-        promotions.promotion_order_comparison,
-        promotions.promotion_code_groups,
-        promotions.frequent_promotion_sets,
-        sketches.approx_distinct_orders,
-        sketches.approx_revenue_quantiles,
-        sketches.approx_hot_order_ids,
-        outcomes.status_outcome_odds,
-        cancellation.cancellation_risk_model,
-        demand.category_demand_forecast,
-        demand.price_elasticity,
-        categories.missing_category_model,
-        segments.order_segments,
-        unusual.unusual_order_scores,
-    )
-}
-
-STREAMS = {
-    "staging": feed_streams.start_feed_to_staging,
-    "clean-records": record_streams.start_clean_records,
-    "summary": record_streams.start_monthly_summary,
-    "intake": record_streams.start_intake_windows,
-    "bursts": bursts.start_order_bursts,
-    "alerts": alerts.start_unshipped_alerts,
-}
-
-STORED_RESULTS: dict[str, Callable[[Store], DataFrame]] = {
-    "staging": lambda store: store.read(upsert.STAGED_ORDERS),
-    "summary": summary_refresh.stored_summary,
-    "rejects": lambda store: store.read(ingest.QUARANTINE),
-    "files": lambda store: store.read(ingest.LOADED_FILES),
-    "senders": lambda store: store.read(feed_streams.SENDER_REJECTS),
-    "intake": lambda store: store.read(record_streams.INTAKE_WINDOWS),
-    "bursts": bursts.stored_bursts,
-    "alerts": lambda store: store.read(alerts.UNSHIPPED_ALERTS),
-}
-
 log = logging.getLogger(__name__)
 
 
@@ -182,6 +98,16 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     log.info("loaded %d new files", loaded)
 
 
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Keep CSV files as the table of lines that the feed audits read."""
+    archive.archive_feed(spark, args.inbox, args.data_dir)
+
+
+def _clean(spark: SparkSession, args: Arguments) -> None:
+    """Split order records into those that pass cleaning and those that are dropped."""
+    quarantine.quarantine_records(_records(spark, args), args.output)
+
+
 def _merge(spark: SparkSession, args: Arguments) -> None:
     """Merge order records into a stored staging table."""
     store = Store(spark, args.store)
@@ -224,13 +150,24 @@ def _watch_senders(spark: SparkSession, args: Arguments) -> None:
     """Run or resume the stream that counts rejected lines per sender."""
     listed = spark.read.schema(schemas.FEED_FILES).parquet(args.delivery_list)
     pace = Pace(args.every, args.max_files)
-    stream = feed_streams.start_sender_rejects(spark, args.inbox, listed, args.store, pace)
-    stream.awaitTermination()
+    start_sender_rejects(spark, args.inbox, listed, args.store, pace).awaitTermination()
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run an audit, report or model over the tables of a data folder."""
-    _present(REPORTS[args.name](spark, args.data_dir), args)
+    report = REPORTS[args.name]
+    _present(report(spark, args.data_dir, **keyword_arguments(report, args.set)), args)
+
+
+def _train_risk(spark: SparkSession, args: Arguments) -> None:
+    """Learn which orders are likely to be cancelled, and save the model at a new path."""
+    cancellation.train(cancellation.opening_records(_records(spark, args)), args.model, args.until)
+
+
+def _score_risk(spark: SparkSession, args: Arguments) -> None:
+    """Give each order its risk of cancellation by a saved model."""
+    scored = cancellation.score(cancellation.opening_records(_records(spark, args)), args.model)
+    _present(scored.select("order_id", "risk"), args)
 
 
 def _diff(spark: SparkSession, args: Arguments) -> None:
@@ -250,12 +187,31 @@ def _unused(spark: SparkSession, args: Arguments) -> None:
         print(folder)
 
 
-def year_month(text: str) -> backfill.Month:
+def year_month(text: str) -> Month:
     """Read a month written as 2024-03."""
     year, month = text.split("-")
     return int(year), int(month)
 
 
+def keyword_arguments(report: Callable, assignments: Sequence[str]) -> dict[str, object]:
+    """Read texts such as `first=2025-01-01` as values of the types of a report's defaults."""
+    readers = {
+        int: int,
+        date: date.fromisoformat,
+        datetime: datetime.fromisoformat,
+        tuple: year_month,
+    }
+    _spark, _data_dir, *optional = inspect.signature(report).parameters.values()
+    known = {parameter.name: readers[type(parameter.default)] for parameter in optional}
+    values = {}
+    for assignment in assignments:
+        name, _, text = assignment.partition("=")
+        if name not in known:
+            raise ValueError(f"{report.__name__} takes {', '.join(known) or 'nothing'}, not {name}")
+        values[name] = known[name](text)
+    return values
+
+
 def build_parser() -> argparse.ArgumentParser:
     """Describe the subcommands; each one's help is the docstring of its function."""
     sink = argparse.ArgumentParser(add_help=False)
@@ -291,6 +247,8 @@ def build_parser() -> argparse.ArgumentParser:
     add("verify", _verify, options=[sink])
     add("replay", _replay, "output", options=[sink])
     add("ingest", _ingest, "inbox", "store")
+    add("archive", _archive, "inbox", "data_dir")
+    add("clean", _clean, "records", "output")
     add("merge", _merge, "records", "store", options=[start])
     add("refresh", _refresh, "records", "store", options=[start])
     months = add("backfill", _backfill, "records", "table")
@@ -302,7 +260,13 @@ def build_parser() -> argparse.ArgumentParser:
     add("watch-senders", _watch_senders, "inbox", "delivery_list", "store", options=[pace])
     add("show", _show, "store", options=[output], names=STORED_RESULTS)
     add("unused", _unused, "store")
-    add("report", _report, "data_dir", options=[output], names=REPORTS)
+    report = add("report", _report, "data_dir", options=[output], names=REPORTS)
+    report.add_argument(
+        "--set", nargs="+", default=(), metavar="NAME=VALUE", help="such as first=2025-01-01"
+    )
+    training = add("train-risk", _train_risk, "records", "model")
+    training.add_argument("until", type=datetime.fromisoformat, help="learn from before this time")
+    add("score-risk", _score_risk, "records", "model", options=[output])
     add("diff", _diff, "before", "after", options=[output])
     return parser
 

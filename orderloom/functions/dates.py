@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.reuse import reusable
 
+# A year and a month of it.
+Month = tuple[int, int]
+
 # The accepted layouts of an order date: 03-09-24, 2024-03-09 and 09/03/2024 are one day.
 _DAY = "([0-9]{1,2}| [0-9])"
 _MONTH = "([0-9]{1,2})"
@@ -57,4 +60,6 @@ def hours_between(start: Column, end: Column) -> Column:
 
 def each_day(first: date, last: date) -> Column:
     """A generator of one row per day from `first` to `last`, both included."""
+    if first > last:
+        raise ValueError(f"{first} to {last} is not a period")
     return F.explode(F.sequence(F.lit(first), F.lit(last)))

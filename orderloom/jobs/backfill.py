@@ -5,15 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.functions.dates import timestamp
+from orderloom.functions.dates import Month, timestamp
 from orderloom.plans.records import latest_valid
 from orderloom.schemas import LONG, PERIOD, STAGING, struct_of
 from orderloom.sources import tables
 from orderloom.sources.partitioned import in_months, read_by_month, replace_months, write_by_month
 from orderloom.sources.scratch import scratch_path
 
-Month = tuple[int, int]
-
 PARTITIONED_STAGING = struct_of(STAGING, record_id=LONG)
 
 

@@ -5,9 +5,12 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.functions.dates import Month
 from orderloom.plans.records import current_orders, priced_orders
 from orderloom.sources.scratch import materialize
 
+LAST_KNOWN = (2024, 9)
+
 # A month's step is its distance from the last known one; two years of history are used.
 _HISTORY = range(-23, 1)
 _RADIANS_PER_MONTH = math.tau / 12
@@ -19,7 +22,7 @@ _USUAL_SWING = 0.25
 
 
 def forecast_demand(
-    orders: DataFrame, last_known: tuple[int, int] = (2024, 9), horizon: int = 3
+    orders: DataFrame, last_known: Month = LAST_KNOWN, horizon: int = 3
 ) -> DataFrame:
     """Forecast the order counts of the `horizon` months after the (year, month) `last_known`.
 
@@ -108,9 +111,11 @@ def fit_elasticity(orders: DataFrame, min_orders: int = 30) -> DataFrame:
     )
 
 
-def category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's forecast for the last quarter of 2024, beside what happened."""
-    return forecast_demand(current_orders(spark, data_dir))
+def category_demand_forecast(
+    spark: SparkSession, data_dir: str, last_known: Month = LAST_KNOWN, horizon: int = 3
+) -> DataFrame:
+    """Each category's forecast for the months after `last_known`, beside what happened."""
+    return forecast_demand(current_orders(spark, data_dir), last_known, horizon)
 
 
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -176,9 +176,11 @@ def fulfilment_lead_times(spark: SparkSession, data_dir: str) -> DataFrame:
     return lead_time_statistics(order_events(spark, data_dir))
 
 
-def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+def open_order_backlog(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """The orders waiting in each open status at the end of every day."""
-    return backlog(order_events(spark, data_dir))
+    return backlog(order_events(spark, data_dir), first, last)
 
 
 def late_arrival_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,7 +48,7 @@ def flag_cube(orders: DataFrame) -> DataFrame:
     )
 
 
-def rank_categories(summary: DataFrame, top: int = 5) -> DataFrame:
+def rank_categories(summary: DataFrame, top: int) -> DataFrame:
     """The `top` categories of each dated month of a summary, with their share of its revenue."""
     revenue = materialize(summary.select(*SUMMARY_KEY, "total_revenue"))
     months = revenue.groupBy(*PERIOD).agg(sum_money("total_revenue").alias("month_revenue"))
@@ -64,7 +64,7 @@ def rank_categories(summary: DataFrame, top: int = 5) -> DataFrame:
     )
 
 
-def rank_orders(orders: DataFrame, top: int = 10) -> DataFrame:
+def rank_orders(orders: DataFrame, top: int) -> DataFrame:
     """The `top` orders of each category by revenue."""
     by_revenue = [F.desc("revenue"), "order_id"]
     return top_per_key(orders, ["category"], by_revenue, top, "revenue_rank").select(
@@ -132,14 +132,14 @@ def order_flag_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return flag_cube(priced_orders(spark, data_dir))
 
 
-def top_categories_per_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five categories with the most revenue in each month."""
-    return rank_categories(monthly_summary(priced_orders(spark, data_dir)))
+def top_categories_per_month(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+    """The `top` categories with the most revenue in each month."""
+    return rank_categories(monthly_summary(priced_orders(spark, data_dir)), top)
 
 
-def top_orders_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest orders of each category."""
-    return rank_orders(priced_orders(spark, data_dir))
+def top_orders_per_category(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
+    """The `top` largest orders of each category."""
+    return rank_orders(priced_orders(spark, data_dir), top)
 
 
 def net_revenue_summary(spark: SparkSession, data_dir: str) -> DataFrame:

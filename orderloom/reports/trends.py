@@ -123,11 +123,15 @@ def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth(monthly_summary(priced_orders(spark, data_dir)))
 
 
-def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_revenue_trend(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """Each category's gapless daily revenue, with trailing 7-day and 28-day totals."""
-    return revenue_series(priced_orders(spark, data_dir))
+    return revenue_series(priced_orders(spark, data_dir), first, last)
 
 
-def daily_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_order_anomalies(
+    spark: SparkSession, data_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """The days with unusually many or few orders, such as sale days or gaps in the feed."""
-    return flag_anomalous_days(current_orders(spark, data_dir))
+    return flag_anomalous_days(current_orders(spark, data_dir), first, last)

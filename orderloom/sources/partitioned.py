@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.functions.dates import Month
 from orderloom.schemas import PERIOD
 from orderloom.sources.files import require_replaceable
 from orderloom.sources.scratch import materialize, scratch_scope
@@ -29,7 +30,7 @@ def write_by_month(rows: DataFrame, path: str) -> None:
     _write(rows, path, "static")
 
 
-def replace_months(rows: DataFrame, path: str, months: Collection[tuple[int, int]]) -> None:
+def replace_months(rows: DataFrame, path: str, months: Collection[Month]) -> None:
     """Replace the partitions of the given (year, month) pairs by the rows that lie in them.
 
     Other partitions are not touched. A month without rows ends up empty.
@@ -43,7 +44,7 @@ def replace_months(rows: DataFrame, path: str, months: Collection[tuple[int, int
         write_parquet(nothing, f"{path}/order_year={year}/order_month={month}")
 
 
-def in_months(months: Collection[tuple[int, int]]) -> Column:
+def in_months(months: Collection[Month]) -> Column:
     """Tell whether a row lies in one of the (year, month) pairs; an undated row does not."""
     period = F.col("order_year") * 100 + F.col("order_month")
     return period.isin([year * 100 + month for year, month in months]).eqNullSafe(True)

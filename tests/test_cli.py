@@ -2,14 +2,16 @@
 
 import pytest
 
-from orderloom.cli import main
+from orderloom.catalogue import REPORTS
+from orderloom.cli import keyword_arguments, main
 from orderloom.jobs import ingest, summary_refresh, upsert
 from orderloom.schemas import SUMMARY
+from orderloom.sources import tables
 from orderloom.sources.jsonl import read_jsonl
 from orderloom.sources.store import Store
 from orderloom.sql_definitions import definition
 from orderloom.streaming.feed import SENDER_REJECTS
-from tests.support import assert_matches_sql, assert_rows, stopping_at_commit, write_csv
+from tests.support import HEADER, assert_matches_sql, assert_rows, stopping_at_commit, write_csv
 
 
 def run(*arguments) -> int:
@@ -100,6 +102,46 @@ def test_report(spark, odd_dir, tmp_path):
     assert_matches_sql(written, definition("monthly_summary"), odd_dir)
 
 
+def test_reports_take_settings(spark, odd_dir, tmp_path, caplog):
+    report = ("report", "daily_order_anomalies", odd_dir, "--output", tmp_path, "--set")
+    assert run(*report, "first=2024-02-28", "last=2024-02-29") == 0
+    days = spark.read.json(str(tmp_path)).select("order_day")
+    assert_rows(days, [("2024-02-28",), ("2024-02-29",)])
+    assert run(*report, "first=2030-01-01") == 2
+    assert run(*report, "top=3") == 2
+    assert "takes first, last, not top" in caplog.text
+    assert all(keyword_arguments(report, []) == {} for report in REPORTS.values())
+
+
+def test_archived_files_can_be_audited(spark, tmp_path):
+    inbox, data_dir = tmp_path / "in", tmp_path / "data"
+    write_csv(inbox / "orders_1.csv", "a,,Paid,Books,1,5", "")
+    write_csv(inbox / "orders_2.csv")
+    assert run("archive", inbox, data_dir) == 0
+    expected = [(1, 1, HEADER), (1, 2, "a,,Paid,Books,1,5"), (2, 1, HEADER)]
+    assert_rows(tables.order_feed(spark, str(data_dir)), expected)
+    assert run("report", "header_drift", data_dir) == 0
+
+    write_csv(inbox / "other desk" / "orders_1.csv")
+    assert run("archive", inbox, data_dir) == 2
+    assert_rows(tables.order_feed(spark, str(data_dir)), expected)
+
+
+def test_clean_puts_each_record_on_one_side(spark, odd_dir, tmp_path):
+    assert run("clean", f"{odd_dir}/order_records.parquet", tmp_path) == 0
+    both = spark.read.parquet(str(tmp_path / "passed"), str(tmp_path / "dropped"))
+    ids = tables.order_records(spark, odd_dir).select("record_id").distinct()
+    assert_rows(both.select("record_id"), ids.collect())
+
+
+def test_a_saved_model_scores_orders(spark, odd_dir, tmp_path):
+    log, model = f"{odd_dir}/order_records.parquet", tmp_path / "model"
+    assert run("train-risk", log, model, "2024-07-01") == 0
+    assert run("score-risk", log, model, "--output", tmp_path / "risks") == 0
+    risks = [row.risk for row in spark.read.json(str(tmp_path / "risks")).collect()]
+    assert 0 < min(risks) < max(risks) < 1
+
+
 def test_a_load_needs_a_destination():
     with pytest.raises(SystemExit):
         run("load", "orders.csv")
