@@ -59,14 +59,14 @@ def infer_layouts(feed: DataFrame) -> DataFrame:
     The result has one row per file and `position`. `misread` marks the columns that the
     positional load takes for something other than `proposed_field`.
     """
-    files = Lookup(_detect_dialects(feed), "file_id")
-    shapes = materialize(_count_shapes(files.join_to(feed))).where(F.col("shape") != "")
-    headings = files.rows.select("file_id", F.posexplode("names").alias("at", "header_name"))
+    files = materialize(_detect_dialects(feed))
+    shapes = materialize(_count_shapes(_data_lines(feed, files))).where(F.col("shape") != "")
+    headings = files.select("file_id", F.posexplode("names").alias("at", "header_name"))
     columns = materialize(
         shapes.groupBy(*_COLUMN)
         .agg(F.sum("count").alias("filled_cells"))
         .join(headings.withColumn("position", F.col("at") + 1).drop("at"), _COLUMN, "full")
-        .join(files.rows.select("file_id", "separator", "has_header"), "file_id")
+        .join(files.select("file_id", "separator", "has_header"), "file_id")
     )
 
     by_header = F.when(F.col("header_name").isin(*ORDER_FIELDS), F.col("header_name"))
@@ -124,6 +124,19 @@ def _detect_dialects(feed: DataFrame) -> DataFrame:
     )
 
 
+def _data_lines(feed: DataFrame, files: DataFrame) -> DataFrame:
+    """The lines that are no header, with their file's `separator`.
+
+    Only the files that differ from the usual are looked up, which keeps the lookup small.
+    """
+    data_from = F.col("first_line_no") + F.col("has_header").cast("long")
+    unusual = files.select("file_id", "separator", data_from.alias("data_from")).where(
+        (F.col("separator") != ",") | (F.col("data_from") != 2)
+    )
+    lines = Lookup(unusual, "file_id").join_to(feed, "left")
+    return lines.fillna({"separator": ",", "data_from": 2}).where("line_no >= data_from")
+
+
 def _count_shapes(lines: DataFrame) -> DataFrame:
     """Count the values of each column by shape.
 
@@ -134,8 +147,7 @@ def _count_shapes(lines: DataFrame) -> DataFrame:
     shape = F.when(value.contains("9"), F.regexp_replace(value, r"\p{L}+", "a")).otherwise(value)
     # With its digits masked a column has few different values, and only those are normalised.
     return (
-        lines.where(~F.col("has_header") | (F.col("line_no") > F.col("first_line_no")))
-        .withColumn("line", F.translate("line", "012345678", "999999999"))
+        lines.withColumn("line", F.translate("line", "012345678", "999999999"))
         .select("file_id", F.posexplode(split_at_separator(F.col("line"))).alias("at", "value"))
         .groupBy("file_id", (F.col("at") + 1).alias("position"), value)
         .count()

@@ -98,6 +98,11 @@ def _ingest(spark: SparkSession, args: Arguments) -> None:
     log.info("loaded %d new files", loaded)
 
 
+def _repair(spark: SparkSession, args: Arguments) -> None:
+    """Load those of a store's rejected lines that can be repaired."""
+    log.info("repaired %d lines", ingest.load_repaired_rejects(Store(spark, args.store)))
+
+
 def _archive(spark: SparkSession, args: Arguments) -> None:
     """Keep CSV files as the table of lines that the feed audits read."""
     archive.archive_feed(spark, args.inbox, args.data_dir)
@@ -247,6 +252,7 @@ def build_parser() -> argparse.ArgumentParser:
     add("verify", _verify, options=[sink])
     add("replay", _replay, "output", options=[sink])
     add("ingest", _ingest, "inbox", "store")
+    add("repair", _repair, "store")
     add("archive", _archive, "inbox", "data_dir")
     add("clean", _clean, "records", "output")
     add("merge", _merge, "records", "store", options=[start])

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.jobs.quarantine import parse_repaired
 from orderloom.jobs.upsert import compare_with_stored
-from orderloom.plans.feed import position_columns, settle_lines
+from orderloom.operators.parse import drop_malformed
+from orderloom.plans.feed import position_columns, settle_lines, winning_rows
 from orderloom.schemas import INT, LONG, REJECTS, STAGING, TEXT, struct_of
 from orderloom.sources.csv_files import list_files, literal_path, open_lines
 from orderloom.sources.scratch import materialize, scratch_scope
@@ -31,12 +33,16 @@ def load_lines(transaction: Transaction, lines: DataFrame, run: int) -> None:
     the `run` that first brought the order.
     """
     winners, rejects = settle_lines(lines)
+    _merge_winners(transaction, winners, run)
+    transaction.upsert(QUARANTINE, rejects)
+
+
+def _merge_winners(transaction: Transaction, winners: DataFrame, run: int | None) -> None:
     compared = compare_with_stored(
-        transaction, STAGED_LINES, winners, position_columns(lines), keep=["first_run"]
+        transaction, STAGED_LINES, winners, position_columns(winners), keep=["first_run"]
     )
-    first_run = F.coalesce("former.first_run", F.lit(run))
+    first_run = F.when(F.isnull("former"), run).otherwise(F.col("former.first_run"))
     transaction.upsert(STAGED_LINES, compared.where("is_newer").withColumn("first_run", first_run))
-    transaction.upsert(QUARANTINE, rejects)
 
 
 def ingest_new_files(
@@ -67,3 +73,16 @@ def ingest_new_files(
                 if done + files_per_commit >= total:
                     transaction.notes[_FINISHED_RUN] = run
     return total
+
+
+def load_repaired_rejects(store: Store) -> int:
+    """Move the quarantined lines that can be repaired into staging, and return their number.
+
+    A repaired line competes from its original position, so it too overwrites nothing newer. An
+    order that such a line brings first has no `first_run`.
+    """
+    with store.transaction() as transaction:
+        repaired = materialize(drop_malformed(parse_repaired(transaction.read(QUARANTINE))))
+        _merge_winners(transaction, materialize(winning_rows(repaired)), run=None)
+        transaction.upsert(QUARANTINE, repaired, delete=F.lit(True))
+        return repaired.count()

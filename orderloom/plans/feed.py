@@ -63,16 +63,15 @@ def line_counts() -> list[Column]:
     ]
 
 
-def winning_lines(lines: DataFrame, moment: datetime | None = None) -> DataFrame:
-    """Each order's last valid line: the staging columns, followed by the line's position.
+def winning_rows(parsed: DataFrame, moment: datetime | None = None) -> DataFrame:
+    """Each order's last valid row of `parse_lines`: the staging columns, then the line's position.
 
     Cleaning comes first, so a later invalid line removes nothing. It also covers empty
     cancellations, whose quantity is zero. Enrichment comes last and is spent only on the winners.
     """
-    position = position_columns(lines)
+    position = position_columns(parsed)
     return (
-        lines.transform(parse_lines)
-        .transform(drop_malformed)
+        parsed.transform(drop_malformed)
         .transform(filter_positive)
         .transform(dedup_latest, ["order_id"], position)
         .transform(stamp_ingestion, moment)
@@ -81,6 +80,11 @@ def winning_lines(lines: DataFrame, moment: datetime | None = None) -> DataFrame
     )
 
 
+def winning_lines(lines: DataFrame, moment: datetime | None = None) -> DataFrame:
+    """Parse lines and keep their `winning_rows`."""
+    return winning_rows(parse_lines(lines), moment)
+
+
 def settle_lines(lines: DataFrame, moment: datetime | None = None) -> SettledLines:
     """Find and store the winning and the malformed lines together, parsing each line only once.
 

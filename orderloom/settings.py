@@ -11,7 +11,7 @@ HOT_KEY_ROWS = "spark.orderloom.hotKeyRows"
 
 def broadcast_bytes(spark: SparkSession) -> int:
     """The greatest uncompressed size, in bytes, of a lookup that may be broadcast."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(32 * 2**20)))
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 2**20)))
 
 
 def hot_key_rows(spark: SparkSession) -> int:

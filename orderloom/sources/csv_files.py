@@ -87,19 +87,24 @@ def number_lines(raw_lines: DataFrame, headers: bool = False) -> DataFrame:
 
     A large file is read by many tasks. A first scan counts the lines of each split, which tells
     every split where its numbers start, so the lines themselves are neither sorted nor gathered.
+    A split is known by a hash, which lets the counts of over a million splits be broadcast.
     """
     rows = raw_lines.withColumn("_row", F.monotonically_increasing_id())
+    split = F.xxhash64(*_SPLIT).alias("_split")
     through_split = F.sum("_lines").over(Window.partitionBy("file_path").orderBy("_split_start"))
     splits = (
         rows.groupBy(*_SPLIT)
         .agg(F.count("*").alias("_lines"), F.max("_row").alias("_last_row"))
         .withColumns({"_last_line": through_split, "file_id": file_id_of(F.col("file_path"))})
+        .select(split, "_lines", "_last_row", "_last_line", "file_id")
     )
     from_end = F.col("_last_row") - F.col("_row")
     line_no = F.when(from_end.between(0, F.col("_lines") - 1), F.col("_last_line") - from_end)
     changed = F.raise_error("the input files or their splits changed while they were being read")
-    lines = rows.join(broadcast_if_small(splits), _SPLIT, "left").select(
-        "file_id", "file_path", line_no.otherwise(changed).alias("line_no"), "line"
+    lines = (
+        rows.select("*", split)
+        .join(broadcast_if_small(splits), "_split", "left")
+        .select("file_id", "file_path", line_no.otherwise(changed).alias("line_no"), "line")
     )
     return lines if headers else lines.where(F.col("line_no") > 1)
 

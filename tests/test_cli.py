@@ -75,6 +75,8 @@ def test_ingest_and_streams(spark, inbox, odd_dir, tmp_path):
     for name in ("batch", "stream"):
         staged = Store(spark, str(tmp_path / name)).read(ingest.STAGED_LINES)
         assert_rows(staged.select("order_id"), [("a",)])
+    assert run("repair", tmp_path / "stream") == 0
+    assert Store(spark, str(tmp_path / "stream")).read(ingest.STAGED_LINES).count() == 2
     assert run("watch-senders", inbox, f"{odd_dir}/feed_files.parquet", tmp_path / "senders") == 0
     counts = Store(spark, str(tmp_path / "senders")).read(SENDER_REJECTS)
     assert_rows(counts.select("reject_rate"), [(0.5,)])

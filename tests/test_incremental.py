@@ -33,6 +33,19 @@ def test_files_are_loaded_once_and_an_older_file_overwrites_nothing(spark, tmp_p
     assert_rows(store.read(ingest.QUARANTINE).select("file_id", "line"), [(10, "fault")])
 
 
+def test_repaired_lines_leave_the_quarantine_and_overwrite_nothing_newer(spark, tmp_path):
+    # Made up for the test: the faults of a spreadsheet export, and one line beyond repair.
+    lines = ["a,,,,1,1", "a,,,,2.0,1", "b;;;;3;1", "b,,,,4,1", 'c,,,,5,"€1,5"', "d,,,,0.0,1", "e"]
+    write_csv(tmp_path / "inbox" / "orders_1.csv", *lines)
+    store = Store(spark, str(tmp_path / "store"))
+    ingest.ingest_new_files(store, str(tmp_path / "inbox"))
+    for repaired in (4, 0):
+        assert ingest.load_repaired_rejects(store) == repaired
+        staged = store.read(ingest.STAGED_LINES).select("order_id", "revenue", "first_run")
+        assert_rows(staged, [("a", 2.0, 1), ("b", 4.0, 1), ("c", 7.5, None)])
+        assert_rows(store.read(ingest.QUARANTINE).select("line"), [("e",)])
+
+
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, tmp_path):
     def orders(hours: dict[str, int], qty: int):
         rows = [record(n, name, hour, qty=qty) for n, (name, hour) in enumerate(hours.items())]

@@ -12,7 +12,7 @@ from orderloom.jobs.jsonl_load import SchemaMismatch, load_staging_shards
 from orderloom.plans import steps
 from orderloom.plans.records import current_orders, latest_valid
 from orderloom.schemas import LONG, STAGING, TEXT, struct_of
-from orderloom.sources.csv_files import read_lines
+from orderloom.sources.csv_files import open_lines, read_lines
 from orderloom.sources.jsonl import to_json_lines, write_jsonl
 from orderloom.sources.partitioned import read_by_month, write_by_month
 from orderloom.sources.scratch import materialize, shared_root
@@ -51,6 +51,13 @@ def test_the_first_line_is_skipped_whatever_it_holds(spark, tmp_path):
     assert_rows(lines, [(0, 2, "kept"), (3, 2, "also")])
 
 
+def test_a_file_that_changes_between_the_scans_is_not_misnumbered(spark, tmp_path):
+    with open_lines(spark, write_csv(tmp_path / "orders.csv", "one long line")) as lines:
+        write_csv(tmp_path / "orders.csv", "now", "more", "lines")
+        with pytest.raises(Exception, match="changed while they were being read"):
+            lines.collect()
+
+
 def test_shards_and_table_keep_every_value(spark, odd_dir, tmp_path):
     orders = current_orders(spark, odd_dir).select(*STAGING.names)
     write_jsonl(orders, str(tmp_path / "shards"))

@@ -125,6 +125,23 @@ def test_a_late_record_joins_two_bursts(spark, tmp_path):
     assert_rows(bursts.stored_bursts(store), [("a", at(0), at(4.5), 7)])
 
 
+def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
+    inbox, target = tmp_path / "inbox", str(tmp_path / "target")
+    inbox.mkdir()
+    stream = bursts.start_order_bursts(spark, str(inbox), target, Pace(every="100 milliseconds"))
+    try:
+        for hour in range(3):
+            # A retry loop delivers each record far more often than one Arrow batch holds.
+            write_rows(tmp_path / "draft", [record(hour, "a", hour)] * 25_000, ORDER_RECORDS)
+            (tmp_path / "draft").rename(inbox / f"{hour}.parquet")
+            stream.processAllAvailable()
+        # The last wait may have been answered by a look at the inbox from before the file landed.
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert_rows(bursts.stored_bursts(Store(spark, target)), [("a", at(0), at(2), 3)])
+
+
 def test_alerts(spark, odd_dir, tmp_path):
     log = sorted(enrich_orders(spark, odd_dir).collect(), key=lambda row: row.ingestion_ts)
     paid, resolved = {}, {}
