@@ -67,7 +67,7 @@ def _load(spark: SparkSession, args: Arguments) -> None:
     """Turn CSV files into the staging table and the monthly summary, replacing both."""
     sink = _sink(spark, args)
     if args.resume and etl.finish_stopped_run(sink):
-        log.info("the last load is complete")
+        log.info("wrote the summary that the stopped load had left out")
     elif args.gate is None:
         etl.run_etl(spark, args.source, sink)
     else:
@@ -248,7 +248,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     load = add("load", _load, "source", options=[sink])
     load.add_argument("--gate", type=Fraction, help="hold files with a greater share of bad lines")
-    load.add_argument("--resume", action="store_true", help="only complete a load that stopped")
+    load.add_argument("--resume", action="store_true", help="reuse a stopped load's staging")
     add("verify", _verify, options=[sink])
     add("replay", _replay, "output", options=[sink])
     add("ingest", _ingest, "inbox", "store")

@@ -76,10 +76,14 @@ def publish(sink: Sink, orders: DataFrame, side_outputs: dict[str, DataFrame]) -
 
 
 def finish_stopped_run(sink: Sink) -> bool:
-    """Write the summary if nothing else is missing; tell whether the outputs are now complete."""
-    if sink.is_marked(RunState.STAGED):
-        _finish(sink, read_staging(sink))
-    return sink.is_finished()
+    """Write the summary if a run stopped just before it, and tell whether that was so.
+
+    Finished outputs prove nothing, since a run that stops while reading leaves the former mark.
+    """
+    if not sink.is_marked(RunState.STAGED):
+        return False
+    _finish(sink, read_staging(sink))
+    return True
 
 
 def _finish(sink: Sink, orders: DataFrame) -> None:

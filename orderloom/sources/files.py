@@ -6,7 +6,7 @@ import uuid
 from pyspark.sql import SparkSession
 
 # What Spark puts beside the shards of an output: markers, work in progress and month partitions.
-_BESIDE_SHARDS = r"_.*|\..*\.crc|\.spark-staging-.*|order_year=.*"
+_BESIDE_SHARDS = r"_SUCCESS|_temporary|__magic.*|\..*\.crc|\.spark-staging-.*|order_year=.*"
 
 
 class Folder:

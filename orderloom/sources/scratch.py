@@ -15,6 +15,7 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Repetitive values compress a hundredfold, so only plain files tell what rows take in memory.
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
+
 _scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch_scope", default=None)
 
 

@@ -179,6 +179,15 @@ def test_a_restart_before_staging_loads_again(spark, tmp_path):
     assert_finished_on_quirky_lines(sink)
 
 
+def test_a_restart_is_not_misled_by_the_run_before_the_one_that_stopped(spark, tmp_path):
+    first = write_csv(tmp_path / "first.csv", *TWO_ORDERS)
+    sink = etl.run_to_jsonl(spark, first, str(tmp_path / "out"))
+    with pytest.raises(Exception, match="second.csv"):
+        etl.run_etl(spark, str(tmp_path / "second.csv"), sink)
+    etl.restart_etl(spark, write_csv(tmp_path / "second.csv", *QUIRKY_LINES), sink)
+    assert_finished_on_quirky_lines(sink)
+
+
 def test_unreadable_input_leaves_the_outputs_and_settings_alone(spark, tmp_path):
     settings = spark.conf.getAll
     source = write_csv(tmp_path / "in" / "orders.csv", *QUIRKY_LINES)

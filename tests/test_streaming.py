@@ -181,7 +181,8 @@ def test_feed_to_staging(spark, tmp_path):
         (inbox / f"orders_{file_id}.csv").write_bytes("".join(contents[file_id]).encode())
         os.utime(inbox / f"orders_{file_id}.csv", (1e9 - age, 1e9 - age))
     pace = Pace(max_files=7)
-    run_with_failures(lambda: feed.start_feed_to_staging(spark, str(inbox), target, pace))
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": 2000}):
+        run_with_failures(lambda: feed.start_feed_to_staging(spark, str(inbox), target, pace))
 
     staged = Store(spark, target).read(STAGED_LINES).select(*STAGING.names).drop("ingestion_ts")
     assert_matches_sql(staged, definition("staged_feed"), data_dir)
