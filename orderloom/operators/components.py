@@ -1,4 +1,4 @@
-"""Connected components of a graph whose nodes are texts."""
+"""Connected components of a graph whose nodes are texts or numbers."""
 
 from itertools import count
 
@@ -84,4 +84,5 @@ def _local_components(edges: DataFrame) -> DataFrame:
         if size:
             yield label(chunk)
 
-    return edges.mapInArrow(label_chunks, "node string, root string")
+    node_type = edges.schema["a"].dataType.simpleString()
+    return edges.mapInArrow(label_chunks, f"node {node_type}, root {node_type}")

@@ -21,6 +21,11 @@ class Folder:
     def _child(self, name: str):
         return self._to_path(self._self, name)
 
+    @property
+    def qualified_path(self) -> str:
+        """The path with the scheme of its file system, which means the same on every machine."""
+        return self._fs.makeQualified(self._self).toString()
+
     def exists(self) -> bool:
         return self._fs.exists(self._self)
 
@@ -44,14 +49,17 @@ class Folder:
         finally:
             stream.close()
 
-    def write_text(self, name: str, text: str) -> None:
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Create or overwrite a file."""
         stream = self._fs.create(self._child(name), True)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 
+    def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
     def publish_text(self, name: str, text: str) -> None:
         """Create a new file that appears whole or not at all."""
         draft = f".{name}.{uuid.uuid4().hex}"
