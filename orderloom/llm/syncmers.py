@@ -1,11 +1,13 @@
 """Document fingerprints from closed syncmers (Edgar, 2021), in built-in functions only.
 
-A k-mer is a run of k bytes of a text's UTF-8. It is a closed syncmer if, of all its inner runs of
-s bytes, the one with the least hash is its first or its last; the leftmost counts among equals. That
-depends on the k-mer alone, so a passage gives the same anchors in whatever document it stands. About
-2 in k - s + 1 positions are anchors, and a shared passage of 2k - s bytes is sure to share one.
+A k-mer is a run of k units of a text, which are words or characters. It is a closed syncmer if, of
+its inner runs of s units, the one with the least hash is its first or its last; the leftmost counts
+among equals. That depends on the k-mer alone, so a passage gives the same anchors in whatever
+document it stands. About 2 in k - s + 1 positions are anchors, and two texts that share a passage
+of 2k - s - 1 units are sure to share one.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -13,64 +15,64 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.tasks import whole_text
 
+# Thai, Chinese and Japanese are written without spaces, so each of their characters is a word. Any
+# other run without white space is cut every 24 characters.
+WORDS = r"[^\s\x{0E00}-\x{0E7F}\x{2E80}-\x{9FFF}]{1,24}|\S"
+CHARACTERS = r"(?s)."
+
 _LOW_HALF = 2**32 - 1
+_MIDDLE = 2**31
+
+
+def add_fingerprints(docs: DataFrame, k: int = 5, s: int = 2, unit: str = WORDS) -> DataFrame:
+    """Add or replace `fingerprint` for each whole `text`, without a shuffle.
+
+    Equal texts have equal fingerprints, and that of a null text or one without units is empty.
+    Every row stays, repeated ones too.
+    """
+    return docs.withColumn("fingerprint", fingerprint(anchors("text", k, s, unit)))
 
 
-def anchors(text: Column | str, k: int = 24, s: int = 8) -> Column:
-    """A text's anchors, in order. Each is a long: its byte offset, then 32 bits of its hash.
+def anchors(text: Column | str, k: int = 5, s: int = 2, unit: str = WORDS) -> Column:
+    """A text's anchors, in order. Each is a long: its offset in units, then 32 bits of its hash.
 
-    A text too short to have a syncmer is one anchor as a whole. Null and empty texts have none.
+    A text too short to have a syncmer is one anchor as a whole.
     """
     if not 0 < s < k:
         raise ValueError("the inner runs must be shorter than the k-mers, and not empty")
 
-    def of_bytes(data: Column) -> Column:
-        def anchor(offset: Column, length: Column | int) -> Column:
-            hashed = F.xxhash64(F.substring(data, offset + 1, length)).bitwiseAND(_LOW_HALF)
-            return F.shiftleft(offset.cast("long"), 32).bitwiseOR(hashed)
-
-        def inner_run(position: Column) -> Column:
-            # With the position below the hash, no two runs tie, and the least tells where it is.
-            hashed = F.xxhash64(F.substring(data, position, s))
-            return F.shiftleft(hashed, 32).bitwiseOR(position.cast("long"))
+    def of_units(units: Column) -> Column:
+        def hashed(offset: Column, length: Column | int) -> Column:
+            return F.xxhash64(F.slice(units, offset + 1, length)).bitwiseAND(_LOW_HALF)
 
         def or_whole_text(found: Column) -> Column:
-            whole = F.array(anchor(F.lit(0), F.length(data)))
-            return F.when((F.size(found) > 0) | (F.length(data) == 0), found).otherwise(whole)
+            is_short = (F.size(found) == 0) & (F.size(units) > 0)
+            return F.when(is_short, F.array(hashed(F.lit(0), F.size(units)))).otherwise(found)
 
-        runs = F.transform(F.sequence(F.lit(1), F.greatest(F.length(data) - s + 1, F.lit(1))), inner_run)
-        offsets = _let(runs, lambda runs: _syncmer_offsets(runs, k - s))
-        return _let(F.transform(offsets, lambda offset: anchor(offset, k)), or_whole_text)
+        # With its offset below its hash, no run ties with another.
+        runs = F.transform(units, lambda _, offset: _pack(hashed(offset, s), offset))
+        offsets = _syncmer_offsets(runs, k - s, last=F.size(units) - k)
+        return _let(F.transform(offsets, lambda at: _pack(at, hashed(at, k))), or_whole_text)
 
-    return _let(whole_text(text).cast("binary"), of_bytes)
+    return _let(F.regexp_extract_all(whole_text(text), F.lit(unit), 0), of_units)
 
 
-def _syncmer_offsets(runs: Column, reach: int) -> Column:
-    """The offsets i at which the least of the runs i to i + `reach` is one of these two.
+def _syncmer_offsets(runs: Column, reach: int, last: Column) -> Column:
+    """The offsets i, up to `last`, at which the least of the runs i to i + `reach` is at an edge.
 
-    Take the least of every `reach` consecutive runs. It changes from one offset to the next exactly
-    if it has just left or a lesser run has just come in, which is the same condition.
+    Take the least of every `reach` consecutive runs, doubling the width step by step. It changes
+    from one offset to the next exactly if it has just left, or a lesser run has just come in.
     """
 
     def widen(minima: Column, by: int) -> Column:
-        return _let(minima, lambda own: F.zip_with(own, _skip(own, by), lambda a, b: F.least(a, b)))
-
-    def changes(minima: Column) -> Column:
-        last = F.size(runs) - reach - 1
-        offsets = F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
-        return F.filter(offsets, lambda at: minima[at] != minima[at + 1])
-
-    widths = [2**power for power in range((reach - 1).bit_length())]
-    return _let(reduce(widen, (min(width, reach - width) for width in widths), runs), changes)
+        def with_later(own: Column) -> Column:
+            return F.zip_with(own, F.slice(own, by + 1, F.size(own)), lambda a, b: F.least(a, b))
 
+        return _let(minima, with_later)
 
-def _skip(values: Column, count: int) -> Column:
-    return F.slice(values, count + 1, F.size(values))
-
-
-def _let(value: Column, use) -> Column:
-    """Evaluate `value` once, however often and in whichever loop `use` refers to it."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    widths = (2**power for power in range((reach - 1).bit_length()))
+    minima = reduce(widen, (min(width, reach - width) for width in widths), runs)
+    return _let(minima, lambda own: F.filter(_up_to(last), lambda at: own[at] != own[at + 1]))
 
 
 def fingerprint(anchors: Column | str) -> Column:
@@ -84,24 +86,46 @@ def parse_fingerprint(fingerprint: Column | str) -> Column:
     return F.transform(numbers, lambda number: F.conv(number, 16, 10).cast("long"))
 
 
+def matches(left: Column | str, right: Column | str) -> Column:
+    """For each k-mer that anchors both texts, the offsets `left` and `right` where it first does.
+
+    Matches with equal differences lie in passages that were moved together. Both texts' anchors are
+    sorted by hash, with left offsets counted down from the middle of a number and right ones up, so
+    that a match is two neighbours on either side of the middle.
+    """
+
+    def by_hash(anchors: Column | str, place: Callable[[Column], Column]) -> Column:
+        return F.transform(anchors, lambda anchor: _pack(anchor, place(F.shiftright(anchor, 32))))
+
+    def neighbours(both: Column) -> Column:
+        def is_match(at: Column) -> Column:
+            return F.shiftright(both[at].bitwiseXOR(both[at + 1]), 31) == 1
+
+        def offsets(at: Column) -> Column:
+            below, above = (both[own].bitwiseAND(_LOW_HALF) for own in (at, at + 1))
+            return F.struct((_MIDDLE - 1 - below).alias("left"), (above - _MIDDLE).alias("right"))
+
+        return F.transform(F.filter(_up_to(F.size(both) - 2), is_match), offsets)
+
+    sides = by_hash(left, lambda at: _MIDDLE - 1 - at), by_hash(right, lambda at: _MIDDLE + at)
+    return _let(F.sort_array(F.concat(*sides)), neighbours)
+
+
 def likeness(left: Column | str, right: Column | str) -> Column:
-    """The share of two texts' distinct anchors, wherever they lie, that both have; 1 if none has any."""
+    """The share of two texts' distinct anchoring k-mers that match; 1 if neither has any."""
+    hashes = F.transform(F.concat(left, right), lambda anchor: anchor.bitwiseAND(_LOW_HALF))
+    share = F.try_divide(F.size(matches(left, right)), F.size(F.array_distinct(hashes)))
+    return F.coalesce(share, F.lit(1.0))
 
-    def hashes(anchors: Column | str) -> Column:
-        return F.array_distinct(F.transform(anchors, lambda anchor: anchor.bitwiseAND(_LOW_HALF)))
 
-    def jaccard(sets: Column) -> Column:
-        sizes = F.size(sets[0]) + F.size(sets[1])
-        shared = F.size(F.array_intersect(sets[0], sets[1]))
-        return _let(shared, lambda both: F.coalesce(F.try_divide(both, sizes - both), F.lit(1.0)))
+def _pack(high: Column, low: Column) -> Column:
+    return F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long"))
 
-    return _let(F.array(hashes(left), hashes(right)), jaccard)
 
+def _up_to(last: Column) -> Column:
+    return F.when(last >= 0, F.sequence(F.lit(0), last)).otherwise(F.array())
 
-def add_fingerprints(docs: DataFrame, k: int = 24, s: int = 8) -> DataFrame:
-    """Add or replace `fingerprint` for each whole `text`, without a shuffle.
 
-    Equal texts have equal fingerprints, and that of a null or empty text is empty. Every row stays,
-    repeated ones too.
-    """
-    return docs.withColumn("fingerprint", fingerprint(anchors("text", k, s)))
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once, however often and in whichever loop `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
