@@ -10,7 +10,8 @@ from orderloom.sources.scratch import materialize, materialize_sized
 
 SLICE = "_slice"
 
-_MAX_HOT_KEYS = 5_000
+# A key is hot only with this share of the rows, or with one task's share if that is less.
+_HOT_SHARE = 1 / 1000
 # How often the sample is expected to meet a key that is just hot.
 _SAMPLE_HITS = 100
 
@@ -18,21 +19,16 @@ _SAMPLE_HITS = 100
 def hot_key_test(rows: DataFrame, key: str) -> Column | None:
     """Return a condition, never null, that is true for the hot keys; None if no key is hot.
 
-    The hot keys are estimated from a sample. They only choose the route that a row takes, so a
+    As each hot key holds a share of the rows, they are no more than a thousand or than the tasks of
+    a shuffle. They are estimated from a sample, and only choose the route that a row takes, so a
     poor estimate can cost time but never changes a result.
     """
     hot_rows = settings.hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLE_HITS / hot_rows)
-    heaviest = (
-        rows.select(key)
-        .sample(fraction, seed=0)
-        .dropna()
-        .groupBy(key)
-        .count()
-        .where(F.col("count") >= hot_rows * fraction)
-        .orderBy(F.desc("count"))
-        .take(_MAX_HOT_KEYS)
-    )
+    counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
+    share = min(_HOT_SHARE, 1 / settings.shuffle_tasks(rows.sparkSession))
+    least = F.greatest(F.lit(hot_rows * fraction), counts.agg(F.sum("count") * share).scalar())
+    heaviest = counts.where(F.col("count") >= least).collect()
     if not heaviest:
         return None
     return F.col(key).isNotNull() & F.col(key).isin([row[key] for row in heaviest])
@@ -68,6 +64,18 @@ class Lookup:
         return ordinary.unionByName(hot)
 
 
+def salted_join(rows: DataFrame, other: DataFrame, key: str, salt_by: Column | str) -> DataFrame:
+    """An inner join in which only `rows` has hot keys, and neither side need be small.
+
+    Rows meet on their key and a salt. The rows of `other` are copied only for the salts that their
+    key has, so a hot key spreads over all tasks while a rare one is not multiplied.
+    """
+    salt = F.pmod(F.xxhash64(salt_by), settings.shuffle_tasks(rows.sparkSession))
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(other, key)
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
+
+
 def range_slices(rows: DataFrame, order_by: Sequence[Column | str]) -> DataFrame:
     """Cut rows into evenly sized stretches of the given order, numbered in the column `SLICE`.
 
@@ -86,4 +94,4 @@ def one_task_per_slice(sliced: DataFrame) -> DataFrame:
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition rows that are about to multiply; Spark would size the tasks by them as they are."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(settings.shuffle_tasks(rows.sparkSession), *keys)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 
 BROADCAST_BYTES = "spark.orderloom.broadcastBytes"
 HOT_KEY_ROWS = "spark.orderloom.hotKeyRows"
+BUCKET_BYTES = "spark.orderloom.bucketBytes"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -19,6 +20,16 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS, "50000"))
 
 
+def bucket_bytes(spark: SparkSession) -> int:
+    """The size, in bytes, beyond which the buckets of a stored table are divided."""
+    return int(spark.conf.get(BUCKET_BYTES, str(128 * 2**20)))
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of parts into which Spark deals the rows of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 @contextmanager
 def session_defaults(spark: SparkSession, defaults: Mapping[str, object]) -> Iterator[None]:
     """Apply, for the time of the block, those Spark settings that the user has left unset."""
