@@ -12,13 +12,7 @@ from orderloom.operators.enrich import title_case
 from orderloom.operators.parse import strip_text
 from orderloom.operators.ranking import quantile, value_distribution
 from orderloom.operators.skew import Lookup
-from orderloom.plans.records import (
-    RECORD_ORDER,
-    current_orders,
-    latest_valid,
-    priced_orders,
-    with_last_record,
-)
+from orderloom.plans.records import RECORD_ORDER, current_orders, priced_orders, with_last_record
 from orderloom.sources import tables
 from orderloom.sources.scratch import materialize
 
@@ -36,7 +30,10 @@ def find_conflicts(records: DataFrame) -> DataFrame:
     variants = (
         strip_text(filter_positive(records))
         .groupBy("order_id", *_COMPARED)
-        .agg(F.count_distinct("record_id").alias("records"))
+        .agg(
+            F.count_distinct("record_id").alias("records"),
+            F.max(F.struct(*RECORD_ORDER, "qty")).alias("kept"),
+        )
         .transform(title_case, ["category"])
     )
     conflicts = (
@@ -44,16 +41,17 @@ def find_conflicts(records: DataFrame) -> DataFrame:
         .agg(
             F.sum("records").alias("versions"),
             F.sum(F.col("qty").cast("decimal(19,0)") * F.col("records")).alias("units"),
+            F.max("kept").alias("kept"),
             *(F.count_distinct(name).alias(alias) for name, alias in _COMPARED.items()),
         )
         .where(F.greatest(*_COMPARED.values()) > 1)
     )
-    return conflicts.join(latest_valid(records), "order_id").select(
+    return conflicts.select(
         "order_id",
         "versions",
         *_COMPARED.values(),
-        F.col("record_id").alias("kept_record_id"),
-        (F.col("units") - F.col("qty")).cast("long").alias("discarded_units"),
+        F.col("kept.record_id").alias("kept_record_id"),
+        (F.col("units") - F.col("kept.qty")).cast("long").alias("discarded_units"),
     )
 
 

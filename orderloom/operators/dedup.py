@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 def top_per_key(
     rows: DataFrame,
-    keys: Sequence[str],
+    keys: Sequence[Column | str],
     order_by: Sequence[Column | str],
     limit: int,
     rank_name: str = "rank",
@@ -17,15 +17,24 @@ def top_per_key(
 
     Spark applies a limit on a row number before the shuffle too (for limits up to
     `spark.sql.optimizer.windowGroupLimitThreshold`), so even the hottest key sends only `limit`
-    rows from each task. The key's hash leads the sort because ids share long prefixes, which
-    defeat the sorter's fast comparison of the first eight bytes.
+    rows from each task. A join on the keys that follows needs no further shuffle of the result.
     """
-    window = Window.partitionBy(F.xxhash64(*keys), *keys).orderBy(*order_by)
+    window = Window.partitionBy(*keys).orderBy(*order_by)
     ranked = rows.withColumn(rank_name, F.row_number().over(window))
     return ranked.where(F.col(rank_name) <= limit)
 
 
-def dedup_latest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+def hash_first(*keys: str) -> list[Column | str]:
+    """The same keys, for a faster sort where no join follows.
+
+    Ids share long prefixes, which defeat the sorter's quick comparison of the first eight bytes.
+    """
+    return [F.xxhash64(*keys), *keys]
+
+
+def dedup_latest(
+    rows: DataFrame, keys: Sequence[Column | str], order_by: Sequence[Column | str]
+) -> DataFrame:
     """Keep, for each key, the whole row with the greatest values of `order_by`."""
     return top_per_key(rows, keys, [F.desc(name) for name in order_by], 1, "_rank").drop("_rank")
 

@@ -54,7 +54,7 @@ def with_last_record(records: DataFrame) -> DataFrame:
     fields = [name for name in records.columns if name != "order_id"]
     ends = (
         strip_text(records, ["order_id"])
-        .groupBy(F.xxhash64("order_id"), "order_id")
+        .groupBy(dedup.hash_first("order_id"))
         .agg(
             *(F.max_by(name, F.when(is_valid(), position)).alias(name) for name in fields),
             F.max(F.struct(*RECORD_ORDER, "status")).alias("last"),
@@ -120,9 +120,14 @@ def drop_cancelled_empty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_log(records: DataFrame) -> DataFrame:
     """The latest record of each `order_key`, valid or not and as stored, and its `versions`."""
-    keyed = records.select(tidy("order_id").alias("order_key"), "*")
-    versions = keyed.groupBy("order_key").agg(F.count_distinct("record_id").alias("versions"))
-    return dedup.dedup_latest(keyed, ["order_key"], RECORD_ORDER).join(versions, "order_key")
+    latest = F.max_by(F.struct(*records.columns), F.struct(*RECORD_ORDER))
+    return (
+        distinct_records(records)
+        .withColumn("order_key", tidy("order_id"))
+        .groupBy(dedup.hash_first("order_key"))
+        .agg(latest.alias("latest"), F.count("*").alias("versions"))
+        .select("order_key", "latest.*", "versions")
+    )
 
 
 def dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:

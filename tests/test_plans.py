@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from orderloom.audits import lines, orders
+from orderloom.audits import changes, lines, orders
 from orderloom.plans import feed, records
 from orderloom.reports import restatements, revenue, trends
 from orderloom.sources.csv_files import open_lines
@@ -34,6 +34,22 @@ def test_the_summary_prunes_pushes_down_and_reduces_before_shuffling(spark, odd_
     assert "partial_sum" in plan
 
 
+@pytest.mark.parametrize(
+    ("query", "scans", "exchanges"),
+    [
+        (records.dedup_latest, 1, 2),
+        (changes.staging_changes, 2, 2),
+        (orders.duplicate_order_conflicts, 1, 4),
+    ],
+)
+def test_nothing_is_shuffled_again_after_deduplication(
+    spark, odd_dir, plan_of, query, scans, exchanges
+):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        plan = plan_of(query(spark, odd_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (scans, exchanges)
+
+
 def test_files_are_staged_with_one_parse_and_one_shuffle(spark, tmp_path, plan_of):
     with open_lines(spark, write_csv(tmp_path / "orders.csv")) as csv_lines:
         plan = plan_of(feed.orders_staging(csv_lines))
