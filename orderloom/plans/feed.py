@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.orders import is_valid
 from orderloom.operators.clean import filter_positive
-from orderloom.operators.dedup import dedup_latest
+from orderloom.operators.dedup import dedup_latest, hash_first
 from orderloom.operators.enrich import enrich
 from orderloom.operators.parse import (
     drop_malformed,
@@ -21,6 +21,7 @@ from orderloom.operators.parse import (
 )
 from orderloom.schemas import ORDER_FIELDS, STAGING
 from orderloom.sources import tables
+from orderloom.sources.csv_files import file_numbers
 from orderloom.sources.scratch import materialize
 
 
@@ -32,10 +33,17 @@ class SettledLines(NamedTuple):
 
 
 def position_columns(lines: DataFrame) -> list[str]:
-    """The columns that order lines. Only lines read from files have a `file_path`."""
+    """The columns that place lines. Only lines read from files have a `file_path`."""
     return [name for name in ("file_id", "file_path", "line_no") if name in lines.columns]
 
 
+def line_order(lines: DataFrame) -> list[Column | str]:
+    """The values by which lines sort from earlier to later."""
+    if "file_path" in lines.columns:
+        return [file_numbers("file_path"), "file_path", "line_no"]
+    return ["file_id", "line_no"]
+
+
 def drop_headers(feed: DataFrame) -> DataFrame:
     """Drop the line with the least `line_no` of each file in a table of lines.
 
@@ -73,7 +81,7 @@ def winning_rows(parsed: DataFrame, moment: datetime | None = None) -> DataFrame
     return (
         parsed.transform(drop_malformed)
         .transform(filter_positive)
-        .transform(dedup_latest, ["order_id"], position)
+        .transform(dedup_latest, hash_first("order_id"), line_order(parsed))
         .transform(stamp_ingestion, moment)
         .transform(enrich)
         .select(*STAGING.names, *position)
@@ -97,7 +105,7 @@ def settle_lines(lines: DataFrame, moment: datetime | None = None) -> SettledLin
         parse_lines(lines)
         .where(is_valid() | malformed)
         .withColumn("fault", fault)
-        .transform(dedup_latest, ["order_id", "fault"], position)
+        .transform(dedup_latest, hash_first("order_id", "fault"), line_order(lines))
         .select(*ORDER_FIELDS, *position, "fault")
         .transform(enrich)
     )

@@ -1,8 +1,8 @@
 """Order CSV files as numbered lines.
 
-Which version of an order is the latest is decided by its position: `file_id`, `file_path`, then
-`line_no`. The id is the number between the last underscore and the extension of the file's name,
-as in `orders_20240109_17.csv`; a name without one has the id 0.
+Which version of an order is the latest is decided by its position. Files follow all the numbers in
+their names, from left to right, and then their paths: `orders-9.csv` comes before `orders-10.csv`,
+and `orders_20240109_17.csv` before `orders_20240110_1.csv`. The last number is the `file_id`.
 """
 
 import re
@@ -15,19 +15,28 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.skew import broadcast_if_small
 from orderloom.settings import session_defaults
-from orderloom.sources.scratch import materialize, scratch_scope
+from orderloom.sources.scratch import scratch_scope
 
 Source = str | Sequence[str]
 
-_FILE_ID = r"[/_](-?[0-9]+)(?:\.[A-Za-z][A-Za-z0-9]*)*\z"
+# A hyphen is a sign only at the start or after an underscore. The digits of extensions, and of the
+# escapes in a URI, are no numbers.
+_NUMBER = r"(?:(?<![^_])-)?[0-9]++"
+_NO_NUMBERS = r"%[0-9A-Fa-f]{2}|(?:\.[A-Za-z][A-Za-z0-9]*+)++\z"
 # Lines end at line feeds only. The CSV reader is of no use here, as it hides blank lines.
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _SPLIT = ["file_path", "_split_start"]
 
 
+def file_numbers(file_path: Column | str) -> Column:
+    """The numbers in a file's name, as an array by which files sort from earlier to later."""
+    name = F.regexp_replace(F.substring_index(file_path, "/", -1), _NO_NUMBERS, " ")
+    return F.regexp_extract_all(name, F.lit(_NUMBER), 0).try_cast("array<decimal(38,0)>")
+
+
 def file_id_of(file_path: Column) -> Column:
-    """The id that a file's name carries, or 0."""
-    return F.zeroifnull(F.regexp_extract(file_path, _FILE_ID, 1).try_cast("long"))
+    """The last number in a file's name, or 0."""
+    return F.zeroifnull(F.try_element_at(file_numbers(file_path), F.lit(-1)).try_cast("long"))
 
 
 def scan_settings(spark: SparkSession) -> dict[str, int]:
@@ -55,9 +64,12 @@ def open_lines(spark: SparkSession, source: Source, headers: bool = False) -> It
 
 
 def read_lines(spark: SparkSession, source: Source, headers: bool = False) -> DataFrame:
-    """A stored copy of the lines of `open_lines`, for use outside a block."""
-    with session_defaults(spark, scan_settings(spark)):
-        return materialize(number_lines(_scan(spark, source), headers))
+    """The same scan as `open_lines`, for use outside a block and under the session's settings.
+
+    Where executors come and go, set `spark.sql.files.minPartitionNum`: reading fails if the splits
+    have moved since their lines were counted.
+    """
+    return number_lines(_scan(spark, source), headers)
 
 
 def _scan(spark: SparkSession, source: Source) -> DataFrame:
