@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.jobs.quarantine import parse_repaired
 from orderloom.jobs.upsert import compare_with_stored
 from orderloom.operators.parse import drop_malformed
-from orderloom.plans.feed import position_columns, settle_lines, winning_rows
+from orderloom.plans.feed import line_order, settle_lines, winning_rows
 from orderloom.schemas import INT, LONG, REJECTS, STAGING, TEXT, struct_of
 from orderloom.sources.csv_files import list_files, literal_path, open_lines
 from orderloom.sources.scratch import materialize, scratch_scope
@@ -17,9 +17,12 @@ STAGED_LINES = Table(
     struct_of(STAGING, file_id=LONG, file_path=TEXT, line_no=LONG, first_run=INT),
     ("order_id",),
 )
-QUARANTINE = Table("orders_rejects", REJECTS, ("file_path", "line_no"))
+QUARANTINE = Table("orders_rejects", REJECTS, ("file_path", "line_no"), first_buckets=1)
 LOADED_FILES = Table(
-    "loaded_files", struct_of(file_id=LONG, file_path=TEXT, run=INT), ("file_path",)
+    "loaded_files",
+    struct_of(file_id=LONG, file_path=TEXT, run=INT),
+    ("file_path",),
+    first_buckets=1,
 )
 
 _FINISHED_RUN = "finished_run"
@@ -39,10 +42,11 @@ def load_lines(transaction: Transaction, lines: DataFrame, run: int) -> None:
 
 def _merge_winners(transaction: Transaction, winners: DataFrame, run: int | None) -> None:
     compared = compare_with_stored(
-        transaction, STAGED_LINES, winners, position_columns(winners), keep=["first_run"]
+        transaction, STAGED_LINES, winners, line_order(winners), keep=["first_run"]
     )
     first_run = F.when(F.isnull("former"), run).otherwise(F.col("former.first_run"))
-    transaction.upsert(STAGED_LINES, compared.where("is_newer").withColumn("first_run", first_run))
+    newer = compared.where("is_newer").withColumn("first_run", first_run).drop("former")
+    transaction.upsert(STAGED_LINES, materialize(newer))
 
 
 def ingest_new_files(

@@ -7,7 +7,7 @@ so the work depends on the size of the batch and the summary is never computed a
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -30,6 +30,7 @@ RUNNING_SUMMARY = Table(
     "orders_summary",
     struct_of(category=TEXT, order_year=INT, order_month=INT, inexact_revenue=DOUBLE, **_TOTALS),
     _GROUP,
+    first_buckets=1,
 )
 
 BATCH_STARTS = (datetime(2023, 4, 1), datetime(2024, 1, 1))
@@ -39,8 +40,7 @@ def start_summary(store: Store, orders: DataFrame) -> None:
     """Make `orders`, one staging row each, and their totals the whole content of the store."""
     with store.transaction() as transaction:
         transaction.replace(STAGED_RECORDS, orders.withColumn("record_id", F.lit(None)))
-        staged = transaction.read(STAGED_RECORDS)
-        transaction.replace(RUNNING_SUMMARY, _add_up(_contributions(staged, 1)))
+        reset_summary(transaction, transaction.read(STAGED_RECORDS))
 
 
 def merge_batch(
@@ -56,13 +56,19 @@ def merge_batch(
     compared = compare_with_stored(transaction, STAGED_RECORDS, incoming, version, keep)
     newer = materialize(compared.where("is_newer"))
     transaction.upsert(STAGED_RECORDS, newer)
+    adjust_summary(transaction, newer, newer.where(F.isnotnull("former")).select("former.*"))
 
-    replaced = newer.where(F.isnotnull("former")).select("former.*")
-    changes = _contributions(newer, 1).unionByName(_contributions(replaced, -1))
-    entries = changes.withColumn("touched", F.lit(True)).unionByName(
-        transaction.read(RUNNING_SUMMARY), allowMissingColumns=True
-    )
-    totals = _add_up(entries, F.bool_or("touched").alias("touched")).where("touched")
+
+def reset_summary(transaction: Transaction, orders: DataFrame) -> None:
+    """Make the totals of `orders` the whole summary."""
+    transaction.replace(RUNNING_SUMMARY, _add_up(_contributions(orders, 1)))
+
+
+def adjust_summary(transaction: Transaction, added: DataFrame, removed: DataFrame) -> None:
+    """Count the `added` orders into their groups, and the `removed` ones out of theirs."""
+    changes = materialize(_add_up(_contributions(added, 1).union(_contributions(removed, -1))))
+    known = transaction.read(RUNNING_SUMMARY, among=changes)
+    totals = materialize(_add_up(changes.unionByName(known)))
     transaction.upsert(RUNNING_SUMMARY, totals, delete=F.col("total_orders") == 0)
 
 
@@ -91,9 +97,9 @@ def _contributions(orders: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _add_up(contributions: DataFrame, *others: Column) -> DataFrame:
+def _add_up(contributions: DataFrame) -> DataFrame:
     totals = (F.sum(name).alias(name) for name in _TOTALS)
-    return contributions.groupBy(*_GROUP).agg(*totals, *others)
+    return contributions.groupBy(*_GROUP).agg(*totals)
 
 
 def summary_incremental_refresh(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.plans.records import current_orders, snapshot_staging
@@ -19,19 +19,19 @@ def compare_with_stored(
     transaction: Transaction,
     table: Table,
     orders: DataFrame,
-    version: Sequence[str],
+    version: Sequence[Column | str],
     keep: Sequence[str] = (),
 ) -> DataFrame:
     """Set incoming orders, one row each, against their stored rows.
 
-    `former` holds the stored row's `version` and `keep` columns, and is null for an unknown order.
+    `former` holds the stored row's `version` and its `keep` columns; for an unknown order, null.
     `is_newer` tells whether the order is unknown or has a strictly greater `version`. `orders` is
     read twice, so it should be a stored table.
     """
-    stored = transaction.read(table, among=orders.select("order_id"))
-    former = stored.select("order_id", F.struct(*version, *keep).alias("former"))
-    former_version = F.struct(*(F.col("former")[name].alias(name) for name in version))
-    is_newer = F.col("former").isNull() | (F.struct(*version) > former_version)
+    stored = transaction.read(table, among=orders)
+    own_version = F.struct(*version).alias("version")
+    former = stored.select("order_id", F.struct(own_version, *keep).alias("former"))
+    is_newer = F.col("former").isNull() | (own_version > F.col("former.version"))
     return orders.join(former, "order_id", "left").withColumn("is_newer", is_newer)
 
 
@@ -45,7 +45,7 @@ def start_staging(store: Store, orders: DataFrame) -> None:
 def merge_orders(store: Store, orders: DataFrame) -> None:
     """Insert unknown orders and replace those stored with an earlier `ingestion_ts`.
 
-    Only the changed rows are written. The merge takes effect as a whole or not at all, and
+    Only the buckets of these orders are read. The merge takes effect as a whole or not at all, and
     repeating it changes no order.
     """
     action = (
@@ -55,7 +55,9 @@ def merge_orders(store: Store, orders: DataFrame) -> None:
     )
     with store.transaction() as transaction:
         incoming = materialize(orders)
-        compared = compare_with_stored(transaction, STAGED_ORDERS, incoming, ["ingestion_ts"])
+        compared = materialize(
+            compare_with_stored(transaction, STAGED_ORDERS, incoming, ["ingestion_ts"])
+        )
         transaction.upsert(STAGED_ORDERS, compared.where("is_newer"))
         transaction.replace(MERGE_ACTIONS, compared.withColumn("action", action))
 

@@ -68,16 +68,27 @@ class Folder:
             raise FileExistsError(f"{self.path}/{name} already exists")
 
 
-class TemporaryFolder(Folder):
-    """A new folder with a unique name under `parent`, gone at the latest when Spark exits."""
+class NewFolder(Folder):
+    """A folder under `parent` with a name never used before: the only kind that can be removed."""
 
     def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent.rstrip('/')}/orderloom-{uuid.uuid4().hex}")
+        self.name = f"orderloom-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent.rstrip('/')}/{self.name}")
+
+    def remove(self) -> None:
+        self._fs.delete(self._self, True)
+
+
+class TemporaryFolder(NewFolder):
+    """A new, empty folder that is gone at the latest when Spark exits."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
         self._fs.mkdirs(self._self)
         self._fs.deleteOnExit(self._self)
 
     def remove(self) -> None:
-        self._fs.delete(self._self, True)
+        super().remove()
         self._fs.cancelDeleteOnExit(self._self)
 
 

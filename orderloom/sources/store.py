@@ -1,48 +1,70 @@
 """Keyed Parquet tables that incremental jobs change together, all or nothing.
 
-Plain Parquet cannot be updated in place, and a table cannot be overwritten while it is read. So a
-change writes only the changed rows, as a new folder (a segment), and then publishes a numbered
-manifest that lists the segments of every table. Readers follow the newest manifest and take each
-key from its newest segment. A job that stops before the manifest has changed nothing.
+A table is partitioned by a hash of its key. A change writes the buckets that it touches anew, into a
+new folder, and then publishes a numbered manifest that names the current folder of every bucket.
+Reading is a plain scan of those, and a job that stops before the manifest has changed nothing.
 """
 
 import json
-import uuid
-from collections.abc import Iterator
+import math
+from collections.abc import Collection, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom import settings
-from orderloom.operators.prefilter import likely_matches
-from orderloom.schemas import BOOLEAN, struct_of
-from orderloom.sources.files import Folder
+from orderloom.sources.files import Folder, NewFolder
 from orderloom.sources.scratch import scratch_scope
 
-_DELETED = "_deleted"
+_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table. Writing rows of a `key` replaces all earlier rows of that key."""
+    """A stored table. Writing rows of a `key` replaces all earlier rows of that key.
+
+    It starts with `first_buckets`, and gets more whenever they outgrow `settings.bucket_bytes`.
+    """
 
     name: str
     schema: StructType
     key: tuple[str, ...]
+    first_buckets: int = 16
+
+    @property
+    def columns(self) -> list[str]:
+        return [column.simpleString() for column in self.schema]
+
+    def typed(self, rows: DataFrame, names: Collection[str]) -> DataFrame:
+        """Some columns of `rows` in the table's types, on which a key's hash depends."""
+        return rows.select(*(F.col(name).cast(self.schema[name].dataType) for name in names))
+
+
+@dataclass
+class _Entry:
+    """What a manifest says of a table. `folders` lists the current buckets that each one holds."""
+
+    columns: list[str]
+    buckets: int
+    folders: dict[str, list[int]] = field(default_factory=dict)
 
 
 class Store:
-    """A folder of tables with one writer at a time and any number of readers."""
+    """A folder of tables with one writer at a time and any number of readers.
+
+    A folder that this object wrote is removed once `kept_commits` later commits have not needed it,
+    which leaves running readers time. Those of earlier runs are only listed, by `unused_folders`.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, max_segments: int = 12):
+    def __init__(self, spark: SparkSession, path: str, kept_commits: int = 10):
         self.spark = spark
         self.path = path.rstrip("/")
-        self.max_segments = max_segments
+        self._kept_commits = kept_commits
         self._manifests = Folder(spark, f"{self.path}/_manifests")
+        self._last_needed: dict[NewFolder, int] = {}
 
     def read(self, table: Table) -> DataFrame:
         """The committed rows of a table; a table that was never written is empty."""
@@ -61,18 +83,33 @@ class Store:
         version, transaction = self._latest()
         with scratch_scope():
             yield transaction
-        manifest = {"segments": transaction.segments, "notes": transaction.notes}
+        tables = {name: asdict(entry) for name, entry in transaction.entries.items()}
+        manifest = {"tables": tables, "notes": transaction.notes}
         self._manifests.publish_text(f"{version + 1}.json", json.dumps(manifest))
+        self._expire(transaction, version + 1)
 
     def unused_folders(self) -> list[str]:
-        """Segments that were merged away or never committed, for the owner to expire."""
-        segments = self.snapshot().segments
-        return [
-            f"{self.path}/{table}/{name}"
-            for table, live in segments.items()
-            for name in Folder(self.spark, f"{self.path}/{table}").names()
-            if name not in live
-        ]
+        """Buckets that were replaced or never committed, for the owner to remove."""
+        unused = []
+        for table, entry in self.snapshot().entries.items():
+            for name in Folder(self.spark, f"{self.path}/{table}").names():
+                folder = Folder(self.spark, f"{self.path}/{table}/{name}")
+                if name in entry.folders:
+                    replaced = sorted(set(_buckets_in(folder)) - set(entry.folders[name]))
+                    unused += [f"{folder.path}/{_BUCKET}={bucket}" for bucket in replaced]
+                else:
+                    unused.append(folder.path)
+        return unused
+
+    def _expire(self, committed: "Transaction", version: int) -> None:
+        needed = {name for entry in committed.entries.values() for name in entry.folders}
+        self._last_needed |= dict.fromkeys(committed.written, version - 1)
+        for folder, last_needed in list(self._last_needed.items()):
+            if folder.name in needed:
+                self._last_needed[folder] = version
+            elif version - last_needed >= self._kept_commits:
+                folder.remove()
+                del self._last_needed[folder]
 
     def _latest(self) -> tuple[int, "Transaction"]:
         # Manifests are numbered without gaps, so doubling steps find the last in a few probes.
@@ -85,7 +122,10 @@ class Store:
         if not version:
             return 0, Transaction(self, {}, {})
         manifest = json.loads(self._manifests.read_text(f"{version}.json"))
-        return version, Transaction(self, manifest["segments"], manifest["notes"])
+        if "tables" not in manifest:
+            raise ValueError(f"{self.path} has no buckets; load its input into a new store")
+        entries = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
+        return version, Transaction(self, entries, manifest["notes"])
 
 
 @dataclass
@@ -96,80 +136,102 @@ class Transaction:
     """
 
     store: Store
-    segments: dict[str, list[str]]
+    entries: dict[str, _Entry]
     notes: dict[str, int | str]
+    written: list[NewFolder] = field(default_factory=list)
 
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
-        """The rows of a table, or only those that match a row of `among` in its key columns.
-
-        `among` applies before versions are compared, so a batch of up to some tens of millions of
-        keys costs a scan of the table but no shuffle of it.
-        """
-        rows = self._newest(table, self.segments.get(table.name, []), among)
-        return rows.where(~F.col(_DELETED)).drop(_DELETED)
+        """The rows of a table, or only those with a key in `among`, from only their buckets."""
+        entry = self._entry(table, to_write=False)
+        if among is None or not entry.folders:
+            return self._scan(table, entry, range(entry.buckets))
+        keys = table.typed(among, table.key)
+        return _match(self._scan(table, entry, _buckets_of(keys, entry)), keys.distinct(), "semi")
 
     def clear(self, table: Table) -> None:
         """Leave a table without rows."""
-        self.segments[table.name] = []
+        self._entry(table, to_write=True).folders = {}
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Replace all rows of a table."""
         self.clear(table)
-        self.upsert(table, rows)
+        self._write(table, rows, replaced=())
 
     def upsert(self, table: Table, rows: DataFrame, delete: Column | None = None) -> None:
-        """Insert or replace the keys of `rows`; a row for which `delete` holds removes its key."""
-        changes = rows.withColumn(_DELETED, F.lit(False) if delete is None else delete)
-        segments = self.segments.setdefault(table.name, [])
-        segments.append(self._write(table, changes))
-        if len(segments) > self.store.max_segments:
-            self._compact(table, segments)
-
-    def _compact(self, table: Table, segments: list[str]) -> None:
-        """Merge the newest segments, leaving alone each older one that outweighs all after it."""
-        sizes = self._sizes(table, segments)
-        kept = 0
-        while kept < len(segments) - 2 and sizes[kept] > sum(sizes[kept + 1 :]):
-            kept += 1
-        merged = self._newest(table, segments[kept:])
-        if not kept:
-            merged = merged.where(~F.col(_DELETED))
-        segments[kept:] = [self._write(table, merged)]
-
-    def _path(self, table: Table, segment: str) -> str:
-        return f"{self.store.path}/{table.name}/{segment}"
-
-    def _sizes(self, table: Table, segments: list[str]) -> list[int]:
-        return [Folder(self.store.spark, self._path(table, name)).size() for name in segments]
-
-    def _write(self, table: Table, changes: DataFrame) -> str:
-        segment = uuid.uuid4().hex
-        changes.select(*_typed(table, F.col), _DELETED).write.parquet(self._path(table, segment))
-        return segment
-
-    def _newest(
-        self, table: Table, segments: list[str], among: DataFrame | None = None
-    ) -> DataFrame:
-        spark = self.store.spark
-        if not segments:
-            nulls = _typed(table, lambda name: F.lit(None))
-            return spark.range(1).select(*nulls, F.lit(False).alias(_DELETED)).limit(0)
-        reader = spark.read.schema(struct_of(table.schema, **{_DELETED: BOOLEAN}))
-        layers = (
-            reader.parquet(self._path(table, segment)).withColumn("_age", F.lit(age))
-            for age, segment in enumerate(reversed(segments))
+        """Insert or replace the keys of `rows`; a row for which `delete` holds removes its key.
+
+        `rows` is read several times, so it should be a stored table.
+        """
+        entry = self._entry(table, to_write=True)
+        new = table.typed(rows if delete is None else rows.where(~delete), table.schema.names)
+        keys = table.typed(rows, table.key)
+        if not entry.folders:
+            self._write(table, new, replaced=())
+        elif touched := _buckets_of(keys, entry):
+            kept = _match(self._scan(table, entry, touched), keys, "anti")
+            self._write(table, kept.union(new), touched)
+
+    def _entry(self, table: Table, to_write: bool) -> _Entry:
+        """A table belongs to the job whose columns it has. Others may only read some of them."""
+        entry = self.entries.get(table.name) or _Entry(table.columns, table.first_buckets)
+        own, stored = set(table.columns), set(entry.columns)
+        if differing := own ^ stored if to_write else own - stored:
+            place = f"{self.store.path}/{table.name}"
+            raise ValueError(f"{place} belongs to another job; it differs in {sorted(differing)}")
+        if to_write:
+            self.entries[table.name] = entry
+        return entry
+
+    def _scan(self, table: Table, entry: _Entry, buckets: Collection[int]) -> DataFrame:
+        paths = (
+            f"{self.store.path}/{table.name}/{name}/{_BUCKET}={bucket}"
+            for name, current in entry.folders.items()
+            for bucket in current
+            if bucket in buckets
+        )
+        return self.store.spark.read.schema(table.schema).parquet(*paths)
+
+    def _write(self, table: Table, rows: DataFrame, replaced: Collection[int]) -> None:
+        entry = self.entries[table.name]
+        bucket_bytes = self._write_buckets(table, entry, rows, replaced)
+        excess = bucket_bytes / settings.bucket_bytes(self.store.spark)
+        if excess > 1:
+            everything, former = self.read(table), range(entry.buckets)
+            entry.buckets *= 2 * math.ceil(excess)
+            self._write_buckets(table, entry, everything, former)
+
+    def _write_buckets(
+        self, table: Table, entry: _Entry, rows: DataFrame, replaced: Collection[int]
+    ) -> float:
+        """Let `rows` take the place of the `replaced` buckets; return their mean size in bytes."""
+        folder = NewFolder(self.store.spark, f"{self.store.path}/{table.name}")
+        self.written.append(folder)
+        (
+            table.typed(rows, table.schema.names)
+            .withColumn(_BUCKET, _bucket(table.key, entry))
+            .hint("rebalance", _BUCKET)
+            .sortWithinPartitions(_BUCKET, *table.key)
+            .write.partitionBy(_BUCKET)
+            .parquet(folder.path)
         )
-        rows = reduce(DataFrame.unionByName, layers)
-        if among is not None:
-            if sum(self._sizes(table, segments)) > settings.broadcast_bytes(spark):
-                rows = likely_matches(rows, among.to(rows.select(among.columns).schema))
-            matches = [rows[name].eqNullSafe(among[name]) for name in among.columns]
-            rows = rows.join(among, matches, "semi")
-        if len(segments) > 1:
-            rank = F.rank().over(Window.partitionBy(*table.key).orderBy("_age"))
-            rows = rows.withColumn("_rank", rank).where(F.col("_rank") == 1)
-        return rows.drop("_age", "_rank")
-
-
-def _typed(table: Table, value_of) -> list[Column]:
-    return [value_of(field.name).cast(field.dataType).alias(field.name) for field in table.schema]
+        kept = {name: sorted(set(own).difference(replaced)) for name, own in entry.folders.items()}
+        filled = _buckets_in(folder)
+        entry.folders = {name: own for name, own in (kept | {folder.name: filled}).items() if own}
+        return folder.size() / max(1, len(filled))
+
+
+def _bucket(key: Collection[str], entry: _Entry) -> Column:
+    return F.pmod(F.xxhash64(*key), entry.buckets)
+
+
+def _buckets_of(keys: DataFrame, entry: _Entry) -> set[int]:
+    return {bucket for (bucket,) in keys.select(_bucket(keys.columns, entry)).distinct().collect()}
+
+
+def _buckets_in(folder: Folder) -> list[int]:
+    return [int(name.partition("=")[2]) for name in folder.names() if name.startswith(_BUCKET)]
+
+
+def _match(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    same = [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in keys.columns]
+    return rows.join(keys.toDF(*(f"_{name}" for name in keys.columns)), same, how)

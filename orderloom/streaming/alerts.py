@@ -21,7 +21,7 @@ from orderloom.streaming.runner import CATCH_UP, Pace, start_storing, stream_rec
 _MILESTONES = struct_of(order_id=TEXT, paid_ts=TIMESTAMP, resolved_ts=TIMESTAMP)
 
 UNSHIPPED_ALERTS = Table("unshipped_alerts", _MILESTONES, ("order_id",))
-WATCH_LIST = Table("watch_list", _MILESTONES, ("order_id",))
+WATCH_LIST = Table("watch_list", _MILESTONES, ("order_id",), first_buckets=1)
 
 
 def order_milestones(records: DataFrame) -> DataFrame:
@@ -54,11 +54,10 @@ def update_alerts(transaction: Transaction, milestones: DataFrame, allowed: time
     changed = batch.select(*_MILESTONES.names)
     unchanged = transaction.read(WATCH_LIST).join(changed, "order_id", "anti")
     watched = changed.unionByName(unchanged)
-    alerted = transaction.read(UNSHIPPED_ALERTS, among=changed.select("order_id"))
+    alerted = transaction.read(UNSHIPPED_ALERTS, among=changed)
     disproved = changed.where(~overdue).join(alerted, "order_id", "semi")
-    transaction.upsert(
-        UNSHIPPED_ALERTS, watched.where(overdue).unionByName(disproved), delete=~overdue
-    )
+    changes = materialize(watched.where(overdue).unionByName(disproved))
+    transaction.upsert(UNSHIPPED_ALERTS, changes, delete=~overdue)
     transaction.replace(WATCH_LIST, watched.where(unresolved & ~overdue))
 
 

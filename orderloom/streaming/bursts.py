@@ -75,8 +75,8 @@ def start_order_bursts(
 
     def apply(transaction: Transaction, new_records: DataFrame) -> None:
         new = materialize(slot_spans(new_records, gap))
-        known = transaction.read(ACTIVITY_SPANS, among=new.select("order_id"))
-        transaction.upsert(ACTIVITY_SPANS, chain_spans(new.unionByName(known), gap))
+        known = transaction.read(ACTIVITY_SPANS, among=new)
+        transaction.upsert(ACTIVITY_SPANS, materialize(chain_spans(new.unionByName(known), gap)))
 
     records = stream_records(spark, source, pace).select("record_id", "order_id", "ingestion_ts")
     return start_storing(first_deliveries(records), apply, target, pace)

@@ -23,7 +23,10 @@ _SENDER_DAY = {"sender": TEXT, "landed_day": DATE}
 _COUNTS = {"data_lines": LONG, "rejected": LONG, "filtered": LONG}
 
 SENDER_REJECTS = Table(
-    "sender_rejects", struct_of(**_SENDER_DAY, **_COUNTS, reject_rate=DOUBLE), (*_SENDER_DAY,)
+    "sender_rejects",
+    struct_of(**_SENDER_DAY, **_COUNTS, reject_rate=DOUBLE),
+    (*_SENDER_DAY,),
+    first_buckets=1,
 )
 
 
@@ -65,11 +68,11 @@ def count_rejects(transaction: Transaction, lines: DataFrame, feed_files: DataFr
     deliveries = feed_files.select("file_id", "sender", F.to_date("landed_ts").alias("landed_day"))
     per_file = parse_lines(lines).groupBy("file_id").agg(*line_counts())
     new = materialize(per_file.join(deliveries, "file_id", "left").drop("file_id"))
-    known = transaction.read(SENDER_REJECTS, among=new.select(*_SENDER_DAY).distinct())
+    known = transaction.read(SENDER_REJECTS, among=new)
     totals = (
         new.unionByName(known.drop("reject_rate"))
         .groupBy(*_SENDER_DAY)
         .agg(*(F.sum(name).alias(name) for name in _COUNTS))
         .withColumn("reject_rate", F.col("rejected") / F.col("data_lines"))
     )
-    transaction.upsert(SENDER_REJECTS, totals)
+    transaction.upsert(SENDER_REJECTS, materialize(totals))

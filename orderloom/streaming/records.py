@@ -12,7 +12,8 @@ from orderloom.functions.orders import CANCELLED, is_valid
 from orderloom.jobs.summary_refresh import merge_batch
 from orderloom.operators.clean import filter_positive
 from orderloom.plans.records import RECORD_ORDER, enriched_records
-from orderloom.schemas import DOUBLE, LONG, STAGING, TIMESTAMP, struct_of
+from orderloom.schemas import CLEAN_RECORDS, DOUBLE, LONG, TIMESTAMP, struct_of
+from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Table, Transaction
 from orderloom.streaming.runner import (
     CATCH_UP,
@@ -23,7 +24,6 @@ from orderloom.streaming.runner import (
     stream_records,
 )
 
-CLEAN_RECORDS = struct_of(struct_of(record_id=LONG), STAGING)
 INTAKE_WINDOWS = Table(
     "intake_windows",
     struct_of(
@@ -35,6 +35,7 @@ INTAKE_WINDOWS = Table(
         valid_revenue=DOUBLE,
     ),
     ("window_start",),
+    first_buckets=1,
 )
 
 
@@ -98,7 +99,7 @@ def start_intake_windows(
     """Keep the volume and value of incoming records per sliding window in the store at `target`."""
 
     def apply(transaction: Transaction, changed_windows: DataFrame) -> None:
-        transaction.upsert(INTAKE_WINDOWS, changed_windows)
+        transaction.upsert(INTAKE_WINDOWS, materialize(changed_windows))
 
     windows = intake_windows(stream_records(spark, source, pace), length, slide)
     return start_storing(windows, apply, target, pace)

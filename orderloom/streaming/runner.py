@@ -4,6 +4,7 @@ No job sets a watermark, because corrections arrive months late and none may be
 repeats the last micro-batch after a failure, so its number is committed along with its results.
 """
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -12,10 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderloom.schemas import ORDER_RECORDS
 from orderloom.settings import session_defaults
+from orderloom.sources.files import Folder
 from orderloom.sources.store import Store, Transaction
 
-# The note in a store that holds the number of its last micro-batch, counted from 0.
+# The notes in a store that hold the number of its last micro-batch, from 0, and its stream's id.
 BATCH_NOTE = "micro_batch"
+_STREAM_NOTE = "stream_id"
+_CHECKPOINT = "_checkpoint"
 
 # State grows with the data. RocksDB keeps it off the heap and need not count it for every write.
 _STATE_SETTINGS = {
@@ -75,7 +79,7 @@ def file_source_options(pace: Pace) -> dict[str, str]:
 def start(spark: SparkSession, writer: DataStreamWriter, target: str, pace: Pace) -> StreamingQuery:
     """Start a stream, or resume it from its checkpoint under `target`."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    writer = writer.option("checkpointLocation", f"{target}/_checkpoint").trigger(**trigger)
+    writer = writer.option("checkpointLocation", f"{target}/{_CHECKPOINT}").trigger(**trigger)
     with session_defaults(spark, _STATE_SETTINGS):
         return writer.start()
 
@@ -86,16 +90,33 @@ def start_storing(
     target: str,
     pace: Pace,
 ) -> StreamingQuery:
-    """Let `apply` bring each micro-batch into the store at `target`, exactly once."""
+    """Let `apply` bring each micro-batch into the store at `target`, exactly once.
+
+    A checkpoint that is missing, another stream's, or of another age than the store is refused, as
+    going on from it would lose or double input.
+    """
+    spark = updates.sparkSession
+    store = Store(spark, target)
+    if store.snapshot().notes.get(_STREAM_NOTE) not in (None, _stream_id(spark, target)):
+        raise ValueError(f"{target} lacks the {_CHECKPOINT} of the stream that filled it")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        with Store(batch.sparkSession, target).transaction() as transaction:
-            if transaction.notes.get(BATCH_NOTE) == batch_id:
+        with store.transaction() as transaction:
+            stored_id = transaction.notes.get(BATCH_NOTE, -1)
+            if batch_id == stored_id:
                 # The results are stored, but Spark must still bring its own state up to date.
                 batch.write.format("noop").mode("append").save()
-            else:
-                transaction.notes[BATCH_NOTE] = batch_id
+            elif batch_id == stored_id + 1:
+                transaction.notes |= {BATCH_NOTE: batch_id, _STREAM_NOTE: _stream_id(spark, target)}
                 apply(transaction, batch)
+            else:
+                raise ValueError(f"{target} is at batch {stored_id}, its checkpoint at {batch_id}")
+
+    return start(spark, updates.writeStream.outputMode("update").foreachBatch(commit), target, pace)
+
 
-    writer = updates.writeStream.outputMode("update").foreachBatch(commit)
-    return start(updates.sparkSession, writer, target, pace)
+def _stream_id(spark: SparkSession, target: str) -> str | None:
+    checkpoint = Folder(spark, f"{target}/{_CHECKPOINT}")
+    if not checkpoint.has("metadata"):
+        return None
+    return json.loads(checkpoint.read_text("metadata"))["id"]

@@ -93,6 +93,31 @@ def test_a_moved_order_takes_its_revenue_out_of_the_former_group(spark, tmp_path
         )
 
 
+def test_one_job_does_not_change_the_store_of_another(spark, tmp_path):
+    def merge(store, hour):
+        upsert.merge_orders(store, latest_valid(records_frame(spark, [record(hour, "a", hour)])))
+
+    def refresh(store, hour):
+        with store.transaction() as transaction:
+            rows = records_frame(spark, [record(hour, "a", hour)])
+            summary_refresh.merge_batch(transaction, rows)
+
+    for owner, intruder in ((merge, refresh), (refresh, merge)):
+        store = Store(spark, str(tmp_path / owner.__name__))
+        owner(store, 0)
+        with pytest.raises(ValueError, match="belongs to another job"):
+            intruder(store, 1)
+        assert_rows(store.read(upsert.STAGED_ORDERS).select("ingestion_ts"), [(START,)])
+
+
+def test_a_file_with_a_later_date_wins_whatever_its_counter(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", Store(spark, str(tmp_path / "store"))
+    for name, status in {"orders_20240110_1": "Shipped", "orders_20240109_17": "Paid"}.items():
+        write_csv(inbox / f"{name}.csv", f"a,,{status},Books,1,1")
+        ingest.ingest_new_files(store, str(inbox))
+    assert_rows(store.read(ingest.STAGED_LINES).select("status"), [("Shipped",)])
+
+
 def test_history_can_be_read_as_of_a_moment(spark):
     rows = [record(1, "a"), record(2, "a", 2, status="Shipped"), record(3, "b", 3)]
     versions = history.order_versions(records_frame(spark, rows))

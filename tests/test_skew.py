@@ -10,10 +10,16 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderloom.operators.components import connected_components
-from orderloom.operators.prefilter import likely_matches
 from orderloom.operators.ranking import quantile, value_distribution
 from orderloom.operators.sequences import collapse_runs
-from orderloom.operators.skew import SLICE, Lookup, hot_key_test, one_task_per_slice, range_slices
+from orderloom.operators.skew import (
+    SLICE,
+    Lookup,
+    hot_key_test,
+    one_task_per_slice,
+    range_slices,
+    salted_join,
+)
 from orderloom.sources.scratch import materialize_sized
 from tests.support import AS_IF_LARGE, assert_rows, configured, frame
 
@@ -57,12 +63,18 @@ def test_lookup_equals_a_plain_join(spark, how):
     assert_rows(Lookup(lookup, "key").join_to(rows, how), rows.join(lookup, "key", how).collect())
 
 
-def test_the_prefilter_keeps_every_match_and_little_else(spark):
-    key = F.nullif("id", F.lit(0)).cast("string").alias("key")
-    rows = spark.range(500_000).select("id", key)
-    passed = likely_matches(rows, spark.range(100_000).select(key))
-    assert passed.where("id < 100000").count() == 100_000
-    assert passed.where("id >= 100000").count() < 400
+def test_a_key_is_hot_by_its_share_of_the_rows(spark):
+    key = F.when(F.col("id") < 60_000, F.col("id") % 6_000).otherwise(F.col("id") % 300)
+    rows = spark.range(120_000).select(key.alias("key"))
+    assert_rows(rows.where(hot_key_test(rows, "key")).distinct(), zip(range(300)))
+
+
+def test_a_salted_join_spreads_a_hot_key_and_equals_a_plain_join(spark):
+    rows = spark.range(3_000).select("id", F.least("id", F.lit(5)).alias("key"))
+    other = frame(spark, [(5, "x"), (5, "y"), (1, "z"), (9, "unused")], "key long, value string")
+    joined = salted_join(rows, other, "key", "id")
+    assert_rows(joined, rows.join(other, "key").collect())
+    assert joined.where("id > 5").select(F.spark_partition_id()).distinct().count() > 1
 
 
 @pytest.mark.parametrize("change_rate", [0.0, 0.01, 0.5])

@@ -1,4 +1,4 @@
-"""Reading CSV lines, JSON Lines round trips, month partitions and the keyed store."""
+"""Reading CSV lines, JSON Lines round trips, month partitions and scratch tables."""
 
 import gzip
 import json
@@ -11,12 +11,11 @@ from orderloom.jobs.backfill import PARTITIONED_STAGING, backfill_months, month_
 from orderloom.jobs.jsonl_load import SchemaMismatch, load_staging_shards
 from orderloom.plans import steps
 from orderloom.plans.records import current_orders, latest_valid
-from orderloom.schemas import LONG, STAGING, TEXT, struct_of
+from orderloom.schemas import STAGING
 from orderloom.sources.csv_files import open_lines, read_lines
 from orderloom.sources.jsonl import to_json_lines, write_jsonl
 from orderloom.sources.partitioned import read_by_month, write_by_month
 from orderloom.sources.scratch import materialize, shared_root
-from orderloom.sources.store import Store, Table
 from tests.support import (
     AS_IF_LARGE,
     assert_rows,
@@ -27,9 +26,6 @@ from tests.support import (
     write_csv,
 )
 
-VALUES = Table("values", struct_of(name=TEXT, value=LONG), ("name",))
-OTHERS = Table("others", VALUES.schema, ("name",))
-
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
 def test_lines_are_numbered_across_splits(spark, tmp_path, settings):
@@ -51,6 +47,11 @@ def test_the_first_line_is_skipped_whatever_it_holds(spark, tmp_path):
     assert_rows(lines, [(0, 2, "kept"), (3, 2, "also")])
 
 
+def test_lines_are_read_from_the_files_and_not_from_a_copy(spark, tmp_path):
+    source = write_csv(tmp_path / "orders.csv", "a line")
+    assert any(path.endswith(source) for path in read_lines(spark, source).inputFiles())
+
+
 def test_a_file_that_changes_between_the_scans_is_not_misnumbered(spark, tmp_path):
     with open_lines(spark, write_csv(tmp_path / "orders.csv", "one long line")) as lines:
         write_csv(tmp_path / "orders.csv", "now", "more", "lines")
@@ -119,41 +120,3 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_root(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_store_follows_a_dictionary_through_compactions(spark, tmp_path):
-    store = Store(spark, str(tmp_path), max_segments=2)
-    large = {str(number): number for number in range(2000)}
-    # A value of None deletes its key.
-    batches = [{"a": 1, None: 1}, {"a": None}, large, {"7": None, None: 2}, {"a": 3}, {"8": 0}]
-    expected = {}
-    for batch in batches:
-        with store.transaction() as transaction:
-            rows = frame(spark, batch.items(), VALUES.schema)
-            transaction.upsert(VALUES, rows, delete=F.col("value").isNull())
-        expected = {name: value for name, value in (expected | batch).items() if value is not None}
-        assert_rows(store.read(VALUES), expected.items())
-    live = store.snapshot().segments["values"]
-    assert len(live) <= 2
-    assert len(store.unused_folders()) + len(live) == len(list((tmp_path / "values").iterdir()))
-
-
-def test_a_stopped_transaction_changes_no_table(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    with store.transaction() as transaction:
-        transaction.replace(VALUES, frame(spark, [("a", 1)], VALUES.schema))
-    with pytest.raises(InterruptedError), store.transaction() as transaction:
-        transaction.upsert(VALUES, frame(spark, [("a", 2)], VALUES.schema))
-        transaction.upsert(OTHERS, frame(spark, [("b", 2)], VALUES.schema))
-        raise InterruptedError
-    assert_rows(store.read(VALUES), [("a", 1)])
-    assert_rows(store.read(OTHERS), [])
-
-
-def test_the_slower_of_two_writers_is_refused(spark, tmp_path):
-    store = Store(spark, str(tmp_path))
-    with pytest.raises(FileExistsError), store.transaction() as slower:
-        slower.notes["writer"] = "slower"
-        with store.transaction() as faster:
-            faster.notes["writer"] = "faster"
-    assert store.snapshot().notes == {"writer": "faster"}

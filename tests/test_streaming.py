@@ -1,6 +1,7 @@
 """Streams give the batch answer, whatever the batch borders, lateness, stops and replays."""
 
 import os
+import shutil
 from collections import defaultdict
 from datetime import datetime, timedelta
 from math import isfinite
@@ -85,6 +86,21 @@ def test_monthly_summary(spark, odd_dir, tmp_path):
     assert_matches_sql(stored_summary(store), definition("monthly_summary"), odd_dir)
 
 
+def test_a_store_is_not_resumed_without_its_own_checkpoint(spark, tmp_path):
+    start, inbox = records.start_monthly_summary, str(tmp_path / "inbox")
+    deliver(spark, tmp_path, start, record(1, "a"))
+    copy = tmp_path / "copy"
+    shutil.copytree(tmp_path / "target", copy, ignore=shutil.ignore_patterns("_checkpoint"))
+    deliver(spark, tmp_path, start, record(2, "b"))
+    with pytest.raises(ValueError, match="lacks the _checkpoint"):
+        start(spark, inbox, str(copy))
+
+    shutil.copytree(tmp_path / "target" / "_checkpoint", copy / "_checkpoint")
+    write_rows(tmp_path / "inbox" / "3.parquet", [record(3, "c")], ORDER_RECORDS)
+    with pytest.raises(StreamingQueryException, match="at batch 0, its checkpoint at 2"):
+        start(spark, inbox, str(copy)).awaitTermination()
+
+
 def test_intake_windows(spark, odd_dir, tmp_path):
     windows = defaultdict(list)
     for row in enrich_orders(spark, odd_dir).collect():
