@@ -10,6 +10,7 @@ from orderloom.operators.summary import monthly_summary
 from orderloom.plans.feed import settle_lines
 from orderloom.schemas import STAGING, SUMMARY, SUMMARY_KEY
 from orderloom.sources.csv_files import open_lines
+from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.sinks import (
     DEFAULT_DATABASE,
     CatalogSink,
@@ -26,12 +27,16 @@ REJECTS_OUTPUT = "orders_rejects"
 log = logging.getLogger(__name__)
 
 
+class OutputsDisagree(Exception):
+    """The published summary is not that of the published staging rows."""
+
+
 def run_etl(spark: SparkSession, source: str, sink: Sink, moment: datetime | None = None) -> None:
     """Replace the sink's outputs by what the CSV files under `source` give.
 
     Malformed lines go to `orders_rejects` with their position and reason, and the run goes on.
-    All input is read before any output is touched, so a run that fails on its input leaves the
-    former outputs whole.
+    All results are computed before any output is touched, so a run that fails on its input leaves
+    the former outputs whole.
     """
     require_setting(source, "the input location")
     with open_lines(spark, source) as lines:
@@ -43,9 +48,13 @@ def run_etl(spark: SparkSession, source: str, sink: Sink, moment: datetime | Non
 
 
 def restart_etl(spark: SparkSession, source: str, sink: Sink) -> None:
-    """Bring a stopped run to its end, reading `source` again only if staging was not complete."""
+    """Bring a stopped run to its end, reading `source` again only if staging was not complete.
+
+    Raises `OutputsDisagree` unless the stored summary then matches the stored staging rows.
+    """
     if not finish_stopped_run(sink):
         run_etl(spark, source, sink)
+    require_agreement(sink)
 
 
 def run_to_jsonl(spark: SparkSession, source: str, folder: str) -> Sink:
@@ -67,12 +76,14 @@ def publish(sink: Sink, orders: DataFrame, side_outputs: dict[str, DataFrame]) -
 
     `orders` is read twice, so it should be a stored table.
     """
-    sink.mark(RunState.STARTED)
-    for name, rows in side_outputs.items():
-        sink.write(name, rows)
-    sink.write(STAGING_OUTPUT, orders.select(*STAGING.names))
-    sink.mark(RunState.STAGED)
-    _finish(sink, orders)
+    with scratch_scope():
+        summary = materialize(monthly_summary(orders))
+        sink.mark(RunState.STARTED)
+        for name, rows in side_outputs.items():
+            sink.write(name, rows)
+        sink.write(STAGING_OUTPUT, orders.select(*STAGING.names))
+        sink.mark(RunState.STAGED)
+        _finish(sink, summary)
 
 
 def finish_stopped_run(sink: Sink) -> bool:
@@ -82,12 +93,12 @@ def finish_stopped_run(sink: Sink) -> bool:
     """
     if not sink.is_marked(RunState.STAGED):
         return False
-    _finish(sink, read_staging(sink))
+    _finish(sink, monthly_summary(read_staging(sink)))
     return True
 
 
-def _finish(sink: Sink, orders: DataFrame) -> None:
-    sink.write(SUMMARY_OUTPUT, monthly_summary(orders))
+def _finish(sink: Sink, summary: DataFrame) -> None:
+    sink.write(SUMMARY_OUTPUT, summary)
     sink.mark(RunState.FINISHED)
 
 
@@ -117,3 +128,9 @@ def compare_outputs(sink: Sink) -> DataFrame:
         F.zeroifnull(fresh["total_orders"]).alias("staged_orders"),
         (F.struct(*stored_totals) == F.struct(*fresh_totals)).alias("agrees"),
     )
+
+
+def require_agreement(sink: Sink) -> None:
+    """Raise `OutputsDisagree` if `compare_outputs` finds fault with any group."""
+    if groups := compare_outputs(sink).where(~F.col("agrees")).count():
+        raise OutputsDisagree(f"summary and staging disagree in {groups} groups")

@@ -26,5 +26,12 @@ def combined_totals() -> list[Column]:
 
 
 def monthly_summary(orders: DataFrame) -> DataFrame:
-    """Total staged orders per category and month; undated ones form a group with a null month."""
-    return orders.groupBy(*SUMMARY_KEY).agg(*order_totals())
+    """Total staged orders per category and month; undated ones form a group with a null month.
+
+    A group whose units exceed 64 bits fails the query with an error that names it.
+    """
+    count, _, revenue = order_totals()
+    group = F.to_json(F.struct(*SUMMARY_KEY))
+    overflow = F.raise_error(F.concat(F.lit("total_units exceeds 64 bits in the group "), group))
+    units = F.coalesce(F.try_sum("qty"), overflow).alias("total_units")
+    return orders.groupBy(*SUMMARY_KEY).agg(count, units, revenue)

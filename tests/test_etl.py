@@ -208,6 +208,40 @@ def test_a_summary_that_is_one_cent_off_does_not_agree(spark, tmp_path):
     assert_rows(verdicts, [("Electronics", True), ("Books", False)])
 
 
+def test_a_restart_fails_on_outputs_that_disagree(spark, tmp_path):
+    class LossySink(JsonlSink):
+        def write(self, name, rows):
+            super().write(name, rows.limit(1) if name == etl.SUMMARY_OUTPUT else rows)
+
+    source = write_csv(tmp_path / "orders.csv", *TWO_ORDERS)
+    with pytest.raises(etl.OutputsDisagree, match="in 1 groups"):
+        etl.restart_etl(spark, source, LossySink(spark, str(tmp_path / "out")))
+
+
+def test_units_that_overflow_are_named_and_leave_the_outputs_whole(spark, tmp_path):
+    source = write_csv(tmp_path / "first.csv", *QUIRKY_LINES)
+    sink = etl.run_to_jsonl(spark, source, str(tmp_path / "out"))
+    lines = [f"a,2024-03-01,Paid,Toys,{2**63 - 1},1", "b,2024-03-02,Paid,Toys,1,1"]
+    with pytest.raises(Exception, match='"Toys","order_year":2024,"order_month":3'):
+        etl.run_etl(spark, write_csv(tmp_path / "second.csv", *lines), sink)
+    assert_finished_on_quirky_lines(sink)
+
+
+def test_the_later_file_wins_by_all_the_numbers_in_its_name(spark, tmp_path):
+    earlier_and_later = [
+        ("orders_20240109_17.csv", "orders_20240110_1.csv"),
+        ("orders-9.csv", "orders-10.csv"),
+        ("2024-1-9.csv", "2024-01-10.csv"),
+        ("orders_-2.csv", "orders_-1.csv"),
+        ("desk 9/my orders 1.csv", "desk 1/orders2.csv"),
+    ]
+    for order, names in enumerate(earlier_and_later):
+        for name, status in zip(names, ("Paid", "Shipped")):
+            write_csv(tmp_path / "in" / name, f"{order},,{status},Books,1,1")
+    sink = etl.run_to_jsonl(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert_rows(etl.read_staging(sink).select("status"), [("Shipped",)] * 5)
+
+
 def test_a_held_file_supersedes_nothing(spark, tmp_path):
     good = [f"{number},2024-01-01,Paid,Books,1,1" for number in range(9)]
     write_csv(tmp_path / "in" / "orders_1.csv", *good, "one fault in ten")
