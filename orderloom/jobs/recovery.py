@@ -8,63 +8,94 @@ from pyspark.sql import functions as F
 
 from orderloom.audits.layouts import infer_layouts, split_at_separator, without_byte_order_mark
 from orderloom.functions.delimited import closes_quotes, ends_inside_quotes
-from orderloom.operators.parse import drop_malformed, name_fields, parse_lines, type_fields
-from orderloom.operators.skew import Lookup
-from orderloom.plans.feed import feed_lines, position_columns, rejected_lines
+from orderloom.operators.parse import (
+    drop_malformed,
+    is_well_formed,
+    name_fields,
+    parse_lines,
+    type_fields,
+)
+from orderloom.operators.sequences import collapse_runs
+from orderloom.operators.skew import Lookup, broadcast_if_small
+from orderloom.plans.feed import feed_lines, position_columns
 from orderloom.schemas import ORDER_FIELDS
 from orderloom.sources import tables
+from orderloom.sources.scratch import materialize
 
 
 def rejoin_lines(lines: DataFrame) -> DataFrame:
-    """Read the records that a line break inside a quoted field has cut in two.
+    """Read the records that line breaks inside quoted fields have cut into several lines.
 
-    The load takes the first half for an order without its last fields, and rejects the second. Two
-    lines are joined only if the second closes the open quote and is no order on its own.
+    The load takes the first line for an order without its last fields, and rejects the others.
+    Lines are joined only if the last closes the open quote, and none but the first is an order.
     """
     position = position_columns(lines)
-    line = F.col("line")
-    second_halves = (
-        rejected_lines(lines.where(closes_quotes(line)))
-        .withColumn("line_no", F.col("line_no") - 1)
-        .select(*position, line.alias("rest"))
-    )
+    file = [name for name in position if name != "line_no"]
+    line_no = F.explode(F.sequence("first", "last")).alias("line_no")
+    spans = broadcast_if_small(_quoted_spans(lines).select("*", line_no))
+    belongs = (F.col("line_no") == F.col("first")) | ~is_well_formed()
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line")))
     whole = (
-        lines.where(ends_inside_quotes(line))
-        .join(second_halves, position)
-        .select(*position, F.concat_ws("\n", line, "rest").alias("line"))
+        parse_lines(lines.join(spans, position))
+        .where(belongs)
+        .groupBy(*file, F.col("first").alias("line_no"), "last")
+        .agg(F.array_join(pieces.line, "\n").alias("line"), F.count("*").alias("pieces"))
+        .where(F.col("pieces") == F.col("last") - F.col("line_no") + 1)
+        .select(*position, "line")
     )
     return drop_malformed(parse_lines(whole)).select(*position, *ORDER_FIELDS)
 
 
+def _quoted_spans(lines: DataFrame) -> DataFrame:
+    """Pair each line that leaves a quote open, `first`, with the `last` if that ends it next."""
+    file = [name for name in position_columns(lines) if name != "line_no"]
+    line = F.col("line")
+    opens, closes = ends_inside_quotes(line), closes_quotes(line)
+    opens_another = closes & ends_inside_quotes(F.concat(F.lit('"'), line))
+    mark = F.struct(*file, "line_no", opens.alias("opens"), closes.alias("closes")).alias("mark")
+    marks = lines.where((opens | closes) & ~opens_another).select(file[-1], "line_no", mark)
+    return (
+        collapse_runs(materialize(marks), file[-1], ["line_no"], ["mark"])
+        .where(F.col("mark.opens") & F.col("next_run.mark.closes"))
+        .select(*(f"mark.{name}" for name in file), "line_no", "next_run.line_no")
+        .toDF(*file, "first", "last")
+    )
+
+
 def read_by_layout(feed: DataFrame, layouts: DataFrame) -> DataFrame:
     """Read the files that have other columns, another separator or no header by their layout.
 
-    `layouts` is a result of `infer_layouts`, which a person may have corrected. Files whose order
-    id it does not place are left out. A header gives no row, since it holds no numbers.
+    `layouts` is a result of `infer_layouts`, which a person may have corrected. A header gives no
+    row, since it holds no numbers. Such a file that gives no order at all, as when its order id
+    cannot be placed, is reported by one row that has its `file_id` and a false `recovered`.
     """
     field, position = F.col("proposed_field"), F.col("position")
     places = [F.min(F.when(field == name, position)) for name in ORDER_FIELDS]
-    files = (
+    files = materialize(
         layouts.groupBy("file_id", "separator")
         .agg(
             F.array(*places).alias("places"),
             F.bool_or(F.col("misread") | ~F.col("has_header")).alias("misread"),
         )
-        .where(F.col("misread") & F.get("places", ORDER_FIELDS.index("order_id")).isNotNull())
+        .where("misread")
     )
+    has_id = F.get("places", ORDER_FIELDS.index("order_id")).isNotNull()
     lines = (
-        Lookup(files, "file_id")
+        Lookup(files.where(has_id), "file_id")
         .join_to(feed)
         .withColumn("line", without_byte_order_mark(F.col("line")))
         .withColumn("written", split_at_separator(F.col("line")))
     )
     in_order = [F.get("written", F.get("places", at) - 1) for at in range(len(ORDER_FIELDS))]
     orders = drop_malformed(type_fields(name_fields(lines, F.array(*in_order))))
-    return orders.select("file_id", "line_no", *ORDER_FIELDS)
+    orders = materialize(orders.select("file_id", "line_no", *ORDER_FIELDS))
+    given_up = files.select("file_id").join(orders.select("file_id").distinct(), "file_id", "anti")
+    reported = orders.unionByName(given_up, allowMissingColumns=True)
+    return reported.withColumn("recovered", F.col("line_no").isNotNull())
 
 
 def rejoin_broken_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed's records that are broken over two lines, whole, at the position of the first."""
+    """The feed's records that are broken over several lines, whole, at the place of the first."""
     return rejoin_lines(feed_lines(spark, data_dir))
 
 

@@ -1,4 +1,4 @@
-"""Orders that were cut in two or written in another layout come back as they were."""
+"""Orders that were cut into pieces or written in another layout come back as they were."""
 
 import csv
 
@@ -26,12 +26,17 @@ def test_only_true_halves_are_joined(spark):
         4: [HEADER, 'd,,Paid,Books,1,2,"closed"', 'B",true', 'e,,Paid,Books,1,2,"cut off'],
         5: [HEADER, "", "", "", 'in another file",true'],
         6: [HEADER, 'f,,Paid,Books,no number,2,"A,', 'B"'],
+        7: [HEADER, 'g,,Paid,Books,1,2,"A', "", 'the ""B"" code', 'C",true'],
+        8: [HEADER, 'h,,Paid,"Home', 'Garden",1,2,"A', 'B"'],
+        9: [HEADER, 'i,,Paid,Books,1,2,"stray', "an order,,Paid,Books,1,2", 'B",true'],
     }
     assert_rows(
         recovery.rejoin_lines(drop_headers(feed_frame(spark, files))),
         [
             (1, 2, "a", "", "Paid", "Books", 1, 2.0, "A,\nB", "true", "Expedited"),
             (2, 2, "b", "", "Paid", '12" vinyl', 3, 4.0, "", "False", ""),
+            (7, 2, "g", "", "Paid", "Books", 1, 2.0, 'A\n\nthe "B" code\nC', "true", ""),
+            (8, 2, "h", "", "Paid", "Home\nGarden", 1, 2.0, "A\nB", "False", ""),
         ],
     )
 
@@ -41,14 +46,18 @@ def test_rejoined_records_are_those_that_a_csv_reader_finds(spark, request, fold
     data_dir = request.getfixturevalue(folder)
     lines = feed_lines(spark, data_dir)
     text = {(row.file_id, row.line_no): row.line for row in lines.collect()}
+    rejected = {(row.file_id, row.line_no) for row in rejected_lines(lines).collect()}
     whole = []
-    for reject in rejected_lines(lines).collect():
-        halves = [text.get((reject.file_id, reject.line_no - 1), ""), reject.line]
-        reader = csv.reader([*halves, ""])
+    for (file_id, line_no), line in text.items():
+        pieces = [line]
+        while (file_id, line_no + len(pieces)) in rejected and '"' in line:
+            pieces.append(text[file_id, line_no + len(pieces)])
+        reader = csv.reader([*pieces, ""])
         next(reader)
-        rest = reject.line.replace('""', "").partition('"')[2]
-        if reader.line_num == 2 and rest[:1] in ("", ","):
-            whole.append((reject.file_id, reject.line_no - 1, "\n".join(halves)))
+        if 1 < reader.line_num <= len(pieces):
+            rest = pieces[reader.line_num - 1].replace('""', "").partition('"')[2]
+            if rest[:1] in ("", ","):
+                whole.append((file_id, line_no, "\n".join(pieces[: reader.line_num])))
     assert whole or folder != "sample_dir"
     expected = parsed(frame(spark, whole, ORDER_FEED)).collect()
     assert_rows(recovery.rejoin_broken_records(spark, data_dir), expected)
@@ -73,12 +82,22 @@ def test_rearranged_files_give_the_orders_of_the_plain_file(spark, sample_dir):
     originals = parsed(feed_frame(spark, {-1: files[-1]})).select(*ORDER_FIELDS).collect()
     assert_rows(
         recovered.drop("line_no"),
-        [(file_id, *order) for file_id in (-2, -3, -4) for order in originals],
+        [(file_id, *order, True) for file_id in (-2, -3, -4) for order in originals],
     )
 
 
+def test_a_file_whose_id_cannot_be_placed_is_reported(spark):
+    feed = feed_frame(spark, {1: ["2;5.5"], 2: ["2;5.5;a"]})
+    places = [(1, 1, "qty"), (1, 2, "amount"), (2, 1, "qty"), (2, 2, "amount"), (2, 3, "order_id")]
+    layouts = frame(spark, places, "file_id long, position int, proposed_field string").selectExpr(
+        "*", "';' AS separator", "true AS misread", "false AS has_header"
+    )
+    recovered = recovery.read_by_layout(feed, layouts).select("file_id", "order_id", "recovered")
+    assert_rows(recovered, [(1, None, False), (2, "a", True)])
+
+
 def test_odd_files_give_at_most_one_order_per_line(spark, odd_dir, empty_dir):
     rows = recovery.recover_misread_files(spark, odd_dir).collect()
     assert 0 < len(rows) == len({(row.file_id, row.line_no) for row in rows})
-    assert all(None not in tuple(row) for row in rows)
+    assert all((None not in tuple(row)) == row.recovered for row in rows)
     assert recovery.recover_misread_files(spark, empty_dir).collect() == []
