@@ -1,5 +1,8 @@
 """Rounding and summing of money that is carried as doubles."""
 
+from collections.abc import Sequence
+from decimal import Decimal
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -10,6 +13,8 @@ _COARSER_THAN_CENTS = 2.0**46
 # Amounts below this limit fit the decimal type in which sums are exact.
 _EXACT_LIMIT = 1e25
 _EXACT_TYPE = "decimal(28,2)"
+# Groups of this many digits can be summed over a trillion rows, and multiplied by 100, as decimals.
+_GROUP_DIGITS = 23
 
 
 def round_to_cents(amount: Column) -> Column:
@@ -57,3 +62,29 @@ def sum_money(amount: Column | str, over: WindowSpec | None = None) -> Column:
     amount = F.col(amount) if isinstance(amount, str) else amount
     totals = F.sum(exact_part(amount)), F.sum(inexact_part(amount))
     return from_parts(*(total if over is None else total.over(over) for total in totals))
+
+
+def digit_groups(amount: Column, largest: float) -> list[Column]:
+    """The cents of an amount from 0 to `largest`, as decimal groups of digits, the lowest first."""
+    width = (len(f"{largest:.2f}") // _GROUP_DIGITS + 1) * _GROUP_DIGITS
+    digits = F.lpad(F.translate(F.format_number(amount, 2), ",.", ""), width, "0")
+    return [
+        F.substring(digits, start + 1, _GROUP_DIGITS).cast(f"decimal({_GROUP_DIGITS},0)")
+        for start in reversed(range(0, width, _GROUP_DIGITS))
+    ]
+
+
+def from_digit_groups(groups: Sequence[Column]) -> Column:
+    """The amount for which sums of `digit_groups` stand, as a double."""
+    return sum(
+        F.concat(group.cast("string"), F.lit(f"e{place * _GROUP_DIGITS - 2}")).cast("double")
+        for place, group in enumerate(groups)
+    )
+
+
+def is_negative(groups: Sequence[Column]) -> Column:
+    """Tell exactly whether differences of `digit_groups` stand for less than 0, by carrying."""
+    base, total = F.lit(Decimal(10**_GROUP_DIGITS)), groups[0]
+    for group in groups[1:]:
+        total = group + F.call_function("div", total, base) - (total % base < 0).cast("int")
+    return total < 0

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.money import exact_part, from_parts, inexact_part, sum_money
+from orderloom.functions.money import digit_groups, from_digit_groups, is_negative, sum_money
 from orderloom.functions.numbers import is_finite
 from orderloom.functions.orders import CANCELLED, RETURNED
 from orderloom.operators.dedup import top_per_key
@@ -93,24 +93,22 @@ def split_net_revenue(records: DataFrame) -> DataFrame:
 
 
 def classify_abc(orders: DataFrame) -> DataFrame:
-    """Rank all orders by revenue, and class them by the share of revenue ranked before them."""
-    revenue = F.col("revenue")
-    amounts = {
-        "orders": F.lit(1),
-        "exact": F.zeroifnull(exact_part(revenue)),
-        "inexact": F.zeroifnull(inexact_part(revenue)),
-    }
-    ranked = running_totals(
-        orders.select("order_id", revenue), [], [revenue.desc(), "order_id"], amounts
-    )
-    running, overall = F.col("running"), F.col("overall")
-    cumulative = from_parts(running["exact"], running["inexact"])
+    """Rank all orders by revenue, and class them by the share of revenue ranked before them.
+
+    Cents are summed in as many groups of digits as the largest revenue needs, so that the classes
+    are exact for any finite amounts. One group holds any real one.
+    """
+    revenue, running, overall = F.col("revenue"), F.col("running"), F.col("overall")
+    orders = materialize(orders.select("order_id", revenue))
+    groups = digit_groups(revenue, largest=orders.agg(F.max(revenue)).first()[0] or 0)
+    cents = {f"cents_{place}": group for place, group in enumerate(groups)}
+    ranked = running_totals(orders, [], [revenue.desc(), "order_id"], {"orders": F.lit(1)} | cents)
+    cumulative = from_digit_groups([running[name] for name in cents])
 
     def starts_below(percent: int) -> Column:
-        exactly = (running["exact"] - amounts["exact"]) * 100 < overall["exact"] * percent
-        total = from_parts(overall["exact"], overall["inexact"])
-        nearly = cumulative - revenue < total * (percent / 100)
-        return F.when(overall["inexact"] == 0, exactly).otherwise(nearly)
+        return is_negative(
+            [(running[name] - own) * 100 - overall[name] * percent for name, own in cents.items()]
+        )
 
     classes = (F.when(starts_below(percent), name) for name, percent in ABC_LIMITS.items())
     return ranked.select(
