@@ -1,6 +1,6 @@
-"""Keeping buckets and joins even when one value holds a large share of the rows."""
+"""Cutting hash buckets into blocks, for when one holds a large share of the rows."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.skew import broadcast_if_small
@@ -24,15 +24,3 @@ def crowded_buckets(rows: DataFrame, block_rows: int) -> DataFrame:
 def with_blocks(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     """Add `blocks`, the number of parts into which each row's `bucket` is cut."""
     return rows.join(crowded, "bucket", "left").fillna({"blocks": 1})
-
-
-def salted_join(rows: DataFrame, lookup: DataFrame, key: str, salt_by: Column | str) -> DataFrame:
-    """Join rows to a lookup with one row per `key`, neither of which need be small.
-
-    Rows meet on their key and a salt. The lookup is copied only for the salts that a key has, so
-    a hot key spreads over all tasks while a rare one is not multiplied.
-    """
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(salt_by), salts))
-    copies = salted.select(key, "_salt").distinct().join(lookup, key)
-    return salted.join(copies, [key, "_salt"]).drop("_salt")

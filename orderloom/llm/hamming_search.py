@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import tables
-from orderloom.llm.buckets import crowded_buckets, salted_join, with_blocks
+from orderloom.llm.buckets import crowded_buckets, with_blocks
 from orderloom.operators.dedup import top_per_key
-from orderloom.operators.skew import spread
+from orderloom.operators.skew import salted_join, spread
 from orderloom.sources.scratch import materialize
 
 _BITS = 64

@@ -16,11 +16,11 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from orderloom.llm import tables
-from orderloom.llm.buckets import salted_join
 from orderloom.llm.pigeonring import Ring, spanning_links
 from orderloom.llm.tasks import spare_name, text_function
 from orderloom.operators.components import connected_components
 from orderloom.operators.dedup import top_per_key
+from orderloom.operators.skew import salted_join
 from orderloom.sources.scratch import materialize
 
 _SEED = 42

@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.tasks import whole_text
 
-# Thai, Chinese and Japanese are written without spaces, so each of their characters is a word. Any
-# other run without white space is cut every 24 characters.
-WORDS = r"[^\s\x{0E00}-\x{0E7F}\x{2E80}-\x{9FFF}]{1,24}|\S"
+# A word has up to 24 characters. From U+0E00 on, where the scripts without spaces lie, every
+# character is a word of its own.
+WORDS = r"[!-\u0DFF]{1,24}+|\S"
 CHARACTERS = r"(?s)."
 
 _LOW_HALF = 2**32 - 1
@@ -42,12 +42,14 @@ def anchors(text: Column | str, k: int = 5, s: int = 2, unit: str = WORDS) -> Co
         raise ValueError("the inner runs must be shorter than the k-mers, and not empty")
 
     def of_units(units: Column) -> Column:
-        def hashed(offset: Column, length: Column | int) -> Column:
-            return F.xxhash64(F.slice(units, offset + 1, length)).bitwiseAND(_LOW_HALF)
+        def hashed(offset: Column, length: int) -> Column:
+            run = (F.get(units, offset + step if step else offset) for step in range(length))
+            return F.xxhash64(*run).bitwiseAND(_LOW_HALF)
 
         def or_whole_text(found: Column) -> Column:
             is_short = (F.size(found) == 0) & (F.size(units) > 0)
-            return F.when(is_short, F.array(hashed(F.lit(0), F.size(units)))).otherwise(found)
+            whole = F.xxhash64(units).bitwiseAND(_LOW_HALF)
+            return F.when(is_short, F.array(whole)).otherwise(found)
 
         # With its offset below its hash, no run ties with another.
         runs = F.transform(units, lambda _, offset: _pack(hashed(offset, s), offset))
