@@ -76,7 +76,8 @@ def nearest_codes(
         probes = with_blocks(probes, crowded).withColumn(
             "block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
         )
-        found = _verified(probes.join(index, ["bucket", "block"]), segments, k)
+        # Spark sizes the probes by the few queries that they come from, and would broadcast them.
+        found = _verified(probes.hint("merge").join(index, ["bucket", "block"]), segments, k)
         best = F.slice(F.sort_array(F.concat("best", F.coalesce("found", no_best))), 1, k)
         state = materialize(searching.join(found, "query", "left").select("query", best.alias("best")))
         is_covered = bound < len(segments) * (radius + 1)
