@@ -95,10 +95,10 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
         whole_text("role").alias("role"),
         whole_text("text").alias("text"),
     )
-    rows = turns.select(F.struct("conv_id").alias("conversation"), turn.alias("turn"))
-    size = budget.section_turns
-    lengths = rows.groupBy("conversation").count()
-    long_ones = Lookup(lengths.where(F.col("count") > size).drop("count"), "conversation")
+    rows = turns.select(F.struct("conv_id"), turn, F.xxhash64("conv_id"))
+    rows, size = rows.toDF("conversation", "turn", "hash"), budget.section_turns
+    lengths = rows.groupBy("hash").count()
+    long_ones = Lookup(lengths.where(F.col("count") > size).drop("count"), "hash")
 
     place, last = F.col("running.turns") - 1, F.floor((F.col("overall.turns") - 1) / size)
     reach = F.when(place > 0, F.floor((place + budget.history_turns) / size))
@@ -108,7 +108,7 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     )
     return (
         long_ones.join_to(rows, "anti")
-        .withColumn("section", F.lit(0))
+        .select("conversation", "turn", F.lit(0).alias("section"))
         .unionByName(numbered.select("conversation", "turn", section))
         .groupBy("conversation", "section")
         .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
