@@ -47,7 +47,7 @@ class PieceModel:
         }
         self._unknown_id = kinds.index(_Piece.UNKNOWN)
         self._spans_words = any(" " in text.lstrip(" ") for text in self._ids)
-        self._has_dummy_prefix = model.normalizer_spec.add_dummy_prefix
+        self._normalizer = model.normalizer_spec
 
         scores = {text: model.pieces[id_].score for text, id_ in self._ids.items()}
         if model.trainer_spec.model_type == TrainerSpec.UNIGRAM:
@@ -96,13 +96,20 @@ class PieceModel:
         joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"")
         texts = []
         for content, (start, end) in zip(joined.to_pylist(), pairwise(offsets)):
-            kinds = (self._kinds[id_] for id_ in ids[start:end])
-            first = next((kind for kind in kinds if kind != _Piece.CONTROL), None)
-            if self._has_dummy_prefix and first == _Piece.NORMAL:
-                content = content.removeprefix(b" ")
-            texts.append(_STRAY_BYTE.sub("�", content.decode(errors="surrogateescape")))
+            text = content[self._added_spaces(ids[start:end]) :].decode(errors="surrogateescape")
+            texts.append(_STRAY_BYTE.sub("\N{REPLACEMENT CHARACTER}", text))
         return pa.array(texts, pa.string())
 
+    def _added_spaces(self, ids: np.ndarray) -> int:
+        """The leading spaces that were not the text's: one, or all if the model trims texts."""
+        trims, count = self._normalizer.remove_extra_whitespaces, 0
+        for id_ in (id_ for id_ in ids if self._kinds[id_] != _Piece.CONTROL):
+            surface = self._surfaces[id_].as_py() if self._kinds[id_] == _Piece.NORMAL else b""
+            count += surface.startswith(b" ") and (trims or self._normalizer.add_dummy_prefix)
+            if surface != b" " or not trims:
+                break
+        return count
+
 
 def _parse(file: bytes) -> ModelProto:
     model = ModelProto.FromString(file)
