@@ -56,8 +56,8 @@ def format_windows(turns: DataFrame, tokenizer_path: str, budget: Budget = Budge
     """Cut rows of `conv_id`, `turn`, `role` and `text` into windows, one row each.
 
     A window has `conv_id`, `first_turn` (the place of its first new turn, from 0), `n_context`
-    repeated and `n_turns` new turns, `n_tokens`, `text`, and `loss_spans` in code points. Nothing is
-    truncated: a turn too long to fit beside the system turn gets a window marked `over_budget`.
+    repeated and `n_turns` new turns, `n_tokens`, `text`, and `loss_spans` in code points. Nothing
+    is truncated: a turn too long to fit beside the system turn gets a window marked `over_budget`.
 
     Every row is a turn, repeated ones too. They follow `turn`, with null last, then role and text.
     A null role or text is empty, and the rows without a `conv_id` form one conversation. The system
@@ -86,8 +86,9 @@ def format_windows(turns: DataFrame, tokenizer_path: str, budget: Budget = Budge
 def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
     """Gather the ordered `turns` of each `section` of a `conversation`.
 
-    Nearly all conversations are one section, and take one shuffle. The turns of the others are first
-    numbered in slices, and each section also gets the first turn and the last few before its own.
+    Nearly all conversations are one section, and take one shuffle. The turns of the others are
+    first numbered in slices, and each section also gets the first turn and the last few before its
+    own.
     """
     turn = F.struct(
         F.isnull("turn").alias("unplaced"),
@@ -190,7 +191,8 @@ def _digest(windows: Iterable[dict]) -> dict:
 
 
 def _with_conv_id(rows: DataFrame, columns: str) -> StructType:
-    return StructType.fromDDL(f"conv_id {rows.schema['conv_id'].dataType.simpleString()}, {columns}")
+    id_type = rows.schema["conv_id"].dataType.simpleString()
+    return StructType.fromDDL(f"conv_id {id_type}, {columns}")
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:

@@ -3,8 +3,8 @@
     <|im_start|>role
     text<|im_end|>
 
-Within a text, a backslash goes between every `<` and `|`, also if there are some already, so that no
-text can spell a control string. A role is percent-encoded, which keeps it on its line.
+Within a text, a backslash goes between every `<` and `|`, also if there are some already, so that
+no text can spell a control string. A role is percent-encoded, which keeps it on its line.
 """
 
 import re

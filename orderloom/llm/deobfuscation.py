@@ -36,7 +36,10 @@ _NAMES = "|".join(_DIGITS)
 _UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
 _DIGIT_WORD = rf"(?<![^\W\d_])(?ai:{_NAMES})(?![^\W\d_])"
 _SPELLED = re.compile(rf"(\b(?ai:plus) )?{_DIGIT_WORD}(?:[ ,-]{{1,2}}{_DIGIT_WORD})*+")
-_BETWEEN_DIGITS = re.compile(r"[0-9][ ().-]{0,2}\|[ ().-]{0,2}[0-9]|([0-9+]|\w[.-])\||\|([0-9]|[.-]\w)")
+# What surrounds a word, here "#", that stands between digits or is attached to a number.
+_WITHIN_NUMBER = re.compile(
+    r"[0-9][ ().-]{0,2}#[ ().-]{0,2}[0-9]|(?:[0-9+]|\w[.-])#|#(?:[0-9]|[.-]\w)"
+)
 
 _MARKED = r" {{0,3}}[\[({{<] {{0,3}}(?:{word}|{sign}) {{0,3}}[\])}}>] {{0,3}}|_{word}_"
 _DOT = _MARKED.format(word="dot", sign=r"\.") + "| dot "
@@ -111,8 +114,8 @@ def restore_digits(text: str) -> Iterator[Edit]:
     for match in _SPELLED.finditer(text):
         start, end = match.span()
         digits = [_DIGITS[word.lower()] for word in re.findall(_DIGIT_WORD, match[0])]
-        around = f"{text[max(0, start - 3) : start]}|{text[end : end + 3]}"
-        if len(digits) > 1 or match[1] or _BETWEEN_DIGITS.search(around):
+        around = f"{text[max(0, start - 3) : start]}#{text[end : end + 3]}"
+        if len(digits) > 1 or match[1] or _WITHIN_NUMBER.search(around):
             yield start, end, "+" * bool(match[1]) + "".join(digits)
 
 

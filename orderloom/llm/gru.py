@@ -70,7 +70,9 @@ def label_positions(network: Network, windows: np.ndarray) -> np.ndarray:
     return _probabilities(network, windows.shape, [_read(network, way, windows) for way in (0, 1)])
 
 
-def gradient(network: Network, windows: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> Network:
+def gradient(
+    network: Network, windows: np.ndarray, labels: np.ndarray, weights: np.ndarray
+) -> Network:
     """Backpropagate through time the cross entropy, summed over bytes with their `weights`."""
     passes = [list(_read(network, way, windows)) for way in (0, 1)]
     errors = _probabilities(network, windows.shape, passes)

@@ -79,7 +79,8 @@ def nearest_codes(
         # Spark sizes the probes by the few queries that they come from, and would broadcast them.
         found = _verified(probes.hint("merge").join(index, ["bucket", "block"]), segments, k)
         best = F.slice(F.sort_array(F.concat("best", F.coalesce("found", no_best))), 1, k)
-        state = materialize(searching.join(found, "query", "left").select("query", best.alias("best")))
+        merged = searching.join(found, "query", "left")
+        state = materialize(merged.select("query", best.alias("best")))
         is_covered = bound < len(segments) * (radius + 1)
         answers.append(state.where(is_covered))
         searching = state.where(~is_covered)
@@ -144,7 +145,7 @@ def _probes(searching: DataFrame, segments: list[tuple[int, int]], radius: int)
 
 
 def _verified(candidates: DataFrame, segments: list[tuple[int, int]], k: int) -> DataFrame:
-    """Each query's best new hits, as `found`. A code counts only at the first step that meets it."""
+    """Each query's best new hits, `found`. A code counts only at the first step to meet it."""
     differing = F.col("query").bitwiseXOR(F.col("code"))
     steps = (
         len(segments) * F.bit_count(_bits(differing, *segment)) + number

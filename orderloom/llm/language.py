@@ -87,7 +87,8 @@ def fit_language_model(
         .take(max_documents)
     )
 
-    languages, labels = np.unique(np.array([row.lang for row in sample], object), return_inverse=True)
+    names = np.array([row.lang for row in sample], object)
+    languages, labels = np.unique(names, return_inverse=True)
     random = np.random.default_rng(seed)
     network = gru.random_network(len(languages), units, random)
     data = np.frombuffer(b"".join(row.excerpt.ljust(_EXCERPT_BYTES) for row in sample), np.uint8)

@@ -1,8 +1,9 @@
-"""Mixing a corpus to target shares of several attributes at once, by iterative proportional fitting.
+"""Mixing a corpus to target shares of several attributes, by iterative proportional fitting.
 
 Sources, languages and topics overlap, so weighting by one shifts the shares of the others. Raking
-(Deming and Stephan, 1940) gives each value a factor, and corrects the factors of one attribute after
-the other until all token shares are met. A document's chance to stay is the product of its factors.
+(Deming and Stephan, 1940) gives each value a factor, and corrects the factors of one attribute
+after the other until all token shares are met. A document's chance to stay is the product of its
+factors.
 
 Spark reduces the corpus to the tokens in each combination of the targets' values. The targets, not
 the corpus, set the size of that table, and the fit needs nothing else.
@@ -45,7 +46,8 @@ class Mixture:
 
     def probability(self) -> Column:
         """A row's calibrated chance to be sampled."""
-        own = (F.lit(self.factors[name])[_class_of(name, self.values[name])] for name in self.values)
+        classes = {name: _class_of(name, values) for name, values in self.values.items()}
+        own = (F.lit(factors)[classes[name]] for name, factors in self.factors.items())
         return F.least(prod(own, start=F.lit(1.0)), F.lit(1.0))
 
 
@@ -174,7 +176,7 @@ def _even_mixture(docs: DataFrame, profile: str, budget_share: float) -> Mixture
     """Fit tempered shares of source, language and topic, in one scan."""
     topic, tokens = f"{profile}.topic", f"{profile}.n_tokens"
     cells = docs.groupBy("source", "lang", topic).agg(F.sum(tokens).alias("n_tokens"))
-    cells = materialize(cells.select("source", "lang", F.struct("topic", "n_tokens").alias(profile)))
+    cells = materialize(cells.withColumn(profile, F.struct("topic", "n_tokens")))
     targets = tempered_targets(cells, ["source", "lang", topic], tokens)
     return fit_mixture(cells, targets, budget_share, tokens)
 
@@ -194,5 +196,5 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.documents(spark, data_dir)
     profiled = materialize(docs.select("doc_id", "source", "lang", text_profile(spark).alias("of")))
     mixture = _even_mixture(profiled, "of", budget_share=0.5)
-    columns = ["doc_id", "source", "lang", "of.topic", "of.n_tokens"]
-    return sample_mixture(profiled, mixture).select(*columns, mixture.probability().alias("probability"))
+    sample = sample_mixture(profiled, mixture).withColumn("probability", mixture.probability())
+    return sample.select("doc_id", "source", "lang", "of.topic", "of.n_tokens", "probability")

@@ -20,9 +20,8 @@ from orderloom.llm.tasks import text_function
 KINDS = ("email", "ip", "card", "phone")
 
 _SPANS = "array<struct<kind: string, start: long, end: long, disguised: boolean>>"
-_ARROW_SPANS = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()})
-)
+_FIELDS = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "disguised": pa.bool_()}
+_ARROW_SPANS = pa.list_(pa.struct(_FIELDS))
 
 _MAILBOX = re.compile(r"[A-Za-z0-9._%+-]*+")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -40,7 +39,7 @@ class Span(NamedTuple):
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
-    """Add or replace `spans`: what each whole `text` holds, by kind as in `KINDS`, then by position.
+    """Add or replace `spans`: what each whole `text` holds, in the order of `KINDS` and place.
 
     A plain span stays even where a disguised one covers it. Null and empty texts have no spans.
     Every row stays, repeated ones too, and nothing is shuffled.

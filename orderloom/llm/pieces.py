@@ -126,7 +126,7 @@ def _loaded(file: bytes) -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
-    """Add `ids` and `n_tokens` for each whole `text`, without begin or end ids and without a shuffle.
+    """Add `ids` and `n_tokens` for each whole `text`, with no begin or end id and no shuffle.
 
     Null and empty texts have no ids. Characters outside the vocabulary become byte pieces if the
     model has them, otherwise the unknown id. Every row stays, repeated ones too, and columns of

@@ -9,8 +9,8 @@ differences (Qin and Xiao, 2018). That is used twice:
 * Within a bucket, a pair is dropped as soon as its chain overdraws a budget. Only pairs that get
   through the chain have all their bits compared.
 
-With three segments in a key there are 35 keys of about 27 bits for t = 4. Among 30 billion unrelated
-fingerprints, a bucket then has some 200 members.
+With three segments in a key there are 35 keys of about 27 bits for t = 4. Among 30 billion
+unrelated fingerprints, a bucket then has some 200 members.
 """
 
 from collections.abc import Iterator

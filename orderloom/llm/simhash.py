@@ -79,7 +79,7 @@ def _fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
 
 
 def _classes(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Each distinct `fingerprint` with its `first` row and its `group`. Copies are searched once."""
+    """Each distinct `fingerprint` with its `first` row and `group`. Copies are searched once."""
     classes = materialize(prints.groupBy("fingerprint").agg(F.min("row").alias("first")))
     linked = connected_components(spanning_links(classes, Ring(max_distance)))
     group = F.coalesce("component", "fingerprint").alias("group")

@@ -127,7 +127,7 @@ class CountingTransducer:
 
 def require_countable(config: dict) -> None:
     if not is_plain_byte_level(config):
-        raise ValueError("only byte-level byte-pair tokenizers without a normaliser can be compiled")
+        raise ValueError("only plain byte-level byte-pair tokenizers can be compiled")
 
 
 @lru_cache(maxsize=1)
@@ -137,9 +137,10 @@ def compiled(file: bytes) -> CountingTransducer:
 
 
 def to_symbols(data: np.ndarray) -> np.ndarray:
-    """Mark the bytes of UTF-8 at which the byte-level split pattern starts a word.
+    r"""Mark the bytes of UTF-8 at which the byte-level split pattern starts a word.
+
+        's|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+
 
-    The pattern is `'s|'t|'re|'ve|'m|'ll|'d| ?\\p{L}+| ?\\p{N}+| ?[^\\s\\p{L}\\p{N}]+|\\s+(?!\\S)|\\s+`.
     Whether it cuts depends only on the few characters around, so all cuts are found at once.
     """
     is_first = data & 0xC0 != 0x80
