@@ -3,9 +3,9 @@
     python corpus_pipeline.py DATA_DIR OUTPUT
 
 Each stage takes the documents that the one before it kept. All but the last return the columns that
-they were given, further ones included, and an empty table passes through as an empty table. A stage's
-result is written as Parquet to the shared folder and read again, so a lost executor costs at most a
-part of one stage.
+they were given, further ones included, and an empty table passes through as an empty table. A
+stage's result is written as Parquet to the shared folder and read again, so a lost executor costs
+at most a part of one stage.
 """
 
 import argparse
@@ -20,9 +20,10 @@ from orderloom.sources.scratch import scratch_path, scratch_scope
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or in which no language reaches a probability of 0.5.
+    """Drop texts that are null, have no letter, or have no language with a probability of 0.5.
 
-    The model learns from the labelled documents that are not held out. A missing `lang` is filled in.
+    The model learns from the labelled documents that are not held out. A missing `lang` is filled
+    in.
     """
     model = language.fit_language_model(docs.where(~language.is_held_out()))
     return language.keep_identified(docs, model)
@@ -34,7 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers by tags. Every row stays, and `n_chars` follows where a length changes."""
+    """Replace identifiers by tags. Every row stays, and `n_chars` follows a changed length."""
     before = spare_name(docs, "length_before")
     masked = personal_data.mask_personal_data(docs.withColumn(before, F.length("text")))
     changed = F.when(F.length("text") != F.col(before), F.length("text"))
@@ -47,7 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give `doc_id`, `lang`, `source`, `ids` and `n_tokens` of every row; a null text has no ids."""
+    """Give `doc_id`, `lang`, `source`, `ids` and `n_tokens` per row; a null text has no ids."""
     encoded = pieces.encode_pieces(docs, tables.tokenizer_path(tables.SENTENCEPIECE_FILE))
     return encoded.select("doc_id", "lang", "source", "ids", "n_tokens")
 
