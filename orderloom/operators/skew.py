@@ -25,13 +25,14 @@ def hot_key_test(rows: DataFrame, key: str) -> Column | None:
     """
     hot_rows = settings.hot_key_rows(rows.sparkSession)
     fraction = min(1.0, _SAMPLE_HITS / hot_rows)
-    counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(key).count()
+    hashed = F.xxhash64(F.col(key).try_cast(rows.schema[key].dataType)).alias("hash")
+    counts = rows.select(key).sample(fraction, seed=0).dropna().groupBy(hashed).count()
     share = min(_HOT_SHARE, 1 / settings.shuffle_tasks(rows.sparkSession))
     least = F.greatest(F.lit(hot_rows * fraction), counts.agg(F.sum("count") * share).scalar())
     heaviest = counts.where(F.col("count") >= least).collect()
     if not heaviest:
         return None
-    return F.col(key).isNotNull() & F.col(key).isin([row[key] for row in heaviest])
+    return F.col(key).isNotNull() & hashed.isin([row.hash for row in heaviest])
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
