@@ -1,6 +1,8 @@
 """Demand per category: its forecast for the coming months, and its response to price."""
 
 import math
+from bisect import bisect_left
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,24 +13,22 @@ from orderloom.sources.scratch import materialize
 
 LAST_KNOWN = (2024, 9)
 
-# A month's step is its distance from the last known one; two years of history are used.
-_HISTORY = range(-23, 1)
 _RADIANS_PER_MONTH = math.tau / 12
-# Growth compares this many recent months with the same months a year before, within these limits.
-_GROWTH_MONTHS = 9
-_GROWTH_LIMITS = (0.5, 2.0)
+# How far the logarithm of a year's growth is expected to lie from 0, before orders say otherwise.
+_USUAL_GROWTH = 0.5
 # How far a category's share is expected to swing in a year, before its orders say otherwise.
 _USUAL_SWING = 0.25
 
 
 def forecast_demand(
-    orders: DataFrame, last_known: Month = LAST_KNOWN, horizon: int = 3
+    orders: DataFrame, last_known: Month = LAST_KNOWN, horizon: int = 3, half_life: float = 24
 ) -> DataFrame:
     """Forecast the order counts of the `horizon` months after the (year, month) `last_known`.
 
     All orders together are expected to repeat the same month of the year before, times their
     growth since. A category gets its share of those, which rises and falls in a yearly wave of its
-    own. Later orders appear only in `actual_orders`.
+    own. Growth, shares and waves are learned from all earlier months, each of which counts half as
+    much as the month `half_life` after it. Later orders appear only in `actual_orders`.
     """
     if not 1 <= horizon <= 12:
         raise ValueError("the horizon must be one to twelve months")
@@ -39,15 +39,18 @@ def forecast_demand(
             "category", (F.col("order_year") * 12 + F.col("order_month") - origin).alias("step")
         ).count()
     )
-    known = step.between(_HISTORY[0], _HISTORY[-1])
-    overall = dict.fromkeys(_HISTORY, 0)
-    overall.update(counts.where(known).groupBy(step).agg(F.sum(count)).collect())
+    # A step is a month's distance from the last known one, so the calendar bounds these totals.
+    overall = dict(sorted(counts.where(step <= 0).groupBy(step).agg(F.sum(count)).collect()))
+    aged_overall = {month: total * 2 ** (month / half_life) for month, total in overall.items()}
+    aged_count = F.when(step <= 0, count * F.pow(2, step / half_life))
 
     baseline = F.sum(F.when(step.between(-11, 0), count)) / 12
     months = []
     for ahead in range(1, horizon + 1):
-        volume = overall[ahead - 12] * _growth(overall)
-        forecast = _share(F.when(known, count), overall, ahead) * volume if volume else baseline
+        volume = overall.get(ahead - 12, 0) * _growth(overall, half_life)
+        mean = _share(aged_count, aged_overall, ahead) * volume if volume else baseline
+        # The median of a Poisson count, which has the least absolute error.
+        forecast = F.floor(mean + 1 / 3).cast("double")
         year, month = divmod(origin + ahead - 1, 12)
         months.append(
             F.struct(
@@ -66,7 +69,7 @@ def forecast_demand(
     )
 
 
-def _share(known_count: Column, overall: dict[int, int], ahead: int) -> Column:
+def _share(known_count: Column, overall: dict[int, float], ahead: int) -> Column:
     """Aggregate a category's months to its expected share of all orders at the step `ahead`.
 
     The wave is a ridge regression on a cosine and a sine, so that of a small category, whose
@@ -81,16 +84,30 @@ def _share(known_count: Column, overall: dict[int, int], ahead: int) -> Column:
         weight = share * sum(overall[step] * wave[step] ** 2 for step in overall)
         swing += (observed - expected) / (weight + _USUAL_SWING**-2) * wave[ahead]
     # Rounding hides the last digits, which depend on the order of summation.
-    return share * F.greatest(F.round(1 + swing, 6), F.lit(0.0))
+    return F.round(share * F.greatest(1 + swing, F.lit(0.0)), 11)
 
 
-def _growth(overall: dict[int, int]) -> float:
-    """The year-on-year growth over the recent months that had orders a year before; else 1."""
-    months = [month for month in range(1 - _GROWTH_MONTHS, 1) if overall[month - 12]]
-    if not months:
+def _growth(overall: dict[int, int], half_life: float) -> float:
+    """The yearly growth, from all months that can be compared with the year before; else 1.
+
+    A month weighs by its age and precision, and little weight in all shrinks the growth towards 1.
+    Months far from the median hardly count, since those in which a feed began say nothing of
+    demand.
+    """
+    comparisons = sorted(
+        (math.log(now / before), 2 ** (step / half_life) / (1 / now + 1 / before))
+        for step, now in overall.items()
+        if (before := overall.get(step - 12))
+    )
+    if not comparisons:
         return 1.0
-    ratio = sum(overall[month] for month in months) / sum(overall[month - 12] for month in months)
-    return min(max(ratio, _GROWTH_LIMITS[0]), _GROWTH_LIMITS[1])
+    through = list(accumulate(weight for _, weight in comparisons))
+    median, _ = comparisons[bisect_left(through, through[-1] / 2)]
+    total, evidence = 0.0, _USUAL_GROWTH**-2
+    for growth, weight in comparisons:
+        trust = weight / (1 + ((growth - median) / _USUAL_GROWTH) ** 4)
+        total, evidence = total + trust * growth, evidence + trust
+    return math.exp(total / evidence)
 
 
 def fit_elasticity(orders: DataFrame, min_orders: int = 30) -> DataFrame:

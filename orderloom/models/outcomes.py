@@ -1,84 +1,116 @@
-"""Where an order in a given status is likely to end, from a Markov chain of status changes."""
+"""Where an order in a given status is likely to end, from a Markov chain of status changes.
+
+The chain is solved exactly, by eliminating statuses: a move into an eliminated status is replaced
+by the ways on from there. When no move leads to a status any more, only the ends are left. There is
+no iteration to cut off, however long the walks are.
+"""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderloom.operators.skew import Lookup, salted_join
 from orderloom.plans.records import order_events
 from orderloom.reports.lifecycle import status_moves
-from orderloom.schemas import DOUBLE, TEXT, struct_of
 from orderloom.sources.scratch import materialize
 
-ODDS = struct_of(status=TEXT, final_status=TEXT, probability=DOUBLE)
-
-_NEGLIGIBLE = 1e-13
+# A move leads from `status` to `target`, and with `stops` it ends there.
+_MOVE = ("status", "target", "stops")
 
 
-def outcome_odds(events: DataFrame, max_dense_statuses: int = 500) -> DataFrame:
+def outcome_odds(events: DataFrame, block_statuses: int = 512) -> DataFrame:
     """The `probability` that a walk from each `status` stops in each `final_status` it can reach.
 
-    The walk moves between statuses, and stops in them, as often as the orders in the log did.
-    Counting those moves is the large part of the work. A chain of up to `max_dense_statuses`
-    statuses is then solved as one small linear system, and a larger one by joins.
+    The walk moves between statuses, and stops in them, as often as the orders in the log did. Each
+    pass eliminates a block of `block_statuses`, which bounds one task's matrix, and beside it all
+    statuses that have fewer moves than their neighbours, which disposes of rare ones in bulk.
     """
-    # A null `to_status` stands for stopping.
-    moves = materialize(status_moves(events).groupBy("from_status", "to_status").count())
-    if moves.select("from_status").distinct().count() <= max_dense_statuses:
-        return _solve_dense(moves)
-    return _solve_by_doubling(moves)
-
-
-def _solve_dense(moves: DataFrame) -> DataFrame:
-    counts = moves.collect()
-    statuses = sorted({source for source, _, _ in counts})
-    index = {status: at for at, status in enumerate(statuses)}
-    steps, stops = np.zeros((len(index), len(index))), np.zeros(len(index))
-    for source, target, count in counts:
-        if target is None:
-            stops[index[source]] = count
-        else:
-            steps[index[source], index[target]] = count
-    odds = np.linalg.solve(np.diag(steps.sum(axis=1) + stops) - steps, np.diag(stops))
-
-    # Which ends are possible is read from the graph, since rounding blurs a probability of zero.
-    reachable = np.eye(len(index)) + steps
-    for _ in range(len(index).bit_length()):
-        reachable = np.sign(reachable @ reachable)
-    starts, ends = np.nonzero(reachable * stops)
-    names = pa.array(statuses, pa.string())
-    columns = [names.take(starts), names.take(ends), odds[starts, ends].clip(0, 1)]
-    return moves.sparkSession.createDataFrame(pa.table(columns, names=ODDS.names), ODDS)
-
-
-def _solve_by_doubling(moves: DataFrame) -> DataFrame:
-    """Follow all walks, twice as far in each pass, until none is under way and no end is new."""
-    totals = moves.groupBy("from_status").agg(F.sum("count").alias("total"))
-    walks = moves.join(totals, "from_status").select(
-        F.col("from_status").alias("status"),
-        F.coalesce("to_status", "from_status").alias("at"),
-        F.col("to_status").isNull().alias("stopped"),
-        (F.col("count") / F.col("total")).alias("probability"),
-    )
-    stopped, probability = F.col("stopped"), F.col("probability")
-    known_ends = None
-    while True:
-        walks = materialize(walks)
-        ends, under_way = walks.agg(
-            F.count_if(stopped), F.sum(F.when(~stopped, probability))
-        ).first()
-        if ends == known_ends and (under_way or 0) < _NEGLIGIBLE:
-            return walks.where(stopped).drop("stopped").toDF(*ODDS.names)
-        known_ends = ends
-        first_half = walks.where(~stopped).drop("stopped").toDF("origin", "status", "so_far")
-        walks = (
-            first_half.join(walks, "status")
-            .select("origin", "at", stopped, F.col("so_far") * probability)
-            .toDF(*walks.columns)
-            .unionByName(walks.where(stopped))
-            .groupBy("status", "at", stopped)
-            .agg(F.sum(probability).alias("probability"))
-        )
+    target, stops = F.coalesce("to_status", "from_status"), F.isnull("to_status")
+    stays = status_moves(events).select("from_status", target, stops).toDF(*_MOVE)
+    counted = materialize(stays.groupBy(*_MOVE).agg(F.count("*").cast("double").alias("weight")))
+    moves = materialize(_as_shares(counted))
+    while not moves.where(~F.col("stops")).isEmpty():
+        moves = materialize(_eliminate(moves, *_choose(moves, block_statuses)))
+    probability = F.least("weight", F.lit(1.0)).alias("probability")
+    return moves.select("status", F.col("target").alias("final_status"), probability)
+
+
+def _as_shares(moves: DataFrame) -> DataFrame:
+    totals = Lookup(moves.groupBy("status").agg(F.sum("weight").alias("total")), "status")
+    share = F.zeroifnull(F.try_divide("weight", "total")).alias("weight")
+    return totals.join_to(moves).select(*_MOVE, share)
+
+
+def _choose(moves: DataFrame, block_statuses: int) -> tuple[list[str], DataFrame]:
+    """The block, and all statuses to eliminate. Only within the block do moves connect them."""
+    onward = moves.where(~F.col("stops"))
+    rank = F.struct(F.count("*"), F.xxhash64("target"), "target").alias("rank")
+    ranks = materialize(onward.groupBy("target").agg(rank))
+    block = [row.target for row in ranks.orderBy("rank").take(block_statuses)]
+    ranked = Lookup(ranks, "target").join_to(onward.where(F.col("status") != F.col("target")))
+    ranked = Lookup(ranks.toDF("status", "own_rank"), "status").join_to(ranked)
+    outranked = ranked.select(F.greatest("rank", "own_rank").target.alias("target")).distinct()
+    staying = outranked.where(~F.col("target").isin(block))
+    return block, ranks.select("target").join(staying, "target", "anti")
+
+
+def _eliminate(moves: DataFrame, block: list[str], chosen: DataFrame) -> DataFrame:
+    status, target, stops = map(F.col, _MOVE)
+    from_chosen, to_chosen = Lookup(chosen.toDF("status"), "status"), Lookup(chosen, "target")
+    own, others = from_chosen.join_to(moves, "semi"), from_chosen.join_to(moves, "anti")
+
+    # A chosen status keeps only the moves by which it leaves itself or the block.
+    in_block = status.isin(block)
+    is_inner = ~stops & ((status == target) | in_block & target.isin(block))
+    leaving = _as_shares(own.where(~is_inner))
+    inner = moves.where(in_block).groupBy(status, F.when(is_inner, target).alias("target"))
+    last_inside = _last_inside(inner.agg(F.sum("weight").alias("weight")), block)
+    ways_on = materialize(_sum(_follow(last_inside, leaving).union(leaving.where(~in_block))))
+
+    redirected = _follow(others.where(~stops), ways_on)
+    unchanged = to_chosen.join_to(others.where(~stops), "anti").unionByName(others.where(stops))
+    return _sum(redirected.unionByName(unchanged)).union(ways_on)
+
+
+def _follow(walks: DataFrame, moves: DataFrame) -> DataFrame:
+    """Continue each walk by each move from its target. Walks into a hub are spread by salt."""
+    joined = salted_join(walks, moves.toDF("target", "next", "ends", "share"), "target", "status")
+    weight = F.col("weight") * F.col("share")
+    return joined.select("status", "next", "ends", weight).toDF(*_MOVE, "weight")
+
+
+def _sum(moves: DataFrame) -> DataFrame:
+    return moves.groupBy(*_MOVE).agg(F.sum("weight").alias("weight"))
+
+
+def _last_inside(inner: DataFrame, block: list[str]) -> DataFrame:
+    """The chance that a walk from each `status` of the block leaves it from `target`.
+
+    In `inner`, a null target stands for all ways out. The elimination never subtracts, so it loses
+    no precision on long walks (Grassmann, Taksar and Heyman, 1985).
+    """
+
+    def solve(table):
+        import numpy as np
+        import pyarrow as pa
+        import pyarrow.compute as pc
+
+        names, size = pa.array(block), len(block)
+        rows = pc.index_in(table["status"], names).to_numpy()
+        columns = pc.index_in(table["target"], names).fill_null(-1).to_numpy()
+        cells = rows, np.where(columns < 0, size + rows, columns)
+        chances, possible = np.zeros((size, 2 * size)), np.zeros((size, 2 * size), bool)
+        chances[cells], possible[cells] = table["weight"].to_numpy(), True
+        for at in range(size):
+            chances[at, at] = 0
+            chances[at] /= chances[at].sum()
+            for matrix in (chances, possible):
+                matrix += np.outer(matrix[:, at], matrix[at])
+                matrix[:, at] = 0
+        starts, lasts = np.nonzero(possible[:, size:])
+        columns = [names.take(starts), names.take(lasts), chances[starts, size + lasts]]
+        return pa.table(columns, ["status", "target", "weight"])
+
+    return inner.groupBy().applyInArrow(solve, "status string, target string, weight double")
 
 
 def status_outcome_odds(spark: SparkSession, data_dir: str) -> DataFrame:

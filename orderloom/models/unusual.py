@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.numbers import is_finite
 from orderloom.functions.orders import promotion_codes
 from orderloom.operators.skew import Lookup
-from orderloom.plans.records import priced_orders
+from orderloom.plans.records import current_orders
 from orderloom.sources.scratch import materialize
 
 # For each reason: the traits that it judges, and the orders among which it compares them.
@@ -17,6 +18,8 @@ _REASONS = {
 }
 _TRAITS = ("price_band", "qty_band", "code_band", "is_b2b", "is_express", "category")
 _SHOWN = ("order_id", "category", "qty", "amount", "is_b2b", "is_express", "code_count")
+# Orders whose revenue is NaN or infinite have a band of their own, beyond that of any price.
+_UNPRICED_BAND = 10_000
 
 
 def score_orders(orders: DataFrame) -> DataFrame:
@@ -27,13 +30,14 @@ def score_orders(orders: DataFrame) -> DataFrame:
     the category. An order that is typical in every way scores 0.
     """
     code_count = F.when(F.col("has_promotion"), F.size(promotion_codes())).otherwise(0)
+    price_band = F.floor(F.log2("amount") * 2)
     bands = {
-        "price_band": F.floor(F.log2("amount") * 2),
+        "price_band": F.when(is_finite("revenue"), price_band).otherwise(_UNPRICED_BAND),
         "qty_band": F.floor(F.log2("qty")),
         "code_band": F.floor(F.log2(F.col("code_count") + 1)),
     }
     traits = (
-        materialize(orders.withColumn("code_count", code_count).select(*_SHOWN))
+        materialize(orders.withColumn("code_count", code_count).select(*_SHOWN, "revenue"))
         .withColumns(bands)
         .withColumn("cell", F.concat_ws(":", *_TRAITS))
     )
@@ -64,4 +68,4 @@ def _score_cells(cells: DataFrame, largest_category: int | None) -> DataFrame:
 
 def unusual_order_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each current order is, and why."""
-    return score_orders(priced_orders(spark, data_dir))
+    return score_orders(current_orders(spark, data_dir))

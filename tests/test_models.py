@@ -1,8 +1,9 @@
 """Models are judged on data that they did not learn from, or against brute force."""
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from itertools import groupby, pairwise
+from random import Random
 
 import numpy as np
 import pytest
@@ -19,7 +20,7 @@ from orderloom.plans.records import (
 )
 from orderloom.sources import tables
 from orderloom.sql_definitions import definition
-from tests.support import assert_matches_sql, assert_rows, record, records_frame
+from tests.support import assert_matches_sql, assert_rows, frame, record, records_frame
 
 LATER_OPENINGS = definition("later_openings")
 ACTUAL_AND_BASELINE = definition("actual_and_mean_demand")
@@ -74,6 +75,30 @@ def test_the_forecast_beats_the_yearly_mean_without_seeing_the_future(spark, sam
     assert_rows(blind, forecast.drop("actual_orders").collect())
 
 
+def monthly_orders(spark, counts: dict[tuple[str, int], int]):
+    """So many orders for each category and month, the months being counted from January 2020."""
+    rows = [(name, 2020 + month // 12, month % 12 + 1, n) for (name, month), n in counts.items()]
+    months = frame(spark, rows, "category string, order_year int, order_month int, orders int")
+    return months.withColumn("order", F.explode(F.sequence(F.lit(1), "orders")))
+
+
+def test_the_forecast_follows_fourfold_growth(spark):
+    counts = {("Books", month): round(4 ** (month / 12)) for month in range(60)}
+    for row in demand.forecast_demand(monthly_orders(spark, counts)).collect():
+        assert row.forecast_orders == pytest.approx(row.actual_orders, rel=0.03)
+
+
+def test_the_forecast_learns_from_old_months_and_distrusts_few_orders(spark):
+    def books(counts):
+        forecast = demand.forecast_demand(monthly_orders(spark, counts), horizon=1)
+        return forecast.where("category = 'Books'").first().forecast_orders
+
+    steady = {(name, month): 10 for name in ("Books", "Toys") for month in range(24, 57)}
+    assert books(steady) == pytest.approx(10)
+    assert books(steady | {("Books", month): 20 for month in range(12)}) > 10.5
+    assert 10 < books({("Books", 44): 1, ("Books", 45): 10, ("Books", 56): 9}) < 20
+
+
 def test_the_forecast_copes_with_a_history_full_of_holes(spark, odd_dir):
     forecast = demand.category_demand_forecast(spark, odd_dir)
     assert_matches_sql(forecast.drop("forecast_orders"), ACTUAL_AND_BASELINE, odd_dir)
@@ -148,32 +173,47 @@ def test_planted_oddities_score_highest(spark):
     assert_rows(highest, [(name, name) for name in planted])
 
 
+def test_orders_without_a_finite_revenue_are_scored_and_stand_out(spark, odd_dir):
+    rows = [record(-1, "nan", amount=math.nan), record(-2, "inf", amount=math.inf)]
+    rows += [record(n, f"book {n}", amount=1.0) for n in range(100)]
+    scores = unusual.score_orders(latest_valid(records_frame(spark, rows)))
+    highest = scores.orderBy(F.desc("score")).limit(2).select("order_id", "main_reason")
+    assert_rows(highest, [("nan", "price"), ("inf", "price")])
+    every_order = current_orders(spark, odd_dir).select("order_id").collect()
+    assert_rows(unusual.unusual_order_scores(spark, odd_dir).select("order_id"), every_order)
+
+
 def walked_odds(events) -> list[tuple]:
-    """Follow the walk from every status, one move at a time."""
-    moves = defaultdict(Counter)
+    """Follow the walk from every status for 2**40 moves, by squaring its matrix."""
+    moves = Counter()
     log = sorted(events.select("order_id", "ingestion_ts", "record_id", "status").collect())
     for _, rows in groupby(log, lambda row: row.order_id):
-        stays = [status for status, _ in groupby(row.status for row in rows)]
-        for here, there in pairwise([*stays, None]):
-            moves[here][there] += 1
-    odds = Counter()
-    for origin in moves:
-        spread = {origin: 1.0}
-        for _ in range(500):
-            spread, former = Counter(), spread
-            for here, chance in former.items():
-                for there, count in moves[here].items():
-                    share = chance * count / moves[here].total()
-                    if there is None:
-                        odds[origin, here] += share
-                    else:
-                        spread[there] += share
-    return [(*pair, chance) for pair, chance in odds.items()]
-
-
-@pytest.mark.parametrize("max_dense_statuses", [500, 0], ids=["dense", "by_joins"])
-def test_outcome_odds(spark, odd_dir, max_dense_statuses):
+        moves.update(pairwise([*(status for status, _ in groupby(r.status for r in rows)), None]))
+    names = sorted({here for here, _ in moves})
+    weights = np.array([[moves[here, there] for there in [*names, None]] for here in names])
+    chances = weights / weights.sum(axis=1, keepdims=True)
+    under_way, stopped = chances[:, :-1], np.diag(chances[:, -1])
+    for _ in range(40):
+        if under_way.any():
+            stopped = stopped + np.einsum("ij,jk", under_way, stopped)
+            under_way = np.einsum("ij,jk", under_way, under_way)
+    return [(names[start], names[end], stopped[start, end]) for start, end in np.argwhere(stopped)]
+
+
+@pytest.mark.parametrize("block_statuses", [512, 3])
+def test_outcome_odds(spark, odd_dir, block_statuses):
     # A separate line of statuses, in which only the last can be an end.
     line = [record(10_000 + n, "line", n, status=f"Step {n}") for n in range(12)]
     events = order_events(spark, odd_dir).unionByName(enriched_records(records_frame(spark, line)))
-    assert_rows(outcomes.outcome_odds(events, max_dense_statuses), walked_odds(events), 1e-9)
+    assert_rows(outcomes.outcome_odds(events, block_statuses), walked_odds(events), 1e-9)
+
+
+@pytest.mark.parametrize(("statuses", "orders"), [(20, 500), (150, 1), (600, 40)])
+def test_outcome_odds_of_many_statuses_and_long_walks(spark, statuses, orders):
+    picks = [*range(statuses), *Random(0).choices(range(statuses), k=1400)]
+    rows = [record(n, str(n % orders), n, status=f"S{pick}") for n, pick in enumerate(picks)]
+    events = enriched_records(records_frame(spark, rows))
+    odds = outcomes.outcome_odds(events)
+    assert_rows(odds, walked_odds(events), 1e-9)
+    totals = odds.groupBy("status").agg(F.sum("probability")).drop("status")
+    assert_rows(totals, [(1.0,)] * statuses, 1e-12)
