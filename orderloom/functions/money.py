@@ -84,7 +84,10 @@ def from_digit_groups(groups: Sequence[Column]) -> Column:
 
 def is_negative(groups: Sequence[Column]) -> Column:
     """Tell exactly whether differences of `digit_groups` stand for less than 0, by carrying."""
-    base, total = F.lit(Decimal(10**_GROUP_DIGITS)), groups[0]
-    for group in groups[1:]:
-        total = group + F.call_function("div", total, base) - (total % base < 0).cast("int")
-    return total < 0
+    base = F.lit(Decimal(10**_GROUP_DIGITS))
+
+    def carry_on(carry: Column, group: Column) -> Column:
+        total = group + carry
+        return F.call_function("div", total, base) - (total % base < 0).cast("long")
+
+    return F.aggregate(F.array(*groups), F.lit(0).cast("long"), carry_on) < 0

@@ -123,7 +123,8 @@ def test_conflicts_ignore_case_and_break_ties_by_record(on_log):
 def test_a_cancellation_is_missed_only_if_it_is_last(on_log):
     cancel = {"status": "cancelled", "qty": 0}
     rows = [("a", 0, {}), ("a", 0, cancel), ("b", 0, cancel), ("b", 0, {}), ("c", 0, cancel)]
-    assert_rows(on_log(orders.missed_cancellations, *rows), [("a", "Paid", "Books", 10.0, 1, START)])
+    missed = on_log(orders.missed_cancellations, *rows)
+    assert_rows(missed, [("a", "Paid", "Books", 10.0, 1, START)])
 
 
 def test_exactly_ten_times_the_median_is_no_outlier(on_orders):
@@ -183,9 +184,8 @@ def test_ties_in_rankings_go_by_code_point(on_orders):
 def test_net_revenue_follows_the_last_record_even_if_invalid(on_log):
     rows = [("a", 0, {"amount": 1.0}), ("a", 1, {"status": "returned", "qty": -1})]
     rows += [("b", 0, {"amount": 2.0, "status": "Cancelled"}), ("c", 0, {"amount": 4.0})]
-    assert_rows(
-        on_log(revenue.net_revenue_summary, *rows), [("Books", 2024, 1, 3, 1, 1, 7.0, 2.0, 1.0, 4.0)]
-    )
+    split = on_log(revenue.net_revenue_summary, *rows)
+    assert_rows(split, [("Books", 2024, 1, 3, 1, 1, 7.0, 2.0, 1.0, 4.0)])
 
 
 @pytest.mark.parametrize(
