@@ -15,7 +15,7 @@ from orderloom.audits import (
     sampling,
     spelling,
 )
-from orderloom.jobs import ingest, recovery, summary_refresh, upsert
+from orderloom.jobs import ingest, recovery, retraction, star_schema, summary_refresh, upsert
 from orderloom.models import cancellation, categories, demand, outcomes, segments, unusual
 from orderloom.plans import records
 from orderloom.reports import lifecycle, promotions, restatements, revenue, sketches, trends
@@ -93,6 +93,8 @@ STORED_RESULTS: dict[str, Callable[[Store], DataFrame]] = {
     "summary": summary_refresh.stored_summary,
     "rejects": lambda store: store.read(ingest.QUARANTINE),
     "files": lambda store: store.read(ingest.LOADED_FILES),
+    "retractions": retraction.retraction_report,
+    "star": star_schema.read_orders,
     "senders": lambda store: store.read(feed_streams.SENDER_REJECTS),
     "intake": lambda store: store.read(record_streams.INTAKE_WINDOWS),
     "bursts": bursts.stored_bursts,

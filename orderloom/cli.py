@@ -9,7 +9,6 @@ from fractions import Fraction
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderloom import schemas
 from orderloom.audits import changes
@@ -18,17 +17,20 @@ from orderloom.functions.dates import Month
 from orderloom.jobs import (
     archive,
     backfill,
+    compaction,
     etl,
     gated_load,
     history,
     ingest,
     jsonl_load,
     quarantine,
+    retraction,
+    star_schema,
     summary_refresh,
     upsert,
 )
 from orderloom.models import cancellation
-from orderloom.plans import records
+from orderloom.plans import feed, records
 from orderloom.session import build_session
 from orderloom.sources.jsonl import read_jsonl, write_jsonl
 from orderloom.sources.sinks import DEFAULT_DATABASE, CatalogSink, JsonlSink, Sink
@@ -72,6 +74,8 @@ def _load(spark: SparkSession, args: Arguments) -> None:
         etl.run_etl(spark, args.source, sink)
     else:
         gated_load.run_gated(spark, args.source, sink, args.gate)
+    if args.resume:
+        etl.require_agreement(sink)
 
 
 def _verify(spark: SparkSession, args: Arguments) -> int:
@@ -80,9 +84,7 @@ def _verify(spark: SparkSession, args: Arguments) -> int:
     if not sink.is_finished():
         log.error("the last load did not finish; run it again with --resume")
         return 1
-    if groups := etl.compare_outputs(sink).where(~F.col("agrees")).count():
-        log.error("summary and staging disagree in %d groups", groups)
-        return 1
+    etl.require_agreement(sink)
     return 0
 
 
@@ -130,6 +132,27 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
         summary_refresh.merge_batch(transaction, _records(spark, args))
 
 
+def _load_feed(spark: SparkSession, args: Arguments) -> None:
+    """Load the archived lines of a data folder into a store from which files can be withdrawn."""
+    retraction.load_retractably(Store(spark, args.store), feed.feed_lines(spark, args.data_dir))
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Undo loaded files, bringing back the order versions that they had overwritten."""
+    retraction.withdraw_files(Store(spark, args.store), args.file_ids)
+
+
+def _load_star(spark: SparkSession, args: Arguments) -> None:
+    """Load the current orders of a log of records into a fact table and its dimensions."""
+    orders = records.latest_valid(_records(spark, args))
+    star_schema.load_orders(Store(spark, args.store), orders, args.number)
+
+
+def _compact(spark: SparkSession, args: Arguments) -> None:
+    """Merge the small files of a month-partitioned table of cleaned records."""
+    _present(compaction.compact(spark, args.table, args.target_rows), args)
+
+
 def _backfill(spark: SparkSession, args: Arguments) -> None:
     """Rebuild a range of months of a month-partitioned staging table."""
     backfill.backfill_months(_records(spark, args), args.table, args.first, args.last)
@@ -257,6 +280,12 @@ def build_parser() -> argparse.ArgumentParser:
     add("clean", _clean, "records", "output")
     add("merge", _merge, "records", "store", options=[start])
     add("refresh", _refresh, "records", "store", options=[start])
+    add("load-feed", _load_feed, "data_dir", "store")
+    add("withdraw", _withdraw, "store").add_argument("file_ids", type=int, nargs="+")
+    star = add("load-star", _load_star, "records", "store")
+    star.add_argument("number", type=int, help="the number of this load, which new members keep")
+    merging = add("compact", _compact, "table", options=[output])
+    merging.add_argument("--target-rows", type=int, default=compaction.TARGET_ROWS)
     months = add("backfill", _backfill, "records", "table")
     months.add_argument("first", type=year_month, help="the first month, as 2024-01")
     months.add_argument("last", type=year_month, help="the last month")
@@ -284,6 +313,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("orderloom").setLevel(logging.INFO)
     try:
         return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+    except etl.OutputsDisagree as finding:
+        log.error("%s", finding)
+        return 1
     except (ValueError, FileExistsError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 2

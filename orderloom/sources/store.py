@@ -1,7 +1,7 @@
 """Keyed Parquet tables that incremental jobs change together, all or nothing.
 
-A table is partitioned by a hash of its key. A change writes the buckets that it touches anew, into a
-new folder, and then publishes a numbered manifest that names the current folder of every bucket.
+A table is partitioned by a hash of its key. A change writes the buckets that it touches anew, into
+a new folder, and then publishes a numbered manifest that names the current folder of every bucket.
 Reading is a plain scan of those, and a job that stops before the manifest has changed nothing.
 """
 

@@ -22,7 +22,6 @@ from orderloom.sources.files import Folder
 
 HEADER = ",".join(ORDER_FIELDS)
 START = datetime(2024, 1, 1)
-TABLES = ("order_records", "order_feed", "order_snapshot", "feed_files")
 
 # Makes small inputs take the routes of large ones: no broadcasts, hot keys and many partitions.
 AS_IF_LARGE = {
@@ -145,8 +144,8 @@ def assert_rows(actual: DataFrame, expected: Iterable[tuple], tolerance: float =
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement in DuckDB over the tables of a data folder."""
     with duckdb.connect() as connection:
-        for name in TABLES:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return connection.sql(sql).to_arrow_table()
 
 

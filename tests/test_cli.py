@@ -82,6 +82,19 @@ def test_ingest_and_streams(spark, inbox, odd_dir, tmp_path):
     assert_rows(counts.select("reject_rate"), [(0.5,)])
 
 
+def test_withdraw_star_and_compact(spark, inbox, odd_dir, tmp_path, capsys):
+    log = f"{odd_dir}/order_records.parquet"
+    assert run("archive", inbox, tmp_path / "data") == 0
+    assert run("load-feed", tmp_path / "data", tmp_path / "store") == 0
+    assert run("withdraw", tmp_path / "store", 0) == 0
+    assert run("show", "retractions", tmp_path / "store") == 0
+    assert "|a       |removed|" in capsys.readouterr().out
+    assert run("load-star", log, tmp_path / "star", 1) == 0
+    assert run("backfill", log, tmp_path / "months", "2024-02", "2024-02") == 0
+    assert run("compact", tmp_path / "months", "--target-rows", 5) == 0
+    assert "|true     |" in capsys.readouterr().out
+
+
 def test_jobs_on_records(spark, odd_dir, tmp_path):
     log = f"{odd_dir}/order_records.parquet"
     start = ("--start-from", f"{odd_dir}/order_snapshot.parquet")

@@ -9,6 +9,7 @@ from orderloom.jobs import (
     history,
     jsonl_load,
     quarantine,
+    retraction,
     summary_refresh,
     upsert,
 )
@@ -50,6 +51,7 @@ DEFINITIONS = {
     summary_refresh.summary_incremental_refresh: "merged_summary",
     backfill.staging_month_backfill: "backfilled_staging",
     jsonl_load.staging_jsonl_to_table: "control_totals",
+    retraction.retract_loaded_files: "retracted_orders",
     history.order_history: "order_history",
     deliveries.feed_delivery_check: "delivery_verdicts",
     deliveries.resent_files: "resent_files",
