@@ -93,6 +93,6 @@ def one_task_per_slice(sliced: DataFrame) -> DataFrame:
     return sliced.repartitionById(max(len(sliced.inputFiles()), 1), SLICE)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Partition rows that are about to multiply; Spark would size the tasks by them as they are."""
     return rows.repartition(settings.shuffle_tasks(rows.sparkSession), *keys)
