@@ -16,14 +16,16 @@ unrelated fingerprints, a bucket then has some 200 members.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
+from math import comb
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.buckets import crowded_buckets, with_blocks
 from orderloom.llm.tasks import ship_package
+from orderloom.operators.skew import spread
 
 
 @dataclass(frozen=True)
@@ -74,11 +76,16 @@ class Ring:
         return np.array([[self.mask(start, range(n)) for start in starts] for n in lengths])
 
 
-def spanning_links(prints: DataFrame, ring: Ring, block_rows: int = 512) -> DataFrame:
+def spanning_links(
+    prints: DataFrame, ring: Ring, block_rows: int = 512, max_blocks: int | None = None
+) -> DataFrame:
     """Edges (`a`, `b`) that connect distinct values of `fingerprint` just as all near pairs would.
 
     A crowded bucket is cut into blocks of about `block_rows`, and every two blocks form a tile that
     any task can take. A tile gives at most one edge for each member, however many pairs are near.
+
+    Tiles grow with the square of a bucket. Beyond `max_blocks`, by default the point at which that
+    costs more, its members meet at midpoints instead, so a huge group of near copies stays linear.
     """
     ship_package(prints.sparkSession)
     keys = [
@@ -88,12 +95,40 @@ def spanning_links(prints: DataFrame, ring: Ring, block_rows: int = 512) -> Data
     ]
     bucket = F.xxhash64("start", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")))
     members = prints.select("fingerprint", F.inline(F.array(keys))).withColumn("bucket", bucket)
+    crowded = crowded_buckets(members, block_rows)
+    midpoints = comb(64, (ring.max_distance + 1) // 2)
+    is_huge = F.col("blocks") > (max_blocks or midpoints // len(keys) + 1)
+    in_huge = members.join(crowded.where(is_huge), "bucket", "semi").select("fingerprint")
+    tiled = _links_within_tiles(with_blocks(members, crowded).where(~is_huge), ring)
+    return tiled.union(_links_at_midpoints(in_huge.distinct(), ring.max_distance))
+
 
+def _links_at_midpoints(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Link fingerprints without comparing any: two are near if a value lies halfway between them.
+
+    Each fingerprint visits all values within half the distance, rounded up. There it is linked to
+    the least visitor that came at most half the distance, rounded down. Since the fingerprints are
+    distinct, a value has no more visitors than one fingerprint makes visits: 2,081 for 4 bits.
+    """
+    start = {"value": F.col("fingerprint"), "flips": F.lit(0), "bit": F.lit(64)}
+    visits, bit = spread(prints, F.xxhash64("fingerprint")).withColumns(start), F.col("bit")
+    for _ in range((max_distance + 1) // 2):
+        # Bits are flipped from the highest down, and the bit -1 stands for flipping no more.
+        lower_bit = F.explode(F.sequence(F.lit(-1), F.greatest(bit - 1, F.lit(-1))))
+        flip = (bit >= 0).cast("long")
+        flipped = F.col("value").bitwiseXOR(F.call_function("shiftleft", flip, bit))
+        visits = visits.withColumn("bit", lower_bit)
+        visits = visits.withColumns({"value": flipped, "flips": F.col("flips") + flip})
+    hub = F.min(F.when(F.col("flips") <= max_distance // 2, F.col("fingerprint")))
+    links = visits.select("fingerprint", hub.over(Window.partitionBy("value"))).toDF("a", "b")
+    return links.where(F.col("a") != F.col("b"))
+
+
+def _links_within_tiles(members: DataFrame, ring: Ring) -> DataFrame:
     own, other = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")), F.col("other")
     tile = F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile")
     return (
-        with_blocks(members, crowded_buckets(members, block_rows))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .where((own != other) | (F.col("blocks") == 1))
         .select(tile, "start", "fingerprint")
         .repartition("tile")

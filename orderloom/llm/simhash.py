@@ -84,7 +84,7 @@ def _classes(prints: DataFrame, max_distance: int) -> DataFrame:
     linked = connected_components(spanning_links(classes, Ring(max_distance)))
     group = F.coalesce("component", "fingerprint").alias("group")
     grouped = classes.join(linked.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-    return grouped.select("fingerprint", "first", group)
+    return materialize(grouped.select("fingerprint", "first", group))
 
 
 def simhash(text: bytes, shingle_words: int) -> int:

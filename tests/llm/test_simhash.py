@@ -70,8 +70,10 @@ def test_chains_prune_nearly_all_pairs_that_share_a_key_by_chance():
     assert len(ring.viable(differences, np.zeros(10_000, int), ring.chains())) < 10
 
 
-@pytest.mark.parametrize("block_rows", [512, 40])
-def test_links_connect_what_all_near_pairs_connect(spark, block_rows):
+@pytest.mark.parametrize(
+    ("distance", "block_rows", "max_blocks"), [(4, 512, None), (4, 40, None), (4, 2, 1), (3, 2, 1)]
+)
+def test_links_connect_what_all_near_pairs_connect(spark, distance, block_rows, max_blocks):
     random = Random(0)
 
     def flipped(value: int, bits: int) -> int:
@@ -79,16 +81,16 @@ def test_links_connect_what_all_near_pairs_connect(spark, block_rows):
 
     walk = [2**64 - 1]
     for _ in range(600):
-        walk.append(flipped(walk[-1], random.choice([4, 4, 5])))
+        walk.append(flipped(walk[-1], distance + random.choice([0, 0, 1])))
     prints = sorted({*walk, *(flipped(0, random.randint(0, 5)) for _ in range(900))})
     signed = np.array(prints, np.uint64).view(np.int64).tolist()
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 1000}):
-        links = spanning_links(frame(spark, zip(signed), "fingerprint long"), Ring(4), block_rows)
-        edges = links.distinct().collect()
+        rows = frame(spark, zip(signed), "fingerprint long")
+        edges = spanning_links(rows, Ring(distance), block_rows, max_blocks).distinct().collect()
     index, linked = {value: at for at, value in enumerate(signed)}, np.eye(len(prints), dtype=bool)
     for a, b in edges:
         linked[index[a], index[b]] = linked[index[b], index[a]] = True
-    assert np.array_equal(components(linked), components(all_near_pairs(prints)))
+    assert np.array_equal(components(linked), components(all_near_pairs(prints, distance)))
 
 
 def test_groups_of_realistic_documents(spark, sample_dir):
