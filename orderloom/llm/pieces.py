@@ -7,6 +7,7 @@ by side. One path survives, and it is the library's.
 """
 
 import re
+from collections.abc import Sequence
 from functools import lru_cache
 from itertools import groupby, pairwise
 from math import inf
@@ -157,14 +158,19 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
     return rows.withColumn("decoded", decode("ids"))
 
 
-def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids of every document, and in `round_trip` whether decoding them restores its text.
+def encode_and_verify(docs: DataFrame, model_path: str, keep: Sequence[str]) -> DataFrame:
+    """The columns to `keep`, `ids`, `n_tokens`, and `round_trip`: whether they restore the text.
 
-    The text itself is not carried along for that comparison, only its SHA-256.
+    That fails for texts with the space mark, or with what the model normalises away. The text
+    itself is not carried along for the comparison, only its SHA-256.
     """
-    model = tables.tokenizer_path(tables.SENTENCEPIECE_FILE)
-    digest = F.sha2(whole_text("text"), 256).alias("text_sha256")
-    docs = tables.documents(spark, data_dir).select("doc_id", "text", digest)
+    digested = docs.select(*keep, "text", F.sha2(whole_text("text"), 256).alias("text_sha256"))
+    decoded = decode_pieces(encode_pieces(digested, model_path), model_path)
     round_trip = (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip")
-    decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select("doc_id", "ids", "n_tokens", round_trip)
+    return decoded.select(*keep, "ids", "n_tokens", round_trip)
+
+
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids of every document, checked by decoding them."""
+    model = tables.tokenizer_path(tables.SENTENCEPIECE_FILE)
+    return encode_and_verify(tables.documents(spark, data_dir), model, keep=["doc_id"])
