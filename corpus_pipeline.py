@@ -48,9 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give `doc_id`, `lang`, `source`, `ids` and `n_tokens` per row; a null text has no ids."""
-    encoded = pieces.encode_pieces(docs, tables.tokenizer_path(tables.SENTENCEPIECE_FILE))
-    return encoded.select("doc_id", "lang", "source", "ids", "n_tokens")
+    """Give every row's `ids`, checked by decoding them; a null text has none."""
+    model = tables.tokenizer_path(tables.SENTENCEPIECE_FILE)
+    return pieces.encode_and_verify(docs, model, keep=["doc_id", "lang", "source"])
 
 
 STAGES = [
