@@ -21,6 +21,9 @@ from orderloom.operators.skew import salted_join, spread
 from orderloom.sources.scratch import materialize
 
 _BITS = 64
+# A probe is a shuffled row, while verifying a code takes a few instructions, so buckets are fuller
+# than they would be in memory.
+_CODES_PER_BUCKET = 8
 _BEST = "array<struct<distance: int, id: long>>"
 
 
@@ -101,8 +104,8 @@ def _distinct_rows(rows: DataFrame) -> DataFrame:
 
 
 def _segments(size: int) -> list[tuple[int, int]]:
-    """The lowest bit and the width of each segment, such that a bucket holds about one code."""
-    parts = max(2, round(_BITS / log2(max(size, 16))))
+    """The lowest bit and the width of each segment, for an index of so many codes."""
+    parts = max(2, round(_BITS / log2(max(size / _CODES_PER_BUCKET, 16))))
     edges = (_BITS * part // parts for part in range(parts + 1))
     return [(low, high - low) for low, high in pairwise(edges)]
 
