@@ -63,7 +63,7 @@ def load_gated(
         winners = materialize(winning_lines(held.join_to(lines, "anti")))
         report = verdicts.join(count_per_file(winners, "staged_orders"), key, "left").fillna(0)
         side_outputs = {
-            HELD_OUTPUT: held.join_to(feed, "semi"),
+            HELD_OUTPUT: held.join_to(feed, "semi").select(*position_columns(feed), "line"),
             REJECTS_OUTPUT: rejects,
             REPORT_OUTPUT: report,
         }

@@ -12,7 +12,9 @@ from orderloom.sources.scratch import materialize, scratch_path
 from orderloom.sources.store import Store, Table, Transaction
 
 STAGED_ORDERS = Table("orders_staging", STAGING, ("order_id",))
-MERGE_ACTIONS = Table("merge_actions", struct_of(order_id=TEXT, action=TEXT), ("order_id",))
+MERGE_ACTIONS = Table(
+    "merge_actions", struct_of(order_id=TEXT, action=TEXT), ("order_id",), first_buckets=1
+)
 
 
 def compare_with_stored(

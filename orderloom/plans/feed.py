@@ -21,7 +21,7 @@ from orderloom.operators.parse import (
 )
 from orderloom.schemas import ORDER_FIELDS, STAGING
 from orderloom.sources import tables
-from orderloom.sources.csv_files import file_numbers
+from orderloom.sources.csv_files import FILE_ORDER, file_numbers
 from orderloom.sources.scratch import materialize
 
 
@@ -39,9 +39,10 @@ def position_columns(lines: DataFrame) -> list[str]:
 
 def line_order(lines: DataFrame) -> list[Column | str]:
     """The values by which lines sort from earlier to later."""
-    if "file_path" in lines.columns:
-        return [file_numbers("file_path"), "file_path", "line_no"]
-    return ["file_id", "line_no"]
+    if "file_path" not in lines.columns:
+        return ["file_id", "line_no"]
+    numbers = FILE_ORDER if FILE_ORDER in lines.columns else file_numbers("file_path")
+    return [numbers, "file_path", "line_no"]
 
 
 def drop_headers(feed: DataFrame) -> DataFrame:

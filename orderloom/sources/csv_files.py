@@ -19,6 +19,9 @@ from orderloom.sources.scratch import scratch_scope
 
 Source = str | Sequence[str]
 
+# The column in which scanned lines carry their `file_numbers`, worked out once for each split.
+FILE_ORDER = "file_order"
+
 # A hyphen is a sign only at the start or after an underscore. The digits of extensions, and of the
 # escapes in a URI, are no numbers.
 _NUMBER = r"(?:(?<![^_])-)?[0-9]++"
@@ -55,7 +58,7 @@ def scan_settings(spark: SparkSession) -> dict[str, int]:
 
 @contextmanager
 def open_lines(spark: SparkSession, source: Source, headers: bool = False) -> Iterator[DataFrame]:
-    """Scan files, folders or globs as (`file_id`, `file_path`, `line_no`, `line`).
+    """Scan files, folders or globs as `file_id`, `file_path`, `line_no`, `line` and their order.
 
     The lines come straight from the files, and can be used until the block ends.
     """
@@ -69,7 +72,7 @@ def read_lines(spark: SparkSession, source: Source, headers: bool = False) -> Da
     Where executors come and go, set `spark.sql.files.minPartitionNum`: reading fails if the splits
     have moved since their lines were counted.
     """
-    return number_lines(_scan(spark, source), headers)
+    return number_lines(_scan(spark, source), headers).drop(FILE_ORDER)
 
 
 def _scan(spark: SparkSession, source: Source) -> DataFrame:
@@ -108,7 +111,8 @@ def number_lines(raw_lines: DataFrame, headers: bool = False) -> DataFrame:
         rows.groupBy(*_SPLIT)
         .agg(F.count("*").alias("_lines"), F.max("_row").alias("_last_row"))
         .withColumns({"_last_line": through_split, "file_id": file_id_of(F.col("file_path"))})
-        .select(split, "_lines", "_last_row", "_last_line", "file_id")
+        .withColumn(FILE_ORDER, file_numbers("file_path"))
+        .select(split, "_lines", "_last_row", "_last_line", "file_id", FILE_ORDER)
     )
     from_end = F.col("_last_row") - F.col("_row")
     line_no = F.when(from_end.between(0, F.col("_lines") - 1), F.col("_last_line") - from_end)
@@ -116,7 +120,8 @@ def number_lines(raw_lines: DataFrame, headers: bool = False) -> DataFrame:
     lines = (
         rows.select("*", split)
         .join(broadcast_if_small(splits), "_split", "left")
-        .select("file_id", "file_path", line_no.otherwise(changed).alias("line_no"), "line")
+        .withColumn("line_no", line_no.otherwise(changed))
+        .select("file_id", "file_path", "line_no", "line", FILE_ORDER)
     )
     return lines if headers else lines.where(F.col("line_no") > 1)
 

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
             # A task gets a second attempt, as it would on a cluster.
             "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
+            # Queries this small end before the JVM's second compiler would pay off.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any result that depends on the session's zone.
             "spark.sql.session.timeZone": "America/Los_Angeles",
