@@ -19,8 +19,8 @@ CLASHING = (
 # Made up for the tests: pieces of text at which tokenizers change their behaviour.
 _AWKWARD = [
     *"' s t re ll 've a the 1 23 ! - é 梦 😀 ▁ ٣ <s> <|endoftext|> <|endof".split(" "),
-    *(" ", "  ", "\n", "\t", "\xa0", " ", "\x1c", "\x85", "\0", "é"),
-    *("=" * 40, "a" * 70, " " * 33),
+    *(" ", "  ", "\n", "\t", "\xa0", "\N{EM SPACE}", "\x1c", "\x85", "\0"),
+    *("e\N{COMBINING ACUTE ACCENT}", "=" * 40, "a" * 70, " " * 33),
 ]
 
 
