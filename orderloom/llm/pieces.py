@@ -7,7 +7,7 @@ by side. One path survives, and it is the library's.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import lru_cache
 from itertools import groupby, pairwise
 from math import inf
@@ -15,7 +15,7 @@ from math import inf
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
@@ -23,7 +23,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from orderloom.llm import tables
 from orderloom.llm.merges import MergeRules
 from orderloom.llm.segmenter import Segmenter
-from orderloom.llm.tasks import ship_package, text_function, whole_text
+from orderloom.llm.tasks import ship_package, text_function
 from orderloom.llm.words import ID_LISTS, WordEncoder
 
 _Piece = ModelProto.SentencePiece
@@ -126,6 +126,20 @@ def _loaded(file: bytes) -> PieceModel:
     return PieceModel(file)
 
 
+def _over_text(
+    docs: DataFrame,
+    model_path: str,
+    compute: Callable[[PieceModel, pa.StringArray], pa.Array],
+    result_type: str,
+) -> Column:
+    model = tables.share_tokenizer(docs.sparkSession, model_path)
+    _parse(model.value)
+    with_model = text_function(
+        docs.sparkSession, lambda texts: compute(_loaded(model.value), texts), result_type, 2**23
+    )
+    return with_model("text")
+
+
 def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     """Add `ids` and `n_tokens` for each whole `text`, with no begin or end id and no shuffle.
 
@@ -133,12 +147,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
     model has them, otherwise the unknown id. Every row stays, repeated ones too, and columns of
     those two names are replaced.
     """
-    model = tables.share_tokenizer(docs.sparkSession, model_path)
-    _parse(model.value)
-    ids = text_function(
-        docs.sparkSession, lambda texts: _loaded(model.value).encode(texts), "array<int>", 8 * 2**20
-    )
-    return docs.withColumn("ids", ids("text")).withColumn("n_tokens", F.size("ids").cast("long"))
+    ids = _over_text(docs, model_path, PieceModel.encode, "array<int>")
+    return docs.withColumn("ids", ids).withColumn("n_tokens", F.size("ids").cast("long"))
 
 
 def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
@@ -161,13 +171,17 @@ def decode_pieces(rows: DataFrame, model_path: str) -> DataFrame:
 def encode_and_verify(docs: DataFrame, model_path: str, keep: Sequence[str]) -> DataFrame:
     """The columns to `keep`, `ids`, `n_tokens`, and `round_trip`: whether they restore the text.
 
-    That fails for texts with the space mark, or with what the model normalises away. The text
-    itself is not carried along for the comparison, only its SHA-256.
+    That fails for texts with the space mark, or with what the model normalises away. Both steps
+    share one call, since Spark would encode twice for ids that are both kept and decoded.
     """
-    digested = docs.select(*keep, "text", F.sha2(whole_text("text"), 256).alias("text_sha256"))
-    decoded = decode_pieces(encode_pieces(digested, model_path), model_path)
-    round_trip = (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip")
-    return decoded.select(*keep, "ids", "n_tokens", round_trip)
+
+    def there_and_back(model: PieceModel, texts: pa.StringArray) -> pa.Array:
+        ids = model.encode(texts)
+        return pc.make_struct(ids, pc.equal(model.decode(ids), texts), field_names=["ids", "same"])
+
+    result = _over_text(docs, model_path, there_and_back, "struct<ids: array<int>, same: boolean>")
+    columns = [result.ids, F.size(result.ids).cast("long"), result.same]
+    return docs.select(*keep, *columns).toDF(*keep, "ids", "n_tokens", "round_trip")
 
 
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
