@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import gru, tables
 from orderloom.llm.tasks import spare_name, text_function, whole_text
-from orderloom.operators.dedup import top_per_key
+from orderloom.operators.dedup import dedup_earliest
 
 UNDETERMINED = "und"
 
@@ -79,10 +79,12 @@ def fit_language_model(
     start = F.pmod(draw, F.greatest(F.octet_length("text") - _EXCERPT_BYTES + 1, F.lit(1))) + 1
     excerpt = F.substring(content, start.cast("int"), _EXCERPT_BYTES).alias("excerpt")
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    excerpts = labelled.select("lang", draw.alias("draw"), excerpt)
+    # A language has so many slots, each won by its least draw, so no task sees all of a language.
+    slot = F.pmod("draw", per_language)
+    excerpts = labelled.select("lang", draw.alias("draw"), excerpt).withColumn("slot", slot)
     sample = (
-        top_per_key(excerpts, ["lang"], ["draw"], per_language)
-        .orderBy("rank", "lang")
+        dedup_earliest(excerpts, ["slot", "lang"], ["draw"])
+        .orderBy("slot", "lang")
         .select("lang", "excerpt")
         .take(max_documents)
     )
