@@ -33,7 +33,7 @@ class LanguageModel:
     def pooled_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """A (text, language) array. Rows of texts with a letter add up to 1."""
         filled = [text + b" " * (_WINDOW_BYTES - len(text) % _WINDOW_BYTES) for text in texts]
-        windows = np.frombuffer(b"".join(filled), np.uint8).reshape(-1, _WINDOW_BYTES)
+        windows = _as_input(filled).reshape(-1, _WINDOW_BYTES)
         owners = np.repeat(np.arange(len(texts)), [len(text) // _WINDOW_BYTES for text in filled])
         sums = np.zeros((len(texts), len(self.languages)))
         for first in range(0, len(windows), _WINDOWS_PER_PASS):
@@ -55,10 +55,14 @@ class LanguageModel:
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
 
+def _as_input(texts: list[bytes]) -> np.ndarray:
+    """The bytes of the texts in a row. A to Z are lower-cased, so that capitals look familiar."""
+    return np.frombuffer(b"".join(texts).lower(), np.uint8)
+
+
 def _may_be_letter(data: np.ndarray) -> np.ndarray:
     """1 for the ASCII letters and for all bytes of other scripts, otherwise 0."""
-    lowered = data | 0x20
-    return ((data >= 0x80) | (lowered >= ord("a")) & (lowered <= ord("z"))).astype(np.float32)
+    return ((data >= 0x80) | (data >= ord("a")) & (data <= ord("z"))).astype(np.float32)
 
 
 def fit_language_model(
@@ -93,7 +97,7 @@ def fit_language_model(
     languages, labels = np.unique(names, return_inverse=True)
     random = np.random.default_rng(seed)
     network = gru.random_network(len(languages), units, random)
-    data = np.frombuffer(b"".join(row.excerpt.ljust(_EXCERPT_BYTES) for row in sample), np.uint8)
+    data = _as_input([row.excerpt.ljust(_EXCERPT_BYTES) for row in sample])
     room = np.array([max(0, len(row.excerpt) - _WINDOW_BYTES) for row in sample])
 
     def draw_batch() -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -66,7 +66,8 @@ def test_each_position_has_its_own_label(model, examples):
 
 
 def test_the_whole_text_counts_and_an_even_mixture_is_rejected(spark, model, examples):
-    texts = [examples["en"] * 20 + examples["es"] * 60, " ".join(examples.values()), "12 + 3"]
+    mostly_spanish = examples["en"] * 20 + examples["es"].upper() * 60
+    texts = [mostly_spanish, " ".join(examples.values()), "12 + 3"]
     mixed = documents(spark, enumerate(texts)).withColumn("lang", F.lit(None).cast("string"))
     kept = language.keep_identified(mixed, model)
     assert plan_of(kept).count("ArrowEvalPython") == 1
