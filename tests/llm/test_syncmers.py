@@ -3,7 +3,6 @@
 import re
 
 import pytest
-from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from orderloom.llm import syncmers
