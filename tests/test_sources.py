@@ -5,7 +5,6 @@ import json
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from orderloom.jobs.backfill import PARTITIONED_STAGING, backfill_months, month_range
 from orderloom.jobs.jsonl_load import SchemaMismatch, load_staging_shards
@@ -16,15 +15,7 @@ from orderloom.sources.csv_files import open_lines, read_lines
 from orderloom.sources.jsonl import to_json_lines, write_jsonl
 from orderloom.sources.partitioned import read_by_month, write_by_month
 from orderloom.sources.scratch import materialize, shared_root
-from tests.support import (
-    AS_IF_LARGE,
-    assert_rows,
-    configured,
-    frame,
-    record,
-    records_frame,
-    write_csv,
-)
+from tests.support import AS_IF_LARGE, assert_rows, configured, record, records_frame, write_csv
 
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
