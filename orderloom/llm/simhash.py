@@ -57,8 +57,10 @@ def drop_near_duplicates(
     row, rank = spare_name(docs, "row"), spare_name(docs, "rank")
     classes = _classes(_fingerprints(docs, shingle_words), max_distance)
     keepers = classes.groupBy("group").agg(F.min("first").alias(row)).select(row)
-    distinct = top_per_key(docs.withColumn(row, _row_key()), [row], ["doc_id"], 1, rank)
-    return distinct.join(keepers, row, "semi").drop(row, rank)
+    # With the key in the stored type, the join needs no cast and shares the window's shuffle.
+    keyed = docs.withColumn(row, _row_key().cast(keepers.schema[row].dataType))
+    distinct = top_per_key(keyed, [row], ["doc_id"], 1, rank)
+    return distinct.join(keepers, row).drop(row, rank)
 
 
 def _row_key() -> Column:

@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from orderloom.llm import simhash, tables
 from orderloom.llm.pigeonring import Ring, spanning_links
-from tests.llm.support import awkward_texts, documents, odd_documents, prose
+from tests.llm.support import awkward_texts, documents, odd_documents, plan_of, prose
 from tests.support import AS_IF_LARGE, assert_rows, configured, frame
 
 
@@ -110,6 +110,9 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     long = prose(9, 3000)
     copies = [(None, long), (21, long.upper()), (20, long + " more"), *[(22, long)] * 50]
     docs = odd_documents(spark).unionByName(documents(spark, copies), allowMissingColumns=True)
-    kept = simhash.drop_near_duplicates(docs)
+    with configured(spark, AS_IF_LARGE):
+        kept = simhash.drop_near_duplicates(docs)
+        # The texts take one shuffle, and the keys of the rows to keep take two.
+        assert plan_of(kept).count("Exchange") == 3
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), zip([1, 4, 4, None, -7, 8, 20]))
