@@ -1,15 +1,21 @@
 """SentencePiece encoding and decoding, with the same results as the `sentencepiece` library.
 
 The library only reads the model and normalises the text. For a unigram model the Viterbi pass adds
-up the pieces' log probabilities. The scores of a byte-pair model are merge ranks, whose sum means
-nothing; there every step scores 0, and is allowed only if merging would leave the two pieces side
-by side. One path survives, and it is the library's.
+up the pieces' log probabilities. As in the library, it does so in single precision and along the
+whole text, since rounding is what decides between cuts such as `aa a` and `a aa`.
+
+The scores of a byte-pair model are merge ranks, whose sum means nothing; there every step scores 0,
+and is allowed only if merging would leave the two pieces side by side. One path survives, and it is
+the library's. It does not depend on earlier words, so each distinct word is cut only once.
+
+User-defined pieces, such as the markers of a chat template, stay whole. A unigram model gives them
+a score that beats the others, and a byte-pair model sets them aside before anything merges.
 """
 
 import re
 from collections.abc import Callable, Sequence
 from functools import lru_cache
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 from math import inf
 
 import numpy as np
@@ -30,6 +36,11 @@ _Piece = ModelProto.SentencePiece
 _SPACE_MARK = "▁"
 # A unigram model scores an unknown character this far below its worst piece.
 _UNKNOWN_PENALTY = 10.0
+# It scores a user-defined piece this much for each byte after the first.
+_USER_DEFINED_BONUS = 0.1
+# The kinds of piece that encoding can give for their text, and those that decode to it.
+_MATCHED = (_Piece.NORMAL, _Piece.USER_DEFINED)
+_TEXTUAL = (*_MATCHED, _Piece.UNUSED)
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
 _ROWS_PER_DECODE = 512
 
@@ -42,24 +53,21 @@ class PieceModel:
         self._normalize = SentencePieceProcessor(model_proto=file).normalize
         self._kinds = kinds = [piece.type for piece in model.pieces]
         texts = [piece.piece.replace(_SPACE_MARK, " ") for piece in model.pieces]
-        self._ids = {text: id_ for id_, text in enumerate(texts) if kinds[id_] == _Piece.NORMAL}
+        self._ids = {text: id_ for id_, text in enumerate(texts) if kinds[id_] in _MATCHED}
         self._byte_ids = {
             int(text[1:-1], 16): id_ for id_, text in enumerate(texts) if kinds[id_] == _Piece.BYTE
         }
         self._unknown_id = kinds.index(_Piece.UNKNOWN)
-        self._spans_words = any(" " in text.lstrip(" ") for text in self._ids)
         self._normalizer = model.normalizer_spec
 
-        scores = {text: model.pieces[id_].score for text, id_ in self._ids.items()}
-        if model.trainer_spec.model_type == TrainerSpec.UNIGRAM:
-            self._segmenter = Segmenter(scores, min(scores.values()) - _UNKNOWN_PENALTY)
-        else:
-            rules = MergeRules(lambda left, right: -scores.get(left + right, -inf))
-            may_follow = lru_cache(maxsize=2**17)(rules.may_follow)
-            self._segmenter = Segmenter(dict.fromkeys(scores, 0.0), 0.0, may_follow)
+        own = {text for text, id_ in self._ids.items() if kinds[id_] == _Piece.USER_DEFINED}
+        scores = {t: model.pieces[id_].score for t, id_ in self._ids.items() if t not in own}
+        is_unigram = model.trainer_spec.model_type == TrainerSpec.UNIGRAM
+        self._segment = (_unigram_cut if is_unigram else _byte_pair_cut)(scores, own)
+        self._whole_texts = is_unigram or any(" " in text.lstrip(" ") for text in self._ids)
         self._by_word = WordEncoder(self._is_border, self._encode_words)
 
-        surfaces = {id_: text.encode() for text, id_ in self._ids.items()}
+        surfaces = {id_: text.encode() for id_, text in enumerate(texts) if kinds[id_] in _TEXTUAL}
         surfaces |= {id_: bytes([byte]) for byte, id_ in self._byte_ids.items()}
         surfaces[self._unknown_id] = model.trainer_spec.unk_surface.encode()
         self._surfaces = pa.array([surfaces.get(id_, b"") for id_ in range(len(kinds))])
@@ -70,13 +78,13 @@ class PieceModel:
 
     def _is_border(self, data: np.ndarray) -> np.ndarray:
         is_space = data == ord(" ")
-        return is_space & ~np.roll(is_space, 1) & (not self._spans_words)
+        return is_space & ~np.roll(is_space, 1) & (not self._whole_texts)
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
         return pa.array(map(self._encode_word, words.to_pylist()), ID_LISTS)
 
     def _encode_word(self, word: str) -> tuple[int, ...]:
-        pieces = self._segmenter.segment(word)
+        pieces = self._segment(word)
         known = tuple(map(self._ids.get, pieces))
         if None not in known:
             return known
@@ -105,19 +113,43 @@ class PieceModel:
         """The leading spaces that were not the text's: one, or all if the model trims texts."""
         trims, count = self._normalizer.remove_extra_whitespaces, 0
         for id_ in (id_ for id_ in ids if self._kinds[id_] != _Piece.CONTROL):
-            surface = self._surfaces[id_].as_py() if self._kinds[id_] == _Piece.NORMAL else b""
+            surface = self._surfaces[id_].as_py() if self._kinds[id_] in _TEXTUAL else b""
             count += surface.startswith(b" ") and (trims or self._normalizer.add_dummy_prefix)
             if surface != b" " or not trims:
                 break
         return count
 
 
+def _unigram_cut(scores: dict[str, float], user_defined: set[str]) -> Callable[[str], list[str]]:
+    bonuses = {piece: _USER_DEFINED_BONUS * (len(piece.encode()) - 1) for piece in user_defined}
+    rounded = {piece: np.float32(score) for piece, score in (scores | bonuses).items()}
+    return Segmenter(rounded, np.float32(min(scores.values()) - _UNKNOWN_PENALTY)).segment
+
+
+def _byte_pair_cut(scores: dict[str, float], user_defined: set[str]) -> Callable[[str], list[str]]:
+    """User-defined pieces are taken leftmost and longest first; what lies between them merges."""
+    rules = MergeRules(lambda left, right: -scores.get(left + right, -inf))
+    may_follow = lru_cache(maxsize=2**17)(rules.may_follow)
+    segment = Segmenter(dict.fromkeys(scores, 0.0), 0.0, may_follow).segment
+    if not user_defined:
+        return segment
+    longest_first = sorted(user_defined, key=len, reverse=True)
+    split = re.compile(f"({'|'.join(map(re.escape, longest_first))})").split
+
+    def around_user_defined(word: str) -> list[str]:
+        cuts = ([part] if part in user_defined else segment(part) for part in split(word))
+        return list(chain.from_iterable(cuts))
+
+    return around_user_defined
+
+
 def _parse(file: bytes) -> ModelProto:
     model = ModelProto.FromString(file)
     if model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
         raise ValueError("the model must be of the unigram or the byte-pair kind")
-    if any(piece.type in (_Piece.USER_DEFINED, _Piece.UNUSED) for piece in model.pieces):
-        raise ValueError("models with user-defined or unused pieces are not supported")
+    has_unused = any(piece.type == _Piece.UNUSED for piece in model.pieces)
+    if has_unused and model.trainer_spec.model_type == TrainerSpec.BPE:
+        raise ValueError("byte-pair models with unused pieces are not supported")
     return model
 
 

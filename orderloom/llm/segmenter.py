@@ -5,13 +5,15 @@ from collections.abc import Callable, Mapping
 from math import inf
 
 _ROOT = 0
+# Beyond this size the totals start from 0 again, which keeps them precise along a long text.
+_MAX_TOTAL = 1e5
 
 
 class Segmenter:
     """Finds the sequence of pieces with the greatest total score; the longer last piece wins ties.
 
     A character that is no piece stands for itself, at `unknown_score`. With `may_follow`, only
-    sequences count in which it holds for all neighbours.
+    sequences count in which it holds for all neighbours. Scores are added in their own precision.
     """
 
     def __init__(
@@ -22,6 +24,7 @@ class Segmenter:
     ):
         self._unknown_score, self._may_follow = unknown_score, may_follow
         self._characters = {piece for piece in scores if len(piece) == 1}
+        self._longest = max(map(len, scores), default=1)
         self._edges: list[dict[str, int]] = [{}]
         piece_at = {self._insert(piece): piece for piece in scores}
 
@@ -51,20 +54,26 @@ class Segmenter:
     def segment(self, text: str) -> list[str]:
         edges, failures, outputs = self._edges, self._failures, self._outputs
         may_follow, characters = self._may_follow, self._characters
-        state, totals, lasts = _ROOT, [0.0], [""]
+        state, totals, lasts = _ROOT, deque([0.0], self._longest), [""]
+        taken_off, since_restart = 0.0, 1
         for character in text:
             while state and character not in edges[state]:
                 state = failures[state]
             state = edges[state].get(character, _ROOT)
-            output = outputs[state]
-            if character not in characters:
-                output = (character, 1, self._unknown_score, output)
-            best, last = -inf, character
+            output, best, last = outputs[state], -inf, character
             while output:
                 piece, length, score, output = output
                 score += totals[-length]
+                if length > since_restart:
+                    score -= taken_off
                 if score > best and (may_follow is None or may_follow(lasts[-length], piece)):
                     best, last = score, piece
+            if character not in characters and (score := self._unknown_score + totals[-1]) > best:
+                if may_follow is None or may_follow(lasts[-1], character):
+                    best, last = score, character
+            if _MAX_TOTAL < abs(best) < inf:
+                taken_off, best, since_restart = best, 0.0, 0
+            since_restart += 1
             totals.append(best)
             lasts.append(last)
 

@@ -65,6 +65,46 @@ def test_awkward_texts_with_a_unigram_model(path, byte_fallback):
     assert model.decode(ids).to_pylist() == list(map(library.decode, ids.to_pylist()))
 
 
+def test_rounding_breaks_the_ties_of_a_unigram_model_as_in_the_library(path):
+    # Made up for the test: log probabilities whose sums are inexact, and texts full of ties.
+    proto, random = ModelProto.FromString(Path(path).read_bytes()), Random(0)
+    proto.trainer_spec.model_type = TrainerSpec.UNIGRAM
+    for piece in proto.pieces:
+        piece.score = -random.uniform(1, 16)
+    file, texts = proto.SerializeToString(), [*awkward_texts(), " ".join(awkward_texts())]
+    ids = pieces.PieceModel(file).encode(pa.array(texts))
+    assert ids.to_pylist() == SentencePieceProcessor(model_proto=file).encode(texts)
+
+
+@pytest.mark.parametrize("kind", [TrainerSpec.BPE, TrainerSpec.UNIGRAM])
+def test_user_defined_pieces_stay_whole(path, kind):
+    # Made up for the test: added pieces that overlap each other and the ordinary ones.
+    proto, random = ModelProto.FromString(Path(path).read_bytes()), Random(0)
+    proto.trainer_spec.model_type = kind
+    if kind == TrainerSpec.UNIGRAM:
+        for piece in proto.pieces[259:]:
+            piece.score = -random.randint(32, 2**16) / 2**12
+            piece.type = piece.UNUSED if random.random() < 0.1 else piece.NORMAL
+    first_added = len(proto.pieces)
+    for text in ("<|endoftext|>", "<|endof", "|>the", "\n\n", "▁23", "🦔"):
+        proto.pieces.add(piece=text, type=ModelProto.SentencePiece.USER_DEFINED)
+    parts = ["<|endoftext|>", "<|endof", "text|>", "the", "\n", " ", "23", "🦔", "é", "梦", "word"]
+    texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(1000)]
+    file = proto.SerializeToString()
+    model, library = pieces.PieceModel(file), SentencePieceProcessor(model_proto=file)
+    ids = model.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts)
+    assert set(range(first_added, len(proto.pieces))) <= set(ids.flatten().to_pylist())
+    assert model.decode(ids).to_pylist() == texts
+
+
+def test_a_byte_pair_model_with_unused_pieces_is_refused(path):
+    proto = ModelProto.FromString(Path(path).read_bytes())
+    proto.pieces[-1].type = ModelProto.SentencePiece.UNUSED
+    with pytest.raises(ValueError, match="unused"):
+        pieces.PieceModel(proto.SerializeToString())
+
+
 def test_any_ids_can_be_decoded(spark, path):
     random, library = Random(0), SentencePieceProcessor(path)
     lists = [[1, *random.choices([0, *range(3, 300)], k=12), 2] for _ in range(300)]
