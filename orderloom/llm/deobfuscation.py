@@ -35,24 +35,40 @@ _NAMES = "|".join(_DIGITS)
 
 _UNUSUAL = r"[^\x00-\x7f\xc0-\xff]"
 _DIGIT_WORD = rf"(?<![^\W\d_])(?ai:{_NAMES})(?![^\W\d_])"
-_SPELLED = re.compile(rf"(\b(?ai:plus) )?{_DIGIT_WORD}(?:[ ,-]{{1,2}}{_DIGIT_WORD})*+")
+_REPEATS = {"": 1, "double": 2, "triple": 3}
+_SPOKEN_DIGIT = rf"(?:\b((?ai:double|triple))[ -])?({_DIGIT_WORD})"
+_SPELLED = re.compile(rf"(\b(?ai:plus) )?{_SPOKEN_DIGIT}(?:[ ,-]{{1,2}}{_SPOKEN_DIGIT})*+")
 # What surrounds a word, here "#", that stands between digits or is attached to a number.
 _WITHIN_NUMBER = re.compile(
     r"[0-9][ ().-]{0,2}#[ ().-]{0,2}[0-9]|(?:[0-9+]|\w[.-])#|#(?:[0-9]|[.-]\w)"
 )
 
-_MARKED = r" {{0,3}}[\[({{<] {{0,3}}(?:{word}|{sign}) {{0,3}}[\])}}>] {{0,3}}|_{word}_"
-_DOT = _MARKED.format(word="dot", sign=r"\.") + "| dot "
+# The names of the two signs in German, French and Spanish, and what domains commonly end in.
+_FOREIGN_DOT, _FOREIGN_AT = "punkt|point|punto", "ät|arobase|arroba"
+_ENDING = r"(?:com|org|net|edu|gov|mil|int|info|biz|name|app|dev|xyz|[a-z]{2})\b"
+
+_MARKED = r" {{0,3}}[\[({{<] {{0,3}}(?:{word}|{others}) {{0,3}}[\])}}>] {{0,3}}|_{word}_"
+_DOT = _MARKED.format(word="dot", others=rf"\.|{_FOREIGN_DOT}") + "| dot |&(?:#46|#x2e|period);"
 # A bare "at" is an everyday word. It counts only before what can hardly be other than a domain.
 _BARE_AT = (
     rf" at (?!(?:the|an?|this|that) )(?=(?:[a-z0-9-]++(?:{_DOT}|\.)){{0,8}}"
-    rf"[a-z0-9-]++(?:{_DOT})(?:com|org|net|edu|gov|mil|int|info|biz|[a-z]{{2}})\b)"
+    rf"[a-z0-9-]++(?:{_DOT}){_ENDING})"
+)
+_AT = (
+    _MARKED.format(word="at", others=f"@|{_FOREIGN_AT}")
+    + f"| (?:@|{_FOREIGN_AT}) |&(?:#64|#x40|commat);|%40|{_BARE_AT}"
+)
+# "at example.com" and "point in" are mostly plain prose. What stands before them has to decide.
+_DOUBTFUL = rf" at (?=(?:[a-z0-9-]++\.){{1,8}}{_ENDING})| (?:{_FOREIGN_DOT}) (?={_ENDING})"
+_AT_OR_DOT = re.compile(
+    rf"(?<=[a-z0-9])(?:(?P<at>{_AT})|(?P<doubtful>{_DOUBTFUL})|{_DOT})(?=[a-z0-9])", re.A | re.I
 )
-_AT = _MARKED.format(word="at", sign="@") + f"| @ |{_BARE_AT}"
-_AT_OR_DOT = re.compile(rf"(?<=[a-z0-9])(?:(?P<at>{_AT})|{_DOT})(?=[a-z0-9])", re.A | re.I)
 
 # No view of a text has an "@" or two digits in a row unless this pattern, for RE2, finds something.
-CUES = rf"[0-9@\[({{<]|{_UNUSUAL}|(?i)[ _]dot[ _]|_at_|({_NAMES})[ ,().-]+({_NAMES})"
+CUES = (
+    rf"[0-9@\[({{<]|{_UNUSUAL}| AT |(?i)[ _]dot[ _]|_at_|&(commat|period);| ({_FOREIGN_AT}) "
+    rf"|({_NAMES}|double|triple)[ ,().-]+({_NAMES})"
+)
 
 
 class View:
@@ -104,19 +120,31 @@ def _plain_form(character: str) -> str:
 
 
 def restore_at_and_dot(text: str) -> Iterator[Edit]:
-    """`[at]`, `(dot)`, `_at_`, ` dot ` and the like between letters or digits become the sign."""
+    """`[at]`, `(dot)`, `_at_`, ` dot ` and the like between letters or digits become the sign.
+
+    A doubtful sign counts if only one word lies between it and another disguised sign before it,
+    or if it is an "AT" that stands out from small letters.
+    """
+    last_sign = None
     for match in _AT_OR_DOT.finditer(text):
-        yield *match.span(), "@" if match["at"] else "."
+        start, end = match.span()
+        is_chained = last_sign is not None and text[last_sign:start].isalnum()
+        stands_out = match[0] == " AT " and (text[start - 1] + text[end]).islower()
+        last_sign = None
+        if is_chained or stands_out or not match["doubtful"]:
+            last_sign = end
+            yield start, end, "@" if match["at"] or match[0].lower() == " at " else "."
 
 
 def restore_digits(text: str) -> Iterator[Edit]:
     """Runs of spelled digits become numbers. A single word counts only within a number."""
     for match in _SPELLED.finditer(text):
         start, end = match.span()
-        digits = [_DIGITS[word.lower()] for word in re.findall(_DIGIT_WORD, match[0])]
+        spoken = re.findall(_SPOKEN_DIGIT, match[0])
+        digits = "".join(_DIGITS[word.lower()] * _REPEATS[times.lower()] for times, word in spoken)
         around = f"{text[max(0, start - 3) : start]}#{text[end : end + 3]}"
         if len(digits) > 1 or match[1] or _WITHIN_NUMBER.search(around):
-            yield start, end, "+" * bool(match[1]) + "".join(digits)
+            yield start, end, "+" * bool(match[1]) + digits
 
 
 def views(text: str) -> Iterator[View]:

@@ -47,7 +47,9 @@ def test_plain_spans_equal_those_of_the_plain_patterns():
 
 def test_texts_without_a_cue_have_no_spans():
     pieces = ["one", "two ", "FÜNF", "plus ", " at ", " dot ", "_at_", ".", "-", " ", "com", "x"]
-    for text in mixtures(pieces, 3000):
+    words = ["x", "x.com", "com", " at ", " AT ", " arroba ", " punto ", "&commat;", "&period;"]
+    numbers = ["plus ", "+", "triple ", "double-", "one", "two ", "."]
+    for text in (text for parts in (pieces, words, numbers) for text in mixtures(parts, 3000)):
         assert not find_spans(text) or pc.match_substring_regex(text, deobfuscation.CUES).as_py()
 
 
@@ -61,12 +63,20 @@ def test_texts_without_a_cue_have_no_spans():
         ("email", "jane_at_example_dot_com"),
         ("email", "j\N{CYRILLIC SMALL LETTER A}ne＠exam\N{ZERO WIDTH SPACE}ple．cοm"),
         ("email", "ﬁona @ example.com"),
+        ("email", "jane AT example.com"),
+        ("email", "jane dot doe at example.com"),
+        ("email", "jane&#64;example&#x2E;com"),
+        ("email", "jane%40example.com"),
+        ("email", "juana arroba example punto es"),
+        ("email", "jeanne [arobase] example [point] org"),
+        ("email", "johanna (ät) example (Punkt) net"),
         ("ip", "192[.]0[.]2[.]1"),
         ("ip", "one nine two dot zero dot 2 dot one"),
         ("ip", "١٩٢.٠.٢.١"),
         ("card", "four one one one 1111 １１１１ eins-eins-eins-eins"),
         ("card", "4111 1111 1one11 1111"),
         ("phone", "plus one two zero two, five five five, zero one four three"),
+        ("phone", "plus one two zero two, triple five, zero one Double-Four"),
         ("phone", "＋1 (202) 555–0143"),
     ],
 )
@@ -81,6 +91,9 @@ def test_a_disguised_identifier_is_found_at_its_own_characters(kind, disguise):
     [
         "Look at the dot com years, or at example.com, at one or two.",
         "We meet at noon dot product in hand. Buy 10 @ 4.50.",
+        "SHOP AT EXAMPLE.COM, or get report.pdf at example.com.",
+        "A red dot marks the sale at example.com. We stop at this point in time.",
+        "They met at some point in May, and at one point we left at no point of return.",
         "Привет, это обычный текст。Version 1.2.3 has un deux trois.",
     ],
 )
@@ -94,7 +107,10 @@ def test_words_beside_a_plain_identifier_add_no_span():
     assert [span.disguised for span in find_spans(text)] == [False, False]
 
 
-@pytest.mark.parametrize("piece", ["a", "1", "1.", "a@", "@a.b ", "+1 ", "one ", " at a dot ", "я"])
+@pytest.mark.parametrize(
+    "piece",
+    ["a", "1", "1.", "a@", "@a.b ", "+1 ", "one ", " at a dot ", "я", "a at b.com ", "double "],
+)
 def test_long_runs_take_linear_time(piece):
     find_spans(piece * 100_000 + "@")
 
