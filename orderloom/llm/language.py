@@ -1,9 +1,11 @@
 """Language identification by a recurrent network over bytes.
 
 A whole text is read in consecutive windows. The network gives every byte a probability for each
-language, and their mean over the bytes of letters is the document's.
+language, and their mean over the bytes of letters is the document's. The bytes' own labels show
+where a text changes from one language to another.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,6 +25,8 @@ _WINDOW_BYTES = 48
 _EXCERPT_BYTES = 4 * _WINDOW_BYTES
 _WINDOWS_PER_PASS = 768
 _WINDOWS_PER_STEP = 64
+_PASSAGES = "array<struct<lang: string, start: long, end: long>>"
+_ARROW_PASSAGES = pa.list_(pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
 @dataclass(frozen=True)
@@ -32,13 +36,9 @@ class LanguageModel:
 
     def pooled_probabilities(self, texts: list[bytes]) -> np.ndarray:
         """A (text, language) array. Rows of texts with a letter add up to 1."""
-        filled = [text + b" " * (_WINDOW_BYTES - len(text) % _WINDOW_BYTES) for text in texts]
-        windows = _as_input(filled).reshape(-1, _WINDOW_BYTES)
-        owners = np.repeat(np.arange(len(texts)), [len(text) // _WINDOW_BYTES for text in filled])
+        windows, owners = _windows(texts)
         sums = np.zeros((len(texts), len(self.languages)))
-        for first in range(0, len(windows), _WINDOWS_PER_PASS):
-            part = slice(first, first + _WINDOWS_PER_PASS)
-            columns = np.ascontiguousarray(windows[part].T)
+        for part, columns in _passes(windows):
             positions = gru.label_positions(self.network, columns)
             positions *= _may_be_letter(columns)[:, None]
             np.add.at(sums, owners[part], positions.sum(axis=0).T)
@@ -54,6 +54,51 @@ class LanguageModel:
         columns = [pa.array(names, pa.string()), pa.array(scores)]
         return pa.StructArray.from_arrays(columns, ["lang_pred", "score"])
 
+    def character_labels(self, texts: list[bytes]) -> Iterator[np.ndarray]:
+        """For each text, the number of the likeliest language at every character's first byte."""
+        windows, owners = _windows(texts)
+        labels = np.empty(windows.shape, np.int16)
+        for part, columns in _passes(windows):
+            labels[part] = gru.label_positions(self.network, columns).argmax(axis=1).T
+        for text, first in zip(texts, np.searchsorted(owners, np.arange(len(texts)))):
+            starts_character = np.frombuffer(text, np.uint8) & 0xC0 != 0x80
+            yield labels[first:].ravel()[: len(text)][starts_character]
+
+    def passages(self, texts: pa.StringArray, min_chars: int) -> pa.ListArray:
+        found = [[] for _ in range(len(texts))]
+        readable = np.flatnonzero(pc.match_substring_regex(texts, _LETTER))
+        if self.languages and readable.size:
+            contents = texts.take(readable).cast(pa.binary()).to_pylist()
+            for row, labels in zip(readable, self.character_labels(contents)):
+                runs = _lasting_runs(labels, min_chars)
+                found[row] = [(self.languages[label], start, end) for label, start, end in runs]
+        return pa.array(found, _ARROW_PASSAGES)
+
+
+def _lasting_runs(labels: np.ndarray, min_length: int) -> list[tuple[int, int, int]]:
+    """Cover labels with (label, start, end), changing the label only where a long run begins."""
+    starts = np.flatnonzero(np.append(True, labels[1:] != labels[:-1]))
+    starts = starts[np.diff(starts, append=len(labels)) >= min_length]
+    if not starts.size:
+        return [(np.bincount(labels).argmax(), 0, len(labels))]
+    starts = starts[np.diff(labels[starts], prepend=-1) != 0]
+    borders = starts[1:].tolist()
+    return list(zip(labels[starts], [0, *borders], [*borders, len(labels)]))
+
+
+def _windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Texts filled up with spaces and cut into rows of equal length, and the text of each row."""
+    filled = [text + b" " * (_WINDOW_BYTES - len(text) % _WINDOW_BYTES) for text in texts]
+    owners = np.repeat(np.arange(len(texts)), [len(text) // _WINDOW_BYTES for text in filled])
+    return _as_input(filled).reshape(-1, _WINDOW_BYTES), owners
+
+
+def _passes(windows: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """As many windows as the network reads side by side: their row numbers, and their transpose."""
+    for first in range(0, len(windows), _WINDOWS_PER_PASS):
+        part = slice(first, first + _WINDOWS_PER_PASS)
+        yield part, np.ascontiguousarray(windows[part].T)
+
 
 def _as_input(texts: list[bytes]) -> np.ndarray:
     """The bytes of the texts in a row. A to Z are lower-cased, so that capitals look familiar."""
@@ -128,6 +173,19 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return docs.withColumns({"lang_pred": prediction.lang_pred, "score": prediction.score})
 
 
+def label_passages(docs: DataFrame, model: LanguageModel, min_chars: int = 100) -> DataFrame:
+    """Add or replace `passages`: each whole `text` cut where its language changes, with no shuffle.
+
+    A passage has a `lang`, and a `start` and an exclusive `end` in code points. A new one begins
+    where `min_chars` characters in a row have another label; a text without such a run takes its
+    commonest label. Texts that are `und` have no passages. Every row stays, repeated ones too.
+    """
+    passages = text_function(
+        docs.sparkSession, lambda texts: model.passages(texts, min_chars), _PASSAGES
+    )
+    return docs.withColumn("passages", passages("text"))
+
+
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
     """Drop documents that are `und` or score under `min_score`, and fill in each missing `lang`."""
     name = spare_name(docs, "prediction")

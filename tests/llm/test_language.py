@@ -65,6 +65,25 @@ def test_each_position_has_its_own_label(model, examples):
     assert (labels[:400] == "de").mean() > 0.9 and (labels[-400:] == "fr").mean() > 0.9
 
 
+def test_passages_end_where_the_language_changes(spark, model, examples):
+    spliced = examples["de"][:700] + examples["fr"][:500] + examples["de"][700:1300]
+    docs = documents(spark, enumerate([spliced, examples["es"], examples["en"][:90], "1 + 2"]))
+    found = dict(language.label_passages(docs, model).select("doc_id", "passages").collect())
+    languages, starts, ends = zip(*found[0])
+    assert languages == ("de", "fr", "de") and (*starts, 1800) == (0, *ends)
+    assert starts == pytest.approx((0, 700, 1200), abs=100)
+    assert [found[id_] for id_ in (1, 2, 3)] == [[("es", 0, 2000)], [("en", 0, 90)], []]
+
+
+def test_passages_cover_odd_rows_and_no_rows(spark, model):
+    docs = odd_documents(spark)
+    lengths = F.transform("passages", lambda passage: passage.end - passage.start)
+    covered = F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
+    expected = [(doc.doc_id, len((doc.text or "").strip())) for doc in docs.collect()]
+    assert_rows(language.label_passages(docs, model).select("doc_id", covered), expected)
+    assert_rows(language.label_passages(docs.limit(0), model), [])
+
+
 def test_the_whole_text_counts_and_an_even_mixture_is_rejected(spark, model, examples):
     mostly_spanish = examples["en"] * 20 + examples["es"].upper() * 60
     texts = [mostly_spanish, " ".join(examples.values()), "12 + 3"]
