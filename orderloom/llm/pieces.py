@@ -121,7 +121,8 @@ class PieceModel:
 
 
 def _unigram_cut(scores: dict[str, float], user_defined: set[str]) -> Callable[[str], list[str]]:
-    bonuses = {piece: _USER_DEFINED_BONUS * (len(piece.encode()) - 1) for piece in user_defined}
+    sizes = {piece: len(piece.replace(" ", _SPACE_MARK).encode()) for piece in user_defined}
+    bonuses = {piece: _USER_DEFINED_BONUS * (size - 1) for piece, size in sizes.items()}
     rounded = {piece: np.float32(score) for piece, score in (scores | bonuses).items()}
     return Segmenter(rounded, np.float32(min(scores.values()) - _UNKNOWN_PENALTY)).segment
 

@@ -88,8 +88,9 @@ def test_user_defined_pieces_stay_whole(path, kind):
     first_added = len(proto.pieces)
     for text in ("<|endoftext|>", "<|endof", "|>the", "\n\n", "▁23", "🦔"):
         proto.pieces.add(piece=text, type=ModelProto.SentencePiece.USER_DEFINED)
-    parts = ["<|endoftext|>", "<|endof", "text|>", "the", "\n", " ", "23", "🦔", "é", "梦", "word"]
+    parts = [*"<|endoftext|> <|endof text|> the".split(), "\n", " ", "23", "🦔", "é", "梦", "word"]
     texts = ["".join(random.choices(parts, k=random.randint(0, 12))) for _ in range(1000)]
+    texts += [text + "\n\n\n" for text in texts]
     file = proto.SerializeToString()
     model, library = pieces.PieceModel(file), SentencePieceProcessor(model_proto=file)
     ids = model.encode(pa.array(texts))
