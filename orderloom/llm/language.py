@@ -187,7 +187,12 @@ def label_passages(docs: DataFrame, model: LanguageModel, min_chars: int = 100)
 
 
 def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5) -> DataFrame:
-    """Drop documents that are `und` or score under `min_score`, and fill in each missing `lang`."""
+    """Drop documents that are `und` or score under `min_score`, and fill in each missing `lang`.
+
+    A model that had no labels to learn from rejects only the texts without a letter.
+    """
+    if not model.languages:
+        return docs.where(F.col("text").rlike(_LETTER))
     name = spare_name(docs, "prediction")
     # Coming from a generator, the prediction cannot be copied into the filter and made twice.
     predicted = docs.withColumn(name, F.explode(F.array(_prediction(docs.sparkSession, model))))

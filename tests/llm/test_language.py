@@ -103,6 +103,13 @@ def test_odd_rows(spark):
     assert language.keep_identified(docs, model).columns == docs.columns
 
 
+def test_a_corpus_without_labels_keeps_its_readable_texts(spark):
+    docs = odd_documents(spark).withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(docs, language.fit_language_model(docs))
+    assert kept.columns == docs.columns
+    assert_rows(kept.select("doc_id"), zip([4, 4, 4, None, -7, 8]))
+
+
 @pytest.mark.parametrize(("examples", "expected"), [([], ("und", 0.0)), ([(1, "a")], ("en", 1.0))])
 def test_no_language_and_one_language(spark, examples, expected):
     model = language.fit_language_model(documents(spark, examples))
