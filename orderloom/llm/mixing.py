@@ -9,6 +9,7 @@ Spark reduces the corpus to the tokens in each combination of the targets' value
 the corpus, set the size of that table, and the fit needs nothing else.
 """
 
+import logging
 import zlib
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -30,6 +31,9 @@ Targets = Mapping[str, Mapping[object, float]]
 
 _KEYWORD_LENGTH = 6
 _MAX_FACTOR = 1e12
+_NOTABLE_ERROR = 0.001
+
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -69,7 +73,8 @@ def fit_mixture(
     """Calibrate chances so that `budget_share` of all `tokens` are expected, in the target shares.
 
     No document is repeated. A value with too few tokens for its share is kept whole, and the other
-    values of its column make up the difference in proportion. A null token count is 0.
+    values of its column make up the difference in proportion. A null token count is 0. Targets that
+    cannot all be met are logged as a warning, and those of the last column prevail.
     """
     if not targets or not 0 < budget_share <= 1:
         raise ValueError("give at least one target, and a budget share above 0 and up to 1")
@@ -88,7 +93,10 @@ def fit_mixture(
         wanted.append(_reachable(all_shares, np.bincount(own, sizes, len(all_shares)), budget))
     factors, error = _rake(classes, sizes, wanted, tolerance * budget, max_sweeps)
     fitted = {name: own.tolist() for name, own in zip(targets, factors)}
-    return Mixture(values, fitted, float(error / budget) if budget else 0.0)
+    mixture = Mixture(values, fitted, float(error / budget) if budget else 0.0)
+    if mixture.error > max(tolerance, _NOTABLE_ERROR):
+        log.warning("a target is missed by %.1f%% of the budget", 100 * mixture.error)
+    return mixture
 
 
 def _reachable(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:

@@ -62,10 +62,11 @@ def test_a_scarce_value_is_kept_whole_and_an_unwanted_one_goes(spark):
     assert tokens_by(rows, "source", mixture.probability()) == pytest.approx(expected)
 
 
-def test_contradicting_targets_show_in_the_error_and_impossible_ones_are_refused(spark):
+def test_contradicting_targets_show_in_the_error_and_impossible_ones_are_refused(spark, caplog):
     cells = [("a", "en", 9), ("b", "de", 9)]
     rows = frame(spark, cells, "source string, lang string, n_tokens long")
     assert mixing.fit_mixture(rows, {"source": {"a": 0.9}, "lang": {"en": 0.1}}).error > 0.5
+    assert "a target is missed" in caplog.text
     with pytest.raises(ValueError, match="source"):
         mixing.fit_mixture(rows, {"source": {"a": 0.9, "b": 0.2}})
 
