@@ -9,8 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.jobs.etl import REJECTS_OUTPUT, publish
+from orderloom.operators.parse import is_well_formed
 from orderloom.operators.skew import Lookup
-from orderloom.plans.feed import drop_headers, position_columns, rejected_lines, winning_lines
+from orderloom.plans.feed import (
+    drop_headers,
+    position_columns,
+    rejected_rows,
+    store_parsed,
+    winning_rows,
+)
 from orderloom.schemas import BOOLEAN, LONG, struct_of
 from orderloom.sources import tables
 from orderloom.sources.csv_files import open_lines
@@ -31,48 +38,43 @@ def run_gated(
     """Load the CSV files under `source` that pass the gate."""
     require_setting(source, "the input location")
     with open_lines(spark, source, headers=True) as feed:
-        load_gated(feed, feed.where(F.col("line_no") > 1), sink, tolerance)
+        load_gated(feed, sink, tolerance)
 
 
-def load_gated(
-    feed: DataFrame, lines: DataFrame, sink: Sink, tolerance: Fraction = TOLERANCE
-) -> None:
+def load_gated(feed: DataFrame, sink: Sink, tolerance: Fraction = TOLERANCE) -> None:
     """Publish the files whose share of malformed lines is within `tolerance`.
 
-    `feed` holds all lines, and `lines` those after the headers. All files are judged before
+    `feed` holds all lines, headers included, and each is parsed once. All files are judged before
     anything is published. Held files go whole to `held_lines`, and `load_report` tells what became
     of each file.
     """
     file_columns = [name for name in position_columns(feed) if name != "line_no"]
     key = "file_path" if "file_path" in file_columns else "file_id"
-
-    def count_per_file(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias(name))
+    faults = (~is_well_formed()).cast("long")
+    after_header = F.sum(faults) - F.min_by(faults, "line_no")
+    allowed = F.col("data_lines") * tolerance.numerator
 
     with scratch_scope():
-        rejects = materialize(rejected_lines(lines))
-        allowed = F.col("data_lines") * tolerance.numerator
+        parsed = store_parsed(feed)
         verdicts = materialize(
-            feed.groupBy(*file_columns)
-            .agg((F.count("*") - 1).alias("data_lines"))
-            .join(count_per_file(rejects, "rejected_lines"), key, "left")
-            .fillna(0)
+            parsed.groupBy(*file_columns)
+            .agg((F.count("*") - 1).alias("data_lines"), after_header.alias("rejected_lines"))
             .withColumn("held", F.col("rejected_lines") * tolerance.denominator > allowed)
         )
         held = Lookup(verdicts.where("held").select(key), key)
-        winners = materialize(winning_lines(held.join_to(lines, "anti")))
-        report = verdicts.join(count_per_file(winners, "staged_orders"), key, "left").fillna(0)
+        rows = drop_headers(parsed)
+        winners = materialize(winning_rows(held.join_to(rows, "anti")))
+        staged = winners.groupBy(key).agg(F.count("*").alias("staged_orders"))
         side_outputs = {
             HELD_OUTPUT: held.join_to(feed, "semi").select(*position_columns(feed), "line"),
-            REJECTS_OUTPUT: rejects,
-            REPORT_OUTPUT: report,
+            REJECTS_OUTPUT: rejected_rows(rows),
+            REPORT_OUTPUT: verdicts.join(staged, key, "left").fillna(0),
         }
         publish(sink, winners, side_outputs)
 
 
 def quality_gated_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the feed through the gate and return the report, one row per file."""
-    feed = tables.order_feed(spark, data_dir)
     sink = JsonlSink(spark, scratch_path(spark, "gated"))
-    load_gated(feed, drop_headers(feed), sink)
+    load_gated(tables.order_feed(spark, data_dir), sink)
     return sink.read(REPORT_OUTPUT, REPORT)

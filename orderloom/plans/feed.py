@@ -57,10 +57,21 @@ def drop_headers(feed: DataFrame) -> DataFrame:
     return feed.join(headers, ["file_id", "line_no"], "anti")
 
 
+def rejected_rows(parsed: DataFrame) -> DataFrame:
+    """The malformed rows of `parse_lines`: position, `reason`, `line_prefix` and the whole line."""
+    return parse_rejects(parsed).select(*position_columns(parsed), "reason", "line_prefix", "line")
+
+
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The malformed lines, whole, with their position, `reason` and `line_prefix`."""
-    rejects = parse_rejects(parse_lines(lines))
-    return rejects.select(*position_columns(lines), "reason", "line_prefix", "line")
+    """Parse lines and keep their `rejected_rows`."""
+    return rejected_rows(parse_lines(lines))
+
+
+def store_parsed(lines: DataFrame) -> DataFrame:
+    """Parse lines once for several uses. Only a malformed line keeps its text."""
+    text = F.when(~is_well_formed(), F.col("line")).alias("line")
+    columns = [*position_columns(lines), *ORDER_FIELDS, "n_fields", text]
+    return materialize(parse_lines(lines).select(*columns))
 
 
 def line_counts() -> list[Column]:

@@ -257,3 +257,8 @@ def test_a_held_file_supersedes_nothing(spark, tmp_path):
     assert_rows(etl.read_summary(sink), [("Books", 2024, 1, 9, 9, 9.0)])
     held = objects_in(tmp_path / "out" / gated_load.HELD_OUTPUT)
     assert sorted((row["file_id"], row["line_no"]) for row in held) == [(2, 1), (2, 2), (2, 3)]
+    rejects = objects_in(tmp_path / "out" / etl.REJECTS_OUTPUT)
+    assert sorted((row["file_id"], row["line_no"], row["line"]) for row in rejects) == [
+        (1, 11, "one fault in ten"),
+        (2, 3, "one fault in two"),
+    ]
