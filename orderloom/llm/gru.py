@@ -1,6 +1,8 @@
 """A bidirectional gated recurrent network that labels every byte of a window (Cho et al., 2014).
 
 Windows are the columns of a (position, window) array of bytes, so that many are read side by side.
+Gates and candidates are squashed by x / sqrt(1 + x * x), which has the shape of tanh at a fraction
+of its cost.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,20 +37,35 @@ def random_network(labels: int, units: int, random: np.random.Generator) -> Netw
     return Network(*(random.normal(0, 0.1, shape).astype(np.float32) for shape in shapes))
 
 
+def _squash(values: np.ndarray) -> None:
+    """Bring the values between -1 and 1, in place."""
+    squares = np.square(values)
+    squares += 1
+    values /= np.sqrt(squares, out=squares)
+
+
+def _squash_slope(results: np.ndarray) -> np.ndarray:
+    room = np.maximum(1 - np.square(results), 0)
+    return room * np.sqrt(room)
+
+
+def _gate_slope(gates: np.ndarray) -> np.ndarray:
+    return _squash_slope(2 * gates - 1) / 2
+
+
 def _read(network: Network, direction: int, windows: np.ndarray) -> Iterator[_Step]:
     inputs, recurrent = network.inputs[direction], network.recurrent[direction]
     state = np.zeros((windows.shape[1], inputs.shape[-1]), inputs.dtype)
     for bytes_here in windows[_DIRECTIONS[direction]]:
         driven, carried = inputs.take(bytes_here, axis=1), state @ recurrent
-        # The gates are worked out in place, with the logistic function written through tanh.
+        # A gate is a squashed value moved to lie between 0 and 1. All are worked out in place.
         gates, candidate = driven[:2], driven[2]
         gates += carried[:2]
-        gates *= 0.5
-        np.tanh(gates, out=gates)
+        _squash(gates)
         gates += 1
         gates *= 0.5
         candidate += gates[1] * carried[2]
-        np.tanh(candidate, out=candidate)
+        _squash(candidate)
         before, state = state, state - candidate
         state *= gates[0]
         state += candidate
@@ -87,11 +104,10 @@ def gradient(
         for step, error in zip(reversed(steps), errors[order][::-1]):
             total.outputs[way] += error @ step.after
             d_state += error.T @ network.outputs[way]
-            d_fresh = d_state * (1 - step.update)
-            d_update = d_fresh * (step.before - step.candidate) * step.update
-            d_candidate = d_fresh * (1 - step.candidate**2)
+            d_update = d_state * (step.before - step.candidate) * _gate_slope(step.update)
+            d_candidate = d_state * (1 - step.update) * _squash_slope(step.candidate)
             d_carried = d_candidate * step.reset
-            d_reset = d_carried * step.carried * (1 - step.reset)
+            d_reset = d_candidate * step.carried * _gate_slope(step.reset)
             d_driven.append([d_update, d_reset, d_candidate])
             d_products = np.array([d_update, d_reset, d_carried])
             total.recurrent[way] += step.before.T @ d_products

@@ -23,7 +23,7 @@ UNDETERMINED = "und"
 _LETTER = r"\pL"
 _WINDOW_BYTES = 48
 _EXCERPT_BYTES = 4 * _WINDOW_BYTES
-_WINDOWS_PER_PASS = 768
+_WINDOWS_PER_PASS = 1536
 _WINDOWS_PER_STEP = 64
 _PASSAGES = "array<struct<lang: string, start: long, end: long>>"
 _ARROW_PASSAGES = pa.list_(pa.struct({"lang": pa.string(), "start": pa.int64(), "end": pa.int64()}))
