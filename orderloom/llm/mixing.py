@@ -128,16 +128,23 @@ def _rake(
     return factors, error()
 
 
-def sample_mixture(docs: DataFrame, mixture: Mixture, seed: int = 0) -> DataFrame:
+def sample_mixture(
+    docs: DataFrame, mixture: Mixture, seed: int = 0, identity: Column | str = "doc_id"
+) -> DataFrame:
     """Keep each row, unchanged, with its calibrated chance. Nothing is shuffled.
 
-    The draw is a hash of `doc_id`, so a retried task and a rerun keep the same rows. Rows of one id
-    share a draw, and so do all rows without one.
+    The draw is a hash of `identity`, so a retried task and a rerun keep the same rows. Rows that
+    agree in it stay or go together; where ids may be missing or repeated, pass `id_and_text()`.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / 2.0**53
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2.0**53
     return docs.where(draw < mixture.probability())
 
 
+def id_and_text() -> Column:
+    """An identity that tells documents apart even under a null or placeholder `doc_id`."""
+    return F.xxhash64("doc_id", "text")
+
+
 def tempered_targets(
     docs: DataFrame,
     columns: Sequence[str],
@@ -192,17 +199,21 @@ def _even_mixture(docs: DataFrame, profile: str, budget_share: float) -> Mixture
 def even_out(docs: DataFrame, budget_share: float = 0.5, seed: int = 0) -> DataFrame:
     """Sample `budget_share` of the tokens so that no `source`, `lang` or topic dominates.
 
-    Rows keep their columns. The texts are scanned twice, which costs less than shuffling them.
+    Rows keep their columns, and only those equal in both `doc_id` and `text` share a draw. The
+    texts are scanned twice, which costs less than shuffling them.
     """
     name = spare_name(docs, "profile")
     profiled = docs.withColumn(name, text_profile(docs.sparkSession))
-    return sample_mixture(profiled, _even_mixture(profiled, name, budget_share), seed).drop(name)
+    mixture = _even_mixture(profiled, name, budget_share)
+    return sample_mixture(profiled, mixture, seed, id_and_text()).drop(name)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that `even_out` keeps, each with its attributes, tokens and probability."""
     docs = tables.documents(spark, data_dir)
-    profiled = materialize(docs.select("doc_id", "source", "lang", text_profile(spark).alias("of")))
+    derived = text_profile(spark).alias("of"), id_and_text().alias("identity")
+    profiled = materialize(docs.select("doc_id", "source", "lang", *derived))
     mixture = _even_mixture(profiled, "of", budget_share=0.5)
-    sample = sample_mixture(profiled, mixture).withColumn("probability", mixture.probability())
-    return sample.select("doc_id", "source", "lang", "of.topic", "of.n_tokens", "probability")
+    sample = sample_mixture(profiled, mixture, identity="identity")
+    probability = mixture.probability().alias("probability")
+    return sample.select("doc_id", "source", "lang", "of.topic", "of.n_tokens", probability)

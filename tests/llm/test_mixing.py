@@ -92,6 +92,12 @@ def test_odd_rows_stay_as_they_are_and_no_rows_give_none(spark):
     assert_rows(mixing.even_out(docs.limit(0)), [])
 
 
+@pytest.mark.parametrize("shared_id", [None, 0])
+def test_different_texts_under_one_id_are_drawn_one_by_one(spark, shared_id):
+    docs = documents(spark, ((shared_id, f"note {number}") for number in range(2000)))
+    assert mixing.even_out(docs).count() == pytest.approx(1000, rel=0.1)
+
+
 def test_realistic_documents_are_halved_and_evened_out(spark, sample_dir):
     docs = tables.documents(spark, sample_dir)
     before = tokens_by(docs.withColumn("n_tokens", mixing.text_profile(spark).n_tokens), "lang")
