@@ -43,7 +43,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample half of the tokens, evening out sources, languages and topics; null counts as rare."""
+    """Sample half of the tokens, evening out sources, languages and topics; null is a value too."""
     return mixing.even_out(docs, budget_share=0.5)
 
 

@@ -5,8 +5,9 @@ Sources, languages and topics overlap, so weighting by one shifts the shares of
 after the other until all token shares are met. A document's chance to stay is the product of its
 factors.
 
-Spark reduces the corpus to the tokens in each combination of the targets' values. The targets, not
-the corpus, set the size of that table, and the fit needs nothing else.
+Spark reduces the corpus to the tokens in each combination of values, and the fit needs nothing
+else. In `fit_mixture` the caller's targets set the size of that table. In `even_out` every value
+has a target, however many there are, so the chances are a table too and are joined to the rows.
 """
 
 import logging
@@ -21,8 +22,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.llm import tables
+from orderloom.llm import raking, tables
 from orderloom.llm.tasks import spare_name, text_function
+from orderloom.operators.skew import Lookup
 from orderloom.sources.scratch import materialize
 
 # For each column, the share of the tokens that each value is to have. What is left of 1 goes to all
@@ -90,20 +92,19 @@ def fit_mixture(
     budget, wanted = budget_share * sizes.sum(), []
     for own, shares in zip(classes, targets.values()):
         all_shares = np.array([round(max(0, 1 - sum(shares.values())), 9), *shares.values()])
-        wanted.append(_reachable(all_shares, np.bincount(own, sizes, len(all_shares)), budget))
+        available = np.bincount(own, sizes, len(all_shares))
+        wanted.append(raking.reachable(all_shares, available, budget))
     factors, error = _rake(classes, sizes, wanted, tolerance * budget, max_sweeps)
     fitted = {name: own.tolist() for name, own in zip(targets, factors)}
     mixture = Mixture(values, fitted, float(error / budget) if budget else 0.0)
-    if mixture.error > max(tolerance, _NOTABLE_ERROR):
-        log.warning("a target is missed by %.1f%% of the budget", 100 * mixture.error)
+    if mixture.error > tolerance:
+        _warn_if_notable(mixture.error)
     return mixture
 
 
-def _reachable(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Scale the shares until, each cut off at the tokens available, they fill the budget."""
-    scales = np.sort(np.append(0, available[shares > 0] / shares[shares > 0]))
-    filled = [np.minimum(available, scale * shares).sum() for scale in scales]
-    return np.minimum(available, np.interp(budget, filled, scales) * shares)
+def _warn_if_notable(error: float) -> None:
+    if error > _NOTABLE_ERROR:
+        log.warning("a target is missed by %.1f%% of the budget", 100 * error)
 
 
 def _rake(
@@ -136,8 +137,11 @@ def sample_mixture(
     The draw is a hash of `identity`, so a retried task and a rerun keep the same rows. Rows that
     agree in it stay or go together; where ids may be missing or repeated, pass `id_and_text()`.
     """
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2.0**53
-    return docs.where(draw < mixture.probability())
+    return docs.where(_draw(seed, identity) < mixture.probability())
+
+
+def _draw(seed: int, identity: Column | str) -> Column:
+    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), identity), 11) / 2.0**53
 
 
 def id_and_text() -> Column:
@@ -145,28 +149,6 @@ def id_and_text() -> Column:
     return F.xxhash64("doc_id", "text")
 
 
-def tempered_targets(
-    docs: DataFrame,
-    columns: Sequence[str],
-    tokens: str = "n_tokens",
-    power: float = 0.5,
-    least_share: float = 0.002,
-) -> Targets:
-    """Targets in proportion to the present token shares raised to `power`, which evens them out.
-
-    Null and the values with under `least_share` of the tokens count as one, so that a column has at
-    most 1 / `least_share` targets however many values it has.
-    """
-    total, targets = docs.agg(F.zeroifnull(F.sum(tokens))).first()[0], {}
-    for name in columns:
-        sizes = docs.groupBy(F.col(name).alias("value")).agg(F.sum(tokens).alias("size")).dropna()
-        named = dict(sorted(sizes.where(F.col("size") >= max(1, least_share * total)).collect()))
-        rest = total - sum(named.values())
-        scale = sum(size**power for size in [*named.values(), rest] if size)
-        targets[name] = {value: size**power / scale for value, size in named.items()}
-    return targets
-
-
 def text_profile(spark: SparkSession, topics: int = 8) -> Column:
     """A struct with the `n_tokens` and the `topic` of `text`, for corpora that come without them.
 
@@ -187,25 +169,30 @@ def text_profile(spark: SparkSession, topics: int = 8) -> Column:
     return text_function(spark, of_texts, "struct<n_tokens: long, topic: int>")("text")
 
 
-def _even_mixture(docs: DataFrame, profile: str, budget_share: float) -> Mixture:
-    """Fit tempered shares of source, language and topic, in one scan."""
-    topic, tokens = f"{profile}.topic", f"{profile}.n_tokens"
-    cells = docs.groupBy("source", "lang", topic).agg(F.sum(tokens).alias("n_tokens"))
-    cells = materialize(cells.withColumn(profile, F.struct("topic", "n_tokens")))
-    targets = tempered_targets(cells, ["source", "lang", topic], tokens)
-    return fit_mixture(cells, targets, budget_share, tokens)
+def _with_even_chances(
+    docs: DataFrame, profile: str, chance: str, budget_share: float
+) -> DataFrame:
+    """Add the column `chance`, fitted to tempered shares of every source, language and topic."""
+    cell, key = F.struct("source", "lang", f"{profile}.topic"), spare_name(docs, "cell")
+    cells = docs.groupBy(cell.alias("cell")).agg(F.sum(f"{profile}.n_tokens").alias("size"))
+    chances, error = raking.tempered_chances(cells, budget_share)
+    _warn_if_notable(error)
+    return Lookup(chances.toDF(key, chance), key).join_to(docs.withColumn(key, cell)).drop(key)
 
 
 def even_out(docs: DataFrame, budget_share: float = 0.5, seed: int = 0) -> DataFrame:
     """Sample `budget_share` of the tokens so that no `source`, `lang` or topic dominates.
 
+    Each value, however rare and null too, is to have a share in proportion to the square root of
+    its tokens. Targets that cannot all be met are logged as a warning.
+
     Rows keep their columns, and only those equal in both `doc_id` and `text` share a draw. The
-    texts are scanned twice, which costs less than shuffling them.
+    texts are scanned again to be drawn, and shuffled only if the chances are too many to broadcast.
     """
-    name = spare_name(docs, "profile")
-    profiled = docs.withColumn(name, text_profile(docs.sparkSession))
-    mixture = _even_mixture(profiled, name, budget_share)
-    return sample_mixture(profiled, mixture, seed, id_and_text()).drop(name)
+    profile, chance = spare_name(docs, "profile"), spare_name(docs, "chance")
+    profiled = docs.withColumn(profile, text_profile(docs.sparkSession))
+    rated = _with_even_chances(profiled, profile, chance, budget_share)
+    return rated.where(_draw(seed, id_and_text()) < F.col(chance)).drop(profile, chance)
 
 
 def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +200,6 @@ def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.documents(spark, data_dir)
     derived = text_profile(spark).alias("of"), id_and_text().alias("identity")
     profiled = materialize(docs.select("doc_id", "source", "lang", *derived))
-    mixture = _even_mixture(profiled, "of", budget_share=0.5)
-    sample = sample_mixture(profiled, mixture, identity="identity")
-    probability = mixture.probability().alias("probability")
-    return sample.select("doc_id", "source", "lang", "of.topic", "of.n_tokens", probability)
+    rated = _with_even_chances(profiled, "of", "probability", budget_share=0.5)
+    sample = rated.where(_draw(0, "identity") < F.col("probability"))
+    return sample.select("doc_id", "source", "lang", "of.topic", "of.n_tokens", "probability")

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.llm import mixing, tables
-from tests.llm.support import documents, odd_documents, plan_of, with_clashing_columns
+from tests.llm.support import DOCUMENTS, documents, odd_documents, plan_of, with_clashing_columns
 from tests.support import assert_rows, frame
 
 TARGETS = {
@@ -71,11 +71,18 @@ def test_contradicting_targets_show_in_the_error_and_impossible_ones_are_refused
         mixing.fit_mixture(rows, {"source": {"a": 0.9, "b": 0.2}})
 
 
-def test_tempered_targets_pool_rare_values(spark):
-    sizes = [("big", 64), ("small", 36), (None, 6), *((str(n), 1) for n in range(30))]
-    rows = frame(spark, sizes, "source string, n_tokens long")
-    targets = mixing.tempered_targets(rows, ["source"], least_share=0.02)
-    assert targets == {"source": {"big": 0.4, "small": 0.3}}
+def test_a_hot_source_gives_way_to_a_thousand_small_ones(spark, tmp_path):
+    sources = ["hot"] * 2000 + [f"small {number}" for number in range(1000)] * 4
+    rows = [(id_, "a b c", "en", source, 5) for id_, source in enumerate(sources)]
+    docs = frame(spark, rows, DOCUMENTS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    mixed = mixing.mixed_documents(spark, str(tmp_path)).collect()
+    scale = 3000 / (2000**0.5 + 1000 * 4**0.5)
+    expected = [scale / (2000 if row.source == "hot" else 4) ** 0.5 for row in mixed]
+    assert [row.probability for row in mixed] == pytest.approx(expected)
+    assert len(mixed) == pytest.approx(3000, rel=0.05)
+    assert sum(row.source == "hot" for row in mixed) / len(mixed) == pytest.approx(0.022, abs=0.01)
+    assert_rows(mixing.even_out(docs), [rows[row.doc_id] for row in mixed])
 
 
 def test_texts_with_one_keyword_share_a_topic(spark):
