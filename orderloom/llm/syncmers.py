@@ -7,7 +7,7 @@ document it stands. About 2 in k - s + 1 positions are anchors, and two texts th
 of 2k - s - 1 units are sure to share one.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,10 @@ CHARACTERS = r"(?s)."
 _LOW_HALF = 2**32 - 1
 _MIDDLE = 2**31
 
+# The offsets in one piece of a text. Rows of over 100 columns (`spark.sql.codegen.maxFields`) are
+# compiled into many small methods; narrower ones would make one, too long for the JVM to optimise.
+_PIECE_OFFSETS = 100
+
 
 def add_fingerprints(docs: DataFrame, k: int = 5, s: int = 2, unit: str = WORDS) -> DataFrame:
     """Add or replace `fingerprint` for each whole `text`, without a shuffle.
@@ -36,10 +40,10 @@ def add_fingerprints(docs: DataFrame, k: int = 5, s: int = 2, unit: str = WORDS)
 def anchors(text: Column | str, k: int = 5, s: int = 2, unit: str = WORDS) -> Column:
     """A text's anchors, in order. Each is a long: its offset in units, then 32 bits of its hash.
 
-    A text too short to have a syncmer is one anchor as a whole.
+    A text too short to have a syncmer is one anchor as a whole. For the characters of a corpus,
+    `character_anchors` gives the same in a fraction of the time.
     """
-    if not 0 < s < k:
-        raise ValueError("the inner runs must be shorter than the k-mers, and not empty")
+    _require_inner_runs(k, s)
 
     def of_units(units: Column) -> Column:
         def hashed(offset: Column, length: int) -> Column:
@@ -77,6 +81,66 @@ def _syncmer_offsets(runs: Column, reach: int, last: Column) -> Column:
     return _let(minima, lambda own: F.filter(_up_to(last), lambda at: own[at] != own[at + 1]))
 
 
+def character_anchors(rows: DataFrame, texts: Sequence[str], k: int, s: int) -> DataFrame:
+    """Replace each of the columns `texts` by its `anchors` over `CHARACTERS`.
+
+    Spark interprets loops over arrays, but compiles plain columns. So the texts are cut into
+    overlapping pieces, each a row with a column for every run, and their anchors are gathered again
+    by the other columns. Those must tell the rows apart, and should be small. Nothing is shuffled
+    if the rows are already partitioned by some of them.
+    """
+    _require_inner_runs(k, s)
+    keys = [name for name in rows.columns if name not in texts]
+    step = max(_PIECE_OFFSETS, k - s)
+    with_overlap = F.lit(f"(?s)(?=(.{{1,{step + k - 1}}})).{{1,{step}}}")
+    pieces = F.regexp_extract_all("_text", with_overlap, 1)
+    piece, start, offsets = F.col("_piece"), F.col("_number") * step, F.col("_offsets")
+
+    def hashed(passage: Column) -> Column:
+        return F.xxhash64(F.split(passage, "")).bitwiseAND(_LOW_HALF)
+
+    def anchor(at: Column) -> Column:
+        return _pack(start + at, hashed(F.substring(piece, at + 1, k)))
+
+    def gathered(column: int) -> Column:
+        own = F.when(F.col("_column") == column, F.col("_found"))
+        return F.flatten(F.sort_array(F.collect_list(own)))
+
+    # Any k - s offsets in a row hold a syncmer, so a first piece without one is the whole text.
+    is_short = (start == 0) & (F.size(offsets) == 0)
+    found = F.when(is_short, F.array(hashed(piece))).otherwise(F.transform(offsets, anchor))
+    return (
+        rows.select(*keys, F.posexplode(F.array(*map(whole_text, texts))).alias("_column", "_text"))
+        .select(*keys, "_column", F.posexplode_outer(pieces).alias("_number", "_piece"))
+        .transform(_add_piece_offsets, k, s, step)
+        .select(*keys, "_column", found.alias("_found"))
+        .groupBy(*keys)
+        .agg(*(gathered(column).alias(name) for column, name in enumerate(texts)))
+        .select(rows.columns)
+    )
+
+
+def _add_piece_offsets(pieces: DataFrame, k: int, s: int, count: int) -> DataFrame:
+    """Add `_offsets`: those of the first `count` in each `_piece` at which a syncmer starts."""
+    characters = F.split("_piece", "")
+    units = [F.get(characters, at) for at in range(count + k - 1)]
+    # As in `anchors`, a run has its offset below its hash.
+    packed = {
+        f"_run_{at}": _pack(F.xxhash64(*units[at : at + s]), F.lit(at))
+        for at in range(count + k - s)
+    }
+    runs, last_offset = [F.col(name) for name in packed], F.col("_last")
+
+    def if_syncmer(at: int) -> Column:
+        first, *inner, last = runs[at : at + k - s + 1]
+        is_closed = F.least(first, last) == F.least(first, last, *inner)
+        return F.when((last_offset >= at) & is_closed, at).otherwise(-1)
+
+    return pieces.withColumns({"_last": F.length("_piece") - k, **packed}).withColumn(
+        "_offsets", F.array_remove(F.array(*map(if_syncmer, range(count))), -1)
+    )
+
+
 def fingerprint(anchors: Column | str) -> Column:
     """Anchors as text: hexadecimal numbers, of which the last eight digits are the hash."""
     return F.array_join(F.transform(anchors, lambda anchor: F.hex(anchor)), " ")
@@ -115,11 +179,16 @@ def matches(left: Column | str, right: Column | str) -> Column:
 
 def likeness(left: Column | str, right: Column | str) -> Column:
     """The share of two texts' distinct anchoring k-mers that match; 1 if neither has any."""
-    hashes = F.transform(F.concat(left, right), lambda anchor: anchor.bitwiseAND(_LOW_HALF))
-    share = F.try_divide(F.size(matches(left, right)), F.size(F.array_distinct(hashes)))
+    sides = [F.transform(own, lambda anchor: anchor.bitwiseAND(_LOW_HALF)) for own in (left, right)]
+    share = F.try_divide(F.size(F.array_intersect(*sides)), F.size(F.array_union(*sides)))
     return F.coalesce(share, F.lit(1.0))
 
 
+def _require_inner_runs(k: int, s: int) -> None:
+    if not 0 < s < k:
+        raise ValueError("the inner runs must be shorter than the k-mers, and not empty")
+
+
 def _pack(high: Column, low: Column) -> Column:
     return F.shiftleft(high.cast("long"), 32).bitwiseOR(low.cast("long"))
 

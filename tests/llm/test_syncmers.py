@@ -38,6 +38,26 @@ def test_anchors_follow_their_definition(spark, options):
     assert_rows(anchors, [(id_, plain_anchors(text, *options)) for id_, text in enumerate(texts)])
 
 
+@pytest.mark.parametrize(("k", "s"), [(16, 5), (2, 1), (3, 1)])
+def test_cutting_texts_into_pieces_loses_and_doubles_no_anchor(spark, k, s):
+    # Made up for the test: a text that ends at every place around the borders of its pieces.
+    mixed = prose(1).translate(str.maketrans("abcd", "é梦😀\n"))
+    texts = [None, *awkward_texts(100), *(mixed[:length] for length in range(330))]
+    rows = [(text, id_, other) for id_, (text, other) in enumerate(zip(texts, reversed(texts)))]
+    plain = {text: plain_anchors(text or "", k, s, syncmers.CHARACTERS) for text in texts}
+    pairs = frame(spark, rows, "a string, id long, b string")
+    found = syncmers.character_anchors(pairs, ["a", "b"], k, s)
+    assert_rows(found, [(plain[a], id_, plain[b]) for a, id_, b in rows])
+
+
+def test_pieces_are_gathered_without_python_or_a_further_shuffle(spark):
+    docs = documents(spark, [(1, prose(1)), (None, prose(2))]).repartition(2, "doc_id")
+    found = syncmers.character_anchors(docs, ["text"], 16, 5)
+    assert re.findall("Python|Arrow|Exchange", plan_of(found)) == ["Exchange"]
+    in_place = docs.withColumn("text", syncmers.anchors("text", 16, 5, syncmers.CHARACTERS))
+    assert_rows(found, in_place.collect())
+
+
 def compared(spark, pairs, measure) -> list:
     sides = frame(spark, pairs, "a string, b string").select(*map(syncmers.anchors, "ab"))
     return [row[0] for row in sides.toDF("a", "b").select(measure("a", "b")).collect()]
