@@ -1,6 +1,7 @@
 """Files of the `tokenizers` library, and encoding whole batches with it."""
 
 import json
+from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -14,8 +15,15 @@ from orderloom.llm.words import ID_LISTS, WordEncoder
 # Byte-level vocabularies spell visible bytes as themselves, and the others from U+0100 on.
 _VISIBLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 _BYTE_OF = dict(enumerate((byte for byte in range(0x100) if byte not in _VISIBLE), 0x100))
+_SPELLING = np.arange(0x100, dtype="<u2")
+_SPELLING[list(_BYTE_OF.values())] = list(_BYTE_OF)
+
+# No byte is spelled like this, so no merge reaches across it.
+_WORD_END = "\n"
 
 _WORDS_PER_RUN = 64
+# The masks of this many bytes stay in the processor's cache.
+_BLOCK_BYTES = 2**16
 
 
 def token_bytes(token: str) -> bytes:
@@ -51,39 +59,122 @@ class BatchEncoder:
         self._tokenizer.no_padding()
         config = json.loads(file)
         self._splits_at_spaces = is_plain_byte_level(config)
-        self._by_word = WordEncoder(_is_border, self._encode_words)
+        self._by_word = WordEncoder(self._is_border, self._encode_words)
         vocabulary = self._tokenizer.get_vocab()
         self._lengths = np.zeros(max(vocabulary.values()) + 1, np.int32)
         self._lengths[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._in_added_token = np.zeros((0x100, 0x100), bool)
         for token in config["added_tokens"]:
-            self._lengths[token["id"]] = len(token["content"].encode())
+            content = np.frombuffer(token["content"].encode(), np.uint8)
+            self._lengths[token["id"]] = len(content)
+            self._in_added_token[content[:-1], content[1:]] = True
+        self._word_end_id, self._merger = len(self._lengths), None
+        splits_letters = any(token["content"].isalpha() for token in config["added_tokens"])
+        if self._splits_at_spaces and not splits_letters:
+            config["model"]["vocab"][_WORD_END] = self._word_end_id
+            self._merger = Tokenizer.from_str(json.dumps({"model": config["model"]}))
 
     def encode(self, texts: pa.StringArray) -> pa.ListArray:
         if self._splits_at_spaces:
             return self._by_word.encode(texts)
-        return pa.array((self._ids(text.as_py()) for text in texts), ID_LISTS)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return pa.array((_ids(self._tokenizer, text.as_py()) for text in texts), ID_LISTS)
+
+    def _is_border(self, data: np.ndarray) -> np.ndarray:
+        """Cut at spaces and around letters, so that a word is not new with each mark beside it."""
+        is_border = np.empty(len(data), bool)
+        for start in range(0, len(data), _BLOCK_BYTES):
+            # A border depends on a byte, the three before it and the one after it.
+            first, end = max(start - 3, 0), start + _BLOCK_BYTES
+            block = data[first : end + 1]
+            cuts = _is_space_border(block)
+            edges = np.flatnonzero(_is_letter_border(block) & ~cuts)
+            cuts[edges] = ~self._in_added_token[block[edges - 1], block[edges]]
+            is_border[start:end] = cuts[start - first : end - first]
+        return is_border
 
     def _encode_words(self, words: pa.StringArray) -> pa.ListArray:
+        """Splitting takes half of the library's time, and is spared where it would do nothing."""
+        if self._merger is None or not len(words):
+            return self._split_and_merge(words)
+        whole = _is_letter_word(words)
+        parts = self._merge(words.filter(whole)), self._split_and_merge(words.filter(~whole))
+        places = np.where(whole, whole.cumsum(), whole.sum() + (~whole).cumsum()) - 1
+        return pa.concat_arrays(parts).take(places)
+
+    def _merge(self, words: pa.StringArray) -> pa.ListArray:
+        """Give runs of words that the pattern leaves whole straight to the library's model."""
+        data, starts = utf8_bytes(words)
+        spelled = np.insert(_SPELLING[data], starts[1:], ord(_WORD_END))
+        text, numbers = spelled.tobytes().decode("utf-16-le"), np.arange(len(starts))
+        bounds = [*(starts + numbers)[:-1:_WORDS_PER_RUN], len(text)]
+        ids = _joined_ids(self._merger, (text[start:end] for start, end in pairwise(bounds)))
+        is_end = ids == self._word_end_id
+        offsets = np.flatnonzero(np.append(True, is_end)) - numbers
+        return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~is_end])
+
+    def _split_and_merge(self, words: pa.StringArray) -> pa.ListArray:
         """Encode runs of words as one text; the lengths of the tokens tell where each word ends.
 
         A run ends wherever the pattern might not cut between two of the words.
         """
         data, starts = utf8_bytes(words)
-        ends_run = ~np.append(_is_border(data), False)[starts]
+        ends_run = ~np.append(_is_space_border(data), False)[starts]
         ends_run[::_WORDS_PER_RUN] = True
         runs = (data[start:end].tobytes().decode() for start, end in pairwise(starts[ends_run]))
-        ids = np.fromiter(chain.from_iterable(map(self._ids, runs)), np.int32)
+        ids = _joined_ids(self._tokenizer, runs)
         offsets = np.searchsorted(self._lengths[ids].cumsum(), starts, "right")
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids)
 
 
-def _is_border(data: np.ndarray) -> np.ndarray:
-    """The byte-level pattern always cuts before a space that has a visible neighbour."""
-    visible = np.pad((data > 0x20) & (data < 0x7F), 1)
-    return (data == 0x20) & (visible[:-2] | visible[2:])
+def _ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+
+
+def _joined_ids(tokenizer: Tokenizer, texts: Iterable[str]) -> np.ndarray:
+    return np.fromiter(chain.from_iterable(_ids(tokenizer, text) for text in texts), np.int32)
+
+
+def _is_space_border(data: np.ndarray) -> np.ndarray:
+    """The byte-level pattern always cuts before a space that follows a visible character.
+
+    The byte after the space tells nothing, as it may belong to the next text.
+    """
+    visible = (data > 0x20) & (data < 0x7F)
+    return (data == 0x20) & np.append(False, visible)[:-1]
+
+
+def _is_letter_border(data: np.ndarray) -> np.ndarray:
+    """The pattern cuts between a letter and any other ASCII character that follows it.
+
+    It also cuts before a letter that follows a digit, a mark or a lone line break. An apostrophe is
+    no such mark, as it may start a contraction.
+    """
+    letter = _is_letter(data)
+    visible = (data > 0x20) & (data < 0x7F) | letter
+    ends_piece = visible & ~letter & (data != ord("'"))
+    ends_piece[1:] |= visible[:-1] & (data[1:] == ord("\n"))
+    is_border = np.zeros(len(data), bool)
+    is_border[1:] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80) | ends_piece[:-1] & letter[1:]
+    return is_border
+
+
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    """Mark the bytes of the Latin letters up to U+027F and of the Cyrillic ones up to U+047F."""
+    lower = data | 0x20
+    leads = (data >= 0xC3) & (data <= 0xC9) | (data == 0xD0) | (data == 0xD1)
+    # The signs for times and divide lie among the accented letters.
+    leads[:-1] &= (data[:-1] != 0xC3) | (lower[1:] != 0xB7)
+    letter = (lower >= ord("a")) & (lower <= ord("z")) | leads
+    letter[1:] |= leads[:-1]
+    return letter
+
+
+def _is_letter_word(words: pa.StringArray) -> np.ndarray:
+    """Mark the words that have only letters, after at most one space."""
+    data, starts = utf8_bytes(words)
+    fits, firsts = _is_letter(data), starts[:-1]
+    fits[firsts] |= data[firsts] == 0x20
+    return np.logical_and.reduceat(fits, firsts)
 
 
 @lru_cache(maxsize=1)
