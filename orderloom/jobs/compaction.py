@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.operators.skew import broadcast_if_small
 from orderloom.schemas import CLEAN_RECORDS, INT, PERIOD, struct_of
+from orderloom.settings import session_defaults
 from orderloom.sources.files import Folder, NewFolder
 from orderloom.sources.partitioned import read_by_month
 from orderloom.sources.scratch import materialize
@@ -23,6 +24,9 @@ TARGET_ROWS = 1_000_000
 _COPIES = "_compaction"
 _SAVED, _APPLIED = "_SAVED", "_APPLIED"
 
+# A task writes one file. Unless it may keep more open, Spark first sorts all its rows by partition.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": 2}
+
 log = logging.getLogger(__name__)
 
 
@@ -106,16 +110,17 @@ def _dealt_rows(spark: SparkSession, table: str, schema: StructType, files: Data
 
 
 def _apply(spark: SparkSession, copy: Folder, table: str, schema: StructType) -> None:
-    (
-        spark.read.schema(struct_of(schema, target=INT))
-        .parquet(copy.path)
-        .repartitionById(int(copy.read_text(_SAVED)), "target")
-        .drop("target")
-        .write.mode("overwrite")
-        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
-        .partitionBy(*PERIOD)
-        .parquet(table)
-    )
+    with session_defaults(spark, _UNSORTED_WRITE):
+        (
+            spark.read.schema(struct_of(schema, target=INT))
+            .parquet(copy.path)
+            .repartitionById(int(copy.read_text(_SAVED)), "target")
+            .drop("target")
+            .write.mode("overwrite")
+            .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
+            .partitionBy(*PERIOD)
+            .parquet(table)
+        )
     copy.publish_text(_APPLIED, "")
 
 

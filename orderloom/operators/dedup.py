@@ -1,10 +1,14 @@
 """Choosing the leading rows of each key."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom import settings
+from orderloom.operators.skew import hot_key_test
+
 
 def top_per_key(
     rows: DataFrame,
@@ -42,3 +46,25 @@ def dedup_latest(
 def dedup_earliest(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """Keep, for each key, the whole row with the least values of `order_by`."""
     return top_per_key(rows, keys, order_by, 1, "_rank").drop("_rank")
+
+
+def drop_copies(rows: DataFrame, key: str) -> DataFrame:
+    """Keep any one row of each key, null too, in tasks that do not grow with the table.
+
+    The rows are counted now. Many are dealt out unsorted to as many tasks as they need, whatever
+    the session's splits and partitions. Only hot keys are thinned first, lest they fill one task.
+    """
+
+    def one_each(part: DataFrame) -> DataFrame:
+        return dedup_earliest(part, [key], [key])
+
+    spark = rows.sparkSession
+    needed = ceil(rows.count() / settings.sort_rows(spark))
+    if needed <= 1:
+        return one_each(rows)
+    tasks = max(needed, spark.sparkContext.defaultParallelism)
+    is_hot = hot_key_test(rows, key)
+    if is_hot is None:
+        return one_each(rows.repartition(tasks, key))
+    ordinary = rows.where(~is_hot).repartition(tasks, key)
+    return one_each(ordinary).unionByName(one_each(rows.where(is_hot)))

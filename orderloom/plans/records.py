@@ -21,7 +21,7 @@ _TEXT_BESIDE_ID = [name for name in TEXT_FIELDS if name != "order_id"]
 
 def distinct_records(records: DataFrame) -> DataFrame:
     """Drop redeliveries. Rows that share a `record_id` are copies, so any of them will do."""
-    return dedup.dedup_earliest(records, ["record_id"], ["record_id"])
+    return dedup.drop_copies(records, "record_id")
 
 
 def enriched_records(records: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 BROADCAST_BYTES = "spark.orderloom.broadcastBytes"
 HOT_KEY_ROWS = "spark.orderloom.hotKeyRows"
 BUCKET_BYTES = "spark.orderloom.bucketBytes"
+SORT_ROWS = "spark.orderloom.sortRows"
 
 
 def broadcast_bytes(spark: SparkSession) -> int:
@@ -25,6 +26,11 @@ def bucket_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(BUCKET_BYTES, str(128 * 2**20)))
 
 
+def sort_rows(spark: SparkSession) -> int:
+    """The number of rows that one task should sort to drop the copies among them."""
+    return int(spark.conf.get(SORT_ROWS, "500000"))
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of parts into which Spark deals the rows of a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
