@@ -139,14 +139,19 @@ class Transaction:
     entries: dict[str, _Entry]
     notes: dict[str, int | str]
     written: list[NewFolder] = field(default_factory=list)
+    _found_buckets: dict[tuple[str, int, DataFrame], set[int]] = field(default_factory=dict)
+
+    def is_empty(self, table: Table) -> bool:
+        """Tell from the manifest alone whether a table has no rows."""
+        return not self._entry(table, to_write=False).folders
 
     def read(self, table: Table, among: DataFrame | None = None) -> DataFrame:
         """The rows of a table, or only those with a key in `among`, from only their buckets."""
         entry = self._entry(table, to_write=False)
         if among is None or not entry.folders:
             return self._scan(table, entry, range(entry.buckets))
-        keys = table.typed(among, table.key)
-        return _match(self._scan(table, entry, _buckets_of(keys, entry)), keys.distinct(), "semi")
+        touched = self._touched(table, entry, among)
+        return _match(self._scan(table, entry, touched), table.typed(among, table.key), "semi")
 
     def clear(self, table: Table) -> None:
         """Leave a table without rows."""
@@ -157,20 +162,35 @@ class Transaction:
         self.clear(table)
         self._write(table, rows, replaced=())
 
-    def upsert(self, table: Table, rows: DataFrame, delete: Column | None = None) -> None:
+    def upsert(
+        self,
+        table: Table,
+        rows: DataFrame,
+        delete: Column | None = None,
+        among: DataFrame | None = None,
+    ) -> None:
         """Insert or replace the keys of `rows`; a row for which `delete` holds removes its key.
 
-        `rows` is read several times, so it should be a stored table.
+        Unless the table is empty, `rows` is read several times, so it should be a stored table.
+        Or else `among` is one, with exactly the keys of `rows`. Then `rows` is computed only once,
+        and if it comes from a `read` with that `among`, the two share their shuffles.
         """
         entry = self._entry(table, to_write=True)
         new = table.typed(rows if delete is None else rows.where(~delete), table.schema.names)
-        keys = table.typed(rows, table.key)
+        among = rows if among is None else among
         if not entry.folders:
             self._write(table, new, replaced=())
-        elif touched := _buckets_of(keys, entry):
-            kept = _match(self._scan(table, entry, touched), keys, "anti")
+        elif touched := self._touched(table, entry, among):
+            kept = _match(self._scan(table, entry, touched), table.typed(among, table.key), "anti")
             self._write(table, kept.union(new), touched)
 
+    def _touched(self, table: Table, entry: _Entry, among: DataFrame) -> set[int]:
+        """The buckets of the keys in `among`, found once for a read and the write after it."""
+        lookup = (table.name, entry.buckets, among)
+        if lookup not in self._found_buckets:
+            self._found_buckets[lookup] = _buckets_of(table.typed(among, table.key), entry)
+        return self._found_buckets[lookup]
+
     def _entry(self, table: Table, to_write: bool) -> _Entry:
         """A table belongs to the job whose columns it has. Others may only read some of them."""
         entry = self.entries.get(table.name) or _Entry(table.columns, table.first_buckets)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.operators.parse import strip_text
+from orderloom.operators.skew import spread
 from orderloom.schemas import LONG, TEXT, TIMESTAMP, struct_of
 from orderloom.sources.scratch import materialize
 from orderloom.sources.store import Store, Table, Transaction
@@ -48,19 +49,26 @@ def slot_spans(records: DataFrame, gap: timedelta) -> DataFrame:
 
 
 def chain_spans(spans: DataFrame, gap: timedelta) -> DataFrame:
-    """Join the spans of an order that overlap or lie within `gap` of each other."""
+    """Join the spans of an order that overlap or lie within `gap` of each other.
+
+    Only the last span of each chain is kept, with the order's running totals. The chain is what
+    came since the one before, so a task needs no table of all its chains to add them up.
+    """
     in_time = Window.partitionBy("order_id").orderBy("first_ts")
-    reached = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens_chain", F.col("first_ts") - reached > F.lit(gap))
-        .withColumn("chain", F.count_if("opens_chain").over(in_time))
-        .groupBy("order_id", "chain")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            F.sum("record_count").alias("record_count"),
-        )
-        .drop("chain")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    chain_ends = spans.withColumns(
+        {
+            "earliest_ts": F.min("first_ts").over(so_far),
+            "reached_ts": F.max("last_ts").over(so_far),
+            "records": F.sum("record_count").over(so_far),
+            "next_ts": F.lead("first_ts").over(in_time),
+        }
+    ).where(F.isnull("next_ts") | (F.col("next_ts") - F.col("reached_ts") > F.lit(gap)))
+    return chain_ends.select(
+        "order_id",
+        F.coalesce(F.lag("next_ts").over(in_time), "earliest_ts").alias("first_ts"),
+        F.col("reached_ts").alias("last_ts"),
+        (F.col("records") - F.lag("records", default=0).over(in_time)).alias("record_count"),
     )
 
 
@@ -74,9 +82,13 @@ def start_order_bursts(
     """Keep each order's spans of activity in the store at `target`; `stored_bursts` reads them."""
 
     def apply(transaction: Transaction, new_records: DataFrame) -> None:
-        new = materialize(slot_spans(new_records, gap))
+        new = slot_spans(new_records, gap)
+        if not transaction.is_empty(ACTIVITY_SPANS):
+            new = materialize(new)
         known = transaction.read(ACTIVITY_SPANS, among=new)
-        transaction.upsert(ACTIVITY_SPANS, materialize(chain_spans(new.unionByName(known), gap)))
+        # Spark would merge tasks by the spans' compressed size, but sorting them takes far more.
+        spans = spread(known.unionByName(new), "order_id")
+        transaction.upsert(ACTIVITY_SPANS, chain_spans(spans, gap), among=new)
 
     records = stream_records(spark, source, pace).select("record_id", "order_id", "ingestion_ts")
     return start_storing(first_deliveries(records), apply, target, pace)

@@ -12,7 +12,7 @@ from unittest import mock
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -119,6 +119,19 @@ def stopping_at_commit(after: int = 0, committed: bool = False) -> Iterator[None
         yield
 
 
+@contextmanager
+def parquet_writes() -> Iterator[list[DataFrame]]:
+    """Gather the tables that the block writes as Parquet, to scratch folders or to a store."""
+    write, written = DataFrameWriter.parquet, []
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        written.append(writer._df)
+        write(writer, path)
+
+    with mock.patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield written
+
+
 def _sort_key(row: tuple) -> tuple:
     others = [repr(value) for value in row if not isinstance(value, float)]
     return others, [f"{value + 0.0:.8e}" for value in row if isinstance(value, float)]

@@ -1,13 +1,14 @@
 """The keyed store: what it holds, what a change costs, and what it refuses."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom import settings
 from orderloom.schemas import LONG, TEXT, struct_of
-from orderloom.sources.store import Store, Table
+from orderloom.sources.store import Store, Table, _buckets_of
 from tests.support import assert_rows, configured, frame
 
 VALUES = Table("values", struct_of(name=TEXT, value=LONG), ("name",))
@@ -57,6 +58,22 @@ def test_a_small_batch_reads_and_rewrites_only_its_buckets(spark, tmp_path, caps
     assert "Exchange" not in capsys.readouterr().out
 
 
+def test_a_batch_looks_for_its_buckets_again_only_when_they_have_divided(spark, tmp_path):
+    table, store = Table("values", VALUES.schema, ("name",), 2), Store(spark, str(tmp_path))
+    stored = {None: 1, **{str(number): 1 for number in range(50)}}
+    batch = frame(spark, [(None, 2), ("7", 3), ("7", 4), ("new", 5)], table.schema)
+    watched = mock.patch("orderloom.sources.store._buckets_of", wraps=_buckets_of)
+    with store.transaction() as transaction, watched as lookups:
+        transaction.replace(table, frame(spark, stored.items(), table.schema))
+        for count, bucket_bytes in enumerate((500, 2**20), 1):
+            both = transaction.read(table, among=batch).union(batch)
+            totals = both.groupBy("name").agg(F.sum("value").alias("value"))
+            with configured(spark, {settings.BUCKET_BYTES: bucket_bytes}):
+                transaction.upsert(table, totals, among=batch)
+            assert lookups.call_count == count
+    assert_rows(store.read(table), (stored | {None: 5, "7": 15, "new": 10}).items())
+
+
 def test_a_run_expires_only_the_folders_that_it_wrote(spark, tmp_path):
     with Store(spark, str(tmp_path)).transaction() as transaction:
         transaction.replace(VALUES, numbered(spark, 1))

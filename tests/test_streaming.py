@@ -26,6 +26,7 @@ from tests.support import (
     assert_rows,
     configured,
     frame,
+    parquet_writes,
     record,
     stopping_at_commit,
     write_csv,
@@ -141,6 +142,44 @@ def test_a_late_record_joins_two_bursts(spark, tmp_path):
     assert_rows(bursts.stored_bursts(store), [("a", at(0), at(4.5), 7)])
 
 
+def test_nested_and_tied_spans_are_chained_in_one_sort(spark, capsys):
+    def spans(*rows):
+        return [(order_id, at(first), at(last), count) for order_id, first, last, count in rows]
+
+    nested = [("a", 0, 5, 6), ("a", 0, 0, 1), ("a", 1, 1, 1), ("a", 4, 4, 1), ("a", 6, 6, 1)]
+    apart = [("a", 7.001, 8, 2), ("a", 10, 10, 1), ("b", 0, 0, 1)]
+    copies = [(None, 3, 3, 1)] * 2
+    rows = frame(spark, spans(*nested, *apart, *copies), bursts.ACTIVITY_SPANS.schema)
+    chained = bursts.chain_spans(rows, timedelta(hours=1))
+    chained.explain()
+    plan = capsys.readouterr().out
+    assert_rows(chained, spans(("a", 0, 6, 10), *apart, (None, 3, 3, 2)))
+    assert (plan.count("Exchange"), plan.count("Sort"), plan.count("Aggregate")) == (1, 1, 0)
+
+
+def test_chained_spans_go_straight_into_the_store(spark, tmp_path):
+    with parquet_writes() as first:
+        deliver(spark, tmp_path, bursts.start_order_bursts, record(1, "a"), record(2, "a", 1))
+    with parquet_writes() as second:
+        store = deliver(spark, tmp_path, bursts.start_order_bursts, record(3, "a", 2))
+    assert (len(first), len(second)) == (1, 2)
+    assert_rows(bursts.stored_bursts(store), [("a", at(0), at(2), 3)])
+
+
+def test_spans_of_null_ids_copies_and_batches_that_bring_nothing(spark, tmp_path):
+    def spans_after(*rows):
+        store = deliver(spark, tmp_path, bursts.start_order_bursts, *rows)
+        return store.read(bursts.ACTIVITY_SPANS)
+
+    assert_rows(spans_after(record(1, "a", ingestion_ts=None)), [])
+    nameless, other = record(2, None), record(3, "a")
+    untouched = ("a", at(0), at(0), 1)
+    assert_rows(spans_after(nameless, nameless, other), [("", at(0), at(0), 1), untouched])
+    assert_rows(spans_after(other), [("", at(0), at(0), 1), untouched])
+    later = [record(4, " ", 1), record(5, "", 3), record(6, "a", ingestion_ts=None)]
+    assert_rows(spans_after(*later), [("", at(0), at(1), 2), ("", at(3), at(3), 1), untouched])
+
+
 def test_a_running_stream_takes_in_files_as_they_land(spark, tmp_path):
     inbox, target = tmp_path / "inbox", str(tmp_path / "target")
     inbox.mkdir()
