@@ -8,7 +8,8 @@ from orderloom.jobs.upsert import compare_with_stored
 from orderloom.operators.parse import drop_malformed
 from orderloom.plans.feed import line_order, settle_lines, winning_rows
 from orderloom.schemas import INT, LONG, REJECTS, STAGING, TEXT, struct_of
-from orderloom.sources.csv_files import list_files, literal_path, open_lines
+from orderloom.settings import session_defaults
+from orderloom.sources.csv_files import list_files, literal_path, open_lines, scan_settings
 from orderloom.sources.scratch import materialize, scratch_scope
 from orderloom.sources.store import Store, Table, Transaction
 
@@ -46,7 +47,9 @@ def _merge_winners(transaction: Transaction, winners: DataFrame, run: int | None
     )
     first_run = F.when(F.isnull("former"), run).otherwise(F.col("former.first_run"))
     newer = compared.where("is_newer").withColumn("first_run", first_run).drop("former")
-    transaction.upsert(STAGED_LINES, materialize(newer))
+    if not transaction.is_empty(STAGED_LINES):
+        newer = materialize(newer)
+    transaction.upsert(STAGED_LINES, newer)
 
 
 def ingest_new_files(
@@ -61,21 +64,22 @@ def ingest_new_files(
     state = store.snapshot()
     if run is None:
         run = state.notes.get(_FINISHED_RUN, 0) + 1
-    with scratch_scope():
+    with scratch_scope(), session_defaults(store.spark, scan_settings(store.spark)):
         unseen = list_files(store.spark, inbox).join(state.read(LOADED_FILES), "file_path", "anti")
         new_files = materialize(unseen.withColumn("run", F.lit(run)))
-        total = new_files.count()
-        last_path = ""
-        for done in range(0, total, files_per_commit):
-            ahead = new_files.where(F.col("file_path") > last_path)
-            files = ahead.orderBy("file_path").limit(files_per_commit)
-            uris = [row.file_path for row in files.collect()]
+        ahead, total, is_last = new_files, 0, False
+        # One file more than a commit takes tells whether another commit follows.
+        while not is_last and (upcoming := ahead.orderBy("file_path").take(files_per_commit + 1)):
+            is_last = len(upcoming) <= files_per_commit
+            uris = [row.file_path for row in upcoming[:files_per_commit]]
             paths, last_path = [literal_path(uri) for uri in uris], uris[-1]
             with store.transaction() as transaction, open_lines(store.spark, paths) as lines:
                 load_lines(transaction, lines, run)
-                transaction.upsert(LOADED_FILES, files)
-                if done + files_per_commit >= total:
+                transaction.upsert(LOADED_FILES, ahead.where(F.col("file_path") <= last_path))
+                if is_last:
                     transaction.notes[_FINISHED_RUN] = run
+            ahead = new_files.where(F.col("file_path") > last_path)
+            total += len(uris)
     return total
 
 

@@ -8,7 +8,15 @@ import pytest
 from orderloom.jobs import history, ingest, summary_refresh, upsert
 from orderloom.plans.records import latest_valid
 from orderloom.sources.store import Store
-from tests.support import START, assert_rows, record, records_frame, stopping_at_commit, write_csv
+from tests.support import (
+    START,
+    assert_rows,
+    parquet_writes,
+    record,
+    records_frame,
+    stopping_at_commit,
+    write_csv,
+)
 
 
 def test_files_are_loaded_once_and_an_older_file_overwrites_nothing(spark, tmp_path):
@@ -33,6 +41,35 @@ def test_files_are_loaded_once_and_an_older_file_overwrites_nothing(spark, tmp_p
     assert_rows(store.read(ingest.QUARANTINE).select("file_id", "line"), [(10, "fault")])
 
 
+def test_a_first_load_neither_copies_its_orders_nor_ranks_its_files(spark, tmp_path, capsys):
+    write_csv(tmp_path / "inbox" / "orders_1.csv", "a,,,,1,1", "fault")
+    with parquet_writes() as written:
+        ingest.ingest_new_files(Store(spark, str(tmp_path / "store")), str(tmp_path / "inbox"))
+    assert sum("first_run" in rows.columns for rows in written) == 1
+    for rows in written:
+        rows.explain()
+    assert "TakeOrdered" not in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("files_per_commit", [1, 3])
+def test_a_backlog_of_odd_files_is_loaded_whole(spark, tmp_path, files_per_commit):
+    inbox, store = tmp_path / "inbox", Store(spark, str(tmp_path / "store"))
+    # Made up for the test: no lines, only faults, and orders without an id or sent twice.
+    contents = [[], ["fault", "", "fault"], [",,,,1,1", *["a,,,,2,1"] * 2], [" ,,,,3,1"]]
+    for file_id, lines in enumerate(contents, 1):
+        write_csv(inbox / f"orders_{file_id}.csv", *lines)
+    settings = spark.conf.getAll
+    assert ingest.ingest_new_files(store, str(inbox), files_per_commit=files_per_commit) == 4
+
+    staged = store.read(ingest.STAGED_LINES).select("order_id", "qty", "file_id", "line_no")
+    assert_rows(staged, [("", 3, 4, 2), ("a", 2, 3, 4)])
+    rejects = store.read(ingest.QUARANTINE).select("line_no", "line")
+    assert_rows(rejects, [(2, "fault"), (3, ""), (4, "fault")])
+    loaded = store.read(ingest.LOADED_FILES).select("file_id", "run")
+    assert_rows(loaded, [(1, 1), (2, 1), (3, 1), (4, 1)])
+    assert spark.conf.getAll == settings
+
+
 def test_repaired_lines_leave_the_quarantine_and_overwrite_nothing_newer(spark, tmp_path):
     # Made up for the test: the faults of a spreadsheet export, and one line beyond repair.
     lines = ["a,,,,1,1", "a,,,,2.0,1", "b;;;;3;1", "b,,,,4,1", 'c,,,,5,"€1,5"', "d,,,,0.0,1", "e"]
