orders_etl_restart: read the staging rows once in a restart

Symptom: A restart parsed and totalled all staging JSON three times: to write the summary, to verify it, and to report the comparison.
Evidence: On 1.43 million lines, each of the three passes read and aggregated the same 330,385 staged orders, and the comparison's join ran twice.
Fix: The totals of the stored staging rows are computed once. They give the summary, which is read back and compared with them. restart_etl returns that comparison, so callers need not repeat it.
Effect: at 1 GB of input CPU 842 -> 799 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 4.17 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 407 -> 407 MB; at 6 GB of input CPU 2805 -> 2668 s, shuffle 10.30 -> 10.28 GB, spill 0.00 -> 0.00 GB, read 38.32 -> 25.06 GB, longest task 25 -> 33 s, peak JVM execution memory of a task 663 -> 663 MB; with hot keys, at 1 GB of input CPU 855 -> 800 s, shuffle 1.68 -> 1.68 GB, spill 0.00 -> 0.00 GB, read 6.38 -> 4.17 GB, longest task 18 -> 21 s, peak JVM execution memory of a task 407 -> 407 MB.

@@ -47,14 +47,18 @@ def run_etl(spark: SparkSession, source: str, sink: Sink, moment: datetime | Non
         publish(sink, winners, {REJECTS_OUTPUT: rejects})
 
 
-def restart_etl(spark: SparkSession, source: str, sink: Sink) -> None:
+def restart_etl(spark: SparkSession, source: str, sink: Sink) -> DataFrame:
     """Bring a stopped run to its end, reading `source` again only if staging was not complete.
 
     Raises `OutputsDisagree` unless the stored summary then matches the stored staging rows.
+    Returns that result of `compare_outputs` as a scratch table. The staging rows are read once.
     """
-    if not finish_stopped_run(sink):
+    totals = materialize(staged_totals(sink)) if sink.is_marked(RunState.STAGED) else None
+    if not finish_stopped_run(sink, totals):
         run_etl(spark, source, sink)
-    require_agreement(sink)
+    comparison = materialize(compare_outputs(sink, totals))
+    require_agreement(sink, comparison)
+    return comparison
 
 
 def run_to_jsonl(spark: SparkSession, source: str, folder: str) -> Sink:
@@ -86,14 +90,15 @@ def publish(sink: Sink, orders: DataFrame, side_outputs: dict[str, DataFrame]) -
         _finish(sink, summary)
 
 
-def finish_stopped_run(sink: Sink) -> bool:
+def finish_stopped_run(sink: Sink, totals: DataFrame | None = None) -> bool:
     """Write the summary if a run stopped just before it, and tell whether that was so.
 
     Finished outputs prove nothing, since a run that stops while reading leaves the former mark.
+    `totals` are the sink's `staged_totals`, if the caller has them already.
     """
     if not sink.is_marked(RunState.STAGED):
         return False
-    _finish(sink, monthly_summary(read_staging(sink)))
+    _finish(sink, staged_totals(sink) if totals is None else totals)
     return True
 
 
@@ -112,16 +117,22 @@ def read_summary(sink: Sink) -> DataFrame:
     return sink.read(SUMMARY_OUTPUT, SUMMARY)
 
 
-def compare_outputs(sink: Sink) -> DataFrame:
+def staged_totals(sink: Sink) -> DataFrame:
+    """The summary that the published staging rows give."""
+    return monthly_summary(read_staging(sink))
+
+
+def compare_outputs(sink: Sink, totals: DataFrame | None = None) -> DataFrame:
     """Check each group of the stored summary against the stored staging rows.
 
     `staged_orders` counts those rows, and `agrees` tells whether they give all three totals. A
-    group that is missing from the summary has null totals.
+    group that is missing from the summary has null totals. `totals` are the sink's `staged_totals`,
+    if the caller has them already.
     """
-    totals = [name for name in SUMMARY.names if name not in SUMMARY_KEY]
-    stored, fresh = read_summary(sink), monthly_summary(read_staging(sink))
+    measures = [name for name in SUMMARY.names if name not in SUMMARY_KEY]
+    stored, fresh = read_summary(sink), staged_totals(sink) if totals is None else totals
     same_group = [stored[name].eqNullSafe(fresh[name]) for name in SUMMARY_KEY]
-    stored_totals, fresh_totals = ([side[name] for name in totals] for side in (stored, fresh))
+    stored_totals, fresh_totals = ([side[name] for name in measures] for side in (stored, fresh))
     return stored.join(fresh, same_group, "full").select(
         *(F.coalesce(stored[name], fresh[name]).alias(name) for name in SUMMARY_KEY),
         *stored_totals,
@@ -130,7 +141,11 @@ def compare_outputs(sink: Sink) -> DataFrame:
     )
 
 
-def require_agreement(sink: Sink) -> None:
-    """Raise `OutputsDisagree` if `compare_outputs` finds fault with any group."""
-    if groups := compare_outputs(sink).where(~F.col("agrees")).count():
+def require_agreement(sink: Sink, comparison: DataFrame | None = None) -> None:
+    """Raise `OutputsDisagree` if `compare_outputs` finds fault with any group.
+
+    `comparison` is its result, if the caller has that already.
+    """
+    comparison = compare_outputs(sink) if comparison is None else comparison
+    if groups := comparison.where(~F.col("agrees")).count():
         raise OutputsDisagree(f"summary and staging disagree in {groups} groups")

@@ -1,8 +1,10 @@
 """The full load, from CSV files to both kinds of sink."""
 
 import json
+import math
 from datetime import datetime, timezone
 from pathlib import Path
+from unittest import mock
 
 import pytest
 
@@ -10,7 +12,7 @@ from orderloom.jobs import etl, gated_load
 from orderloom.schemas import REJECTS, STAGING, SUMMARY
 from orderloom.sources.files import Folder
 from orderloom.sources.scratch import shared_root
-from orderloom.sources.sinks import CatalogSink, JsonlSink, Sink
+from orderloom.sources.sinks import CatalogSink, JsonlSink, RunState, Sink
 from tests.support import HEADER, assert_rows, frame, write_csv, write_rows
 
 TWO_ORDERS = (
@@ -173,6 +175,40 @@ def test_a_restart_between_the_writes_needs_no_input(spark, tmp_path, sink_class
     assert_finished_on_quirky_lines(sink)
 
 
+def test_a_restart_reads_the_staging_rows_once(spark, tmp_path):
+    sink, source = stopped_run(spark, tmp_path, JsonlSink, etl.SUMMARY_OUTPUT)
+    with mock.patch.object(sink, "read", wraps=sink.read) as read:
+        comparison = etl.restart_etl(spark, source, sink)
+    outputs = [call.args[0] for call in read.call_args_list]
+    assert outputs == [etl.STAGING_OUTPUT, etl.SUMMARY_OUTPUT]
+    assert not any(etl.STAGING_OUTPUT in path for path in comparison.inputFiles())
+    assert_rows(comparison, [(*row, row[3], True) for row in QUIRKY_SUMMARY])
+
+
+def test_a_restart_between_the_writes_checks_the_summary_as_stored(spark, tmp_path):
+    sink, source = stopped_run(spark, tmp_path, JsonlSink, etl.SUMMARY_OUTPUT)
+    with mock.patch.object(sink, "write"), pytest.raises(etl.OutputsDisagree, match="in 7 groups"):
+        etl.restart_etl(spark, source, sink)
+
+
+@pytest.mark.parametrize(
+    ("lines", "summary"),
+    [
+        ([], []),
+        (
+            # Made up for the test: undated orders, one sent twice and one without id or category.
+            ["a,,,Toys,1,nan", "a,,,Toys,1,nan", ",,,,2,inf"],
+            [("Toys", None, None, 1, 1, math.nan), ("", None, None, 1, 2, math.inf)],
+        ),
+    ],
+)
+def test_a_restart_agrees_on_no_orders_and_on_odd_ones(spark, tmp_path, lines, summary):
+    source = write_csv(tmp_path / "orders.csv", *lines)
+    sink = etl.run_to_jsonl(spark, source, str(tmp_path / "out"))
+    sink.mark(RunState.STAGED)
+    assert_rows(etl.restart_etl(spark, source, sink), [(*row, row[3], True) for row in summary])
+
+
 def test_a_restart_before_staging_loads_again(spark, tmp_path):
     sink, source = stopped_run(spark, tmp_path, JsonlSink, etl.STAGING_OUTPUT)
     etl.restart_etl(spark, source, sink)
